@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MOMENTS = ["sample_size", "total", "squares", "square_trillions"]
+MOMENTS_DDL = "sample_size bigint, total decimal(38,0), squares decimal(38,0), square_trillions decimal(38,0)"
 STATISTICS = ["stddev_price", "mean_price", "cv", "sample_size"]
 
 _UNITS_PER_REAL = 10_000

@@ -55,7 +55,7 @@ def category_ids(categories: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, ids, ["category_path"])
 
 
-def judge_links(links: DataFrame, categories: DataFrame) -> DataFrame:
+def with_link_faults(links: DataFrame, categories: DataFrame) -> DataFrame:
     """Add `reason`: 'null_key', 'unknown_category', or null for a link that can stay."""
     has_null = F.isnull("sku") | F.isnull("ean") | F.isnull("category_id")
     reason = F.when(has_null, "null_key").when(F.isnull("category_path"), "unknown_category")

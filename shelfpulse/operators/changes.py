@@ -65,7 +65,8 @@ def log_corrections(old_log: DataFrame, new_log: DataFrame) -> DataFrame:
     )
 
 
-def _direction() -> Column:
+def direction() -> Column:
+    """'up' or 'down'. It follows the prices, because a change from 0 has no percentage."""
     return F.when(F.col("new_price") > F.col("old_price"), "up").otherwise("down")
 
 
@@ -79,7 +80,7 @@ def recent_changes(changes: DataFrame, products: DataFrame, limit: int = 50) ->
 
 def changes_by_direction(recent: DataFrame) -> DataFrame:
     """A page of `recent_changes` under its three tabs, 'all', 'up' and 'down', each numbered anew."""
-    tabs = recent.withColumn("direction", F.explode(F.array(F.lit("all"), _direction())))
+    tabs = recent.withColumn("direction", F.explode(F.array(F.lit("all"), direction())))
     place = F.row_number().over(Window.partitionBy("direction").orderBy("place"))
     return tabs.withColumn("place", place).select(
         "direction", "place", *ITEM, "name", "brand", "old_price", "new_price", "change_percent", "observed_at"
@@ -92,7 +93,7 @@ def change_report(changes: DataFrame, products: DataFrame, zone: str = SHOP_ZONE
     return changes.join(products, ITEM).select(
         *CHANGE_KEY,
         *name_and_brand_text(),
-        _direction().alias("direction"),
+        direction().alias("direction"),
         money_text(old).alias("old_text"),
         money_text(new).alias("new_text"),
         change_text(old, new).alias("percent_text"),

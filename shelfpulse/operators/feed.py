@@ -246,8 +246,11 @@ def lookup_verdicts(lookups: DataFrame) -> DataFrame:
     )
 
 
-def lookup_results(lookups: DataFrame, site: str) -> DataFrame:
-    """One row per distinct lookup: its verdict, its slim document, and its `raw` JSON if it is malformed."""
+def lookup_results(lookups: DataFrame, site: str = "") -> DataFrame:
+    """One row per distinct lookup: its verdict, its slim document, and its `raw` JSON if it is malformed.
+
+    Without a `site`, the document's `url` is relative.
+    """
     product = F.col("product")
     results = lookup_verdicts(lookups).select(
         *DOCUMENT_KEY,

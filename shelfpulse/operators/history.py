@@ -32,7 +32,8 @@ def history_ranges(prices: DataFrame, ranges: DataFrame, as_of: datetime, zone:
     return (
         lookup(prices, wanted, ["sku"])
         .where(within)
-        .select("sku", "range_days", "id", "ean", "price", "observed_at", day_text("observed_at", zone).alias("day_label"))
+        .select("sku", "range_days", "id", "ean", "price", "observed_at")
+        .withColumn("day_label", day_text("observed_at", zone))
     )
 
 

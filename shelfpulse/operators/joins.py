@@ -37,7 +37,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner join in which each row may meet many partners.
 
-    Spark judges skew by the bytes going into a join, which says little about the rows coming out. Here
+    Spark measures skew by the bytes going into a join, which says little about the rows coming out. Here
     the rows of every crowded key are dealt into salts by a hash of `spread_by`, and only that key's
     partners are copied to each salt. The limits decide where work is done, never what is returned.
     `rows` is read twice, so it should be cheap to compute.

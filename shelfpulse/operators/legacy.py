@@ -40,7 +40,7 @@ def accepted_prices(legacy_prices: DataFrame) -> DataFrame:
     return conform_prices(legacy_prices).where(F.isnull("reject_reason")).drop("reject_reason")
 
 
-def judge_products(legacy_products: DataFrame, products: DataFrame) -> DataFrame:
+def product_outcomes(legacy_products: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct older item rows, still unparsed, each with its `outcome`.
 
     That is 'no_key', 'known' (the store has the item), 'conflict' (older rows disagree about it) or 'new'.

@@ -12,6 +12,7 @@ from shelfpulse.functions.clock import utc_day, utc_week
 from shelfpulse.functions.offers import on_sale
 from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.observations import daily_prices, item_timeline
+from shelfpulse.operators.ranking import number_rows, percentile_place, values_at
 from shelfpulse.operators.volatility import WINDOWS
 from shelfpulse.schemas import ITEM
 
@@ -53,8 +54,10 @@ def _with_time_before(time: Column, position: Column) -> Column:
 
 
 def _with_previous_run(runs: DataFrame) -> DataFrame:
-    """Add the `previous` run's time and item count. There is one row per run, some hundreds a year."""
-    return runs.withColumn("previous", F.lag(F.struct("observed_at", "item_count")).over(Window.orderBy("observed_at")))
+    """Add the time and the item count of the `previous` run."""
+    numbered = number_rows(runs, [], ["observed_at"])
+    previous = numbered.selectExpr("place + 1 AS place", "struct(observed_at, item_count) AS previous")
+    return numbered.join(previous, "place", "left")
 
 
 def daily_activity(prices: DataFrame) -> DataFrame:
@@ -91,31 +94,17 @@ def trailing_active_items(activity: DataFrame, windows: Sequence[int] = WINDOWS)
 
 
 def weekly_price_quantiles(
-    prices: DataFrame, departments: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
+    prices: DataFrame, departments: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Price percentiles per department and UTC week, each off by at most 1 / `accuracy` in rank."""
-    priced = prices.where("price > 0").select(*ITEM, utc_week("observed_at").alias("week"), "price")
-    quantiles = F.percentile_approx("price", [percentile / 100 for percentile in percentiles], accuracy)
-    return (
-        # Repeats are shuffled as counts, which also takes the weight off an item recorded very often.
-        lookup(priced.groupBy(*priced.columns).count(), departments, ITEM)
-        .transform(_repeat_by_count)
-        .groupBy("department", "week")
-        .agg(F.count("*").alias("observations"), quantiles.alias("quantiles"))
-        .select(
-            "department",
-            "week",
-            "observations",
-            *(F.col("quantiles")[place].alias(f"p{percentile}") for place, percentile in enumerate(percentiles)),
-        )
-    )
+    """Price percentiles per department and UTC week.
 
-
-def _repeat_by_count(rows: DataFrame, block: int = 100_000) -> DataFrame:
-    """Each row `count` times. Going through blocks keeps the arrays small for any count."""
-    left = F.explode(F.sequence("count", F.lit(1), F.lit(-block)))
-    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(block))))
-    return rows.withColumn("_left", left).withColumn("_copy", copies).drop("count", "_left", "_copy")
+    An item's prices are counted per week before they meet its departments. That leaves so little that the
+    exact percentiles cost less than a sketch over all rows would.
+    """
+    counts = prices.where("price > 0").groupBy(*ITEM, utc_week("observed_at").alias("week"), "price").count()
+    places = {f"p{percentile}": percentile_place(percentile) for percentile in percentiles}
+    quantiles = values_at(lookup(counts, departments, ITEM), ["department", "week"], "price", places, weight="count")
+    return quantiles.withColumnRenamed("n", "observations")
 
 
 def department_price_index(prices: DataFrame, departments: DataFrame) -> DataFrame:

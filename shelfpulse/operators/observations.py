@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import EPOCH, instant, newest, utc_day
+from shelfpulse.functions.clock import EPOCH, instant, newest, to_micros, utc_day
 from shelfpulse.operators.ranking import first_row_per_group, middle_values
 from shelfpulse.schemas import ITEM
 
@@ -49,6 +49,15 @@ def counted_observations(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*keys).agg(F.max("id").alias("id"), *values)
 
 
+def counted_around(prices: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """`counted_observations` from `start` to `end`, and each item's nearest one on either side."""
+    micros = F.unix_micros("observed_at")
+    clamped = F.greatest(F.lit(to_micros(start) - 1), F.least(F.lit(to_micros(end) + 1), micros))
+    nearest_first = [F.abs(micros - F.col("_clamped")), F.desc("id")]
+    around = first_row_per_group(prices.withColumn("_clamped", clamped), [*ITEM, "_clamped"], nearest_first)
+    return around.drop("_clamped")
+
+
 def daily_prices(prices: DataFrame) -> DataFrame:
     """`sku, ean, day, price`: each item's last positive price of each UTC day."""
     priced = prices.where("price > 0").withColumn("day", utc_day("observed_at"))

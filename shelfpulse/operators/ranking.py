@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +24,18 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def early_limit(rows: DataFrame) -> int:
+    """The greatest limit per group that Spark applies before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with `place` from 1.
 
-    Up to a threshold Spark applies the limit before the shuffle, so a hot group sends at most `limit`
-    rows per input partition. Above it, hot groups are numbered in slices.
+    Up to `early_limit` a hot group sends at most `limit` rows per input partition to its task. Above it,
+    groups are numbered in slices.
     """
-    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit <= early_limit(rows):
         numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = number_rows(rows, keys, order)
@@ -60,36 +67,43 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str =
     )
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """Per group, the number `n` of non-null values and their exact `lower_middle` and `upper_middle`.
+def values_at(
+    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
+    """Per group, the number `n` of non-null values and the exact value at each of `places` in their order.
 
-    A row counts `weight` times. Equal values are counted first. A histogram of narrow logarithmic bands
-    then locates the middle, and only that band's distinct values are sorted, so no task holds a group.
+    A place is an expression of `n` and counts from 1. A row counts `weight` times. Equal values are counted
+    first. A histogram of narrow logarithmic bands then locates each place, and only the distinct values of
+    those bands are sorted, so no task holds a whole group.
     """
     size = F.sum(weight) if weight else F.count("*")
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(size.alias("_count"))
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    counts = counts.withColumn("_band", band)
+    counts = counts.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
 
     group = Window.partitionBy(*keys)
-    lower_place, upper_place = F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")
-    bands = counts.groupBy(*keys, "_band").agg(F.sum("_count").alias("_size"))
-    bands = bands.withColumns(
-        {"n": F.sum("_size").over(group), "_below": F.sum("_size").over(group.orderBy("_band")) - F.col("_size")}
-    )
-    middle = bands.where((F.col("_below") < upper_place) & (F.col("_below") + F.col("_size") >= lower_place))
-
-    reached = F.col("_below") + F.sum("_count").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    return (
-        lookup(counts, middle, [*keys, "_band"])
-        .withColumn("_reached", reached)
-        .groupBy(*keys)
-        .agg(
-            F.max("n").alias("n"),
-            F.min(F.when(F.col("_reached") >= lower_place, F.col(value))).alias("lower_middle"),
-            F.min(F.when(F.col("_reached") >= upper_place, F.col(value))).alias("upper_middle"),
-        )
+    below, band_size = F.col("_below"), F.col("_size")
+    bands = (
+        counts.groupBy(*keys, "_band")
+        .agg(F.sum("_count").alias("_size"))
+        .withColumn("n", F.sum(band_size).over(group))
+        .withColumn("_below", F.sum(band_size).over(group.orderBy("_band")) - band_size)
+        .where(reduce(or_, (place.between(below + 1, below + band_size) for place in places.values())))
     )
+    reached = below + F.sum("_count").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    found = (F.min(F.when(F.col("_reached") >= place, F.col(value))).alias(name) for name, place in places.items())
+    candidates = lookup(counts, bands, [*keys, "_band"]).withColumn("_reached", reached)
+    return candidates.groupBy(*keys).agg(F.max("n").alias("n"), *found)
+
+
+def percentile_place(percentile: int) -> Column:
+    """For `values_at`: the first place at or below which `percentile` percent of the values lie."""
+    return F.expr(f"greatest((n * {percentile:d} + 99) div 100, 1)")
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Per group `n`, `lower_middle` and `upper_middle`. The two are the same value if `n` is odd."""
+    places = {"lower_middle": percentile_place(50), "upper_middle": F.expr("n div 2 + 1")}
+    return values_at(rows, keys, value, places, weight)
 
 
 def with_new_ids(rows: DataFrame, after: int) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import STOP_WORDS, term_set, text_terms
 from shelfpulse.operators.joins import lookup, salted_join
 from shelfpulse.operators.offers import DETAILS
-from shelfpulse.operators.ranking import top_rows_per_group
+from shelfpulse.operators.ranking import early_limit, top_rows_per_group
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -49,10 +49,19 @@ def relevance(terms: Column) -> Column:
     return F.round(F.aggregate(counts, F.lit(0.0), lambda total, tf: total + tf / (tf + 1)) / F.size(wanted), 6)
 
 
-def price_order(sort_by: Column) -> Column:
-    """The sort key for 'price_asc' and 'price_desc', unpriced items last. Other choices leave rows tied."""
+def paginate(results: DataFrame, one_search: WindowSpec, sort_by: Column, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Sort the capped results of each search, and add `place`, `total`, `page_no` and `has_more`.
+
+    'price_asc' and 'price_desc' both put unpriced items last. Any other choice keeps the key order.
+    """
     price = F.col("price")
-    return F.when(sort_by == "price_asc", price).when(sort_by == "price_desc", -price).asc_nulls_last()
+    by_price = F.when(sort_by == "price_asc", price).when(sort_by == "price_desc", -price).asc_nulls_last()
+    return (
+        results.withColumn("place", F.row_number().over(one_search.orderBy(by_price, *ITEM)))
+        .withColumn("total", F.count("*").over(one_search).cast("int"))
+        .withColumn("page_no", F.floor((F.col("place") - 1) / page_size).cast("int"))
+        .withColumn("has_more", (F.col("page_no") + 1) * page_size < F.col("total"))
+    )
 
 
 def with_terms(searches: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -84,16 +93,23 @@ def matches(searches: DataFrame, index: DataFrame) -> DataFrame:
 
 def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, latest: DataFrame) -> DataFrame:
     """Per search the first `max_rows` matches in key order, with details, latest offer and `rank`."""
+    wanted = F.col("wanted")
     asked = searches.select("request_id", "terms", F.coalesce("max_rows", F.lit(DEFAULT_ROWS)).alias("wanted"))
-    asked = asked.where("wanted >= 1")
-    most_wanted = asked.agg(F.max("wanted")).first()[0] or 1
-    first = top_rows_per_group(matches(asked, index), ["terms"], ITEM, most_wanted)
-    answers = (
-        lookup(first, asked.select("terms", "wanted").distinct(), ["terms"])
-        .where("place <= wanted")
-        .select("terms", "wanted", "place", *ITEM, relevance(F.col("terms")).alias("rank"))
-    )
-    described = lookup(answers, products.join(latest, ITEM, "left"), ITEM)
+    asked = asked.where(wanted >= 1)
+
+    def answer(these: DataFrame, limit: int) -> DataFrame:
+        first = top_rows_per_group(matches(these, index), ["terms"], ITEM, limit)
+        return lookup(first, these.select("terms", "wanted").distinct(), ["terms"]).where("place <= wanted")
+
+    # The rare search for very many rows is answered apart, so that it does not lift the limit of all others.
+    is_usual = wanted <= early_limit(asked)
+    usual_limit, great_limit = asked.agg(F.max(F.when(is_usual, wanted)), F.max(F.when(~is_usual, wanted))).first()
+    answers = answer(asked.where(is_usual), usual_limit or 1)
+    if great_limit:
+        answers = answers.unionByName(answer(asked.where(~is_usual), great_limit))
+
+    ranked = answers.select("terms", "wanted", "place", *ITEM, relevance(F.col("terms")).alias("rank"))
+    described = lookup(ranked, products.join(latest, ITEM, "left"), ITEM)
     return salted_join(asked, described, ["terms", "wanted"], spread_by=["request_id"]).select(
         "request_id", "place", *ITEM, *DETAILS, "price", "list_price", "available", "rank"
     )
@@ -110,31 +126,17 @@ def best_matches(searches: DataFrame, index: DataFrame, products: DataFrame, lim
     )
 
 
-def result_pages(
-    searches: DataFrame,
-    index: DataFrame,
-    products: DataFrame,
-    latest: DataFrame,
-    page_size: int = PAGE_SIZE,
-    results_per_search: int = RESULTS_PER_SEARCH,
-) -> DataFrame:
+def result_pages(searches: DataFrame, index: DataFrame, products: DataFrame, latest: DataFrame) -> DataFrame:
     """Per search its page `page_no` of the first matches in key order, which are then sorted by `sort_by`."""
     view = ["terms", "sort_by"]
     known_sort = F.when(F.col("sort_by").isin("price_asc", "price_desc"), F.col("sort_by")).otherwise("relevance")
     asked = searches.select(
         "request_id", "terms", known_sort.alias("sort_by"), F.coalesce("page_no", F.lit(0)).alias("page_no")
     ).where("page_no >= 0")
-    first = top_rows_per_group(matches(asked, index), ["terms"], ITEM, results_per_search)
+    first = top_rows_per_group(matches(asked, index), ["terms"], ITEM, RESULTS_PER_SEARCH)
     offers = products.join(latest, ITEM, "left").select(*ITEM, "name", "price")
-    results = Window.partitionBy(*view)
-    pages = (
-        lookup(first.select("terms", *ITEM), offers, ITEM)
-        .join(asked.select(*view).distinct(), "terms")
-        .withColumn("place", F.row_number().over(results.orderBy(price_order(F.col("sort_by")), *ITEM)))
-        .withColumn("total", F.count("*").over(results).cast("int"))
-        .withColumn("page_no", F.floor((F.col("place") - 1) / page_size).cast("int"))
-        .withColumn("has_more", (F.col("page_no") + 1) * page_size < F.col("total"))
-    )
+    results = lookup(first.select("terms", *ITEM), offers, ITEM).join(asked.select(*view).distinct(), "terms")
+    pages = paginate(results, Window.partitionBy(*view), F.col("sort_by"))
     return salted_join(asked, pages, [*view, "page_no"], spread_by=["request_id"]).select(
         "request_id", "place", *ITEM, "name", "price", "total", "has_more"
     )

@@ -130,7 +130,8 @@ def _standings(
         .withColumn("usual_price", F.coalesce("usual_price", F.when(price > 0, price)))
         .withColumn("reason", F.when(~in_stock(), "out_of_stock").when(dearer, "dearer"))
         .where(F.isnotnull("reason") | (on_sale() & (F.col("observed_at") >= instant(as_of, 1))))
-        .select(*ITEM, "name", "category_path", "reason", "price", "usual_price", stated_size(F.col("name")).alias("size"))
+        .select(*ITEM, "name", "category_path", "reason", "price", "usual_price")
+        .withColumn("size", stated_size(F.col("name")))
     )
 
 

@@ -71,7 +71,8 @@ def similar_names(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def _rarest_first(names: DataFrame) -> DataFrame:
     words = names.withColumn("term", F.explode(F.split("terms", " ")))
     counted = lookup(words, words.groupBy("term").count(), ["term"])
-    return counted.groupBy("terms").agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("ordered"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "term")))
+    return counted.groupBy("terms").agg(by_rarity["term"].alias("ordered"))
 
 
 def _unshared(slack: Fraction) -> Column:

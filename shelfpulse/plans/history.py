@@ -6,18 +6,20 @@ it a load, a search or a product page costs one row per item instead of a scan o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.clock import from_micros, instant
 from shelfpulse.operators.categories import with_levels
 from shelfpulse.operators.changes import CHANGE_KEY, change_log, log_corrections
-from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import counted_observations, latest_observations
+from shelfpulse.operators.observations import counted_around, counted_observations, latest_before, latest_observations
 from shelfpulse.operators.ranking import with_new_ids
 from shelfpulse.schemas import (
     CATEGORIES,
     CORE_TABLES,
-    ITEM,
     LATEST_PRICES,
     PRICE_CHANGES,
     PRICES,
@@ -58,6 +60,17 @@ def latest_prices(store: Store) -> DataFrame:
     return store.read(LATEST_PRICES) if store.has(LATEST_PRICES) else latest_observations(store.read(PRICES))
 
 
+def latest_prices_before(store: Store, run_times: Sequence[datetime]) -> DataFrame:
+    """For each of `run_times`, as `run_ts`, every item's latest strictly earlier observation.
+
+    The head answers this, unless the history reaches past one of these times.
+    """
+    head = store.read(LATEST_PRICES)
+    if store.has(LATEST_PRICES) and head.where(F.col("observed_at") >= instant(min(run_times))).isEmpty():
+        return head.withColumn("run_ts", F.explode(F.array(*map(instant, run_times))))
+    return latest_before(store.read(PRICES), run_times)
+
+
 def greatest_price_id(store: Store) -> int:
     return store.marks[_GREATEST_ID] if _GREATEST_ID in store.marks else _greatest_id(store.read(PRICES))
 
@@ -79,7 +92,10 @@ def stage_head(store: Store) -> Store:
 
 
 def stage_observations(store: Store, rows: DataFrame, *other_writes: Write) -> Store:
-    """Stage rows for the history, and the head that follows from them, beside any other writes."""
+    """Stage rows for the history, and the head that follows from them, beside any other writes.
+
+    If the store has a head, `rows` is read three times and should be materialized.
+    """
     if not store.has(LATEST_PRICES):
         return store.stage(append(PRICES, rows), *other_writes)
     latest = latest_observations(store.read(LATEST_PRICES).unionByName(rows))
@@ -99,7 +115,8 @@ def append_observations(store: Store, rows: DataFrame) -> Store:
     rows = checked(PRICES, rows)
     days = days_in(PRICES, rows)
     unseen = rows.join(store.read(PRICES, days.__contains__), ["id", "observed_at"], "left_anti")
-    return store if unseen.isEmpty() else stage_observations(store, unseen).commit()
+    staged = stage_observations(store, materialize(unseen) if store.has(LATEST_PRICES) else unseen)
+    return staged.commit() if staged.without(store).parts[PRICES.name] else store
 
 
 def rebuild_change_log(store: Store) -> Store:
@@ -111,20 +128,23 @@ def merge_late_observations(store: Store, late: DataFrame) -> tuple[Store, DataF
     """Add observations from elsewhere to the history and correct the change log, in one commit.
 
     A late row is skipped if the history has its item at that instant, so a rerun adds nothing. The others
-    get new ids. Only their items' changes are worked out again. Returns the store and the corrections.
+    get new ids. Changes are worked out again only for the period that the late rows span; the rest of the
+    history is reduced to two rows per item before any shuffle. Returns the store and the corrections.
     """
-    prices = store.read(PRICES)
-    stored = prices.select(*CHANGE_KEY).distinct()
-    unseen = counted_observations(checked(PRICES, late)).join(stored, CHANGE_KEY, "left_anti")
-    added = with_new_ids(unseen.drop("id"), after=greatest_price_id(store))
-    if not store.has(PRICE_CHANGES):
-        store = rebuild_change_log(store)
-
-    touched = added.select(*ITEM).distinct()
-    redone = materialize(change_log(lookup(prices, touched, ITEM, "left_semi").unionByName(added)))
-    log = store.read(PRICE_CHANGES)
-    corrections = log_corrections(log.join(touched, ITEM, "left_semi"), redone)
-    if added.isEmpty():
+    late = materialize(counted_observations(checked(PRICES, late)))
+    period = late.agg(F.unix_micros(F.min("observed_at")), F.unix_micros(F.max("observed_at"))).first()
+    stored, greatest_id = concurrently(
+        store.spark,
+        lambda: materialize(counted_around(store.read(PRICES), *(from_micros(micros or 0) for micros in period))),
+        lambda: greatest_price_id(store),
+    )
+    added = with_new_ids(late.join(stored, CHANGE_KEY, "left_anti").drop("id"), after=greatest_id)
+    redone = materialize(change_log(stored.unionByName(added)))
+    corrections = materialize(log_corrections(change_log(stored), redone))
+    if added.isEmpty() and store.has(PRICE_CHANGES):
         return store, corrections
-    corrected = log.join(touched, ITEM, "left_anti").unionByName(redone)
+
+    log = store.read(PRICE_CHANGES) if store.has(PRICE_CHANGES) else change_log(store.read(PRICES))
+    rewritten = redone.join(corrections, CHANGE_KEY, "left_semi")
+    corrected = log.join(corrections, CHANGE_KEY, "left_anti").unionByName(rewritten)
     return stage_observations(store, added, replace(PRICE_CHANGES, corrected)).commit(), corrections

@@ -16,15 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import collection_times, from_micros, instant, is_one_of, newest
+from shelfpulse.functions.clock import collection_times, from_micros, instant, is_one_of
 from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import catalog
-from shelfpulse.operators.categories import distinct_paths, judge_links, upsert_categories, upsert_links
+from shelfpulse.operators.categories import distinct_paths, with_link_faults, upsert_categories, upsert_links
 from shelfpulse.operators.changes import log_entries, with_old_prices
-from shelfpulse.operators.observations import latest_before
 from shelfpulse.operators.ranking import with_new_ids
 from shelfpulse.operators.search import index_products
-from shelfpulse.plans.history import greatest_price_id, latest_prices, stage_head, stage_observations
+from shelfpulse.plans.history import greatest_price_id, latest_prices_before, stage_head, stage_observations
 from shelfpulse.schemas import (
     CATEGORIES,
     MONEY,
@@ -147,8 +146,8 @@ def category_writes(store: Store, documents: DataFrame) -> list[Write]:
     """Register the documents' unseen paths, link their items, and set broken stored links aside."""
     stored = store.read(CATEGORIES)
     categories = upsert_categories(stored, distinct_paths(documents))
-    # Links are judged by the stored categories, so a dangling id cannot come to mean a new path.
-    links = judge_links(store.read(PRODUCT_CATEGORIES), stored)
+    # Links are checked against the stored categories, so a dangling id cannot come to mean a new path.
+    links = with_link_faults(store.read(PRODUCT_CATEGORIES), stored)
     items = catalog.valid_items(catalog.item_rows(documents, "categories"))
     return [
         replace(CATEGORIES, categories),
@@ -168,11 +167,7 @@ def _product_writes(store: Store, kept: DataFrame) -> list[Write]:
 
 def _observe(store: Store, kept: DataFrame, backlog: Backlog) -> DataFrame:
     """The kept items as observations, each with its id, its run and its item's previous price."""
-    earlier = latest_prices(store)
-    history_end = newest(earlier, "observed_at")
-    if history_end is not None and history_end >= backlog.run_times[0]:
-        # Observations of no registered run reach past these snapshots, so the head is of no use.
-        earlier = latest_before(store.read(PRICES), backlog.run_times)
+    earlier = latest_prices_before(store, backlog.run_times)
     run_ids = F.create_map(*(value for run in backlog.runs for value in (instant(run.run_ts), F.lit(run.id))))
     incoming = kept.withColumn("run_id", run_ids[F.col("run_ts")].cast("bigint"))
     compared = with_old_prices(incoming.withColumnRenamed("run_ts", "observed_at"), earlier)

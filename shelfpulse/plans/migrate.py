@@ -35,7 +35,7 @@ def migrate_legacy_store(store: Store, prices: DataFrame, products: DataFrame, l
         raise FileExistsError(f"{store.root} already holds a store")
 
     faulty_prices = prices.select(*LEGACY_PRICES.columns, legacy.price_fault().alias("reason")).dropna(subset="reason")
-    items = materialize(legacy.judge_products(products, store.read(PRODUCTS)))
+    items = materialize(legacy.product_outcomes(products, store.read(PRODUCTS)))
     unkeyed_links = links.select(*LINK).where("sku IS NULL OR ean IS NULL OR category_id IS NULL")
     staged = store.stage(
         append(PRICES, legacy.accepted_prices(prices)),

@@ -4,6 +4,7 @@ DuckDB has no XML parser, so sitemaps are read with patterns. That is right for
 sitemap namespace as their default one and are either sound or cut short.
 """
 
+_NAMESPACE = "http://sitemaps.example/schemas/sitemap/0.9"
 _OFFER = "$.sellers[0].commertialOffer"
 
 
@@ -140,11 +141,12 @@ def _locations(root: str) -> str:
     return rf"""(
     SELECT run_ts, url, replace(unnest(regexp_extract_all(body, '<loc>([^<]*)</loc>', 1)), '&amp;', '&') AS address
     FROM sitemap_responses
-    WHERE regexp_matches(body, '(?s)<{root} [^>]*xmlns="http://sitemaps.example/schemas/sitemap/0.9".*</{root}>\s*$'))"""
+    WHERE regexp_matches(body, '(?s)<{root} [^>]*xmlns="{_NAMESPACE}".*</{root}>\s*$'))"""
 
 
 _LISTED = f"""(
-    SELECT DISTINCT run_ts, address AS url FROM {_locations("sitemapindex")} WHERE address LIKE '%/sitemap/product-%')"""
+    SELECT DISTINCT run_ts, address AS url FROM {_locations("sitemapindex")}
+    WHERE address LIKE '%/sitemap/product-%')"""
 
 PRODUCT_SITEMAPS = f"""
 SELECT run_ts, url AS sitemap_url,

@@ -69,7 +69,7 @@ def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the weekly price distribution of each department."""
+    """The weekly price distribution of each department, as four percentiles."""
     prices, links, categories = read_tables(spark, data_dir, PRICES, PRODUCT_CATEGORIES, CATEGORIES)
     return market.weekly_price_quantiles(prices, item_departments(links, categories))
 

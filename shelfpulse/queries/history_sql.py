@@ -135,8 +135,13 @@ LEFT JOIN (SELECT * FROM dated WHERE available AND price > 0) ON seen_on > day -
 GROUP BY day, window_days
 """
 
-WEEKLY_DEPARTMENT_PRICES = f"""
-SELECT department, {WEEK} AS week, list(price ORDER BY price) AS prices
-FROM prices JOIN {ITEM_DEPARTMENTS} USING (sku, ean) WHERE price > 0
-GROUP BY department, week
+ACTIVE_OBSERVATIONS = f"SELECT * EXCLUDE (items) FROM ({EXACT_ACTIVE_ITEMS})"
+
+APPROX_PRICE_QUANTILES = f"""
+SELECT department, week, n AS observations, sorted[(n + 9) // 10] AS p10, sorted[(n + 1) // 2] AS p50,
+    sorted[n - n // 10] AS p90, sorted[n - n // 100] AS p99
+FROM (
+    SELECT department, {WEEK} AS week, count(*) AS n, list(price ORDER BY price) AS sorted
+    FROM prices JOIN {ITEM_DEPARTMENTS} USING (sku, ean) WHERE price > 0
+    GROUP BY department, week)
 """

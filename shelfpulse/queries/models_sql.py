@@ -34,3 +34,5 @@ GROUP BY sku, ean HAVING count(*) >= 10
 """
 
 DAILY_LOG_PRICES = f"SELECT sku, ean, day, ln(price) AS log_price FROM {DAILY_PRICES}"
+
+PRICED_ITEMS_PER_DAY = f"SELECT day, count(*) AS priced_items FROM {DAILY_PRICES} GROUP BY day"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ from shelfpulse.plans.history import adopt_tables
 from shelfpulse.schemas import CORE_TABLES, Table
 from shelfpulse.session import is_local, work_folder
 from shelfpulse.sources.database import Database
+from shelfpulse.sources.files import Folder
 from shelfpulse.sources.store import Store
 
 SITE = "spark.shelfpulse.site"
@@ -39,8 +41,9 @@ def trial_database(spark: SparkSession) -> Database:
     url = spark.conf.get(TRIAL_DATABASE, None)
     if url:
         return Database(spark, url)
-    if not is_local(spark):
+    folder = urlparse(Folder(spark, work_folder(spark, "database")).address())
+    if not is_local(spark) or folder.scheme != "file":
         raise RuntimeError(f"set {TRIAL_DATABASE} to the JDBC address of a database that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="shelfpulse-database-")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(spark, f"jdbc:derby:{folder}/tables;create=true", connections=2)
+    Path(folder.path).mkdir(parents=True)
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    return Database(spark, f"jdbc:derby:{folder.path}/tables;create=true", connections=2)

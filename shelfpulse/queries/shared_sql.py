@@ -6,7 +6,7 @@ WEEK = f"CAST(date_trunc('week', {DAY}) AS DATE)"
 WINDOWS = "(VALUES (7), (30), (90)) windows(window_days)"
 IS_BARCODE = "(regexp_full_match(ean, '[0-9]{8,14}') AND NOT regexp_full_match(ean, '0+'))"
 
-# The mean is rounded in whole numbers, because a float would misjudge exact halves.
+# The mean is rounded in whole numbers, because a float would mistake exact halves.
 STATISTICS = """
     round(stddev_samp(price), 6) AS stddev_price,
     sign(sum(price)) * ((CAST(abs(sum(price)) * 2000000 AS HUGEINT) + count(price)) // (2 * count(price))) / 1e6

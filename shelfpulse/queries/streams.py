@@ -6,13 +6,11 @@ batch, and returns the table that the job maintains.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import collection_times, is_one_of
-from shelfpulse.queries.settings import site, working_store
+from shelfpulse.queries.settings import working_store
 from shelfpulse.schemas import (
     CATALOG_SNAPSHOTS,
     LOOKUP_RESPONSES,
@@ -31,8 +29,8 @@ from shelfpulse.streaming.replay import Job, replay
 from shelfpulse.streaming.snapshots import start_ingest
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: Table, order: Column, job: Job) -> Store:
-    return replay(read_table(spark, data_dir, table), table, order, job, work_folder(spark, "store"))
+def _replayed(spark: SparkSession, data_dir: str, table: Table, order: Column, job: Job, root: str = "") -> Store:
+    return replay(read_table(spark, data_dir, table), table, order, job, root or work_folder(spark, "store"))
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +69,13 @@ def daily_price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-day volatility per item over windows that slide by one day."""
     store = _replayed(spark, data_dir, PRICES, F.unix_micros("observed_at"), observations.start_sliding_volatility)
-    return store.read(observations.SLIDING_VOLATILITY)
+    return observations.read_sliding_volatility(store)
 
 
 def lookup_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers found by lookups, loaded while they land and compared with the price before the collection."""
-    job = partial(lookups.start_lookup_load, prices=read_table(spark, data_dir, PRICES), site=site(spark))
-    store = _replayed(spark, data_dir, LOOKUP_RESPONSES, F.hash("product_id"), job)
+    root = working_store(spark, data_dir, PRICES).root
+    store = _replayed(spark, data_dir, LOOKUP_RESPONSES, F.hash("product_id"), lookups.start_lookup_load, root)
     return store.read(lookups.COLLECTED_OFFERS).drop("item_pos")
 
 

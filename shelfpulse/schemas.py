@@ -17,11 +17,16 @@ MONEY = "decimal(18,4)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. A store keeps one folder per UTC day of the column `dated_by`."""
+    """A table's name and columns.
+
+    A store keeps one folder per UTC day of the column `dated_by`. It sorts a day's files by `sorted_by`, so
+    that a filter on those columns skips most of each file.
+    """
 
     name: str
     ddl: str
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -41,6 +46,7 @@ PRICES = Table(
     f"""id bigint, sku string, ean string, price {MONEY}, list_price {MONEY}, available boolean,
     observed_at timestamp, run_id bigint""",
     dated_by="observed_at",
+    sorted_by=("sku",),
 )
 
 _ITEM_DETAILS = "sku string, ean string, product_id string, name string, brand string, url string, image string"
@@ -63,10 +69,10 @@ PRICE_CHANGES = Table(
     change_percent double""",
 )
 
-STATISTICS_DDL = "stddev_price double, mean_price double, cv double, sample_size bigint"
-
 VOLATILITY_METRICS = Table(
-    "volatility_metrics", f"sku string, ean string, window_days int, {STATISTICS_DDL}, computed_at timestamp"
+    "volatility_metrics",
+    """sku string, ean string, window_days int, stddev_price double, mean_price double, cv double,
+    sample_size bigint, computed_at timestamp""",
 )
 
 SEARCH_INDEX = Table("search_index", "sku string, ean string, search_vector array<string>")

@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
         if not self.exists():

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -83,6 +84,18 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _newest_version(commits: Folder) -> int:
+    """Versions have no gaps, so a few probes find the newest without listing years of commits."""
+
+    def is_unused(version: int) -> bool:
+        return not commits.has(_commit_name(version))
+
+    bound = 1
+    while not is_unused(bound):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=is_unused)
+
+
 def _day_of(table: Table) -> Column:
     is_date = isinstance(table.schema[table.dated_by].dataType, DateType)
     return F.col(table.dated_by) if is_date else utc_day(table.dated_by)
@@ -107,10 +120,10 @@ class Store:
         apply_defaults(spark)
         root = Folder(spark, str(root)).address()
         commits = Folder(spark, f"{root}/commits")
-        names = commits.names() if version is None else [_commit_name(version)]
-        if not names:
+        version = _newest_version(commits) if version is None else version
+        if not version:
             return cls(spark, root)
-        state = commits.read_json(names[-1])
+        state = commits.read_json(_commit_name(version))
         parts = {name: [Part(*part) for part in listed] for name, listed in state["parts"].items()}
         return cls(spark, root, state["version"], parts, state["marks"])
 
@@ -137,6 +150,16 @@ class Store:
         parts = {name: [part for part in listed if part not in shared] for name, listed in self.parts.items()}
         return Store(self.spark, self.root, parts=parts)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that this version no longer reads or never did, for a retention policy to act on.
+
+        A running job's uncommitted writes are among them, and older versions may still read the others.
+        """
+        used = {part.path.removesuffix(f"/{_DAY_COLUMN}={part.day}") for parts in self.parts.values() for part in parts}
+        tables = (f"{self.root}/{name}" for name in self.parts)
+        written = (f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names())
+        return [path for path in written if path not in used]
+
     def adopt(self, data_dir: str, *tables: Table) -> Store:
         """Start tables from those of a data folder, which are read in place instead of being copied."""
         parts = dict(self.parts)
@@ -179,5 +202,5 @@ class Store:
             return [Part(path)]
         # Rebalancing gathers each day into few files, and splits a large day over many tasks.
         dated = write.rows.withColumn(_DAY_COLUMN, _day_of(write.table)).hint("rebalance", _DAY_COLUMN)
-        dated.write.partitionBy(_DAY_COLUMN).parquet(path)
+        dated.sortWithinPartitions(_DAY_COLUMN, *write.table.sorted_by).write.partitionBy(_DAY_COLUMN).parquet(path)
         return [Part(f"{path}/{name}", name.partition("=")[2]) for name in Folder(self.spark, path).names()]

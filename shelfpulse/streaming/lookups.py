@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.functions.clock import collection_times
 from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import catalog, feed
-from shelfpulse.operators.observations import latest_before
+from shelfpulse.plans.history import latest_prices_before
 from shelfpulse.schemas import MONEY, REJECTED_ITEMS, REJECTED_LOOKUPS, Table
 from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.store import Store, append, replace, replace_days
@@ -51,23 +50,21 @@ def _stage_health(store: Store, counts: DataFrame) -> Store:
     return store.stage(replace(LOOKUP_HEALTH, counts))
 
 
-def start_lookup_load(
-    lookups: DataFrame, store_root: str, prices: DataFrame, site: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep one offer per collection and item, compared with its price in `prices` before the collection.
+def start_lookup_load(lookups: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:
+    """Keep one offer per collection and item, compared with the store's price from before the collection.
 
     The copy that counts wins whenever it arrives. Malformed products go to `rejected_lookups`, and items
     without a valid key to `rejected_items`.
     """
-    return start(lookups, store_root, "lookup_load", partial(_stage_offers, prices=prices, site=site), every=every)
+    return start(lookups, store_root, "lookup_load", _stage_offers, every=every)
 
 
-def _stage_offers(store: Store, batch: DataFrame, prices: DataFrame, site: str) -> Store:
+def _stage_offers(store: Store, batch: DataFrame) -> Store:
     run_times = collection_times(batch)
     results, store = concurrently(
         store.spark,
-        lambda: materialize(feed.lookup_results(batch, site)),
-        lambda: _stage_prices_before(store, prices, run_times),
+        lambda: materialize(feed.lookup_results(batch)),
+        lambda: _stage_prices_before(store, run_times),
     )
     in_batch = {run_ts.date() for run_ts in run_times}.__contains__
     items = catalog.item_rows(feed.found_documents(results))
@@ -84,11 +81,12 @@ def _stage_offers(store: Store, batch: DataFrame, prices: DataFrame, site: str)
     )
 
 
-def _stage_prices_before(store: Store, prices: DataFrame, run_times: list[datetime]) -> Store:
+def _stage_prices_before(store: Store, run_times: list[datetime]) -> Store:
     """Look up the earlier prices when a collection's first lookup lands, so later batches skip the history."""
     prepared = store.marks.get(_PREPARED, [])
     missing = [run_ts for run_ts in run_times if run_ts.isoformat() not in prepared]
     if not missing:
         return store
-    before = latest_before(prices, missing).withColumnRenamed("price", "old_price").select(PRICES_BEFORE.columns)
-    return store.stage(append(PRICES_BEFORE, before)).mark(_PREPARED, [*prepared, *map(datetime.isoformat, missing)])
+    before = latest_prices_before(store, missing).withColumnRenamed("price", "old_price")
+    staged = store.stage(append(PRICES_BEFORE, before.select(PRICES_BEFORE.columns)))
+    return staged.mark(_PREPARED, [*prepared, *map(datetime.isoformat, missing)])

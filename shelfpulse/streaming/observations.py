@@ -6,16 +6,18 @@ any other, and none of them runs Python on the rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.clock import utc_day
-from shelfpulse.functions.moments import price_moments, statistics
+from shelfpulse.functions.clock import DAY_SECONDS, utc_day
+from shelfpulse.functions.moments import MOMENTS, MOMENTS_DDL, price_moments, statistics
 from shelfpulse.functions.offers import in_stock
 from shelfpulse.operators.changes import log_entries
 from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations, item_timeline
-from shelfpulse.schemas import ITEM, MONEY, PRICE_CHANGES, STATISTICS_DDL, Table
+from shelfpulse.schemas import ITEM, MONEY, PRICE_CHANGES, PRICES, Table
 from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store, append, days_in, replace, replace_days
 from shelfpulse.streaming.runner import start
@@ -37,9 +39,8 @@ PRICE_BARS = Table(
     dated_by="day",
 )
 
-SLIDING_VOLATILITY = Table(
-    "sliding_volatility", f"sku string, ean string, window_start timestamp, {STATISTICS_DDL}", dated_by="window_start"
-)
+SLIDING_DAYS = 7
+SLIDING_MOMENTS = Table("sliding_moments", f"sku string, ean string, first_day date, {MOMENTS_DDL}", "first_day")
 
 
 def start_price_changes(observations: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:
@@ -121,31 +122,31 @@ def read_price_bars(store: Store) -> DataFrame:
     return store.read(PRICE_BARS).selectExpr(*ITEM, "day", *prices, "observations")
 
 
-def start_sliding_volatility(
-    observations: DataFrame,
-    store_root: str,
-    window_days: int = 7,
-    lateness: str = "14 days",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep each item's volatility over windows that start at every UTC midnight, open ones included.
+def start_sliding_volatility(observations: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:
+    """Keep each item's price moments over 7-day windows that start at every UTC midnight.
 
-    A window's state is let go once observations have moved on by `lateness` past its end, so rows must
-    not arrive later than that.
+    Moments add up exactly, so as with the bars the table is its own state and no row is ever too late.
     """
-    windows = (
-        observations.where(F.isnotnull("price"))
-        .withWatermark("observed_at", lateness)
-        .groupBy(*ITEM, F.window("observed_at", f"{window_days} days", "1 day"))
-        .agg(*price_moments())
-        .where(F.col("sample_size") >= MIN_SAMPLE)
-        .select(*ITEM, F.col("window.start").alias("window_start"), *statistics())
-    )
-    return start(windows, store_root, "sliding_volatility", _stage_windows, "update", every)
+    return start(observations.where(F.isnotnull("price")), store_root, "sliding_moments", _stage_windows, every=every)
 
 
 def _stage_windows(store: Store, batch: DataFrame) -> Store:
-    updated = materialize(batch)
-    stored = store.read(SLIDING_VOLATILITY, days_in(SLIDING_VOLATILITY, updated).__contains__)
-    untouched = stored.join(updated, [*ITEM, "window_start"], "left_anti")
-    return store.stage(replace_days(SLIDING_VOLATILITY, untouched.unionByName(updated)))
+    touched = {day - timedelta(days=age) for day in days_in(PRICES, batch) for age in range(SLIDING_DAYS)}
+    day = F.unix_date(utc_day("observed_at"))
+    arrived = (
+        batch.select(*ITEM, "price", F.explode(F.sequence(day - SLIDING_DAYS + 1, day)).alias("day"))
+        .groupBy(*ITEM, "day", "price")
+        .count()
+        .groupBy(*ITEM, F.date_from_unix_date("day").alias("first_day"))
+        .agg(*price_moments("count"))
+    )
+    stored = store.read(SLIDING_MOMENTS, touched.__contains__)
+    merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*(F.sum(name).alias(name) for name in MOMENTS))
+    return store.stage(replace_days(SLIDING_MOMENTS, merged))
+
+
+def read_sliding_volatility(store: Store, min_sample: int = MIN_SAMPLE) -> DataFrame:
+    """The figures of every window with enough prices, those that are still open included."""
+    window_start = F.timestamp_seconds(F.unix_date("first_day").cast("bigint") * DAY_SECONDS)
+    windows = store.read(SLIDING_MOMENTS).where(F.col("sample_size") >= min_sample)
+    return windows.select(*ITEM, window_start.alias("window_start"), *statistics())

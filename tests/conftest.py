@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from shelfpulse.session import build_session
+from shelfpulse.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -15,6 +16,7 @@ time.tzset()
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
+    parser.addoption("--seed", type=int, default=1, help="varies the made-up dirty tables")
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +32,16 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     session = build_session("local[*]", settings)
     yield session
     session.stop()
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    """An empty store."""
+    return Store.open(spark, str(tmp_path / "store"))

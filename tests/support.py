@@ -37,13 +37,17 @@ def _sorted_rows(table: pa.Table, json_columns: Sequence[str]) -> list[tuple]:
         if pa.types.is_timestamp(column.type):
             return column.cast(pa.int64()).to_pylist()
         if name in json_columns:
-            return [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in column.to_pylist()]
+            return [text and _respelled(text) for text in column.to_pylist()]
         return column.to_pylist()
 
     exact = [place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     return sorted(zip(*map(values, table.column_names)), key=lambda row: repr([row[place] for place in exact]))
 
 
+def _respelled(text: str) -> str:
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 def _close(mine: tuple, theirs: tuple) -> bool:
     return all(
         a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12))
