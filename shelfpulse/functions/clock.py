@@ -43,6 +43,12 @@ def newest(rows: DataFrame, column: str) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime]:
+    """The least and the greatest value of a timestamp column. Any span suits an empty table."""
+    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return from_micros(first or 0), from_micros(last or 0)
+
+
 def collection_times(landed: DataFrame) -> list[datetime]:
     """The time of each collection in a landed table, oldest first. There are two or so per day."""
     return sorted(from_micros(row[0]) for row in landed.select(F.unix_micros("run_ts")).distinct().collect())

@@ -38,6 +38,11 @@ def price_moments(weight: str | None = None) -> list[Column]:
     ]
 
 
+def summed_moments() -> list[Column]:
+    """Aggregates that merge rows of `MOMENTS`."""
+    return [F.sum(name).alias(name) for name in MOMENTS]
+
+
 def statistics() -> list[Column]:
     """The columns `STATISTICS` from the columns `MOMENTS`, rounded half up to six places.
 

@@ -132,3 +132,18 @@ def collector_coverage(
 def _in_newest_collection(landed: DataFrame) -> Column:
     run_ts = newest(landed, "run_ts")
     return F.lit(False) if run_ts is None else F.col("run_ts") == instant(run_ts)
+
+
+def lookup_retries(sitemaps: DataFrame, lookups: DataFrame, namespace: str) -> DataFrame:
+    """The listed product ids that the fetcher should ask for again, with the `outcome` of the last try.
+
+    These are the ids that were 'never_asked' and those that failed in transit. A shop that answered with
+    no matching or a malformed product would only do so again.
+    """
+    outcomes = feed.lookup_verdicts(lookups).select(*feed.DOCUMENT_KEY, "outcome").distinct()
+    return (
+        sitemap_product_ids(sitemaps, namespace)
+        .join(outcomes, feed.DOCUMENT_KEY, "left")
+        .select(*feed.DOCUMENT_KEY, F.coalesce("outcome", F.lit("never_asked")).alias("outcome"))
+        .where(~F.col("outcome").isin("ok", "no_match", "malformed"))
+    )

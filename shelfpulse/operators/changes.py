@@ -6,15 +6,17 @@ a change (10, null, 12 logs nothing), while absence does not (10, absent, 12 log
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import utc_week
+from shelfpulse.functions.clock import time_span, utc_week
 from shelfpulse.functions.display import SHOP_ZONE, change_text, money_text, name_and_brand_text, time_text
 from shelfpulse.functions.offers import change_percent, price_changed
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import counted_observations, item_timeline
-from shelfpulse.operators.ranking import middle_values, top_rows
+from shelfpulse.operators.observations import counted_around, counted_observations, item_timeline
+from shelfpulse.operators.ranking import middle_values, number_rows, top_rows
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -32,9 +34,14 @@ def log_entries(compared: DataFrame) -> DataFrame:
     )
 
 
+def changes_among(counted: DataFrame) -> DataFrame:
+    """The changes between consecutive rows of a history that has one row per item and instant."""
+    return log_entries(counted.withColumn("old_price", F.lag("price").over(item_timeline())))
+
+
 def change_log(prices: DataFrame) -> DataFrame:
     """The whole log from the history, equal to what loading it run by run would have logged."""
-    return log_entries(counted_observations(prices).withColumn("old_price", F.lag("price").over(item_timeline())))
+    return changes_among(counted_observations(prices))
 
 
 def with_old_prices(incoming: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -78,6 +85,22 @@ def recent_changes(changes: DataFrame, products: DataFrame, limit: int = 50) ->
     return top_rows(described, [F.desc("observed_at"), *ITEM], limit)
 
 
+def recent_changes_in_history(prices: DataFrame, products: DataFrame, limit: int = 50) -> DataFrame:
+    """`recent_changes` without a stored log, and without shuffling the history to rebuild one.
+
+    Of all that lies before the last day only each item's latest row matters. If that day has too few
+    changes, the period grows until it has enough or covers everything.
+    """
+    first, last = time_span(prices, "observed_at")
+    period = timedelta(days=1)
+    while True:
+        since = last - min(period, last - first)
+        page = materialize(recent_changes(changes_among(counted_around(prices, since, last)), products, limit))
+        if since == first or page.count() >= limit:
+            return page
+        period *= 16
+
+
 def changes_by_direction(recent: DataFrame) -> DataFrame:
     """A page of `recent_changes` under its three tabs, 'all', 'up' and 'down', each numbered anew."""
     tabs = recent.withColumn("direction", F.explode(F.array(F.lit("all"), direction())))
@@ -122,3 +145,29 @@ def brand_repricing(changes: DataFrame, products: DataFrame) -> DataFrame:
         *keys, ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_abs_percent")
     )
     return lookup(counts, medians, keys, "left")
+
+
+def relisting_changes(prices: DataFrame, groups: DataFrame) -> DataFrame:
+    """The price changes that the log misses because the good came back under another sku or barcode.
+
+    The items of each of the `identity_groups` are lined up by their first positive price. An item succeeds
+    the one before it if that one's last positive price is older.
+    """
+    sighting = F.struct("observed_at", "id", "price")
+    lives = prices.where("price > 0").groupBy(*ITEM).agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    group = ["group_sku", "group_ean"]
+    lined_up = number_rows(lives.join(groups.where("group_size > 1"), ITEM), group, ["first.observed_at", *ITEM])
+    before = lined_up.selectExpr(*group, "place + 1 AS place", "sku AS old_sku", "ean AS old_ean", "last AS old")
+    return (
+        lined_up.join(before, [*group, "place"])
+        .where("old.observed_at < first.observed_at AND old.price <> first.price")
+        .select(
+            *ITEM,
+            "first.observed_at",
+            "old_sku",
+            "old_ean",
+            F.col("old.price").alias("old_price"),
+            F.col("first.price").alias("new_price"),
+            change_percent("old.price", "first.price").alias("change_percent"),
+        )
+    )

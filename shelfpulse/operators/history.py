@@ -15,6 +15,8 @@ from shelfpulse.operators.observations import counted_observations, item_timelin
 from shelfpulse.operators.ranking import first_row_per_group, number_rows
 from shelfpulse.schemas import ITEM
 
+OUTLIER_FACTOR = 5
+
 
 def price_history(prices: DataFrame, skus: DataFrame) -> DataFrame:
     """Every observation of the given skus, with its `place` from the oldest. A sku's eans form one series."""
@@ -173,14 +175,19 @@ def discount_audit(prices: DataFrame, lookback_days: int = 30) -> DataFrame:
     )
 
 
-def price_outliers(prices: DataFrame, factor: int = 5) -> DataFrame:
-    """Positive prices at least `factor` times above or below their item's median: likely feed errors."""
+def _with_outlier_side(prices: DataFrame, factor: int) -> DataFrame:
     price, usual = F.col("price"), F.col("usual_price")
-    priced = prices.where(price > 0)
     side = F.when(price >= usual * factor, "high").when(price * factor <= usual, "low")
-    return (
-        lookup(priced, usual_prices(priced), ITEM)
-        .withColumns({"side": side, "ratio": price.cast("double") / usual.cast("double")})
-        .where(F.isnotnull("side"))
-        .select("id", *ITEM, "observed_at", "price", "usual_price", "side", "ratio")
-    )
+    return lookup(prices.where(price > 0), usual_prices(prices), ITEM, "left").withColumn("side", side)
+
+
+def price_outliers(prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Positive prices at least `factor` times above or below their item's median: likely feed errors."""
+    flagged = _with_outlier_side(prices, factor).where(F.isnotnull("side"))
+    ratio = F.col("price").cast("double") / F.col("usual_price").cast("double")
+    return flagged.select("id", *ITEM, "observed_at", "price", "usual_price", "side", ratio.alias("ratio"))
+
+
+def plausible_prices(prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The observations with a positive price that are not among the `price_outliers`."""
+    return _with_outlier_side(prices, factor).where(F.isnull("side")).select(*prices.columns)

@@ -59,4 +59,6 @@ def salted_join(
     copied = with_salts(partners).select(
         *partners.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    # A fixed number of partitions keeps Spark from merging the salts again because they look small.
+    salted, tasks = [*keys, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("_salt")

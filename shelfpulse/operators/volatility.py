@@ -6,7 +6,9 @@ Every observation with a price weighs the same: zero prices, unavailable offers
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,41 +26,61 @@ WINDOWS = (7, 30, 90)
 METRIC_KEY = [*ITEM, "window_days"]
 
 
-def volatility_metrics(
-    prices: DataFrame, *as_of: datetime, windows: Sequence[int] = WINDOWS, min_sample: int = MIN_SAMPLE
+def window_moments(
+    prices: DataFrame, ends: Sequence[datetime], windows: Sequence[int] = WINDOWS, moved_from: datetime | None = None
 ) -> DataFrame:
-    """Deviation, mean and cv per item, window and time in `as_of`, where there are `min_sample` prices.
+    """The price moments per item, window length and window end, which is called `computed_at`.
 
     A window includes both of its ends. All windows come from one scan that only counts how often each
     price occurs in each of them; prices rarely change, so few rows are left for the exact arithmetic.
+
+    With `moved_from`, the result is instead what must be added to the moments of the windows that ended
+    then: rows that enter count once, rows that leave count minus once, and no others are read.
     """
-    spans = {f"_in_{n}": span for n, span in enumerate((end, days) for end in as_of for days in windows)}
-    observed_at = F.col("observed_at")
-    counts = (
-        prices.where(F.isnotnull("price"))
-        .where(observed_at.between(instant(min(as_of), max(windows)), instant(max(as_of))))
-        .groupBy(*ITEM, "price")
-        .agg(
-            *(
-                F.count_if(observed_at.between(instant(end, days), instant(end))).alias(name)
-                for name, (end, days) in spans.items()
-            )
-        )
-    )
-    weights = [
-        F.struct(instant(end).alias("computed_at"), F.lit(days).alias("window_days"), F.col(name).alias("weight"))
-        for name, (end, days) in spans.items()
-    ]
+
+    def rows_within(end: datetime, days: int) -> Column:
+        return F.count_if(F.col("observed_at").between(instant(end, days), instant(end)))
+
+    def weight(end: datetime, days: int) -> Column:
+        count = rows_within(end, days) - rows_within(moved_from, days) if moved_from else rows_within(end, days)
+        return F.struct(instant(end).alias("computed_at"), F.lit(days).alias("window_days"), count.alias("weight"))
+
+    periods = periods_read(ends, windows, moved_from)
+    needed = reduce(or_, (F.col("observed_at").between(instant(start), instant(end)) for start, end in periods))
     return (
-        counts.select(*ITEM, "price", F.inline(F.array(*weights)))
-        .where("weight > 0")
+        prices.where(F.isnotnull("price") & needed)
+        .groupBy(*ITEM, "price")
+        .agg(F.array(*(weight(end, days) for end in ends for days in windows)).alias("weights"))
+        .select(*ITEM, "price", F.inline_outer("weights"))
+        .where("weight <> 0")
         .groupBy(*METRIC_KEY, "computed_at")
         .agg(*price_moments("weight"))
-        .where(F.col("sample_size") >= min_sample)
-        .select(*METRIC_KEY, *statistics(), "computed_at")
     )
 
 
+def periods_read(
+    ends: Sequence[datetime], windows: Sequence[int], moved_from: datetime | None = None
+) -> list[tuple[datetime, datetime]]:
+    """The periods, both ends included, outside which `window_moments` needs no observation."""
+    times = [moment.astimezone(UTC) for moment in (*ends, moved_from) if moment]
+    first, last = min(times), max(times)
+    if moved_from is None:
+        return [(first - timedelta(days=max(windows)), last)]
+    return [(first - timedelta(days=days), last - timedelta(days=days)) for days in (0, *windows)]
+
+
+def metrics_from(moments: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
+    """Deviation, mean and cv of the `window_moments` that have at least `min_sample` prices."""
+    return moments.where(F.col("sample_size") >= min_sample).select(*METRIC_KEY, *statistics(), "computed_at")
+
+
+def volatility_metrics(
+    prices: DataFrame, as_of: datetime, windows: Sequence[int] = WINDOWS, min_sample: int = MIN_SAMPLE
+) -> DataFrame:
+    """Deviation, mean and cv per item over the trailing windows that end at `as_of`."""
+    return metrics_from(window_moments(prices, [as_of], windows), min_sample)
+
+
 def upsert_metrics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per item and window the newest fresh row. A stored row stays if nothing was computed for it."""
     both = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))

@@ -12,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import from_micros, instant
+from shelfpulse.functions.clock import instant, time_span
 from shelfpulse.operators.categories import with_levels
-from shelfpulse.operators.changes import CHANGE_KEY, change_log, log_corrections
+from shelfpulse.operators.changes import CHANGE_KEY, change_log, changes_among, log_corrections
 from shelfpulse.operators.observations import counted_around, counted_observations, latest_before, latest_observations
 from shelfpulse.operators.ranking import with_new_ids
 from shelfpulse.schemas import (
@@ -132,15 +132,14 @@ def merge_late_observations(store: Store, late: DataFrame) -> tuple[Store, DataF
     history is reduced to two rows per item before any shuffle. Returns the store and the corrections.
     """
     late = materialize(counted_observations(checked(PRICES, late)))
-    period = late.agg(F.unix_micros(F.min("observed_at")), F.unix_micros(F.max("observed_at"))).first()
     stored, greatest_id = concurrently(
         store.spark,
-        lambda: materialize(counted_around(store.read(PRICES), *(from_micros(micros or 0) for micros in period))),
+        lambda: materialize(counted_around(store.read(PRICES), *time_span(late, "observed_at"))),
         lambda: greatest_price_id(store),
     )
     added = with_new_ids(late.join(stored, CHANGE_KEY, "left_anti").drop("id"), after=greatest_id)
-    redone = materialize(change_log(stored.unionByName(added)))
-    corrections = materialize(log_corrections(change_log(stored), redone))
+    redone = materialize(changes_among(stored.unionByName(added)))
+    corrections = materialize(log_corrections(changes_among(stored), redone))
     if added.isEmpty() and store.has(PRICE_CHANGES):
         return store, corrections
 

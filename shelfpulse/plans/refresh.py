@@ -1,24 +1,42 @@
-"""Refreshing the tables that the served queries read: volatility metrics and the search index."""
+"""Refreshing the tables that the served queries read: volatility metrics and the search index.
+
+Only a store's first refresh scans whole windows. It leaves each window's exact moments behind, and the next
+one adds what entered the window and subtracts what left it. Twice a day that is about two days of history
+instead of ninety. Rows stored since the last refresh count in full, however late they are.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import from_micros
+from shelfpulse.functions.clock import from_micros, instant
+from shelfpulse.functions.moments import MOMENTS_DDL, summed_moments
 from shelfpulse.operators.observations import MIN_SAMPLE
 from shelfpulse.operators.search import index_products
-from shelfpulse.operators.volatility import WINDOWS, upsert_metrics, volatility_metrics
-from shelfpulse.schemas import PRICES, PRODUCTS, SEARCH_INDEX, VOLATILITY_METRICS
+from shelfpulse.operators.volatility import (
+    METRIC_KEY,
+    WINDOWS,
+    metrics_from,
+    periods_read,
+    upsert_metrics,
+    window_moments,
+)
+from shelfpulse.schemas import PRICES, PRODUCTS, SEARCH_INDEX, VOLATILITY_METRICS, Table
 from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.store import Store, replace
 
 log = logging.getLogger(__name__)
 
+WINDOW_MOMENTS = Table("window_moments", f"sku string, ean string, window_days int, {MOMENTS_DDL}")
+
+_STANDING = "window_moments_as_of"
 _OWED = "runs_awaiting_refresh"
 
 
@@ -35,29 +53,57 @@ def refresh_volatility(
 ) -> Refresh:
     """Recompute all windows as of each given time and upsert them into the metrics table in one commit.
 
-    Several times have the effect of one refresh after the other, oldest first, but share a single scan.
+    Several times have the effect of one refresh after the other, oldest first, but share a single pass.
     """
     if not as_of:
         return Refresh(store, {})
-    as_of = sorted({moment.astimezone(UTC) for moment in as_of})
-    first_day, last_day = (as_of[0] - timedelta(days=max(windows))).date(), as_of[-1].date()
-    prices = store.read(PRICES, lambda day: first_day <= day <= last_day)
-    fresh = materialize(volatility_metrics(prices, *as_of, windows=windows, min_sample=min_sample))
+    ends = sorted({moment.astimezone(UTC) for moment in as_of})
+    moments = materialize(_moments(store, ends, windows))
+    fresh = metrics_from(moments, min_sample)
+    writes = [
+        replace(VOLATILITY_METRICS, upsert_metrics(store.read(VOLATILITY_METRICS), fresh)),
+        replace(WINDOW_MOMENTS, moments.where(F.col("computed_at") == instant(ends[-1])).drop("computed_at")),
+    ]
     staged, counts = concurrently(
         store.spark,
-        lambda: store.stage(replace(VOLATILITY_METRICS, upsert_metrics(store.read(VOLATILITY_METRICS), fresh))),
+        lambda: store.stage(*writes),
         lambda: fresh.groupBy(F.unix_micros("computed_at"), "window_days").count().collect(),
     )
-    still_owed = [run_ts.isoformat() for run_ts in owed_refreshes(store) if run_ts not in as_of]
-    store = staged.mark(_OWED, still_owed).commit()
+    still_owed = [run_ts.isoformat() for run_ts in owed_refreshes(store) if run_ts not in ends]
+    standing = {"end": ends[-1].isoformat(), "windows": list(windows), "version": store.version + 1}
+    store = staged.mark(_OWED, still_owed).mark(_STANDING, standing).commit()
 
-    upserted = {(moment, days): 0 for moment in as_of for days in windows}
+    upserted = {(end, days): 0 for end in ends for days in windows}
     upserted.update({(from_micros(micros), days): items for micros, days, items in counts})
-    for (moment, days), items in upserted.items():
-        log.info("volatility as of %s over %d days: %d items upserted", moment, days, items)
+    for (end, days), items in upserted.items():
+        log.info("volatility as of %s over %d days: %d items upserted", end, days, items)
     return Refresh(store, upserted)
 
 
+def _moments(store: Store, ends: Sequence[datetime], windows: Sequence[int]) -> DataFrame:
+    """The moments of the windows at `ends`: moved on from the last refresh if possible, else from scratch."""
+    standing = store.marks.get(_STANDING)
+    then = Store.open(store.spark, store.root, standing["version"]) if standing else None
+    if then and standing["windows"] == list(windows) and not then.without(store).parts.get(PRICES.name):
+        parts = [
+            store.read(WINDOW_MOMENTS).withColumn("computed_at", F.explode(F.array(*map(instant, ends)))),
+            _window_moments(then, ends, windows, moved_from=datetime.fromisoformat(standing["end"])),
+            _window_moments(store.without(then), ends, windows),
+        ]
+    else:
+        parts = [_window_moments(store, ends, windows)]
+    summed = reduce(DataFrame.unionByName, parts).groupBy(*METRIC_KEY, "computed_at").agg(*summed_moments())
+    return summed.where("sample_size > 0")
+
+
+def _window_moments(
+    store: Store, ends: Sequence[datetime], windows: Sequence[int], moved_from: datetime | None = None
+) -> DataFrame:
+    periods = periods_read(ends, windows, moved_from)
+    prices = store.read(PRICES, lambda day: any(start.date() <= day <= end.date() for start, end in periods))
+    return window_moments(prices, ends, windows, moved_from)
+
+
 def owe_refreshes(store: Store, run_times: Sequence[datetime]) -> Store:
     """Note runs whose refresh is still to come, so that it is not lost if the job stops after loading them."""
     return store.mark(_OWED, [run_ts.isoformat() for run_ts in (*owed_refreshes(store), *run_times)])

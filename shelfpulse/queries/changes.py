@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import changes
+from shelfpulse.operators.identity import identity_groups
 from shelfpulse.plans.history import rebuild_change_log
 from shelfpulse.queries.settings import working_store
 from shelfpulse.schemas import PRICE_CHANGES, PRICES, PRODUCTS
@@ -25,12 +26,13 @@ def backfill_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest price changes, with product details."""
-    return changes.recent_changes(*_log_and_products(spark, data_dir))
+    return changes.recent_changes_in_history(*read_tables(spark, data_dir, PRICES, PRODUCTS))
 
 
 def changes_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest price changes, seen as all, rises only and falls only."""
-    return changes.changes_by_direction(changes.recent_changes(*_log_and_products(spark, data_dir), limit=100))
+    recent = changes.recent_changes_in_history(*read_tables(spark, data_dir, PRICES, PRODUCTS), limit=100)
+    return changes.changes_by_direction(recent)
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,9 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much each brand's prices rise and fall, week by week."""
     return changes.brand_repricing(*_log_and_products(spark, data_dir))
+
+
+def relisting_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes hidden by a new sku or barcode, which the change log sees as two unrelated items."""
+    prices, products = read_tables(spark, data_dir, PRICES, PRODUCTS)
+    return changes.relisting_changes(prices, identity_groups(products))

@@ -1,6 +1,7 @@
 """The price change results in DuckDB SQL."""
 
-from shelfpulse.queries.shared_sql import NAME_AND_BRAND_TEXT, WEEK, change_log, money_text
+from shelfpulse.queries.search_sql import ITEM_IDENTITY_GROUPS
+from shelfpulse.queries.shared_sql import NAME_AND_BRAND_TEXT, WEEK, change_log, money_text, percent
 
 BACKFILL_PRICE_CHANGES = f"SELECT * FROM {change_log()}"
 
@@ -41,3 +42,18 @@ SELECT brand, {WEEK} AS week, count(*) FILTER (way = 'up') AS rises, count(*) FI
 FROM {_DESCRIBED}
 GROUP BY brand, week
 """
+
+RELISTING_PRICE_CHANGES = f"""
+WITH lives AS (
+    SELECT sku, ean, min(observed_at) AS first_at, first(price ORDER BY observed_at, id) AS new_price,
+        max(observed_at) AS last_at, last(price ORDER BY observed_at, id) AS last_price
+    FROM prices WHERE price > 0 GROUP BY sku, ean),
+successions AS (
+    SELECT sku, ean, first_at AS observed_at, lag(sku) OVER good AS old_sku, lag(ean) OVER good AS old_ean,
+        lag(last_price) OVER good AS old_price, new_price
+    FROM lives JOIN ({ITEM_IDENTITY_GROUPS}) USING (sku, ean)
+    WINDOW good AS (PARTITION BY group_sku, group_ean ORDER BY first_at, sku, ean)
+    QUALIFY lag(last_at) OVER good < first_at)
+SELECT *, {percent("new_price - old_price", "old_price")} AS change_percent
+FROM successions WHERE new_price <> old_price
+"""

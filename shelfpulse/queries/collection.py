@@ -77,6 +77,12 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.found_documents(results).withColumns(lists).drop("items")
 
 
+def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed products whose lookup is missing or failed in transit, for the fetcher to try again."""
+    landed = read_tables(spark, data_dir, SITEMAP_RESPONSES, LOOKUP_RESPONSES)
+    return audits.lookup_retries(*landed, sitemap_namespace(spark))
+
+
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, extracted products, sitemaps and unique ids of each collection."""
     return audits.collection_summary(*read_tables(spark, data_dir, *_RESPONSES), sitemap_namespace(spark))

@@ -71,7 +71,7 @@ _ANSWERS = f"""(
 LOOKED_UP = f"(SELECT * FROM {_ANSWERS} WHERE reason IS NULL)"
 
 LOOKUP_OUTCOMES = f"""(
-    SELECT run_ts,
+    SELECT run_ts, product_id,
         CASE WHEN status IS NULL THEN 'no_answer' WHEN status = 429 THEN 'throttled'
             WHEN status <> 200 THEN 'http_error' WHEN ({_IS_USABLE}) IS NOT TRUE THEN 'bad_body'
             WHEN product IS NULL THEN 'no_match' WHEN reason IS NOT NULL THEN 'malformed' ELSE 'ok' END AS outcome
@@ -160,6 +160,12 @@ FROM {_locations("urlset")} JOIN {_LISTED} USING (run_ts, url)
 WHERE product_id <> '' GROUP BY run_ts, product_id
 """
 
+LOOKUP_RETRY_LIST = f"""
+SELECT run_ts, product_id, coalesce(tried.outcome, 'never_asked') AS outcome
+FROM ({SITEMAP_PRODUCT_IDS}) LEFT JOIN {LOOKUP_OUTCOMES} tried USING (run_ts, product_id)
+WHERE tried.outcome IS NULL OR tried.outcome IN ('no_answer', 'throttled', 'http_error', 'bad_body')
+"""
+
 COLLECTION_SUMMARY = f"""
 WITH sound AS (SELECT run_ts FROM {_PAGE_ELEMENTS} WHERE reason IS NULL), found AS {LOOKED_UP},
 listed AS {_LISTED}, ids AS ({SITEMAP_PRODUCT_IDS})

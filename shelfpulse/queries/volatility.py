@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import volatility
 from shelfpulse.operators.categories import item_paths
+from shelfpulse.operators.history import plausible_prices
 from shelfpulse.operators.observations import end_of_history
 from shelfpulse.operators.requests import product_visits
 from shelfpulse.plans import refresh
@@ -41,6 +42,13 @@ def top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.top_volatile(_metrics(spark, data_dir, [30]), read_table(spark, data_dir, PRODUCTS), 30)
 
 
+def top_volatile_without_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most volatile items once zero prices and outliers, which otherwise decide the ranking, are left out."""
+    prices, products = read_tables(spark, data_dir, PRICES, PRODUCTS)
+    metrics = volatility.volatility_metrics(plausible_prices(prices), end_of_history(prices), windows=[30])
+    return volatility.top_volatile(metrics, products, 30)
+
+
 def volatility_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most volatile items of each window, numbered and scaled against the leader."""
     return volatility.volatility_leaderboard(_metrics(spark, data_dir), read_table(spark, data_dir, PRODUCTS))

@@ -1,5 +1,6 @@
 """The volatility results in DuckDB SQL."""
 
+from shelfpulse.queries.history_sql import PRICE_OUTLIERS
 from shelfpulse.queries.shared_sql import DAY, ITEM_PATHS, NOW, STATISTICS, WINDOWS, metrics, money_text
 
 VOLATILITY_METRICS = f"SELECT * FROM {metrics()}"
@@ -7,20 +8,29 @@ VOLATILITY_METRICS = f"SELECT * FROM {metrics()}"
 _TWO_REFRESHES = f"SELECT {NOW} - to_hours(24 * 14) UNION ALL SELECT {NOW}"
 REFRESH_VOLATILITY = f"SELECT * FROM {metrics(_TWO_REFRESHES)}"
 
-_LEADERS = f"""(
+
+def _leaders(history: str = "prices") -> str:
+    return f"""(
     SELECT *, CAST(row_number() OVER (PARTITION BY window_days ORDER BY cv DESC NULLS LAST, sku, ean) AS INT) AS place
-    FROM {metrics()} JOIN products USING (sku, ean)
+    FROM {metrics(history=history)} JOIN products USING (sku, ean)
     QUALIFY place <= 50)"""
 
+
 TOP_VOLATILE = f"""
 SELECT place, sku, ean, name, brand, image, url, stddev_price, mean_price, cv, sample_size
-FROM {_LEADERS} WHERE window_days = 30
+FROM {_leaders()} WHERE window_days = 30
+"""
+
+_PLAUSIBLE = f"(SELECT * FROM prices ANTI JOIN ({PRICE_OUTLIERS}) USING (id) WHERE price > 0)"
+TOP_VOLATILE_WITHOUT_ERRORS = f"""
+SELECT place, sku, ean, name, brand, image, url, stddev_price, mean_price, cv, sample_size
+FROM {_leaders(_PLAUSIBLE)} WHERE window_days = 30
 """
 
 VOLATILITY_LEADERBOARD = f"""
 WITH scaled AS (
     SELECT *, CAST(cv * 1e6 AS BIGINT) AS own, CAST(max(cv) OVER (PARTITION BY window_days) * 1e6 AS BIGINT) AS best
-    FROM {_LEADERS})
+    FROM {_leaders()})
 SELECT window_days, place, sku, ean, name, brand, mean_price, cv,
     CASE WHEN cv IS NULL THEN NULL
         WHEN best > 0 THEN sign(own) * ((abs(own) * 2000 + best) // (2 * best)) / 10 ELSE 0 END AS relative_cv

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.clock import DAY_SECONDS, utc_day
-from shelfpulse.functions.moments import MOMENTS, MOMENTS_DDL, price_moments, statistics
+from shelfpulse.functions.moments import MOMENTS_DDL, price_moments, statistics, summed_moments
 from shelfpulse.functions.offers import in_stock
 from shelfpulse.operators.changes import log_entries
 from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations, item_timeline
@@ -141,7 +141,7 @@ def _stage_windows(store: Store, batch: DataFrame) -> Store:
         .agg(*price_moments("count"))
     )
     stored = store.read(SLIDING_MOMENTS, touched.__contains__)
-    merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*(F.sum(name).alias(name) for name in MOMENTS))
+    merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*summed_moments())
     return store.stage(replace_days(SLIDING_MOMENTS, merged))
 
 

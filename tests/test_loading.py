@@ -1,11 +1,16 @@
 """Loading snapshots, and the jobs around it, including stops and replays."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.operators.categories import item_paths
 from shelfpulse.operators.changes import change_log
+from shelfpulse.operators.volatility import volatility_metrics
 from shelfpulse.plans import collect, scheduled
+from shelfpulse.plans.history import append_observations
 from shelfpulse.plans.load import find_backlog, load_snapshots, stage_load
 from shelfpulse.plans.refresh import refresh_volatility
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, PRICE_CHANGES, PRICES, PRODUCTS, RUNS, VOLATILITY_METRICS
@@ -119,6 +124,35 @@ def test_a_refresh_keeps_rows_that_lost_their_sample(spark, store):
     assert_same_table(refresh_volatility(second.store, at(20)).store.read(VOLATILITY_METRICS), metrics)
 
 
+def test_moving_the_windows_on_equals_computing_them_afresh(spark, store):
+    source = random.Random(2)
+    for step, day in enumerate([20, 20.5, 20.5, 24, 23, 300, 26]):
+        late = [
+            make.observation(source.choice("ab"), source.randint(24, 54) / 2, source.choice([None, 0, 1.5, 7]), id=row)
+            for row in range(100 * step, 100 * step + 60)
+        ]
+        store = append_observations(store, history(spark, late)) if step % 2 == 0 else store
+        store = refresh_volatility(store, at(day), windows=[2, 7], min_sample=2).store
+        afresh = volatility_metrics(store.read(PRICES), at(day), windows=[2, 7], min_sample=2)
+        assert_same_table(store.read(VOLATILITY_METRICS).where(F.col("computed_at") == at(day)), afresh)
+
+
+def test_a_later_refresh_reads_only_the_edges_of_its_windows(spark, store, monkeypatch):
+    store = store.stage(append(PRICES, history(spark, series("1", [5] * 35))))
+    store = refresh_volatility(store, at(33), windows=[30]).store
+    read, files_read = Store.read, []
+
+    def recording_read(self, table, *days):
+        result = read(self, table, *days)
+        files_read.extend(result.inputFiles() if table is PRICES else [])
+        return result
+
+    monkeypatch.setattr(Store, "read", recording_read)
+    store = refresh_volatility(store, at(33.5), windows=[30]).store
+    assert len(files_read) == 2
+    assert values(store.read(VOLATILITY_METRICS), "sample_size") == [30]
+
+
 def test_the_schedule_finishes_what_a_failed_stage_left(spark, store, tmp_path, monkeypatch):
     root, snapshot_root = store.root, str(tmp_path / "snapshots")
     store.stage(append(PRICES, history(spark, series("1001", [8.5] * 9, step=0.5)))).commit()

@@ -57,6 +57,14 @@ def test_directions_split_the_page_and_not_the_log(spark):
     assert tabs == [("all", 1, 50), ("all", 2, None), ("up", 1, 50), ("up", 2, None)]
 
 
+def test_a_relisting_reveals_a_change_only_after_the_older_item_ended(spark):
+    prices = [*series("first", [9, 10, 0]), *series("second", [12, 13], start=2), *series("beside", [20], start=3)]
+    members = [(sku, "e", "beside", "e", 3) for sku in ("first", "second", "beside")]
+    groups = literal_rows(spark, members, "sku string, ean string, group_sku string, group_ean string, group_size int")
+    hidden = changes.relisting_changes(history(spark, prices), groups)
+    assert rows(hidden, "old_sku", "sku", "observed_at", "change_percent") == [("first", "second", seen(2), 20)]
+
+
 def test_the_list_price_is_shown_only_if_it_says_something(spark):
     cases = {"a": (8, 10), "b": (8, 8), "c": (8, 0), "d": (0, None), "e": (None, 10)}
     prices = [observation(sku, 0, price, list_price=was, available=None) for sku, (price, was) in cases.items()]

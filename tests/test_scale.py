@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import ranking
+from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.joins import lookup, salted_join
-from shelfpulse.queries import changes, collection, offers, volatility
-from shelfpulse.sources.tables import literal_rows
+from shelfpulse.queries import collection, offers, volatility
+from shelfpulse.schemas import PRICES
+from shelfpulse.sources.tables import literal_rows, read_table
 from tests.support import in_order, rows, settings
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -51,7 +53,7 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(skewed):
 
 def test_a_salted_join_spreads_the_rows_that_it_multiplies(spark, skewed):
     partners = spark.range(50).selectExpr("0L AS key", "id AS partner").union(spark.range(1, 3).selectExpr("id", "id"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         joined = salted_join(skewed, partners, ["key"], spread_by=["id"], rows_per_salt=200)
         assert largest_share(joined, 30_000 * 50 + 60) < 0.1
 
@@ -102,8 +104,8 @@ def test_all_volatility_windows_come_from_one_narrow_filtered_scan(spark, data_d
 
 def test_items_are_reduced_before_the_shuffle(spark, data_dir, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(offers.latest_prices(spark, data_dir), capsys))
-    plan = plan_of(changes.recent_price_changes(spark, data_dir), capsys)
-    assert "partial_max_by" in plan and "TakeOrderedAndProject" in plan
+    plan = plan_of(change_log(read_table(spark, data_dir, PRICES)), capsys)
+    assert "partial_max_by" in plan
     assert "SortAggregate" not in plan and "list_price" not in plan
 
 
