@@ -132,13 +132,16 @@ def _unused_folders(spark: SparkSession, args: Namespace) -> None:
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Bring the older store's tables into a new store."""
     older = read_tables(spark, args.data, schemas.LEGACY_PRICES, schemas.LEGACY_PRODUCTS, schemas.PRODUCT_CATEGORIES)
-    migrate.migrate_legacy_store(Store.open(spark, args.store), *older)
+    store = migrate.migrate_legacy_store(Store.open(spark, args.store), *older)
+    counts = (store.read(table).count() for table in (schemas.PRICES, schemas.REJECTED_LEGACY_PRICES))
+    log.info("%d observations migrated, %d set aside", *counts)
 
 
 def _merge_legacy(spark: SparkSession, args: Namespace) -> None:
     """Add the older store's observations to a store in use and correct its change log."""
     late = accepted_prices(read_table(spark, args.data, schemas.LEGACY_PRICES))
-    history.merge_late_observations(_existing_store(spark, args), late)
+    _, corrections = history.merge_late_observations(_existing_store(spark, args), late)
+    log.info("corrections to the change log: %s", dict(corrections.groupBy("action").count().collect()))
 
 
 def _import_database(spark: SparkSession, args: Namespace) -> None:

@@ -186,10 +186,12 @@ def category_volatility(metrics: DataFrame, item_paths: DataFrame) -> DataFrame:
     nodes = item_paths.select(*ITEM, F.explode(ancestors).alias("node")).distinct()
     rated = metrics.where(F.isnotnull("cv")).select(*ITEM, "cv")
     at_root = rated.withColumn("node", F.array().cast("array<string>"))
+    # An exact sum makes the mean independent of the order in which rows arrive.
+    mean_cv = F.sum(F.col("cv").cast("decimal(28,6)")).cast("double") / F.count("*")
     return (
         lookup(nodes, rated, ITEM)
         .unionByName(at_root)
         .groupBy("node")
-        .agg(F.count("*").alias("item_count"), F.avg("cv").alias("mean_cv"), F.max("cv").alias("max_cv"))
+        .agg(F.count("*").alias("item_count"), mean_cv.alias("mean_cv"), F.max("cv").alias("max_cv"))
         .select(F.size("node").alias("depth"), *level_columns(F.col("node")), "item_count", "mean_cv", "max_cv")
     )

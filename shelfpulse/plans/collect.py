@@ -101,6 +101,8 @@ def load_sitemap_collections(
     load = load.commit(load.store.stage(*extras) if backlog.runs else None)
     for run_ts in backlog.run_times:
         log.info("collection of %s: %d sitemaps, %d unique ids", run_ts, sitemap_counts[run_ts], id_counts[run_ts])
+        if not sitemap_counts[run_ts]:
+            log.warning("collection of %s names no product sitemap in the namespace %s", run_ts, namespace)
     return SitemapLoad(load, sitemap_counts, id_counts)
 
 

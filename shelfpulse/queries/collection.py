@@ -101,7 +101,8 @@ def catalog_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def round_trip(layout: Layout) -> DataFrame:
         root = work_folder(spark, "snapshots")
-        snapshots = write_snapshots(documents.dropDuplicates(feed.DOCUMENT_KEY), run_times, root, layout)
+        written = documents.dropDuplicates(feed.DOCUMENT_KEY) if layout == "lines" else documents
+        snapshots = write_snapshots(written, run_times, root, layout)
         return read_snapshots(spark, snapshots).selectExpr(
             f"'{layout}' AS layout",
             *feed.DOCUMENT_KEY,

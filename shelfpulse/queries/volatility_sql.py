@@ -77,7 +77,7 @@ nodes AS (
     SELECT sku, ean, pieces[1:depth] AS node FROM {ITEM_PATHS}, (VALUES (1), (2), (3)) depths(depth)
     UNION SELECT sku, ean, [] FROM rated)
 SELECT CAST(len(node) AS INT) AS depth, node[1] AS level1, node[2] AS level2, node[3] AS level3,
-    count(*) AS item_count, avg(cv) AS mean_cv, max(cv) AS max_cv
+    count(*) AS item_count, CAST(sum(CAST(cv AS DECIMAL(18, 6))) AS DOUBLE) / count(*) AS mean_cv, max(cv) AS max_cv
 FROM nodes JOIN rated USING (sku, ean)
 GROUP BY node
 """

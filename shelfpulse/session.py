@@ -23,6 +23,8 @@ DEFAULTS = {
 }
 
 CLUSTER_DEFAULTS = {
+    # Pages of the feed are some 70 KB each, and a task holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streaming state grows with the catalog, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +37,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Both add a cost to every plan, for features that these jobs do not use.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

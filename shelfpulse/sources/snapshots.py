@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import instant, to_micros
-from shelfpulse.operators.joins import lookup
 from shelfpulse.schemas import CATALOG_SNAPSHOTS
 from shelfpulse.sources.exports import JSON_OPTIONS
 from shelfpulse.sources.files import Folder
@@ -72,7 +71,7 @@ def write_snapshots(
     """Publish one snapshot for each of `run_times`, even an empty one, from a single pass over `documents`.
 
     The layout 'lines' has one document per line and can be split by readers. The layout 'array' has one
-    indented array per file, for people and for programs that load a file whole.
+    indented array per file, for people and for programs that load a file whole, and holds no document twice.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
@@ -104,14 +103,17 @@ def write_snapshots(
 
 
 def _indented_arrays(filed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The text of each file. Documents are dealt by hash into files of about `DOCUMENTS_PER_ARRAY`."""
+    """The text of each file. Documents are dealt by hash into files of about `DOCUMENTS_PER_ARRAY`.
+
+    Copies of a document hash alike. They are merged before the shuffle, so they cannot swell one file.
+    """
     sizes = filed.groupBy("snapshot").agg(F.ceil(F.count("*") / DOCUMENTS_PER_ARRAY).alias("files"))
+    files = F.create_map(*(F.lit(number) for snapshot in sizes.collect() for number in snapshot))
     text = F.to_json(F.struct(*fields), {**JSON_OPTIONS, "pretty": "true"})
     indented = F.replace(text, F.lit("\n"), F.lit("\n  "))
     return (
-        lookup(filed, sizes, ["snapshot"])
-        .groupBy("snapshot", F.pmod(F.xxhash64("product_id"), "files").alias("file"))
-        .agg(F.array_join(F.sort_array(F.collect_list(indented)), ",\n  ").alias("elements"))
+        filed.groupBy("snapshot", F.pmod(F.xxhash64("product_id"), files.cast("map<bigint,bigint>")[F.col("snapshot")]))
+        .agg(F.array_join(F.sort_array(F.collect_set(indented)), ",\n  ").alias("elements"))
         .select("snapshot", F.concat(F.lit("[\n  "), "elements", F.lit("\n]")).alias("value"))
     )
 

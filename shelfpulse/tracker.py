@@ -39,10 +39,11 @@ class Tracker:
         index = self.store.read(SEARCH_INDEX) if self.store.has(SEARCH_INDEX) else search.index_products(products)
         terms = F.lit(self.store.spark.range(1).select(search.query_terms(F.lit(q))).first()[0])
         found = index.where(search.holds_all(terms)).select(*ITEM, search.relevance(terms).alias("rank"))
+        shown = top_rows(found, sort_keys, limit)
         return (
-            top_rows(found, sort_keys, limit)
-            .join(products, ITEM)
-            .join(latest_prices(self.store), ITEM, "left")
+            shown.join(products, ITEM)
+            # Narrowing the offers first keeps the outer join from shuffling all of them.
+            .join(latest_prices(self.store).join(shown, ITEM, "left_semi"), ITEM, "left")
             .select("place", *ITEM, *offers.DETAILS, "price", "list_price", "available", "rank")
             .orderBy("place")
         )

@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",

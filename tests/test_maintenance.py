@@ -82,6 +82,18 @@ def test_a_published_store_comes_back_unchanged(spark, store, tmp_path):
         assert_same_table(copy.read(table), third.read(table))
 
 
+def test_an_existing_table_keeps_its_own_column_names(spark):
+    database = trial_database(spark)
+    database.execute(
+        """CREATE TABLE "price_changes" ("id" INT GENERATED BY DEFAULT AS IDENTITY, "sku" VARCHAR(9), "ean" VARCHAR(9),
+        "old_price" NUMERIC(12, 2), "new_price" NUMERIC(12, 2), "change_percent" DOUBLE, "timestamp" TIMESTAMP)"""
+    )
+    log = change_log(history(spark, series("1", [8, 10, 5])))
+    for _ in range(2):
+        exchange.publish_tables(database, {PRICE_CHANGES: log})
+    assert_same_table(exchange.read_database(database)[PRICE_CHANGES], log)
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_not_published(spark, monkeypatch):
     write = Database._write
 

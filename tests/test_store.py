@@ -96,7 +96,7 @@ def test_snapshots_survive_json_with_every_field(spark, data_dir, tmp_path, layo
     documents = read_table(spark, data_dir, CATALOG_SNAPSHOTS).unionByName(frame(spark, CATALOG_SNAPSHOTS, odd))
     snapshots.write_snapshots(documents, collection_times(documents), str(tmp_path), layout)
     read = snapshots.read_snapshots(spark, snapshots.list_snapshots(spark, str(tmp_path)))
-    assert_same_table(read.drop("page"), documents)
+    assert_same_table(read.drop("page"), documents.distinct() if layout == "array" else documents)
 
     texts = [path.read_text(encoding="utf-8") for path in data_files(tmp_path)]
     assert any("ação" in text and "🛒" in text for text in texts)
@@ -123,13 +123,17 @@ def test_a_catalog_file_of_another_collector_is_read(spark, tmp_path):
     (found,) = checked(CATALOG_SNAPSHOTS, read).distinct().collect()
     assert (found.brand_id, json.loads(found.properties)) == ("7", saved[0]["properties"])
     assert (found["items"][0].price, json.loads(found["items"][0].reference_id)) == (money("8.49"), [{"Key": "RefId"}])
+def cluster_session(settings: dict) -> SimpleNamespace:
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
+def test_work_goes_to_the_folder_that_the_session_names():
+    cluster = cluster_session({session.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert session.work_folder(cluster, "any").startswith("hdfs:///shared/shelfpulse/any-")
     assert session.work_folder(spark, "any").startswith(spark.conf.get(session.CHECKPOINT_SETTING))
 
-
 def test_a_cluster_never_gets_a_local_working_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(cluster_session({}))
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
