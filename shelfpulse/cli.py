@@ -90,6 +90,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.stage_published(Store.open(spark, args.store), list_snapshots(spark, args.snapshots)).commit()
 
 
+def _load_table(spark: SparkSession, args: Namespace) -> None:
+    """Load the new snapshots of a data folder's table of catalog snapshots."""
+    load.load_snapshots(Store.open(spark, args.store), read_table(spark, args.data, schemas.CATALOG_SNAPSHOTS))
+
+
 def _load_file(spark: SparkSession, args: Namespace) -> None:
     """Load a catalog that another collector saved as JSON."""
     documents = read_catalog_file(spark, args.file, args.run_ts, args.layout)
@@ -176,6 +181,7 @@ COMMANDS = {
     "adopt": (_adopt, "--store --data"),
     "collect": (_collect, "--data --snapshots --site"),
     "load": (_load, "--store --snapshots"),
+    "load-table": (_load_table, "--store --data"),
     "load-file": (_load_file, "--store --file --run-ts --layout"),
     "load-sitemaps": (_load_sitemaps, "--store --data --site --namespace"),
     "refresh": (_refresh, "--store --now"),

@@ -12,11 +12,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * 1_000_000
 
-# Groups: the wall-clock time, then the sign, hours and minutes of an optional offset.
-_ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
-)
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def to_micros(moment: datetime) -> int:
@@ -37,6 +33,11 @@ def is_one_of(column: str, moments: Iterable[datetime]) -> Column:
     return F.col(column).isin([instant(moment) for moment in moments])
 
 
+def is_after(column: str, moment: datetime | None) -> Column:
+    """Whether a timestamp is later than `moment`. Every time is later than None."""
+    return F.lit(True) if moment is None else F.col(column) > instant(moment)
+
+
 def newest(rows: DataFrame, column: str) -> datetime | None:
     """The greatest value of a timestamp column, or None if it has none."""
     micros = rows.agg(F.unix_micros(F.max(column))).first()[0]
@@ -67,14 +68,18 @@ def start_of_day(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
 
 
-def parse_iso_time(text: Column | str) -> Column:
+def parse_iso_time(column: str) -> Column:
     """Read `YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|+HH:MM|-HH:MM]`, in UTC unless it has an offset.
 
     Any other text, and any impossible date or time, gives null.
     """
-    wall_clock, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, group) for group in range(1, 5))
-    offset = F.make_dt_interval(
-        hours=F.coalesce(F.concat(sign, hours).try_cast("int"), F.lit(0)),
-        mins=F.coalesce(F.concat(sign, minutes).try_cast("int"), F.lit(0)),
-    )
-    return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp") - offset
+
+    def in_utc(wall_clock: Column) -> Column:
+        return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+    # The offset is applied here because a cast accepts none beyond 18 hours.
+    text, sign = F.col(column), F.substring(column, -6, 1)
+    hours, minutes = (F.concat(sign, F.substring(text, start, 2)).cast("int") for start in (-5, -2))
+    shifted = in_utc(F.left(text, F.length(text) - 6)) - F.make_dt_interval(hours=hours, mins=minutes)
+    parsed = F.when(sign.isin("+", "-"), shifted).otherwise(in_utc(F.btrim(text, F.lit("Z"))))
+    return F.when(text.rlike(_ISO_TIME), parsed)

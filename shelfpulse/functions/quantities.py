@@ -30,23 +30,22 @@ _THOUSANDS_POINT = r"(?<!^0)\.(?=\d{3}(?!\d))"
 
 def measure(amount: Column, unit: Column) -> Column:
     """A struct of `unit` ('kg' or 'l') and `amount`; null unless the unit is known and the amount positive."""
-    known = F.create_map(
-        *(
-            entry
-            for name, (base, parts) in UNITS.items()
-            for entry in (F.lit(name), F.struct(F.lit(base).alias("base"), F.lit(parts).alias("parts")))
-        )
-    )
-    found = F.try_element_at(known, F.lower(unit))
-    converted = F.struct(found.base.alias("unit"), (amount / found.parts).alias("amount"))
-    return F.when(found.isNotNull() & (amount > 0) & (amount < float("inf")), converted)
+
+    def converted(given: Column) -> Column:
+        usable = given.unit.isNotNull() & (given.amount > 0) & (given.amount < float("inf"))
+        return F.when(usable, _quantity(given.unit.base, given.amount / given.unit.parts))
+
+    entries = (f"'{name}', named_struct('base', '{base}', 'parts', {parts})" for name, (base, parts) in UNITS.items())
+    known = F.try_element_at(F.expr(f"map({', '.join(entries)})"), F.lower(unit))
+    # Passing both through a list of one element evaluates them once, however often they are used.
+    return F.transform(F.array(F.struct(amount.alias("amount"), known.alias("unit"))), converted)[0]
 
 
 def stated_size(name: Column) -> Column:
     """The content that a name states, as `measure` gives it or as a number of pieces; null if none."""
-    packs, amount, unit = (F.regexp_extract(name, _SIZE, group) for group in (1, 2, 3))
+    packs, amount, unit = (_found(name, _SIZE, group) for group in (1, 2, 3))
     each = F.translate(F.regexp_replace(amount, _THOUSANDS_POINT, ""), ",", ".").try_cast("double")
-    pieces = F.regexp_extract(name, _PIECES, 1).try_cast("double")
+    pieces = _found(name, _PIECES).try_cast("double")
     return F.coalesce(
         measure(each * F.coalesce(packs.try_cast("double"), F.lit(1.0)), unit),
         F.when(pieces > 0, piece_count(pieces)),
@@ -54,9 +53,18 @@ def stated_size(name: Column) -> Column:
 
 
 def piece_count(pieces: Column) -> Column:
-    return F.struct(F.lit(PIECE).alias("unit"), pieces.alias("amount"))
+    return _quantity(F.lit(PIECE), pieces)
 
 
 def packs_in_case(item_name: Column) -> Column:
     """How many packs an item such as 'Caixa com 6' holds; 1 if its name does not say."""
-    return F.greatest(F.regexp_extract(item_name, _CASE, 1).try_cast("int"), F.lit(1))
+    return F.greatest(_found(item_name, _CASE).try_cast("int"), F.lit(1))
+
+
+def _quantity(unit: Column, amount: Column) -> Column:
+    return F.struct(unit.alias("unit"), amount.alias("amount"))
+
+
+def _found(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the first match, or null. Casting empty text instead would cost an exception per row."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import DAY_MICROS, instant, to_micros, utc_day, utc_week
 from shelfpulse.functions.display import SHOP_ZONE, day_text
 from shelfpulse.functions.offers import in_stock, is_discounted, percent_of
-from shelfpulse.operators.joins import lookup
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.operators.observations import counted_observations, item_timeline, newest_first, usual_prices
 from shelfpulse.operators.ranking import first_row_per_group, number_rows
 from shelfpulse.schemas import ITEM
@@ -178,7 +178,8 @@ def discount_audit(prices: DataFrame, lookback_days: int = 30) -> DataFrame:
 def _with_outlier_side(prices: DataFrame, factor: int) -> DataFrame:
     price, usual = F.col("price"), F.col("usual_price")
     side = F.when(price >= usual * factor, "high").when(price * factor <= usual, "low")
-    return lookup(prices.where(price > 0), usual_prices(prices), ITEM, "left").withColumn("side", side)
+    compared = lookup(prices.where(price > 0), broadcast_if_small(usual_prices(prices)), ITEM, "left")
+    return compared.withColumn("side", side)
 
 
 def price_outliers(prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

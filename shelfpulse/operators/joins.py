@@ -10,11 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.session import materialize
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 ROWS_PER_SALT = 2_000
 MOST_SALTS = 4_096
 MOST_SALTED_KEYS = 100_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table measures at most `BROADCAST_BYTES`. This reads it, so it should be materialized."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 1)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table ahead of its join, and have it broadcast if it measures small enough.
+
+    Spark would notice that too, but only after it has begun to shuffle the large side.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` with a `table` of few rows per key. Null keys match each other.
 
@@ -28,6 +47,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows over all shuffle partitions, which Spark will not merge again however small they look."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -59,6 +83,5 @@ def salted_join(
     copied = with_salts(partners).select(
         *partners.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    # A fixed number of partitions keeps Spark from merging the salts again because they look small.
-    salted, tasks = [*keys, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("_salt")
+    salted = [*keys, "_salt"]
+    return spread(dealt, salted).join(spread(copied, salted), salted).drop("_salt")

@@ -11,6 +11,7 @@ from shelfpulse.functions.clock import instant
 from shelfpulse.functions.display import AVAILABLE, UNAVAILABLE, money_text, name_and_brand_text
 from shelfpulse.functions.identifiers import is_barcode
 from shelfpulse.functions.offers import change_percent, in_stock, on_sale, shown_list_price
+from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.observations import latest_observations, usual_prices
 from shelfpulse.operators.ranking import top_rows, top_rows_per_group
 from shelfpulse.operators.volatility import WINDOWS, volatility_metrics
@@ -131,5 +132,5 @@ def page_history_points(products: DataFrame, prices: DataFrame, as_of: datetime)
 
     They stay rows instead of becoming a list in the page, because an item can have any number of them.
     """
-    points = trailing(prices, as_of, PAGE_HISTORY_DAYS).join(products, ITEM, "left_semi")
+    points = lookup(trailing(prices, as_of, PAGE_HISTORY_DAYS), products, ITEM, "left_semi")
     return points.select(*ITEM, "observed_at", "id", "price").orderBy(*ITEM, "observed_at", "id")

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.session import materialize
 
 Order = Sequence[Column | str]
@@ -62,7 +62,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str =
     pieces = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
     shifts = pieces.select(*keys, "_slice", (earlier + 1 - F.col("_first")).alias("_shift"))
-    return lookup(sliced, shifts, [*keys, "_slice"]).select(
+    return lookup(sliced, broadcast_if_small(shifts), [*keys, "_slice"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 

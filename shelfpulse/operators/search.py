@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import STOP_WORDS, term_set, text_terms
-from shelfpulse.operators.joins import lookup, salted_join
+from shelfpulse.operators.joins import fits_broadcast, lookup, salted_join, spread
 from shelfpulse.operators.offers import DETAILS
 from shelfpulse.operators.ranking import early_limit, top_rows_per_group
 from shelfpulse.schemas import ITEM
@@ -37,9 +37,9 @@ def query_terms(q: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Colu
     return F.when(F.length(F.trim(q)) >= SHORTEST_QUERY, terms).otherwise("")
 
 
-def holds_all(terms: Column) -> Column:
-    """Whether `search_vector` holds every one of `query_terms`. Prefixes do not match."""
-    return F.size(F.array_except(F.split(terms, " "), "search_vector")) == 0
+def holds_all(words: Column) -> Column:
+    """Whether `search_vector` holds every term of an array. Prefixes do not match."""
+    return F.forall(words, lambda term: F.array_contains("search_vector", term))
 
 
 def relevance(terms: Column) -> Column:
@@ -73,22 +73,34 @@ def _postings(index: DataFrame) -> DataFrame:
     return index.select(*ITEM, "search_vector", F.explode(F.array_distinct("search_vector")).alias("term"))
 
 
-def _term_frequencies(searches: DataFrame, index: DataFrame) -> DataFrame:
-    """`terms, term, holders`: the number of items that hold each term of each distinct search."""
+def _rarest_first(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """Per distinct `terms` its `words`, those of the fewest items first, and the `unknown_terms` of no item."""
     wanted = searches.select("terms").distinct().withColumn("term", F.explode(F.split("terms", " ")))
     holders = _postings(index).groupBy("term").agg(F.count("*").alias("holders"))
-    return lookup(wanted, holders, ["term"], "left").fillna({"holders": 0})
+    return materialize(
+        lookup(wanted, holders, ["term"], "left")
+        .groupBy("terms")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("holders", "term")))["term"].alias("words"),
+            F.sort_array(F.collect_list(F.when(F.isnull("holders"), F.col("term")))).alias("unknown_terms"),
+        )
+    )
 
 
 def matches(searches: DataFrame, index: DataFrame) -> DataFrame:
     """`terms, sku, ean, search_vector` for every distinct search and every item that matches it."""
-    anchors = (
-        _term_frequencies(searches, index)
-        .groupBy("terms")
-        .agg(F.min(F.struct("holders", "term"))["term"].alias("term"))
+    return _matches(_rarest_first(searches, index), index)
+
+
+def _matches(ordered: DataFrame, index: DataFrame) -> DataFrame:
+    anchors = ordered.where("size(unknown_terms) = 0").selectExpr(
+        "terms", "words[0] AS term", "slice(words, 2, size(words)) AS others"
     )
-    candidates = salted_join(_postings(index), anchors, ["term"], spread_by=ITEM)
-    return candidates.where(holds_all(F.col("terms"))).drop("term")
+    if fits_broadcast(anchors):
+        candidates = _postings(spread(index, ITEM)).join(F.broadcast(anchors), "term")
+    else:
+        candidates = salted_join(_postings(index), anchors, ["term"], spread_by=ITEM)
+    return candidates.where(holds_all(F.col("others"))).drop("term", "others")
 
 
 def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, latest: DataFrame) -> DataFrame:
@@ -147,15 +159,11 @@ def unanswered_searches(searches: DataFrame, index: DataFrame) -> DataFrame:
     demand = searches.groupBy("terms").agg(
         F.count("*").alias("requests"), F.max("requested_at").alias("last_requested_at")
     )
-    lacking = (
-        _term_frequencies(searches, index)
-        .groupBy("terms")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("holders") == 0, F.col("term")))).alias("unknown_terms"))
-    )
+    ordered = _rarest_first(searches, index)
     # A single term fails only by being unknown, so only combinations are matched against items.
     is_combination = F.col("terms").contains(" ")
-    answered = matches(searches.where(is_combination), index).select("terms").distinct()
-    doubtful = demand.join(lacking, "terms").where(is_combination | (F.size("unknown_terms") > 0))
+    answered = _matches(ordered.where(is_combination), index).select("terms").distinct()
+    doubtful = demand.join(ordered.drop("words"), "terms").where(is_combination | (F.size("unknown_terms") > 0))
     return doubtful.join(answered, "terms", "left_anti")
 
 

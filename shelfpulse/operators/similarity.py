@@ -8,6 +8,7 @@ are ordered by rarity. Names meet only if they agree on such a signature, and no
 
 from __future__ import annotations
 
+import json
 import math
 from fractions import Fraction
 from itertools import combinations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import term_set
 from shelfpulse.operators.identity import connected_components
-from shelfpulse.operators.joins import lookup, salted_join
+from shelfpulse.operators.joins import lookup, salted_join, spread
 from shelfpulse.operators.ranking import first_row_per_group
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
@@ -69,7 +70,7 @@ def similar_names(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    words = names.withColumn("term", F.explode(F.split("terms", " ")))
+    words = spread(names, ["terms"]).withColumn("term", F.explode(F.split("terms", " ")))
     counted = lookup(words, words.groupBy("term").count(), ["term"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "term")))
     return counted.groupBy("terms").agg(by_rarity["term"].alias("ordered"))
@@ -85,10 +86,8 @@ def _single_signatures(slack: Fraction) -> Column:
 
 def _wide_signatures(slack: Fraction, width: int) -> Column:
     """A hash of every choice of `width` terms that skips no more terms than may be unshared."""
-    choices = ", ".join(
-        f"array({', '.join(map(str, places))})" for places in combinations(range(width + _MOST_UNSHARED_TERMS), width)
-    )
-    usable = F.filter(F.expr(f"array({choices})"), lambda places: places[width - 1] < _unshared(slack) + width)
+    choices = [list(combinations(range(width + skipped), width)) for skipped in range(_MOST_UNSHARED_TERMS + 1)]
+    usable = F.get(F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>"), _unshared(slack))
     return F.transform(usable, lambda places: F.xxhash64(*(F.get("ordered", places[n]) for n in range(width))))
 
 

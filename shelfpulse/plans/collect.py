@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from shelfpulse.operators.sitemaps import STANDARD_NAMESPACE, listed_sitemaps, p
 from shelfpulse.plans.load import Load, find_backlog, stage_load
 from shelfpulse.schemas import DISCOVERED_IDS, REJECTED_LOOKUPS, REJECTED_PRODUCTS
 from shelfpulse.session import concurrently, materialize
-from shelfpulse.sources.snapshots import Snapshot, write_snapshots
-from shelfpulse.sources.store import Store, append, replace
+from shelfpulse.sources.snapshots import Snapshot, draft_snapshots, publish_snapshots
+from shelfpulse.sources.store import Store, append, replace_days
 
 log = logging.getLogger(__name__)
 
@@ -55,23 +55,27 @@ def collect_catalog(
     run_times = collection_times(pages) if run_times is None else run_times
     if not run_times:
         return []
-    chosen = is_one_of("run_ts", run_times)
-    pages = pages.where(chosen)
-    verdicts = materialize(feed.page_verdicts(pages))
-    rejects = verdicts.where(F.isnotnull("reason"))
-    quarantine = Store.open(pages.sparkSession, quarantine_path(snapshot_root))
-    all_rejects = quarantine.read(REJECTED_PRODUCTS).where(~chosen).unionByName(rejects)
-    # The rejects are in place before a snapshot appears, as a collection with a snapshot counts as done.
-    _, extracted, rejected = concurrently(
-        pages.sparkSession,
-        lambda: quarantine.stage(replace(REJECTED_PRODUCTS, all_rejects)).commit(),
-        lambda: _rows_per_collection(verdicts.where(F.isnull("reason")), run_times),
-        lambda: _rows_per_collection(rejects, run_times),
+    spark, pages = pages.sparkSession, pages.where(is_one_of("run_ts", run_times))
+    drafts, (extracted, rejected) = concurrently(
+        spark,
+        lambda: draft_snapshots(feed.catalog_documents(pages, site), run_times, snapshot_root),
+        lambda: _quarantine(pages, run_times, Store.open(spark, quarantine_path(snapshot_root))),
     )
-    snapshots = write_snapshots(feed.catalog_documents(pages, site), run_times, snapshot_root)
+    # Publishing comes last, because a collection that has a snapshot counts as done.
+    publish_snapshots(spark, snapshot_root, drafts)
     for run_ts in run_times:
         log.info("collection of %s: %d products extracted, %d rejected", run_ts, extracted[run_ts], rejected[run_ts])
-    return [Collection(snapshot, extracted[snapshot.run_ts], rejected[snapshot.run_ts]) for snapshot in snapshots]
+    return [Collection(snapshot, extracted[snapshot.run_ts], rejected[snapshot.run_ts]) for snapshot in drafts]
+
+
+def _quarantine(pages: DataFrame, run_times: Sequence[datetime], store: Store) -> list[dict[datetime, int]]:
+    """Store the malformed products, and count the sound and the malformed ones per collection."""
+    verdicts = materialize(feed.page_verdicts(pages))
+    rejects = verdicts.where(F.isnotnull("reason"))
+    days = {run_ts.astimezone(UTC).date() for run_ts in run_times}
+    others = store.read_days(REJECTED_PRODUCTS, days).where(~is_one_of("run_ts", run_times))
+    store.stage(replace_days(REJECTED_PRODUCTS, others.unionByName(rejects), days)).commit()
+    return [_rows_per_collection(rows, run_times) for rows in (verdicts.where(F.isnull("reason")), rejects)]
 
 
 def load_sitemap_collections(

@@ -113,8 +113,7 @@ def append_observations(store: Store, rows: DataFrame) -> Store:
     Only the days that `rows` belong to are read, and no existing file is touched.
     """
     rows = checked(PRICES, rows)
-    days = days_in(PRICES, rows)
-    unseen = rows.join(store.read(PRICES, days.__contains__), ["id", "observed_at"], "left_anti")
+    unseen = rows.join(store.read_days(PRICES, days_in(PRICES, rows)), ["id", "observed_at"], "left_anti")
     staged = stage_observations(store, materialize(unseen) if store.has(LATEST_PRICES) else unseen)
     return staged.commit() if staged.without(store).parts[PRICES.name] else store
 

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.functions.clock import collection_times
+from shelfpulse.functions.clock import collection_times, is_after, newest
 from shelfpulse.plans.collect import Collection, collect_catalog
-from shelfpulse.plans.load import Load, find_backlog, stage_published
+from shelfpulse.plans.load import Load, stage_published
 from shelfpulse.plans.refresh import Refresh, owe_refreshes, owed_refreshes, refresh_volatility
+from shelfpulse.schemas import RUNS
 from shelfpulse.sources.snapshots import Snapshot, list_snapshots
 from shelfpulse.sources.store import Store
 
@@ -30,10 +31,12 @@ def run_schedule(store: Store, pages: DataFrame, snapshot_root: str, site: str)
     A stage that fails raises, so the later ones do not start. Each stage finds its work in what the one
     before has published, so starting the job again finishes what is left and repeats nothing.
     """
-    waiting = find_backlog(store, collection_times(pages)).run_times
-    published = {snapshot.run_ts for snapshot in list_snapshots(store.spark, snapshot_root)}
+    last_run = newest(store.read(RUNS), "run_ts")
+    waiting = collection_times(pages.where(is_after("run_ts", last_run)))
+    published = {snapshot.run_ts for snapshot in list_snapshots(store.spark, snapshot_root, after=last_run)}
     collections = collect_catalog(pages, snapshot_root, site, [time for time in waiting if time not in published])
-    return ScheduledRun(collections, *load_and_refresh(store, list_snapshots(store.spark, snapshot_root)))
+    snapshots = list_snapshots(store.spark, snapshot_root, after=last_run)
+    return ScheduledRun(collections, *load_and_refresh(store, snapshots))
 
 
 def load_and_refresh(store: Store, snapshots: Sequence[Snapshot]) -> tuple[Load, Refresh]:

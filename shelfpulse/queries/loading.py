@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import collection_times, instant, newest
+from shelfpulse.functions.clock import collection_times, is_after, newest
 from shelfpulse.functions.identifiers import LEVELS
 from shelfpulse.functions.offers import change_percent, price_changed
 from shelfpulse.operators import audits, catalog, categories
@@ -90,8 +90,7 @@ def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, runs = read_tables(spark, data_dir, CATALOG_SNAPSHOTS, RUNS)
-    last_run = newest(runs, "run_ts")
-    return documents.where(F.col("run_ts") > instant(last_run)) if last_run else documents
+    return documents.where(is_after("run_ts", newest(runs, "run_ts")))
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import collection_times, is_one_of
+from shelfpulse.functions.clock import collection_times
+from shelfpulse.operators.joins import lookup
 from shelfpulse.queries.settings import working_store
 from shelfpulse.schemas import (
     CATALOG_SNAPSHOTS,
@@ -42,16 +43,16 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store_root, snapshot_root = working_store(spark, data_dir).root, work_folder(spark, "snapshots")
     run_times = collection_times(documents)
     for published in filter(None, (run_times[:-1], run_times[-1:])):
-        write_snapshots(documents.where(is_one_of("run_ts", published)), published, snapshot_root)
+        write_snapshots(documents, published, snapshot_root)
         start_ingest(spark, snapshot_root, store_root).awaitTermination()
     store = Store.open(spark, store_root)
     runs = store.read(RUNS).selectExpr("run_ts AS computed_at", "id AS run_id")
-    return store.read(VOLATILITY_METRICS).join(runs, "computed_at").select(*VOLATILITY_METRICS.columns, "run_id")
+    return lookup(store.read(VOLATILITY_METRICS), runs, ["computed_at"])
 
 
 def price_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log, as appended while observations arrive in time order."""
-    store = _replayed(spark, data_dir, PRICES, F.unix_micros("observed_at"), observations.start_price_changes)
+    store = _replayed(spark, data_dir, PRICES, F.col("observed_at"), observations.start_price_changes)
     return store.read(PRICE_CHANGES).drop("run_id")
 
 
@@ -68,7 +69,7 @@ def daily_price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-day volatility per item over windows that slide by one day."""
-    store = _replayed(spark, data_dir, PRICES, F.unix_micros("observed_at"), observations.start_sliding_volatility)
+    store = _replayed(spark, data_dir, PRICES, F.col("observed_at"), observations.start_sliding_volatility)
     return observations.read_sliding_volatility(store)
 
 

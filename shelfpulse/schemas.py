@@ -82,7 +82,9 @@ DISCOVERED_IDS = Table("discovered_ids", "run_ts timestamp, product_id string, s
 # Rows that a job set aside, each with its reason.
 
 REJECTED_PRODUCTS = Table(
-    "rejected_products", "run_ts timestamp, page bigint, pos int, product_id string, reason string, raw string"
+    "rejected_products",
+    "run_ts timestamp, page bigint, pos int, product_id string, reason string, raw string",
+    dated_by="run_ts",
 )
 
 REJECTED_LOOKUPS = Table(

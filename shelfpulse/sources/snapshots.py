@@ -10,8 +10,9 @@ never see one that is incomplete. Writing a snapshot again publishes a higher re
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import reduce
 from typing import Literal
@@ -19,7 +20,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import instant, to_micros
+from shelfpulse.functions.clock import instant, is_one_of, to_micros
 from shelfpulse.schemas import CATALOG_SNAPSHOTS
 from shelfpulse.sources.exports import JSON_OPTIONS
 from shelfpulse.sources.files import Folder
@@ -59,10 +60,11 @@ def current_revisions(snapshots: Iterable[Snapshot]) -> list[Snapshot]:
     return list({snapshot.run_ts: snapshot for snapshot in ordered}.values())
 
 
-def list_snapshots(spark: SparkSession, root: str) -> list[Snapshot]:
-    """The complete snapshots in a folder, oldest first."""
+def list_snapshots(spark: SparkSession, root: str, after: datetime | None = None) -> list[Snapshot]:
+    """The complete snapshots in a folder, oldest first. With `after`, older markers are not opened."""
     markers = Folder(spark, markers_path(root))
-    return current_revisions(Snapshot.from_marker(markers.read_json(name)) for name in markers.names())
+    names = [name for name in markers.names() if after is None or name.partition("-")[0] > _stamp(after)]
+    return current_revisions(Snapshot.from_marker(markers.read_json(name)) for name in names)
 
 
 def write_snapshots(
@@ -73,33 +75,43 @@ def write_snapshots(
     The layout 'lines' has one document per line and can be split by readers. The layout 'array' has one
     indented array per file, for people and for programs that load a file whole, and holds no document twice.
     """
+    drafts = draft_snapshots(documents, run_times, root, layout)
+    publish_snapshots(documents.sparkSession, root, drafts)
+    return drafts
+
+
+def draft_snapshots(
+    documents: DataFrame, run_times: Sequence[datetime], root: str, layout: Layout = "lines"
+) -> list[Snapshot]:
+    """Write the documents of `write_snapshots`. No reader finds them before `publish_snapshots`."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
-    spark = documents.sparkSession
-    target = Folder(spark, f"{root}/documents/{uuid.uuid4().hex}")
+    target = Folder(documents.sparkSession, f"{root}/documents/{uuid.uuid4().hex}")
     fields = CATALOG_SNAPSHOTS.columns + [name for name in documents.columns if name == "page"]
-    filed = documents.select(*fields, F.unix_micros("run_ts").alias("snapshot"))
+    filed = documents.where(is_one_of("run_ts", run_times)).select(*fields, F.unix_micros("run_ts").alias("snapshot"))
     if layout == "lines":
         filed.write.options(**JSON_OPTIONS).partitionBy("snapshot").json(target.address())
     else:
         arrays = _indented_arrays(filed, fields)
         arrays.write.option("maxRecordsPerFile", 1).partitionBy("snapshot").text(target.address())
 
-    written = set(target.names())
+    paths = {name: f"{target.address()}/{name}" for name in target.names()}
+    revisions = Counter(name.partition("-")[0] for name in Folder(documents.sparkSession, markers_path(root)).names())
+    return [
+        Snapshot(run_ts, revisions[_stamp(run_ts)] + 1, layout, paths.get(f"snapshot={to_micros(run_ts)}"))
+        for run_ts in sorted(run_times)
+    ]
+
+
+def publish_snapshots(spark: SparkSession, root: str, drafts: Sequence[Snapshot]) -> None:
     markers = Folder(spark, markers_path(root))
-    earlier = markers.names()
-    published = []
-    for run_ts in sorted(run_times):
-        stamp, folder = f"{run_ts.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}", f"snapshot={to_micros(run_ts)}"
-        marker = {
-            "run_ts": run_ts.isoformat(),
-            "revision": 1 + sum(name.startswith(stamp) for name in earlier),
-            "layout": layout,
-            "path": f"{target.address()}/{folder}" if folder in written else None,
-        }
-        markers.publish_json(f"{stamp}-{marker['revision']:04d}.json", marker)
-        published.append(Snapshot.from_marker(marker))
-    return published
+    for draft in drafts:
+        marker = {**asdict(draft), "run_ts": draft.run_ts.isoformat()}
+        markers.publish_json(f"{_stamp(draft.run_ts)}-{draft.revision:04d}.json", marker)
+
+
+def _stamp(run_ts: datetime) -> str:
+    return f"{run_ts.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
 
 
 def _indented_arrays(filed: DataFrame, fields: Sequence[str]) -> DataFrame:

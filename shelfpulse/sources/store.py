@@ -13,11 +13,11 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
-from typing import Any, Literal, NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,22 +49,25 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Write:
+    """Rows for a table, and which of the table's folders stay beside them."""
+
     table: Table
     rows: DataFrame
-    replaces: Literal["nothing", "days", "everything"]
+    keeps: Callable[[Part], bool]
 
 
 def append(table: Table, rows: DataFrame) -> Write:
-    return Write(table, checked(table, rows), "nothing")
+    return Write(table, checked(table, rows), lambda part: True)
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
-    return Write(table, checked(table, rows), "everything")
+    return Write(table, checked(table, rows), lambda part: False)
 
 
-def replace_days(table: Table, rows: DataFrame) -> Write:
-    """Replace the days that occur in `rows` and leave the other days of a dated table alone."""
-    return Write(table, checked(table, rows), "days")
+def replace_days(table: Table, rows: DataFrame, days: Iterable[date]) -> Write:
+    """Replace the given days of a dated table and leave its other days alone."""
+    replaced = {day.isoformat() for day in days}
+    return Write(table, checked(table, rows), lambda part: part.day not in replaced)
 
 
 def checked(table: Table, rows: DataFrame) -> DataFrame:
@@ -144,6 +147,9 @@ class Store:
             return literal_rows(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        return self.read(table, lambda day: day in days)
+
     def without(self, other: Store) -> Store:
         """A view for reading only the folders that this version has and `other` has not."""
         shared = {part for parts in other.parts.values() for part in parts}
@@ -175,11 +181,7 @@ class Store:
         written = concurrently(self.spark, *(partial(self._write, write) for write in writes))
         parts = dict(self.parts)
         for write, added in zip(writes, written):
-            kept = [] if write.replaces == "everything" else parts.get(write.table.name, [])
-            if write.replaces == "days":
-                replaced = {part.day for part in added}
-                kept = [part for part in kept if part.day not in replaced]
-            parts[write.table.name] = kept + added
+            parts[write.table.name] = [*filter(write.keeps, parts.get(write.table.name, [])), *added]
         return dataclasses.replace(self, parts=parts)
 
     def mark(self, name: str, value: Any) -> Store:

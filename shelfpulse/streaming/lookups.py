@@ -66,18 +66,19 @@ def _stage_offers(store: Store, batch: DataFrame) -> Store:
         lambda: materialize(feed.lookup_results(batch)),
         lambda: _stage_prices_before(store, run_times),
     )
-    in_batch = {run_ts.date() for run_ts in run_times}.__contains__
+    days = {run_ts.date() for run_ts in run_times}
     items = catalog.item_rows(feed.found_documents(results))
     arrived = (
         catalog.kept_items(items)
-        .join(store.read(PRICES_BEFORE, in_batch), catalog.SNAPSHOT_ITEM, "left")
+        .join(store.read_days(PRICES_BEFORE, days), catalog.SNAPSHOT_ITEM, "left")
         .withColumn("changed", price_changed("old_price", "price"))
         .select(COLLECTED_OFFERS.columns)
     )
+    merged = catalog.kept_items(store.read_days(COLLECTED_OFFERS, days).unionByName(arrived))
     return store.stage(
-        replace_days(COLLECTED_OFFERS, catalog.kept_items(store.read(COLLECTED_OFFERS, in_batch).unionByName(arrived))),
-        append(REJECTED_LOOKUPS, feed.malformed_lookups(results).subtract(store.read(REJECTED_LOOKUPS, in_batch))),
-        append(REJECTED_ITEMS, catalog.rejected_items(items).subtract(store.read(REJECTED_ITEMS, in_batch))),
+        replace_days(COLLECTED_OFFERS, merged, days),
+        append(REJECTED_LOOKUPS, feed.malformed_lookups(results).subtract(store.read_days(REJECTED_LOOKUPS, days))),
+        append(REJECTED_ITEMS, catalog.rejected_items(items).subtract(store.read_days(REJECTED_ITEMS, days))),
     )
 
 

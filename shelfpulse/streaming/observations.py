@@ -1,7 +1,8 @@
 """Tables kept current from a stream of price observations.
 
 All of them reduce a batch before shuffling it, so an item that is recorded very often costs no more than
-any other, and none of them runs Python on the rows.
+any other, and none of them runs Python on the rows. Observations land run by run, and a run covers the
+catalog, so rewriting a table of one row per item costs about as much as reading the batch.
 """
 
 from __future__ import annotations
@@ -101,8 +102,9 @@ def _stage_bars(store: Store, batch: DataFrame) -> Store:
     sighting, price = F.struct("observed_at", "id", "price"), F.col("price")
     arrived = batch.select(*ITEM, utc_day("observed_at"), sighting, price, price, sighting, F.lit(1).cast("bigint"))
     arrived = arrived.toDF(*PRICE_BARS.columns)
+    touched = days_in(PRICES, batch)
     bars = (
-        store.read(PRICE_BARS, days_in(PRICE_BARS, arrived).__contains__)
+        store.read_days(PRICE_BARS, touched)
         .unionByName(arrived)
         .groupBy(*ITEM, "day")
         .agg(
@@ -113,7 +115,7 @@ def _stage_bars(store: Store, batch: DataFrame) -> Store:
             F.sum("observations").alias("observations"),
         )
     )
-    return store.stage(replace_days(PRICE_BARS, bars))
+    return store.stage(replace_days(PRICE_BARS, bars, touched))
 
 
 def read_price_bars(store: Store) -> DataFrame:
@@ -140,9 +142,9 @@ def _stage_windows(store: Store, batch: DataFrame) -> Store:
         .groupBy(*ITEM, F.date_from_unix_date("day").alias("first_day"))
         .agg(*price_moments("count"))
     )
-    stored = store.read(SLIDING_MOMENTS, touched.__contains__)
+    stored = store.read_days(SLIDING_MOMENTS, touched)
     merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*summed_moments())
-    return store.stage(replace_days(SLIDING_MOMENTS, merged))
+    return store.stage(replace_days(SLIDING_MOMENTS, merged, touched))
 
 
 def read_sliding_volatility(store: Store, min_sample: int = MIN_SAMPLE) -> DataFrame:

@@ -19,7 +19,7 @@ Job = Callable[[DataFrame, str], StreamingQuery]
 def replay(rows: DataFrame, table: Table, order: Column, job: Job, root: str, batches: int = 3) -> Store:
     """Land all `rows`, unchanged, in batches of similar size, and let `job` catch up after each.
 
-    Batches follow the whole number `order`, and rows that are equal in it land together. The job is
+    Batches follow `order`, a number or a time, and rows that are equal in it land together. The job is
     started anew from its checkpoint each time, as a scheduler would do. Returns the store at `root`.
     """
     spark, landing = rows.sparkSession, f"{root}/landed"

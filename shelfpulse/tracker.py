@@ -38,7 +38,7 @@ class Tracker:
         products = self.store.read(PRODUCTS)
         index = self.store.read(SEARCH_INDEX) if self.store.has(SEARCH_INDEX) else search.index_products(products)
         terms = F.lit(self.store.spark.range(1).select(search.query_terms(F.lit(q))).first()[0])
-        found = index.where(search.holds_all(terms)).select(*ITEM, search.relevance(terms).alias("rank"))
+        found = index.where(search.holds_all(F.split(terms, " "))).withColumn("rank", search.relevance(terms))
         shown = top_rows(found, sort_keys, limit)
         return (
             shown.join(products, ITEM)

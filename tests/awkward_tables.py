@@ -21,7 +21,7 @@ ITEMS = [
 ]
 PRICES = [None, 0, 0.005, 1, 5, 5, 5, 5.0001, 9.995, 25, 25, 1234.5, -2]
 PATHS = ["/A/", "/A/B/", "/A/B/C/D/", "/A//C/", "A/B", "/a/", "/ A/", "/", "", "//E//", "/Ç/x/"]
-WORDS = "Leite leites FEIJÕES feijao de com Pães pão mel anéis luzes gás 1kg 500g 1,5L a 𝐀𝐁s café 🛒".split()
+WORDS = "Leite leites FEIJÕES feijao de com Pães pão mel anéis luzes gás 1kg 500g 1,5L a 𝐀𝐁s cafe\u0301 🛒".split()
 TIMES = [
     *("2025-02-20 03:00:00", "2025-02-21T03:00:00.5Z", "2025-03-01T00:00:00", "2025-03-02 21:00:00-03:00"),
     *("2025-03-04 03:00:00.123456+05:30", "2025-03-05T01:02:03", "2025-02-30 00:00:00", " 2025-03-01 00:00:00"),

@@ -34,7 +34,7 @@ def test_terms_ignore_case_number_gender_and_accents(check):
         "cereais anéis lençóis bombons colheres nozes": ["cereal", "anel", "lencol", "bombom", "colher", "noz"],
         "gás ovos casa casas preta pretos": ["gas", "ovo", "casa", "casa", "pret", "pret"],
         "1,5L d'Ouro 🛒": ["1", "5l", "d", "ouro"],
-        "maçã": ["mac"],
+        "mac\u0327a\u0303": ["mac"],
         "de com a": [],
         None: [],
     }
@@ -70,11 +70,11 @@ def test_times_are_shown_in_the_shops_zone(check):
 
 def test_money_is_rounded_half_up_and_grouped(check):
     cases = {
-        money("1234.5"): "R$ 1.234,50",
-        money("0.125"): "R$ 0,13",
-        money("0"): "R$ 0,00",
-        money("-999.995"): "-R$ 1.000,00",
-        money("99999999999999.9999"): "R$ 100.000.000.000.000,00",
+        money("1234.5"): "R$\u00a01.234,50",
+        money("0.125"): "R$\u00a00,13",
+        money("0"): "R$\u00a00,00",
+        money("-999.995"): "-R$\u00a01.000,00",
+        money("99999999999999.9999"): "R$\u00a0100.000.000.000.000,00",
         None: None,
     }
     check(display.money_text(F.col("x")), cases, MONEY)
@@ -108,7 +108,7 @@ def test_pack_sizes(check):
     cases = {
         "Arroz Tipo 1 5kg": ("kg", 5),
         "Suco 1,5L Nova Embalagem": ("l", 1.5),
-        "CAFÉ 500 G": ("kg", 0.5),
+        "CAFÉ\u00a0500\u00a0G": ("kg", 0.5),
         "Cerveja 6 x 350ml": ("l", 2.1),
         "Farinha 1.000g": ("kg", 1),
         "Queijo 0.250kg": ("kg", 0.25),

@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.operators.catalog import item_rows, kept_items, upsert_products
 from shelfpulse.operators.categories import item_paths
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.volatility import volatility_metrics
 from shelfpulse.plans import collect, scheduled
 from shelfpulse.plans.history import append_observations
-from shelfpulse.plans.load import find_backlog, load_snapshots, stage_load
+from shelfpulse.plans.load import category_writes, find_backlog, load_snapshots, stage_load
 from shelfpulse.plans.refresh import refresh_volatility
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, PRICE_CHANGES, PRICES, PRODUCTS, RUNS, VOLATILITY_METRICS
 from shelfpulse.sources.snapshots import list_snapshots
-from shelfpulse.sources.store import Store, append
+from shelfpulse.sources.store import Store, append, replace
 from tests import builders as make
 from tests.builders import MISSING, NAMESPACE, SITE, at, document, frame, history, item, seen, series
 from tests.support import assert_same_table, rows, values
@@ -80,6 +81,17 @@ def test_a_stopped_and_replayed_load_equals_an_undisturbed_one(spark, store, fou
     assert [run_id > 2 for _, run_id in ids] == sorted(run_id > 2 for _, run_id in ids)
 
 
+def test_each_upsert_changes_nothing_the_second_time(store, four_snapshots):
+    def upsert(before: Store) -> Store:
+        products = upsert_products(before.read(PRODUCTS), kept_items(item_rows(four_snapshots))).drop("is_new")
+        return before.stage(replace(PRODUCTS, products), *category_writes(before, four_snapshots))
+
+    once = upsert(store)
+    twice = upsert(once)
+    for table in (PRODUCTS, schemas.CATEGORIES, schemas.PRODUCT_CATEGORIES, schemas.REJECTED_LINKS):
+        assert_same_table(twice.read(table), once.read(table))
+
+
 def test_old_snapshots_are_refused_and_empty_ones_registered(spark, store, four_snapshots):
     store = store.stage(append(RUNS, frame(spark, RUNS, [{"id": 40, "run_ts": at(3)}])))
     load = load_snapshots(store, four_snapshots, [at(2), at(3), at(9)])

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators import ranking
+from shelfpulse.operators import joins, ranking
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.joins import lookup, salted_join
-from shelfpulse.queries import collection, offers, volatility
+from shelfpulse.queries import collection, history, history_sql, offers, search, search_sql, volatility
 from shelfpulse.schemas import PRICES
 from shelfpulse.sources.tables import literal_rows, read_table
-from tests.support import in_order, rows, settings
+from tests.support import assert_same_table, in_order, rows, run_sql, settings
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -72,6 +72,21 @@ def test_a_limit_too_great_to_apply_early_gives_the_same_rows(skewed):
     assert first.count() == 60_000 + limit
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (search.search_products, search_sql.SEARCH_PRODUCTS),
+        (history.price_history, history_sql.PRICE_HISTORY),
+        (history.price_outliers, history_sql.PRICE_OUTLIERS),
+    ],
+    ids=["search", "history", "outliers"],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, data_dir, monkeypatch, query, statement):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_table(query(spark, data_dir), run_sql(data_dir, statement))
+
+
 def test_new_ids_are_unique_and_stay_put(skewed):
     numbered = ranking.with_new_ids(skewed.withColumnRenamed("id", "row").repartition("key"), after=100)
     assert numbered.agg(F.count_distinct("id"), F.min("id") > 100).first() == (90_000, True)

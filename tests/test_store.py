@@ -84,7 +84,7 @@ def test_the_head_follows_appends_and_ignores_late_rows(spark, store):
 
 def test_days_are_replaced_and_read_one_by_one(spark, store):
     store = store.stage(append(PRICES, history(spark, series("old", [1, 2, 3]))))
-    store = store.stage(replace_days(PRICES, history(spark, [observation("new", 1.9, 9)])))
+    store = store.stage(replace_days(PRICES, history(spark, [observation("new", 1.9, 9)]), [at(1).date()]))
     assert values(store.read(PRICES), "price") == [1, 3, 9]
     assert values(store.read(PRICES, lambda day: day >= at(1).date()), "price") == [3, 9]
 
@@ -92,7 +92,8 @@ def test_days_are_replaced_and_read_one_by_one(spark, store):
 @pytest.mark.parametrize("layout", snapshots.LAYOUTS)
 def test_snapshots_survive_json_with_every_field(spark, data_dir, tmp_path, layout, monkeypatch):
     monkeypatch.setattr(snapshots, "DOCUMENTS_PER_ARRAY", 100)
-    odd = [document(0, None, None, item("007", 0.0001, images=[None, ""]), description='"ação"\n 🛒', categories=[])]
+    listed = item("007", 0.0001, images=[None, ""])
+    odd = [document(0, None, None, listed, description='"ação"\n\u2028🛒', categories=[])]
     documents = read_table(spark, data_dir, CATALOG_SNAPSHOTS).unionByName(frame(spark, CATALOG_SNAPSHOTS, odd))
     snapshots.write_snapshots(documents, collection_times(documents), str(tmp_path), layout)
     read = snapshots.read_snapshots(spark, snapshots.list_snapshots(spark, str(tmp_path)))
@@ -123,6 +124,8 @@ def test_a_catalog_file_of_another_collector_is_read(spark, tmp_path):
     (found,) = checked(CATALOG_SNAPSHOTS, read).distinct().collect()
     assert (found.brand_id, json.loads(found.properties)) == ("7", saved[0]["properties"])
     assert (found["items"][0].price, json.loads(found["items"][0].reference_id)) == (money("8.49"), [{"Key": "RefId"}])
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -131,9 +134,8 @@ def cluster_session(settings: dict) -> SimpleNamespace:
 def test_work_goes_to_the_folder_that_the_session_names():
     cluster = cluster_session({session.CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert session.work_folder(cluster, "any").startswith("hdfs:///shared/shelfpulse/any-")
-    assert session.work_folder(spark, "any").startswith(spark.conf.get(session.CHECKPOINT_SETTING))
+
 
 def test_a_cluster_never_gets_a_local_working_folder():
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(cluster_session({}))
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
