@@ -17,25 +17,22 @@ _UNITS_PER_REAL = 10_000
 _TRILLION = 10**12
 
 
-def price_moments(weight: str | None = None) -> list[Column]:
-    """Aggregates named `MOMENTS` over the non-null values of `price`, each counting `weight` times.
+def moment_terms(weight: str | None = None) -> list[Column]:
+    """The columns `MOMENTS` of a single `price` that counts `weight` times. A null price adds nothing.
 
     The sum of squares is `square_trillions * 10**12 + squares`. Only absurd prices, such as a feed's
     placeholder of all nines, feed the first part; in a single sum they would overflow 38 digits.
     """
-    units = (F.col("price") * _UNITS_PER_REAL).cast("decimal(18,0)")
+    units = (F.coalesce("price", F.lit(0)) * _UNITS_PER_REAL).cast("decimal(18,0)")
     square = units * units
     absurd = F.abs("price") >= _TRILLION // _UNITS_PER_REAL
     terms = [
         F.isnotnull("price").cast("int"),
         units,
         F.when(absurd, square % _TRILLION).otherwise(square),
-        F.when(absurd, (square - square % _TRILLION) / _TRILLION).cast("decimal(24,0)"),
-    ]
-    return [
-        F.coalesce(F.sum(term * F.col(weight) if weight else term), F.lit(0)).alias(name)
-        for name, term in zip(MOMENTS, terms)
+        F.when(absurd, (square - square % _TRILLION) / _TRILLION).otherwise(0).cast("decimal(24,0)"),
     ]
+    return [(term * F.col(weight) if weight else term).alias(name) for name, term in zip(MOMENTS, terms)]
 
 
 def summed_moments() -> list[Column]:

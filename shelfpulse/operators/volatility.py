@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import instant, utc_day
 from shelfpulse.functions.display import money_text, percent_text
 from shelfpulse.functions.identifiers import LEVELS, level_columns, path_pieces
-from shelfpulse.functions.moments import MOMENTS, STATISTICS, price_moments, statistics
+from shelfpulse.functions.moments import MOMENTS, STATISTICS, moment_terms, statistics, summed_moments
 from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.observations import MIN_SAMPLE, item_timeline
 from shelfpulse.operators.ranking import first_row_per_group, top_rows, top_rows_per_group
@@ -53,8 +53,9 @@ def window_moments(
         .agg(F.array(*(weight(end, days) for end in ends for days in windows)).alias("weights"))
         .select(*ITEM, "price", F.inline_outer("weights"))
         .where("weight <> 0")
+        .select(*METRIC_KEY, "computed_at", *moment_terms("weight"))
         .groupBy(*METRIC_KEY, "computed_at")
-        .agg(*price_moments("weight"))
+        .agg(*summed_moments())
     )
 
 
@@ -117,7 +118,8 @@ def volatility_backtest(prices: DataFrame, window_days: int = 30, min_sample: in
 
     A window is the difference of two running totals of daily moments, so its length costs nothing.
     """
-    daily = prices.groupBy(*ITEM, utc_day("observed_at").alias("day")).agg(*price_moments())
+    terms = prices.select(*ITEM, utc_day("observed_at").alias("day"), *moment_terms())
+    daily = terms.groupBy(*ITEM, "day").agg(*summed_moments())
     days = item_timeline(F.unix_date("day"))
     until_today = days.rangeBetween(Window.unboundedPreceding, 0)
     before_window = days.rangeBetween(Window.unboundedPreceding, -window_days)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.clock import DAY_SECONDS, utc_day
-from shelfpulse.functions.moments import MOMENTS_DDL, price_moments, statistics, summed_moments
+from shelfpulse.functions.moments import MOMENTS_DDL, moment_terms, statistics, summed_moments
 from shelfpulse.functions.offers import in_stock
 from shelfpulse.operators.changes import log_entries
 from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations, item_timeline
@@ -139,8 +139,7 @@ def _stage_windows(store: Store, batch: DataFrame) -> Store:
         batch.select(*ITEM, "price", F.explode(F.sequence(day - SLIDING_DAYS + 1, day)).alias("day"))
         .groupBy(*ITEM, "day", "price")
         .count()
-        .groupBy(*ITEM, F.date_from_unix_date("day").alias("first_day"))
-        .agg(*price_moments("count"))
+        .select(*ITEM, F.date_from_unix_date("day").alias("first_day"), *moment_terms("count"))
     )
     stored = store.read_days(SLIDING_MOMENTS, touched)
     merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*summed_moments())

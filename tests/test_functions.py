@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import clock, display, quantities
 from shelfpulse.functions.identifiers import is_barcode, level_columns, path_pieces
-from shelfpulse.functions.moments import price_moments, statistics
+from shelfpulse.functions.moments import moment_terms, statistics, summed_moments
 from shelfpulse.functions.terms import text_terms
 from shelfpulse.schemas import MONEY
 from shelfpulse.sources.tables import literal_rows
@@ -123,6 +123,10 @@ def test_pack_sizes(check):
     check(quantities.packs_in_case(F.col("x")), packs)
 
 
+def figures_of(prices):
+    return prices.select(*moment_terms()).agg(*summed_moments()).select(*statistics()).first()
+
+
 @pytest.mark.parametrize(
     "prices",
     [
@@ -137,7 +141,7 @@ def test_pack_sizes(check):
 def test_statistics_equal_exact_arithmetic(spark, prices):
     amounts = [money(price) for price in prices]
     table = literal_rows(spark, [(amount,) for amount in amounts], f"price {MONEY}").repartition(3)
-    figures = table.agg(*price_moments()).select(*statistics()).first()
+    figures = figures_of(table)
     deviation, mean = exact.stdev(amounts), exact.mean(amounts)
     expected = [float(round(value, 6)) for value in (deviation, mean, deviation / mean)]
     assert list(figures) == pytest.approx([*expected, len(prices)], rel=1e-12)
@@ -147,4 +151,4 @@ def test_a_mean_is_rounded_once(spark):
     """An exact half such as 0.0001 / 8 goes up, while 0.0001 / 201, just below a half, does not."""
     for total, size, expected in (("0.0001", 8, 0.000013), ("0.0001", 201, 0.0)):
         table = literal_rows(spark, [(money(total),)] + [(money(0),)] * (size - 1), f"price {MONEY}")
-        assert table.agg(*price_moments()).select(*statistics()).first().mean_price == expected
+        assert figures_of(table).mean_price == expected
