@@ -20,28 +20,44 @@ def _log_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def backfill_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole stored change log from the history."""
+    """Rebuild the whole stored change log from the history.
+
+    One row per pair of an item's consecutive observations whose prices are both known and differ. The result
+    equals the log that loading run by run would have written.
+    """
     return rebuild_change_log(working_store(spark, data_dir, PRICES)).read(PRICE_CHANGES)
 
 
 def recent_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest price changes, with product details."""
+    """The 50 newest price changes, with product details.
+
+    All changes of a run share its time, so within a run they are in key order.
+    """
     return changes.recent_changes_in_history(*read_tables(spark, data_dir, PRICES, PRODUCTS))
 
 
 def changes_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 newest price changes, seen as all, rises only and falls only."""
+    """The 100 newest price changes, seen as all, rises only and falls only.
+
+    The page is cut first and split afterwards, so a tab can be empty although older changes would fit.
+    """
     recent = changes.recent_changes_in_history(*read_tables(spark, data_dir, PRICES, PRODUCTS), limit=100)
     return changes.changes_by_direction(recent)
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole change log with product details and Brazilian display formats."""
+    """Export the whole change log with product details and Brazilian display formats.
+
+    Amounts, percentages and São Paulo times are ready-made text, for readers without a database.
+    """
     return export_json(changes.change_report(*_log_and_products(spark, data_dir)), work_folder(spark, "change_report"))
 
 
 def brand_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and by how much each brand's prices rise and fall, week by week."""
+    """How often and by how much each brand's prices rise and fall, week by week.
+
+    The size of a change is given as a median, because a single feed error would swamp a mean.
+    """
     return changes.brand_repricing(*_log_and_products(spark, data_dir))
 
 

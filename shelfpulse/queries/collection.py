@@ -29,7 +29,11 @@ _RESPONSES = (SEARCH_RESPONSES, SITEMAP_RESPONSES, LOOKUP_RESPONSES)
 
 
 def collect_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the landed feed pages into one JSON snapshot per collection, and list what the snapshots hold."""
+    """Turn the landed feed pages into one JSON snapshot per collection, and list what the snapshots hold.
+
+    One row per collection and product id. The feed shifts while it is paged, so a product can turn up twice;
+    its last sound copy wins. Malformed products go to a quarantine beside the snapshots.
+    """
     root = work_folder(spark, "snapshots")
     collect.collect_catalog(read_table(spark, data_dir, SEARCH_RESPONSES), root, site(spark))
     fields = ["product_name", "brand", "brand_id", "url", "categories", "description", "release_date", "page"]
@@ -38,40 +42,66 @@ def collect_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_page_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per raw product on the usable feed pages, with its page and position."""
+    """One row per raw product on the usable feed pages, with its page and position.
+
+    Nothing is rejected or merged, so this shows what the shop really sent. A page is usable if its status is
+    200 and its whole body is a JSON object with a `products` array.
+    """
     return feed.raw_products(read_table(spark, data_dir, SEARCH_RESPONSES))
 
 
 def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw products that must be dropped whole, with their JSON, and list their reasons."""
+    """Quarantine the raw products that must be dropped whole, with their JSON, and list their reasons.
+
+    One broken item costs the whole product, because a partly read product would look as if its other items had
+    left the catalog. `feed.product_fault` explains the reasons.
+    """
     rejects = feed.page_verdicts(read_table(spark, data_dir, SEARCH_RESPONSES)).where(F.isnotnull("reason"))
     return export_table(rejects, work_folder(spark, "rejected_products")).drop("raw")
 
 
 def extract_item_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item of the collected catalog, with all its fields and its first seller's offer."""
+    """Every item of the collected catalog, with all its fields and its first seller's offer.
+
+    One row per collected product and position in its item list. Items with a missing or repeated key stay;
+    deciding about them is the load's business.
+    """
     return feed.item_offers(read_table(spark, data_dir, SEARCH_RESPONSES))
 
 
 def seller_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items for which the tracked first seller is not the cheapest one."""
+    """The items for which the tracked first seller is not the cheapest one.
+
+    The history follows the first seller only. This shows how much that overstates what a shopper has to pay.
+    """
     return feed.seller_price_gaps(read_table(spark, data_dir, SEARCH_RESPONSES))
 
 
 def product_sitemaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product sitemaps that each collection's indexes name, and whether they were fetched."""
+    """The product sitemaps that each collection's indexes name, and whether they were fetched.
+
+    A sitemap that never landed means products that nobody looked up.
+    """
     return sitemaps.product_sitemaps(read_table(spark, data_dir, SITEMAP_RESPONSES), sitemap_namespace(spark))
 
 
 def sitemap_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fetcher's work list: the distinct product ids in each collection's product sitemaps."""
+    """Write the fetcher's work list: the distinct product ids in each collection's product sitemaps.
+
+    An id is the digits at the end of an address such as `/feijao-preto-123/p`. A sitemap that is cut short
+    gives no ids at all.
+    """
     ids = sitemaps.sitemap_product_ids(read_table(spark, data_dir, SITEMAP_RESPONSES), sitemap_namespace(spark))
     store = Store.open(spark, work_folder(spark, "store"))
     return store.stage(append(DISCOVERED_IDS, ids)).commit().read(DISCOVERED_IDS)
 
 
 def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exactly matching product of each landed lookup, as a slim catalog document."""
+    """The exactly matching product of each landed lookup, as a slim catalog document.
+
+    The shop answers a lookup with a search, so other products may come first or instead. One row per collection
+    and id that was found sound, with its items' skus, eans and prices as parallel lists.
+    """
     results = feed.lookup_results(read_table(spark, data_dir, LOOKUP_RESPONSES), site(spark))
     lists = {f"item_{field}s": F.col("items")[field] for field in ("sku", "ean", "price")}
     return feed.found_documents(results).withColumns(lists).drop("items")
@@ -84,17 +114,28 @@ def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses, extracted products, sitemaps and unique ids of each collection."""
+    """Responses, extracted products, sitemaps and unique ids of each collection.
+
+    One row per route and collection. A sudden drop in any of the counts is the first sign of a broken fetch.
+    """
     return audits.collection_summary(*read_tables(spark, data_dir, *_RESPONSES), sitemap_namespace(spark))
 
 
 def collector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which products the two collection routes and the store each have or miss."""
+    """Which products the two collection routes and the store each have or miss.
+
+    One row per product id, with a flag for the newest feed collection, the newest sitemaps, their lookups and
+    the store.
+    """
     return audits.collector_coverage(*read_tables(spark, data_dir, *_RESPONSES, PRODUCTS), sitemap_namespace(spark))
 
 
 def catalog_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the snapshots as JSON lines and as indented arrays, and summarise the documents read back."""
+    """Save the snapshots as JSON lines and as indented arrays, and summarise the documents read back.
+
+    One row per layout and document. Every value must equal the source's, which shows that snapshots can be
+    archived and handed over as files without loss.
+    """
     documents = read_table(spark, data_dir, CATALOG_SNAPSHOTS)
     run_times = collection_times(documents)
     add_price = "(total, price) -> coalesce(CAST(total + price AS decimal(28,4)), total, price)"

@@ -15,66 +15,109 @@ from shelfpulse.sources.tables import read_table, read_tables
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full price history, oldest first, of every sku that visitors opened."""
+    """The full price history, oldest first, of every sku that visitors opened.
+
+    One row per observation, repeats and missing prices included. A sku that changed its barcode still gives one
+    series.
+    """
     prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
     return history.price_history(prices, chart_ranges(requests))
 
 
 def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart points for each sku and trailing range that visitors asked for."""
+    """Chart points for each sku and trailing range that visitors asked for.
+
+    A range counts back from the newest observation; 0 days means everything, and none means seven.
+    """
     prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
     return history.history_ranges(prices, chart_ranges(requests), end_of_history(prices))
 
 
 def price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each visit of a product page, the offer known at that moment and the next different price."""
+    """For each visit of a product page, the offer known at that moment and the next different price.
+
+    This tells how stale the pages were, and whether visitors would have done better to wait.
+    """
     prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
     return history.offers_at(product_visits(requests), prices, end_of_history(prices))
 
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history compacted into the periods during which an item's offer stayed the same."""
+    """Write the history compacted into the periods during which an item's offer stayed the same.
+
+    Most observations repeat the one before, so this is far smaller than the history. `valid_to` is the start of
+    the next spell, and null for the current one.
+    """
     return export_table(history.price_spells(read_table(spark, data_dir, PRICES)), work_folder(spark, "price_spells"))
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period in which an item was out of stock, with its price before and after."""
+    """Every period in which an item was out of stock, with its price before and after.
+
+    Unknown availability counts as out of stock. An episode that is still going on has no `restocked_at`.
+    """
     return history.stockout_episodes(read_table(spark, data_dir, PRICES))
 
 
 def daily_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily price series per item."""
+    """A gap-free daily price series per item.
+
+    Days without a price carry the last known one, and `age_days` says how old it is. Charts and models that
+    need even steps start from this.
+    """
     return history.daily_price_grid(read_table(spark, data_dir, PRICES))
 
 
 def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advertised discount, checked against the item's lowest price of the 30 days before."""
+    """Every advertised discount, checked against the item's lowest price of the 30 days before.
+
+    One row per start of a discount. It is `genuine` only below that low, which exposes prices that were raised
+    in order to be cut.
+    """
     return history.discount_audit(read_table(spark, data_dir, PRICES))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations so far from the item's usual price that they are probably feed errors."""
+    """Observations so far from the item's usual price that they are probably feed errors.
+
+    The bar is five times or a fifth of the item's median, which catches a slipped decimal point but no ordinary
+    promotion.
+    """
     return history.price_outliers(read_table(spark, data_dir, PRICES))
 
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items entering, leaving and returning from run to run, which also exposes partial collections."""
+    """Items entering, leaving and returning from run to run, which also exposes partial collections.
+
+    One row per run time. Many dropped items that return in the next run mean a broken fetch, not a smaller
+    shop.
+    """
     return market.assortment_churn(read_table(spark, data_dir, PRICES))
 
 
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write daily sketches of the items on sale, and estimate their number over trailing windows."""
+    """Write daily sketches of the items on sale, and estimate their number over trailing windows.
+
+    Distinct counts cannot be added up across days, but sketches can be merged, so any range is answered without
+    the history. The error is about 1%.
+    """
     activity = market.daily_activity(read_table(spark, data_dir, PRICES))
     return market.trailing_active_items(export_table(activity, work_folder(spark, "daily_activity")))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly price distribution of each department, as four percentiles."""
+    """The weekly price distribution of each department, as four percentiles.
+
+    An observation counts once in every department of its item. Each percentile is a price that really occurred.
+    """
     prices, links, categories = read_tables(spark, data_dir, PRICES, PRODUCT_CATEGORIES, CATEGORIES)
     return market.weekly_price_quantiles(prices, item_departments(links, categories))
 
 
 def department_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained daily inflation index per department."""
+    """A chained daily inflation index per department.
+
+    Only items priced on two consecutive days move it, so a change of assortment does not look like inflation.
+    """
     prices, links, categories = read_tables(spark, data_dir, PRICES, PRODUCT_CATEGORIES, CATEGORIES)
     return market.department_price_index(prices, item_departments(links, categories))

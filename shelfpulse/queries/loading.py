@@ -33,7 +33,11 @@ from shelfpulse.sources.tables import read_table, read_tables
 
 
 def load_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the snapshots that are newer than every run, and list the observations that this appends."""
+    """Load the snapshots that are newer than every run, and list the observations that this appends.
+
+    Each snapshot becomes a run with one observation per valid item, changed or not. Items, categories, links
+    and the change log are updated in the same commit. `old_price` is that of the item's observation before.
+    """
     loaded = load.load_snapshots(working_store(spark, data_dir), read_table(spark, data_dir, CATALOG_SNAPSHOTS))
     changed = price_changed("old_price", "price")
     return loaded.observations.select("run_id", "observed_at", *ITEM, *catalog.OFFER, "old_price").withColumns(
@@ -42,7 +46,10 @@ def load_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sitemap_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the new collections of the sitemap route, and list the observations that this appends."""
+    """Load the new collections of the sitemap route, and list the observations that this appends.
+
+    Only products that a sitemap lists and a lookup finds are loaded. From there on it is a snapshot load.
+    """
     sitemaps, lookups = read_tables(spark, data_dir, SITEMAP_RESPONSES, LOOKUP_RESPONSES)
     store = working_store(spark, data_dir)
     loaded = load_sitemap_collections(store, sitemaps, lookups, site(spark), sitemap_namespace(spark)).load
@@ -51,7 +58,11 @@ def load_sitemap_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the twice-daily job over the landed feed, and return the metrics with each item's latest price."""
+    """Run the twice-daily job over the landed feed, and return the metrics with each item's latest price.
+
+    Each new collection is saved as a snapshot, loaded as a run, and followed by a volatility refresh as of its
+    time. One row per item and window, from the last refresh that had enough prices for it.
+    """
     pages = read_table(spark, data_dir, SEARCH_RESPONSES)
     run = run_schedule(working_store(spark, data_dir), pages, work_folder(spark, "snapshots"), site(spark))
     store = run.refresh.store
@@ -84,7 +95,10 @@ def resume_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item of every snapshot, and whether a load keeps, rejects or supersedes it."""
+    """One row per item of every snapshot, and whether a load keeps, rejects or supersedes it.
+
+    This explains why a run has fewer observations than its snapshot has items.
+    """
     return catalog.item_outcomes(read_table(spark, data_dir, CATALOG_SNAPSHOTS))
 
 
@@ -94,7 +108,11 @@ def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the new snapshots' unseen paths to the category dimension; `stored_id` is null for them."""
+    """Add the new snapshots' unseen paths to the category dimension; `stored_id` is null for them.
+
+    One row per path, split into three levels. Paths compare exactly, and stored ids never change because links
+    point to them.
+    """
     before = working_store(spark, data_dir, CATEGORIES)
     paths = categories.distinct_paths(_new_documents(spark, data_dir))
     after = before.stage(replace(CATEGORIES, categories.upsert_categories(before.read(CATEGORIES), paths))).commit()
@@ -104,7 +122,10 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new snapshots into the item dimension: unseen items are added, known ones only re-dated."""
+    """Merge the new snapshots into the item dimension: unseen items are added, known ones only re-dated.
+
+    Name, brand, address and image stay as they were first seen. `catalog_drift` shows what that hides.
+    """
     store = working_store(spark, data_dir, PRODUCTS)
     kept = catalog.kept_items(catalog.item_rows(_new_documents(spark, data_dir)))
     merged = materialize(catalog.upsert_products(store.read(PRODUCTS), kept))
@@ -113,7 +134,11 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the new snapshots' items to their categories, and list the merged bridge by path."""
+    """Link the new snapshots' items to their categories, and list the merged bridge by path.
+
+    An item under several products gets the paths of all of them, and no stored link is ever lost. Stored rows
+    with a null key or an unknown category are set aside.
+    """
     before = working_store(spark, data_dir, CATEGORIES, PRODUCT_CATEGORIES)
     after = before.stage(*load.category_writes(before, _new_documents(spark, data_dir))).commit()
     stored, merged = (
@@ -123,11 +148,18 @@ def upsert_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that each snapshot added, removed or offered differently than the one before."""
+    """The items that each snapshot added, removed or offered differently than the one before.
+
+    Unlike the change log it also covers list prices, availability and missing prices, so applying it to one
+    snapshot's offers gives the next one's.
+    """
     documents = read_table(spark, data_dir, CATALOG_SNAPSHOTS)
     return catalog.snapshot_diff(documents, collection_times(documents))
 
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored item attributes, frozen at first sight, that no longer match what the shop publishes."""
+    """The stored item attributes, frozen at first sight, that no longer match what the shop publishes.
+
+    One row per item and attribute, compared exactly with the newest snapshot that holds the item.
+    """
     return catalog.catalog_drift(*read_tables(spark, data_dir, PRODUCTS, CATALOG_SNAPSHOTS))

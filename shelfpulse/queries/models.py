@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's department as learned from names and brands, to fill gaps and spot misfiled items."""
+    """Every item's department as learned from names and brands, to fill gaps and spot misfiled items.
+
+    `label` is the item's department if it has exactly one. Items that are `held_out` are never learned from.
+    """
     products, links, categories = read_tables(spark, data_dir, PRODUCTS, PRODUCT_CATEGORIES, CATEGORIES)
     predictions = departments.predict_departments(products, item_departments(links, categories))
     log.info("departments: %s", departments.held_out_errors(predictions))
@@ -25,7 +28,10 @@ def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of a price change at each observation of the last 14 days, learned from those before."""
+    """The probability of a price change at each observation of the last 14 days, learned from those before.
+
+    A fetcher with a limited budget can use it to visit lively items first. `changed` is what really happened.
+    """
     prices = read_table(spark, data_dir, PRICES)
     predictions = repricing.predict_changes(prices, end_of_history(prices) - timedelta(days=14))
     log.info("price changes: %s", repricing.prediction_quality(predictions))
@@ -33,7 +39,10 @@ def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's median price in the last week, as forecast a week ago and as it turned out."""
+    """Each item's median price in the last week, as forecast a week ago and as it turned out.
+
+    A forecast above the last price says buy now, and one below it says wait.
+    """
     prices = read_table(spark, data_dir, PRICES)
     forecasts = forecast.forecast_prices(prices, end_of_history(prices) - timedelta(days=forecast.HORIZON_DAYS))
     log.info("forecast: %s", forecast.forecast_quality(forecasts))
@@ -41,7 +50,11 @@ def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of items, by how often they are repriced, discounted and out of stock."""
+    """Five segments of items, by how often they are repriced, discounted and out of stock.
+
+    One row per item with ten positive prices. Cluster numbers mean nothing by themselves; the logged profiles
+    describe them.
+    """
     segmented = segments.segment_items(segments.price_behaviour(read_table(spark, data_dir, PRICES)))
     for profile in sorted(segments.segment_profiles(segmented).collect()):
         log.info("segment: %s", profile.asDict())
@@ -49,5 +62,8 @@ def price_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price level for the whole shop that is free of chain drift and of changes in assortment."""
+    """A daily price level for the whole shop that is free of chain drift and of changes in assortment.
+
+    It is fitted to all days at once instead of being chained from day to day, and is 100 on the first day.
+    """
     return price_level.fitted_price_index(read_table(spark, data_dir, PRICES))

@@ -16,28 +16,45 @@ _SHELVED_CATALOG = (PRODUCTS, PRICES, PRODUCT_CATEGORIES, CATEGORIES)
 
 
 def list_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog listing: the first 20 items."""
+    """The catalog listing: the first 20 items.
+
+    Keys are text, so '10' comes before '9'.
+    """
     return offers.list_products(read_table(spark, data_dir, PRODUCTS))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest observation of every item."""
+    """The newest observation of every item.
+
+    It counts even if it has no price, and a row that was stored late never replaces a newer one.
+    """
     latest = latest_observations(read_table(spark, data_dir, PRICES))
     return latest.select(*ITEM, "id", "price", "list_price", "available", "observed_at", "run_id")
 
 
 def current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current offer of every catalog item, as the product page shows it."""
+    """The current offer of every catalog item, as the product page shows it.
+
+    An item that was never observed stays, without an offer. `has_price` and `in_stock` are separate because the
+    shop often has one without the other.
+    """
     return offers.current_offers(read_table(spark, data_dir, PRODUCTS), latest_prices(spark, data_dir))
 
 
 def offer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole catalog as a display-ready price list."""
+    """Export the whole catalog as a display-ready price list.
+
+    One row per item, with money as in 'R$ 1.234,50' and Portuguese labels for stock and missing prices.
+    """
     return export_json(offers.offer_report(current_offers(spark, data_dir)), work_folder(spark, "offer_report"))
 
 
 def product_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every item's product page and its chart points as JSON, and return the pages' figures."""
+    """Export every item's product page and its chart points as JSON, and return the pages' figures.
+
+    With one document per item holding its offer, the range of its last 90 days, its volatility and its
+    categories, a web site can serve pages without a query.
+    """
     products, prices, links, categories = read_tables(spark, data_dir, *_SHELVED_CATALOG)
     now, folder = end_of_history(prices), work_folder(spark, "product_pages")
     pages = offers.product_pages(products, prices, item_paths(links, categories), now)
@@ -50,22 +67,37 @@ def product_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten available items per department that are furthest below their usual price."""
+    """The ten available items per department that are furthest below their usual price.
+
+    The usual price is the median of the last 30 days. The shop's own list price plays no part, since it is
+    easily inflated.
+    """
     products, prices, links, categories = read_tables(spark, data_dir, *_SHELVED_CATALOG)
     return offers.best_deals(prices, products, item_departments(links, categories), end_of_history(prices))
 
 
 def barcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Barcodes on sale under several skus, and how far their current prices lie apart."""
+    """Barcodes on sale under several skus, and how far their current prices lie apart.
+
+    The same barcode is the same good, so any spread is money that a shopper can save.
+    """
     return offers.barcode_price_spread(latest_prices(spark, data_dir))
 
 
 def substitute_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three comparable items on sale for each item that is out of stock or has become dearer."""
+    """Up to three comparable items on sale for each item that is out of stock or has become dearer.
+
+    Comparable means the same most specific category, preferably the same pack size, and a close price. Dearer
+    means at least 10% above the median of the last 30 days.
+    """
     products, prices, links, categories = read_tables(spark, data_dir, *_SHELVED_CATALOG)
     return shopping.substitutes(products, prices, item_paths(links, categories), end_of_history(prices))
 
 
 def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current prices per kilogram, litre or piece, set against the others of the same category."""
+    """Current prices per kilogram, litre or piece, set against the others of the same category.
+
+    One row per priced item, with its content as read from its name and its distance from the category's best
+    and median unit price. It shows when the larger pack is not the cheaper one.
+    """
     return shopping.compare_unit_prices(shopping.unit_prices(read_table(spark, data_dir, CATALOG_SNAPSHOTS)))

@@ -15,7 +15,10 @@ from shelfpulse.sources.tables import read_table, read_tables
 
 
 def index_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the Portuguese search terms of every item's name and brand."""
+    """Write the Portuguese search terms of every item's name and brand.
+
+    Terms ignore case, accents, plural and gender, so that 'Feijões' is found by 'feijao'.
+    """
     return build_search_index(working_store(spark, data_dir, PRODUCTS)).read(SEARCH_INDEX)
 
 
@@ -25,34 +28,54 @@ def _searches_and_index(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged search: the items that hold all its terms, with their latest offer and a score."""
+    """Answer every logged search: the items that hold all its terms, with their latest offer and a score.
+
+    One row per request and item. A request's limit keeps the lowest keys, not the best scores; for those, see
+    `search_best_matches`.
+    """
     products, prices = read_tables(spark, data_dir, PRODUCTS, PRICES)
     return search.search_results(*_searches_and_index(spark, data_dir), products, latest_observations(prices))
 
 
 def search_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every distinct logged query, the 20 best-scoring items and the number of all matches."""
+    """For every distinct logged query, the 20 best-scoring items and the number of all matches.
+
+    The score grows with how often an item's name and brand hold each term.
+    """
     return search.best_matches(*_searches_and_index(spark, data_dir), read_table(spark, data_dir, PRODUCTS))
 
 
 def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results page of each logged search: up to 200 matches, sorted as asked, in pages of 40."""
+    """The results page of each logged search: up to 200 matches, sorted as asked, in pages of 40.
+
+    The matches are cut to 200 before they are sorted, and unpriced items come last in both price orders.
+    """
     products, prices = read_tables(spark, data_dir, PRODUCTS, PRICES)
     return search.result_pages(*_searches_and_index(spark, data_dir), products, latest_observations(prices))
 
 
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What visitors search for without finding anything, and which of their terms the catalog lacks."""
+    """What visitors search for without finding anything, and which of their terms the catalog lacks.
+
+    Unknown terms point to misspellings or gaps in the range. If there are none, only the combination fails.
+    """
     return search.unanswered_searches(*_searches_and_index(spark, data_dir))
 
 
 def frequent_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that occur in at least 1% of all searches."""
+    """The terms that occur in at least 1% of all searches.
+
+    A term counts once per request. Requests without any term are not part of the total.
+    """
     return search.frequent_terms(searches(read_table(spark, data_dir, API_REQUESTS)))
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products with nearly the same name, as likely double listings."""
+    """Pairs of products with nearly the same name, as likely double listings.
+
+    Two names are similar if they share at least 80% of the terms that either has, in any order. No such pair is
+    missed.
+    """
     return similarity.similar_products(read_table(spark, data_dir, PRODUCTS))
 
 
@@ -62,5 +85,9 @@ def double_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items that are the same good across barcode changes and relistings."""
+    """Items that are the same good across barcode changes and relistings.
+
+    One row per item, with the lowest key of its group. Joining on that key unites the histories that a new sku
+    or barcode has cut apart.
+    """
     return identity.identity_groups(read_table(spark, data_dir, PRODUCTS))

@@ -51,36 +51,56 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log, as appended while observations arrive in time order."""
+    """The change log, as appended while observations arrive in time order.
+
+    Each item's last price is remembered however long it is absent, so the log equals the batch one.
+    """
     store = _replayed(spark, data_dir, PRICES, F.col("observed_at"), observations.start_price_changes)
     return store.read(PRICE_CHANGES).drop("run_id")
 
 
 def latest_offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of current offers, as kept up from observations in storing order, late ones included."""
+    """The table of current offers, as kept up from observations in storing order, late ones included.
+
+    One row per item. A late row can move `first_observed_at` back, but never replaces a newer offer.
+    """
     store = _replayed(spark, data_dir, PRICES, F.col("id"), observations.start_current_offers)
     return store.read(observations.CURRENT_OFFERS)
 
 
 def daily_price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's daily open, high, low and close, as kept up from observations in storing order."""
+    """Each item's daily open, high, low and close, as kept up from observations in storing order.
+
+    A late row corrects its day's bar, however late it is.
+    """
     return observations.read_price_bars(_replayed(spark, data_dir, PRICES, F.col("id"), observations.start_price_bars))
 
 
 def sliding_volatility_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """7-day volatility per item over windows that slide by one day."""
+    """7-day volatility per item over windows that slide by one day.
+
+    One row per item and window with ten prices. Windows start at every UTC midnight, and those still open are
+    included.
+    """
     store = _replayed(spark, data_dir, PRICES, F.col("observed_at"), observations.start_sliding_volatility)
     return observations.read_sliding_volatility(store)
 
 
 def lookup_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers found by lookups, loaded while they land and compared with the price before the collection."""
+    """The offers found by lookups, loaded while they land and compared with the price before the collection.
+
+    Looking up a whole catalog takes hours; this shows its price changes before it ends. One row per collection
+    and item.
+    """
     root = working_store(spark, data_dir, PRICES).root
     store = _replayed(spark, data_dir, LOOKUP_RESPONSES, F.hash("product_id"), lookups.start_lookup_load, root)
     return store.read(lookups.COLLECTED_OFFERS).drop("item_pos")
 
 
 def lookup_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of lookups per collection and outcome, which tells why products are being lost."""
+    """The number of lookups per collection and outcome, which tells why products are being lost.
+
+    Throttling and errors call for a slower fetcher, while malformed products mean that the feed has changed.
+    """
     store = _replayed(spark, data_dir, LOOKUP_RESPONSES, F.hash("product_id"), lookups.start_lookup_health)
     return store.read(lookups.LOOKUP_HEALTH)

@@ -24,12 +24,18 @@ def _metrics(spark: SparkSession, data_dir: str, windows: Sequence[int] = volati
 
 
 def volatility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deviation, mean and cv of every item over the last 7, 30 and 90 days."""
+    """Deviation, mean and cv of every item over the last 7, 30 and 90 days.
+
+    The cv, deviation over mean, makes cheap and dear items comparable. A window needs ten prices to get a row.
+    """
     return _metrics(spark, data_dir)
 
 
 def refresh_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored metrics as of two weeks ago and as of now; rows that lost their sample stay."""
+    """Refresh the stored metrics as of two weeks ago and as of now; rows that lost their sample stay.
+
+    `computed_at` tells which refresh a row is from. The second one reads only what entered or left a window.
+    """
     store = working_store(spark, data_dir, PRICES)
     now = end_of_history(store.read(PRICES))
     for as_of in (now - timedelta(days=14), now):
@@ -38,7 +44,10 @@ def refresh_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 items whose prices varied most over the last 30 days."""
+    """The 50 items whose prices varied most over the last 30 days.
+
+    Items are ranked by cv, and must be in the catalog and have ten prices in the window.
+    """
     return volatility.top_volatile(_metrics(spark, data_dir, [30]), read_table(spark, data_dir, PRODUCTS), 30)
 
 
@@ -50,33 +59,52 @@ def top_volatile_without_errors(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def volatility_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most volatile items of each window, numbered and scaled against the leader."""
+    """The 50 most volatile items of each window, numbered and scaled against the leader.
+
+    `relative_cv` is the length of the item's bar on the page, 100 for the leader.
+    """
     return volatility.volatility_leaderboard(_metrics(spark, data_dir), read_table(spark, data_dir, PRODUCTS))
 
 
 def item_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatility per window of every item that visitors opened."""
+    """Volatility per window of every item that visitors opened.
+
+    One row per visited item and window with enough prices, shortest window first.
+    """
     visits = product_visits(read_table(spark, data_dir, API_REQUESTS))
     return volatility.item_volatility(_metrics(spark, data_dir), visits)
 
 
 def volatility_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three display-ready cards for every item that has any metric."""
+    """Three display-ready cards for every item that has any metric.
+
+    A window without enough prices keeps its card, so that the page can say so.
+    """
     return volatility.volatility_cards(_metrics(spark, data_dir))
 
 
 def volatility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many items get a figure in each window, and how many lack enough prices."""
+    """How many items get a figure in each window, and how many lack enough prices.
+
+    Missed runs show here first: seven days hold only fourteen runs, and a figure needs ten prices.
+    """
     prices = read_table(spark, data_dir, PRICES)
     return volatility.volatility_coverage(prices, end_of_history(prices))
 
 
 def volatility_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each item's 30-day volatility would have been at the end of each day."""
+    """What each item's 30-day volatility would have been at the end of each day.
+
+    One row per item and day on which it was observed. No later row affects an earlier day, so the series can be
+    used to try out rules that act on the metric.
+    """
     return volatility.volatility_backtest(read_table(spark, data_dir, PRICES))
 
 
 def category_volatility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """30-day volatility at every node of the category tree."""
+    """30-day volatility at every node of the category tree.
+
+    An item is usually linked to a path and to its ancestors, but counts once per node.
+    """
     paths = item_paths(*read_tables(spark, data_dir, PRODUCT_CATEGORIES, CATEGORIES))
     return volatility.category_volatility(_metrics(spark, data_dir, [30]), paths)

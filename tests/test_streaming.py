@@ -1,10 +1,13 @@
 """Streaming jobs across restarts, redeliveries and late rows."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpulse import schemas
 from shelfpulse.schemas import LOOKUP_RESPONSES, PRICE_CHANGES, PRICES, RUNS, Table
+from shelfpulse.session import CLUSTER_DEFAULTS
 from shelfpulse.sources.files import Folder
 from shelfpulse.sources.snapshots import write_snapshots
 from shelfpulse.sources.store import Store, append
@@ -13,7 +16,7 @@ from shelfpulse.streaming.runner import landed_files
 from shelfpulse.streaming.snapshots import start_ingest
 from tests import builders as make
 from tests.builders import answer, at, observation, raw_item, raw_product, seen, series, with_ids
-from tests.support import rows, values
+from tests.support import rows, settings, values
 
 
 @pytest.fixture
@@ -91,6 +94,28 @@ def test_a_lookup_is_counted_once_across_batches(deliver, crash):
     assert rows(store.read(lookups.LOOKUP_HEALTH), "outcome", "lookups") == [("ok", 2), ("throttled", 1)]
 
 
+def test_closed_collections_keep_their_counts_with_the_cluster_settings(spark, deliver):
+    job, found = partial(lookups.start_lookup_health, lateness="2 days"), answer("1", raw_product("1"))
+    with settings(spark, CLUSTER_DEFAULTS):
+        deliver(job, [found, answer("1", status=429, days=9)], LOOKUP_RESPONSES)
+        deliver(job, [answer("2", status=429, days=9)], LOOKUP_RESPONSES)
+        store = deliver(job, [found], LOOKUP_RESPONSES)
+    assert rows(store.read(lookups.LOOKUP_HEALTH)) == [(seen(0), "ok", 1), (seen(9), "throttled", 2)]
+
+
+def test_a_running_job_takes_up_files_as_they_land(spark, store, tmp_path):
+    make.land(tmp_path / "landed", PRICES, with_ids(series("1", [5])))
+    stream = landed_files(spark, str(tmp_path / "landed"), PRICES, files_per_batch=1)
+    job = observations.start_price_changes(stream, store.root, every="1 second")
+    try:
+        job.processAllAvailable()
+        make.land(tmp_path / "landed", PRICES, with_ids(series("1", [6], start=1)))
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert values(Store.open(spark, store.root).read(PRICE_CHANGES), "change_percent") == [20]
+
+
 def test_the_counted_copy_wins_whenever_its_lookup_lands(spark, store, deliver):
     def found(product_id: str, *items: dict) -> dict:
         return answer(product_id, raw_product(product_id, *items), days=1)
