@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import DAY_MICROS, to_micros
 from shelfpulse.functions.offers import is_discounted
-from shelfpulse.operators.observations import MIN_SAMPLE, item_timeline
+from shelfpulse.operators.observations import MIN_SAMPLE, item_calendar
 from shelfpulse.operators.ranking import middle_values
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
@@ -90,7 +90,7 @@ def _weekly_cases(prices: DataFrame, cutoff: datetime) -> DataFrame:
     standings = (
         counts.groupBy(*ITEM, "week")
         .agg(F.sum("rows").alias("rows"), F.max("last").alias("last"))
-        .withColumn("sample_size", F.sum("rows").over(item_timeline("week")))
+        .withColumn("sample_size", F.sum("rows").over(item_calendar("week")))
         .where(is_case & (F.col("sample_size") >= MIN_SAMPLE))
     )
     # A week's prices are the outcome of the case before it, and part of the level of the next four.

@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import DAY_SECONDS, instant
 from shelfpulse.functions.offers import is_discounted
-from shelfpulse.operators.observations import counted_observations, item_timeline
+from shelfpulse.operators.observations import counted_observations
+from shelfpulse.operators.timeline import Timeline, nearest, neighbour, total
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -89,28 +90,30 @@ def prediction_quality(predictions: ChangePredictions) -> PredictionQuality:
 
 def _cases(prices: DataFrame) -> DataFrame:
     """Each observation whose price and preceding price are known, with what was known before it."""
-    timeline = item_timeline()
-    past = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Timeline.of(prices)
     days, changed = F.unix_seconds("observed_at") / DAY_SECONDS, F.col("changed")
-    rate = (F.count(F.when(changed, 1)).over(past) + PRIOR_CHANGES) / (F.count(changed).over(past) + PRIOR_CASES)
-    idle_days = days - F.coalesce(F.max(F.when(changed, days)).over(past), F.min(days).over(past))
+    previous = neighbour("price", days.alias("days"), is_discounted().alias("discounted"))
+    compared = timeline.look_back(counted_observations(prices), previous=previous)
+    rows = timeline.look_back(
+        compared.withColumn("changed", F.col("price") != F.col("previous.price")),
+        past_changes=total(changed.cast("int")),
+        past_cases=total(changed.isNotNull().cast("int")),
+        quiet_since=nearest(F.when(changed | F.isnull("previous"), days)),
+    )
+    rate = (F.col("past_changes") + PRIOR_CHANGES) / (F.col("past_cases") + PRIOR_CASES)
+    idle_days = days - F.col("quiet_since")
 
     def coarse(value: Column, step: float) -> Column:
         return F.rint(value / step) * step
 
-    return (
-        counted_observations(prices)
-        .withColumn("changed", F.col("price") != F.lag("price").over(timeline))
-        .withColumns(
-            {
-                "liveliness": coarse(F.log(rate / (1 - rate)), 0.2),
-                "idle": coarse(F.log1p(idle_days), 1.0),
-                "unobserved": coarse(F.log1p(days - F.lag(days).over(timeline)), 0.25),
-                "promoted": F.lag(is_discounted()).over(timeline) & (idle_days < PROMOTION_DAYS),
-                "half_day": F.pmod(F.floor(days * 2), HALF_DAYS_PER_WEEK),
-            }
-        )
-        .where(changed.isNotNull())
+    return rows.where(changed.isNotNull()).withColumns(
+        {
+            "liveliness": coarse(F.log(rate / (1 - rate)), 0.2),
+            "idle": coarse(F.log1p(idle_days), 1.0),
+            "unobserved": coarse(F.log1p(days - F.col("previous.days")), 0.25),
+            "promoted": F.col("previous.discounted") & (idle_days < PROMOTION_DAYS),
+            "half_day": F.pmod(F.floor(days * 2), HALF_DAYS_PER_WEEK),
+        }
     )
 
 

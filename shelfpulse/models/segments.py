@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.offers import in_stock, is_discounted
-from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations, item_timeline
+from shelfpulse.operators.changes import with_previous_price
+from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations
+from shelfpulse.operators.timeline import Timeline
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -21,9 +23,8 @@ _CONSTANT = 1e-12
 def price_behaviour(prices: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
     """The `FEATURES` of every item, over its observations with a positive price."""
     return (
-        counted_observations(prices)
-        .where("price > 0")
-        .withColumn("changed", F.col("price") != F.lag("price").over(item_timeline()))
+        with_previous_price(counted_observations(prices).where("price > 0"), Timeline.of(prices))
+        .withColumn("changed", F.col("price") != F.col("old_price"))
         .groupBy(*ITEM)
         .agg(
             F.count("*").alias("sample_size"),

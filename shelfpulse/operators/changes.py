@@ -15,8 +15,9 @@ from shelfpulse.functions.clock import time_span, utc_week
 from shelfpulse.functions.display import SHOP_ZONE, change_text, money_text, name_and_brand_text, time_text
 from shelfpulse.functions.offers import change_percent, price_changed
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import counted_around, counted_observations, item_timeline
+from shelfpulse.operators.observations import counted_around, counted_observations
 from shelfpulse.operators.ranking import middle_values, number_rows, top_rows
+from shelfpulse.operators.timeline import Timeline, neighbour
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -34,14 +35,19 @@ def log_entries(compared: DataFrame) -> DataFrame:
     )
 
 
-def changes_among(counted: DataFrame) -> DataFrame:
-    """The changes between consecutive rows of a history that has one row per item and instant."""
-    return log_entries(counted.withColumn("old_price", F.lag("price").over(item_timeline())))
+def with_previous_price(counted: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add `old_price`, null or not, to a history that has one row per item and instant."""
+    compared = timeline.look_back(counted, previous=neighbour("price"))
+    return compared.withColumn("old_price", F.col("previous.price")).drop("previous")
+
+
+def changes_among(counted: DataFrame, timeline: Timeline) -> DataFrame:
+    return log_entries(with_previous_price(counted, timeline))
 
 
 def change_log(prices: DataFrame) -> DataFrame:
     """The whole log from the history, equal to what loading it run by run would have logged."""
-    return changes_among(counted_observations(prices))
+    return changes_among(counted_observations(prices), Timeline.of(prices))
 
 
 def with_old_prices(incoming: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -51,10 +57,11 @@ def with_old_prices(incoming: DataFrame, earlier: DataFrame) -> DataFrame:
     have a row at one instant, the incoming one counts as the later.
     """
     stored = earlier.select(*CHANGE_KEY, "price", F.lit(False).alias("_incoming"))
-    timeline = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    before = item_timeline(F.unix_micros("observed_at")).rangeBetween(Window.unboundedPreceding, -1)
+    both = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    in_time = Window.partitionBy(*ITEM).orderBy(F.unix_micros("observed_at"))
+    before = in_time.rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max(F.struct("observed_at", "_incoming", "price")).over(before)
-    return timeline.withColumn("old_price", previous["price"]).where("_incoming").drop("_incoming")
+    return both.withColumn("old_price", previous["price"]).where("_incoming").drop("_incoming")
 
 
 def log_corrections(old_log: DataFrame, new_log: DataFrame) -> DataFrame:
@@ -92,10 +99,11 @@ def recent_changes_in_history(prices: DataFrame, products: DataFrame, limit: int
     changes, the period grows until it has enough or covers everything.
     """
     first, last = time_span(prices, "observed_at")
-    period = timedelta(days=1)
+    timeline, period = Timeline.of(prices), timedelta(days=1)
     while True:
         since = last - min(period, last - first)
-        page = materialize(recent_changes(changes_among(counted_around(prices, since, last)), products, limit))
+        log = changes_among(counted_around(prices, since, last), timeline)
+        page = materialize(recent_changes(log, products, limit))
         if since == first or page.count() >= limit:
             return page
         period *= 16

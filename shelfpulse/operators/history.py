@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import DAY_MICROS, instant, to_micros, utc_day, utc_week
+from shelfpulse.functions.clock import DAY_MICROS, to_micros, utc_day
 from shelfpulse.functions.display import SHOP_ZONE, day_text
 from shelfpulse.functions.offers import in_stock, is_discounted, percent_of
 from shelfpulse.operators.joins import broadcast_if_small, lookup
-from shelfpulse.operators.observations import counted_observations, item_timeline, newest_first, usual_prices
+from shelfpulse.operators.observations import counted_observations, item_calendar, newest_first, usual_prices
 from shelfpulse.operators.ranking import first_row_per_group, number_rows
+from shelfpulse.operators.timeline import Running, Timeline, lowest, nearest, neighbour
 from shelfpulse.schemas import ITEM
 
 OUTLIER_FACTOR = 5
@@ -40,23 +41,26 @@ def history_ranges(prices: DataFrame, ranges: DataFrame, as_of: datetime, zone:
 
 
 def _stretches(prices: DataFrame, state: Column) -> DataFrame:
-    """One row per maximal series of an item's consecutive observations in the same `state`."""
-    timeline = item_timeline()
-    turns = ~F.col("state").eqNullSafe(F.lag("state").over(timeline))
-    return (
-        counted_observations(prices)
-        .withColumn("state", state)
-        .withColumn("stretch", F.sum(turns.cast("int")).over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*ITEM, "stretch", "state")
+    """One row per maximal series of an item's consecutive observations in the same `state`.
+
+    `before` holds the last price of the stretch before, and `after` the start and first price of the next.
+    """
+    timeline = Timeline.of(prices)
+    states = timeline.look_back(counted_observations(prices).withColumn("state", state), previous=neighbour("state"))
+    turns = states.withColumn("turned_at", F.expr("if(state <=> previous.state, NULL, observed_at)")).drop("previous")
+    stretches = (
+        timeline.look_back(turns, last_turn=nearest(F.col("turned_at")))
+        .groupBy(*ITEM, F.coalesce("turned_at", "last_turn").alias("first_at"), "state")
         .agg(
-            F.min("observed_at").alias("first_at"),
             F.max("observed_at").alias("last_at"),
             F.min_by("price", "observed_at").alias("first_price"),
             F.max_by("price", "observed_at").alias("last_price"),
             F.count("*").alias("observations"),
         )
-        .withColumn("next_at", F.lead("first_at").over(item_timeline("stretch")))
     )
+    in_turn = timeline.along("first_at")
+    stretches = in_turn.look_back(stretches, before=neighbour("last_price"))
+    return in_turn.look_ahead(stretches, after=neighbour("first_at", "first_price"))
 
 
 def price_spells(prices: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def price_spells(prices: DataFrame) -> DataFrame:
     return _stretches(prices, F.struct("price", "list_price", "available")).select(
         *ITEM,
         F.col("first_at").alias("valid_from"),
-        F.col("next_at").alias("valid_to"),
+        F.col("after.first_at").alias("valid_to"),
         F.col("last_at").alias("last_observed_at"),
         "state.*",
         "observations",
@@ -73,15 +77,14 @@ def price_spells(prices: DataFrame) -> DataFrame:
 
 def stockout_episodes(prices: DataFrame) -> DataFrame:
     """The periods in which an item was out of stock, with its price just before and just after."""
-    stretches = item_timeline("stretch")
-    return (
-        _stretches(prices, in_stock())
-        .withColumns(
-            {"price_before": F.lag("last_price").over(stretches), "price_after": F.lead("first_price").over(stretches)}
-        )
-        .where(~F.col("state"))
-        .withColumnsRenamed({"first_at": "started_at", "next_at": "restocked_at"})
-        .select(*ITEM, "started_at", "restocked_at", "observations", "price_before", "price_after")
+    episodes = _stretches(prices, in_stock()).where(~F.col("state"))
+    return episodes.select(
+        *ITEM,
+        F.col("first_at").alias("started_at"),
+        F.col("after.first_at").alias("restocked_at"),
+        "observations",
+        F.col("before.last_price").alias("price_before"),
+        F.col("after.first_price").alias("price_after"),
     )
 
 
@@ -89,7 +92,7 @@ def daily_price_grid(prices: DataFrame) -> DataFrame:
     """A row for every UTC day from an item's first observation to its last, carrying prices forward."""
     dated = prices.withColumn("seen_on", utc_day("observed_at"))
     closing = first_row_per_group(dated, [*ITEM, "seen_on"], [F.isnull("price"), *newest_first()])
-    days = item_timeline("seen_on")
+    days = item_calendar("seen_on")
     carried = closing.select(
         *ITEM,
         "seen_on",
@@ -107,71 +110,71 @@ def daily_price_grid(prices: DataFrame) -> DataFrame:
     )
 
 
-def offers_at(visits: DataFrame, prices: DataFrame, history_end: datetime) -> DataFrame:
+def offers_at(visits: DataFrame, prices: DataFrame) -> DataFrame:
     """Add to each visit (`sku, ean, requested_at`) the offer known then and the next different price.
 
-    Observations are filed under the weeks in which they were current, so a visit meets one week of its
-    item's history, and the visits of a popular item need not come together in one task.
+    The moments of the visits are sorted in among the observations, so a visit is never paired with its
+    item's whole history.
     """
-    timeline = item_timeline()
-    last_week = utc_week(instant(history_end))
-    known_before = F.last("price", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    move = F.when(F.col("price") != known_before, F.struct("observed_at", "price"))
-    later_rows = item_timeline(F.desc("observed_at")).rowsBetween(Window.unboundedPreceding, -1)
-    first_week = F.unix_date(utc_week("observed_at"))
-    weeks = (
-        counted_observations(prices)
-        .withColumns({"move": move, "until": F.coalesce(utc_week(F.lead("observed_at").over(timeline)), last_week)})
-        .withColumn("next", F.when(F.isnotnull("price"), F.last("move", ignorenulls=True).over(later_rows)))
-        .withColumn("week", F.explode(F.sequence(first_week, F.unix_date("until"), F.lit(7))))
-        .groupBy(*ITEM, "week")
-        .agg(F.collect_list(F.struct("observed_at", "price", "available", "next")).alias("offers"))
-    )
-    filed = visits.withColumn("week", F.unix_date(F.least(utc_week("requested_at"), last_week)))
-    current = F.array_max(F.filter("offers", lambda offer: offer.observed_at <= F.col("requested_at")))
-    return (
-        lookup(filed, weeks, [*ITEM, "week"], "left")
-        .withColumn("offer", current)
+    moments = visits.select(*ITEM, F.col("requested_at").alias("observed_at"), F.lit(True).alias("is_visit"))
+    offers = counted_observations(prices).select(*ITEM, "observed_at", "price", "available")
+    events = offers.withColumn("is_visit", F.lit(False)).unionByName(moments.distinct(), allowMissingColumns=True)
+    most_visits = visits.groupBy(*ITEM).count().agg(F.max("count")).first()[0] or 0
+    timeline = Timeline.of(prices, more_rows=most_visits).along("observed_at", "is_visit")
+
+    offer = F.when(~F.col("is_visit"), F.struct("price", "available", "observed_at"))
+    events = timeline.look_back(events, offer=nearest(offer), last_known=nearest(F.col("price")))
+    move = F.when(F.col("price") != F.col("last_known"), F.struct("price", "observed_at"))
+    upcoming = F.when(F.isnotnull("offer.price"), F.col("move"))
+    answers = (
+        timeline.look_ahead(events.where(F.col("is_visit") | move.isNotNull()), move=nearest(move))
+        .where("is_visit")
         .select(
-            *visits.columns,
-            "offer.price",
-            "offer.available",
-            "offer.observed_at",
-            F.col("offer.next.price").alias("next_price"),
-            F.col("offer.next.observed_at").alias("next_at"),
+            *ITEM,
+            F.col("observed_at").alias("requested_at"),
+            "offer.*",
+            upcoming.price.alias("next_price"),
+            upcoming.observed_at.alias("next_at"),
         )
     )
+    return lookup(visits, answers, [*ITEM, "requested_at"])
 
 
 def discount_audit(prices: DataFrame, lookback_days: int = 30) -> DataFrame:
     """The start of every advertised discount, and whether it beat the lowest price of the days before."""
-    timeline = item_timeline(F.unix_micros("observed_at"))
-    price, discounted = F.col("price"), is_discounted()
-    marked = (
-        counted_observations(prices)
-        .where(price > 0)
-        .withColumns(
-            {
-                "starts": discounted & ~F.lag(discounted).over(timeline),
-                "ends": (price != F.lead(price).over(timeline)) | (discounted != F.lead(discounted).over(timeline)),
-            }
-        )
-    )
-    # A row that the next one repeats cannot lower a trailing minimum, so the sliding frame skips it.
-    prior_low = F.min(price).over(timeline.rangeBetween(-lookback_days * DAY_MICROS, -1))
-    return (
-        marked.where("starts OR ends")
-        .withColumn("prior_low", prior_low)
-        .where("starts")
-        .select(
-            *ITEM,
-            F.col("observed_at").alias("started_at"),
-            "price",
-            "list_price",
-            percent_of(F.col("list_price") - price, F.col("list_price")).alias("claimed_percent"),
-            "prior_low",
-            (price < F.col("prior_low")).alias("genuine"),
-        )
+    timeline, price = Timeline.of(prices), F.col("price")
+    previous = neighbour("observed_at", "price", is_discounted().alias("discounted"))
+    rows = timeline.look_back(counted_observations(prices).where(price > 0), previous=previous)
+    starts = is_discounted() & ~F.col("previous.discounted")
+
+    # Time is cut into blocks as long as the lookback. What precedes a start is then the part of its own
+    # block before it, and the part of the block before from the same offset on: two running minima, where
+    # a sliding frame would go over every row again and again. A price is therefore entered in both blocks.
+    span = lookback_days * DAY_MICROS
+
+    def entry(time: str, role: int, blocks_on: int = 0) -> Column:
+        offset = F.pmod(F.unix_micros(time), span)
+        block = F.unix_micros(time) - offset + blocks_on * span
+        return F.struct(block.alias("block"), offset.alias("offset"), F.lit(role).alias("role"))
+
+    def lowest_of(role: int) -> Running:
+        return lowest(F.when(F.col("role") == role, F.col("previous.price")))
+
+    start, same_block, block_before = range(3)
+    sightings = [entry("previous.observed_at", same_block), entry("previous.observed_at", block_before, blocks_on=1)]
+    entries = F.when(starts, F.array(entry("observed_at", start), *sightings)).otherwise(F.array(*sightings))
+    # Of a price that repeats, only the last sighting can matter.
+    entered = rows.where(starts | (price != F.col("previous.price"))).select("*", F.inline(entries))
+    blocks = timeline.along("offset", "role", within=["block"])
+    entered = blocks.look_ahead(blocks.look_back(entered, late=lowest_of(same_block)), early=lowest_of(block_before))
+    return entered.where(F.col("role") == start).select(
+        *ITEM,
+        F.col("observed_at").alias("started_at"),
+        "price",
+        "list_price",
+        percent_of(F.col("list_price") - price, F.col("list_price")).alias("claimed_percent"),
+        F.least("early", "late").alias("prior_low"),
+        (price < F.least("early", "late")).alias("genuine"),
     )
 
 

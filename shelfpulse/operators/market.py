@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import utc_day, utc_week
 from shelfpulse.functions.offers import on_sale
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import daily_prices, item_timeline
+from shelfpulse.operators.observations import daily_prices, item_calendar
 from shelfpulse.operators.ranking import number_rows, percentile_place, values_at
+from shelfpulse.operators.timeline import Timeline, nearest
 from shelfpulse.operators.volatility import WINDOWS
 from shelfpulse.schemas import ITEM
 
@@ -25,15 +26,12 @@ SKETCH_BITS = 14
 def assortment_churn(prices: DataFrame) -> DataFrame:
     """Per run, the items that are present, new, back after an absence, and gone since the run before.
 
-    The history is shuffled once, as each item's set of run times. Counting items by run and by the run in
-    which they were last seen leaves a table that no longer grows with the catalog.
+    Counting items by run and by the run in which they were last seen leaves a table that no longer grows
+    with the catalog. Only that small table needs to know which run follows which.
     """
-    seen = prices.groupBy(*ITEM).agg(F.sort_array(F.collect_set("observed_at")).alias("times"))
-    steps = (
-        seen.select(F.inline(F.transform("times", _with_time_before)))
-        .groupBy("observed_at", "seen_before")
-        .agg(F.count("*").alias("items"))
-    )
+    present = prices.select(*ITEM, "observed_at").distinct()
+    sightings = Timeline.of(prices).look_back(present, seen_before=nearest(F.col("observed_at")))
+    steps = sightings.groupBy("observed_at", "seen_before").agg(F.count("*").alias("items"))
     runs = steps.groupBy("observed_at").agg(
         F.sum("items").alias("item_count"),
         F.sum(F.when(F.isnull("seen_before"), F.col("items")).otherwise(0)).alias("new_items"),
@@ -49,10 +47,6 @@ def assortment_churn(prices: DataFrame) -> DataFrame:
     )
 
 
-def _with_time_before(time: Column, position: Column) -> Column:
-    return F.struct(time.alias("observed_at"), F.get("times", position - 1).alias("seen_before"))
-
-
 def _with_previous_run(runs: DataFrame) -> DataFrame:
     """Add the time and the item count of the `previous` run."""
     numbered = number_rows(runs, [], ["observed_at"])
@@ -114,7 +108,7 @@ def department_price_index(prices: DataFrame, departments: DataFrame) -> DataFra
     department's previous day. Ratios are summed by the day on which their item was last priced, so the
     department's calendar is needed only after the items are gone.
     """
-    days = item_timeline("day")
+    days = item_calendar("day")
     price = F.col("price").cast("double")
     moves = daily_prices(prices).select(
         *ITEM,

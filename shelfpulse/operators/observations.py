@@ -2,8 +2,7 @@
 
 An item that is listed under many products is recorded many times per run and can own a large share of
 the history. Each reduction here shrinks such an item before any shuffle, to one row per run, per day or
-in all. What is left of an item is bounded by the calendar, not by the size of the data, which makes it
-safe to put a window over it.
+in all.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ def newest_first() -> list[Column]:
     return [F.desc("observed_at"), F.desc("id")]
 
 
-def item_timeline(time: Column | str = "observed_at") -> WindowSpec:
-    """An item's rows, oldest first. Only for rows already reduced to one per run or day."""
-    return Window.partitionBy(*ITEM).orderBy(time)
+def item_calendar(period: Column | str) -> WindowSpec:
+    """An item's rows, oldest first. Only for rows that are reduced to one per day or week."""
+    return Window.partitionBy(*ITEM).orderBy(period)
 
 
 def end_of_history(prices: DataFrame) -> datetime:

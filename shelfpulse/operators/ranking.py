@@ -48,23 +48,29 @@ def first_row_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> D
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "place") -> DataFrame:
-    """Number all rows of each group from 1, without bringing a group into one task.
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows cut into sorted slices of similar size, so that a hot group spans many of them.
 
-    The table is cut into sorted slices of similar size, so a hot group spans many of them. Rows are
-    numbered within their slice and then shifted by the size of the group's earlier slices.
+    `_slice` numbers the slices, and `_serial` rises by one from row to row within a slice.
     """
-    sliced = materialize(
+    return materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "place") -> DataFrame:
+    """Number all rows of each group from 1, without bringing a group into one task.
+
+    Rows are numbered within their slice and then shifted by the size of the group's earlier slices.
+    """
+    sliced = in_slices(rows, keys, order)
     pieces = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
     shifts = pieces.select(*keys, "_slice", (earlier + 1 - F.col("_first")).alias("_shift"))
-    return lookup(sliced, broadcast_if_small(shifts), [*keys, "_slice"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    shifted = lookup(sliced, broadcast_if_small(shifts), [*keys, "_slice"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def values_at(

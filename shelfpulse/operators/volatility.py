@@ -18,7 +18,7 @@ from shelfpulse.functions.display import money_text, percent_text
 from shelfpulse.functions.identifiers import LEVELS, level_columns, path_pieces
 from shelfpulse.functions.moments import MOMENTS, STATISTICS, moment_terms, statistics, summed_moments
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import MIN_SAMPLE, item_timeline
+from shelfpulse.operators.observations import MIN_SAMPLE, item_calendar
 from shelfpulse.operators.ranking import first_row_per_group, top_rows, top_rows_per_group
 from shelfpulse.schemas import ITEM
 
@@ -120,7 +120,7 @@ def volatility_backtest(prices: DataFrame, window_days: int = 30, min_sample: in
     """
     terms = prices.select(*ITEM, utc_day("observed_at").alias("day"), *moment_terms())
     daily = terms.groupBy(*ITEM, "day").agg(*summed_moments())
-    days = item_timeline(F.unix_date("day"))
+    days = item_calendar(F.unix_date("day"))
     until_today = days.rangeBetween(Window.unboundedPreceding, 0)
     before_window = days.rangeBetween(Window.unboundedPreceding, -window_days)
     trailing = {

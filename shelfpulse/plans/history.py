@@ -17,6 +17,7 @@ from shelfpulse.operators.categories import with_levels
 from shelfpulse.operators.changes import CHANGE_KEY, change_log, changes_among, log_corrections
 from shelfpulse.operators.observations import counted_around, counted_observations, latest_before, latest_observations
 from shelfpulse.operators.ranking import with_new_ids
+from shelfpulse.operators.timeline import Timeline
 from shelfpulse.schemas import (
     CATEGORIES,
     CORE_TABLES,
@@ -137,8 +138,10 @@ def merge_late_observations(store: Store, late: DataFrame) -> tuple[Store, DataF
         lambda: greatest_price_id(store),
     )
     added = with_new_ids(late.join(stored, CHANGE_KEY, "left_anti").drop("id"), after=greatest_id)
-    redone = materialize(changes_among(stored.unionByName(added)))
-    corrections = materialize(log_corrections(changes_among(stored), redone))
+    merged = stored.unionByName(added)
+    timeline = Timeline.of(merged)
+    redone = materialize(changes_among(merged, timeline))
+    corrections = materialize(log_corrections(changes_among(stored, timeline), redone))
     if added.isEmpty() and store.has(PRICE_CHANGES):
         return store, corrections
 

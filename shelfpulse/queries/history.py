@@ -39,7 +39,7 @@ def price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells how stale the pages were, and whether visitors would have done better to wait.
     """
     prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
-    return history.offers_at(product_visits(requests), prices, end_of_history(prices))
+    return history.offers_at(product_visits(requests), prices)
 
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:

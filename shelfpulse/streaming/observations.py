@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.clock import DAY_SECONDS, utc_day
 from shelfpulse.functions.moments import MOMENTS_DDL, moment_terms, statistics, summed_moments
 from shelfpulse.functions.offers import in_stock
-from shelfpulse.operators.changes import log_entries
-from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations, item_timeline
+from shelfpulse.operators.changes import log_entries, with_previous_price
+from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations
+from shelfpulse.operators.timeline import Timeline, total
 from shelfpulse.schemas import ITEM, MONEY, PRICE_CHANGES, PRICES, Table
 from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store, append, days_in, replace, replace_days
@@ -54,19 +55,19 @@ def start_price_changes(observations: DataFrame, store_root: str, every: str | N
 
 
 def _stage_changes(store: Store, batch: DataFrame) -> Store:
-    remembered = store.read(REMEMBERED_PRICES).withColumn("remembered_at", F.col("observed_at"))
-    arrived = counted_observations(batch).select(*REMEMBERED_PRICES.columns, "run_id")
-    timeline = item_timeline()
-    compared = materialize(
-        remembered.unionByName(arrived, allowMissingColumns=True)
-        .withColumn("known_until", F.max("remembered_at").over(Window.partitionBy(*ITEM)))
-        .where("remembered_at IS NOT NULL OR known_until IS NULL OR observed_at > known_until")
-        .withColumns({"old_price": F.lag("price").over(timeline), "next_at": F.lead("observed_at").over(timeline)})
-        .where("next_at IS NULL OR price <> old_price")
+    arrived = counted_observations(batch).select(*REMEMBERED_PRICES.columns, "run_id", F.lit(False).alias("remembered"))
+    remembered = store.read(REMEMBERED_PRICES).withColumn("remembered", F.lit(True))
+    timeline = Timeline.of(batch).along("observed_at", "remembered")
+    rows = timeline.look_ahead(
+        arrived.unionByName(remembered, allowMissingColumns=True),
+        later_rows=total(F.lit(1)),
+        later_memories=total(F.col("remembered").cast("int")),
     )
+    compared = with_previous_price(rows.where("later_memories = 0"), timeline)
+    compared = materialize(compared.where("later_rows = 0 OR price <> old_price"))
     return store.stage(
         append(PRICE_CHANGES, log_entries(compared)),
-        replace(REMEMBERED_PRICES, compared.where(F.isnull("next_at")).select(REMEMBERED_PRICES.columns)),
+        replace(REMEMBERED_PRICES, compared.where("later_rows = 0").select(REMEMBERED_PRICES.columns)),
     )
 
 

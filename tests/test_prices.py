@@ -105,7 +105,7 @@ def test_a_visit_sees_the_offer_of_its_moment(spark):
     prices = history(spark, series("1", [5, None, 5, 7], step=20))
     visits = [("1", "e", at(day)) for day in (-1, 0, 19, 20, 500)]
     visits = literal_rows(spark, visits, "sku string, ean string, requested_at timestamp")
-    answered = views.offers_at(visits, prices, at(60))
+    answered = views.offers_at(visits, prices)
     assert [row[1:] for row in rows(answered, "requested_at", "observed_at", "price", "next_price", "next_at")] == [
         (None, None, None, None),
         (seen(0), 5, 7, seen(60)),
