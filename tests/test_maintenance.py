@@ -10,7 +10,7 @@ from shelfpulse.plans.load import load_snapshots
 from shelfpulse.plans.migrate import migrate_legacy_store
 from shelfpulse.queries.settings import trial_database
 from shelfpulse.schemas import PRICE_CHANGES, PRICES, PRODUCT_CATEGORIES, PRODUCTS
-from shelfpulse.sources.database import Database, StagingError
+from shelfpulse.sources.database import STAGING_ATTEMPTS, Database, StagingError
 from shelfpulse.sources.store import Store, append
 from tests.builders import document, frame, history, item, money, observation, product, seen, series, with_ids
 from tests.support import assert_same_table, rows, values
@@ -94,14 +94,17 @@ def test_an_existing_table_keeps_its_own_column_names(spark):
     assert_same_table(exchange.read_database(database)[PRICE_CHANGES], log)
 
 
-def test_rows_staged_twice_by_a_repeated_task_are_not_published(spark, monkeypatch):
-    write = Database._write
+def test_rows_staged_twice_by_a_repeated_task_are_staged_anew(spark, monkeypatch):
+    write, disturbed = Database._write, iter(range(STAGING_ATTEMPTS + 1))
 
-    def write_twice(self, sent, *arguments):
-        write(self, sent.unionByName(sent), *arguments)
+    def write_twice_at_first(self, sent, name, key, mode):
+        twice = mode == "append" and next(disturbed, None) is not None
+        write(self, sent.unionByName(sent) if twice else sent, name, key, mode)
 
-    monkeypatch.setattr(Database, "_write", write_twice)
-    database = trial_database(spark)
+    monkeypatch.setattr(Database, "_write", write_twice_at_first)
+    database, prices = trial_database(spark), history(spark, series("1", [5]))
     with pytest.raises(StagingError):
-        database.publish(PRICES, history(spark, series("1", [5])), ["id"])
+        database.publish(PRICES, prices, ["id"])
     assert not database.has(PRICES)
+    database.publish(PRICES, prices, ["id"])
+    assert_same_table(database.read(PRICES, "id"), prices)
