@@ -66,8 +66,10 @@ def salted_join(
     partners are copied to each salt. The limits decide where work is done, never what is returned.
     `rows` is read twice, so it should be cheap to compute.
     """
+    # Equal numbers of different types hash differently, so both sides are hashed in the types of `rows`.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     crowded = (
-        rows.groupBy(F.xxhash64(*keys).alias("_crowded_key"))
+        rows.groupBy(key_hash.alias("_crowded_key"))
         .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MOST_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_crowded_key")
@@ -76,7 +78,7 @@ def salted_join(
 
     def with_salts(side: DataFrame) -> DataFrame:
         # At most MOST_SALTED_KEYS pairs of integers are broadcast, however large the inputs are.
-        return side.join(F.broadcast(crowded), F.xxhash64(*keys) == F.col("_crowded_key"), "left")
+        return side.join(F.broadcast(crowded), key_hash == F.col("_crowded_key"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))

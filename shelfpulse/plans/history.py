@@ -36,7 +36,10 @@ _GREATEST_ID = "greatest_price_id"
 
 
 def adopt_tables(spark: SparkSession, root: str, data_dir: str, tables: tuple[Table, ...] = CORE_TABLES) -> Store:
-    """Start a store from the tables of a data folder. They are read in place and never changed."""
+    """Start a store from the tables of a data folder.
+
+    They are read in place. The store never changes them, and from now on nothing else may either.
+    """
     return Store.open(spark, root).adopt(data_dir, *tables).commit()
 
 

@@ -52,7 +52,7 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(skewed):
 
 
 def test_a_salted_join_spreads_the_rows_that_it_multiplies(spark, skewed):
-    partners = spark.range(50).selectExpr("0L AS key", "id AS partner").union(spark.range(1, 3).selectExpr("id", "id"))
+    partners = spark.range(52).selectExpr("int(if(id < 3, id, 0)) AS key", "id AS partner")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         joined = salted_join(skewed, partners, ["key"], spread_by=["id"], rows_per_salt=200)
         assert largest_share(joined, 30_000 * 50 + 60) < 0.1
