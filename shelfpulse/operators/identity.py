@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.identifiers import is_barcode
 from shelfpulse.operators.joins import lookup
 from shelfpulse.schemas import ITEM
-from shelfpulse.session import materialize
+from shelfpulse.session import work_folder
+from shelfpulse.sources.exports import export_table
 
 
 def identity_groups(products: DataFrame) -> DataFrame:
@@ -35,12 +36,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
     2014). The number of edges never grows, and the passes needed grow only with the logarithm of a chain.
     """
-    edges = materialize(edges.distinct())
+
+    # A checkpoint would pass on Spark's size estimate, whose digits multiply with every pass until planning stalls.
+    def written(rows: DataFrame) -> DataFrame:
+        return export_table(rows, work_folder(rows.sparkSession, "edges"))
+
+    edges = written(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = written(_small_star(_large_star(edges)))
     return edges
 
 
+def joined_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """A result of `connected_components` after more `edges`. Only the links between components are worked through."""
+
+    def moved(rows: DataFrame, end: str, roots: DataFrame) -> DataFrame:
+        found = lookup(rows, roots.select(F.col("node").alias(end), F.col("lower").alias("root")), [end], "left")
+        return found.withColumn(end, F.coalesce("root", end)).drop("root")
+
+    between = moved(moved(edges, "node", components), "lower", components).where("node <> lower")
+    merged = connected_components(between.selectExpr("greatest(node, lower) AS node", "least(node, lower) AS lower"))
+    return components if merged.isEmpty() else moved(components, "lower", merged).unionByName(merged)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node points to two others, or both points and is pointed to."""
     ends = edges.selectExpr("stack(2, node, 1, lower, 0) AS (node, points)")
