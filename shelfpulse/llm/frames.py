@@ -8,8 +8,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from shelfpulse.operators.joins import fits_broadcast, lookup
 from shelfpulse.session import apply_defaults, work_folder
@@ -56,6 +56,10 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(documents.select(*document_key(), F.struct("*").alias("document")), findings, DOCUMENT_KEY, "left")
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def batched_function(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that moves Arrow batches and unpacks only one row of them at a time."""
     spark_type = DataType.fromDDL(returns)
@@ -67,6 +71,13 @@ def batched_function(function: Callable[..., Any], returns: str) -> Callable[...
     return F.arrow_udf(apply, spark_type)
 
 
+def computed_once(function: Callable[..., Column], *arguments: Column) -> Column:
+    """`function(*arguments)`, evaluating each argument once per row even if it is used inside a lambda."""
+    names = [f"argument_{place}" for place in range(len(arguments))]
+    packed = F.struct(*(argument.alias(name) for argument, name in zip(arguments, names)))
+    return F.transform(F.array(packed), lambda values: function(*(values[name] for name in names)))[0]
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the seeds alone, so a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(2**52)

@@ -10,22 +10,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.frames import DOCUMENT_KEY, document_key, join_side, staged, with_findings
-from shelfpulse.operators.identity import connected_components
+from shelfpulse.llm.frames import DOCUMENT_KEY, computed_once, document_key, join_side, staged, with_findings
+from shelfpulse.operators.identity import connected_components, joined_components
 from shelfpulse.operators.joins import lookup, salted_join
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters and digits with their combining marks. Java tests one property much faster than a union of several.
+WORD = r"\p{javaLetterOrDigit}++(?:\p{M}++\p{javaLetterOrDigit}*+)*+"
 PLACE = [*DOCUMENT_KEY, "line_no"]
 
-# Each 64-bit sum counts the votes for two fingerprint bits, one in either half.
-TWO_LANES = (1 << 32) + 1
+# Votes for several fingerprint bits are added side by side in one integer: those of eight words in its eight bytes,
+# which their weights cannot overflow, and then those of a whole line in its two halves.
+WORDS_PER_ROW = 8
+HEAVIEST_WORD = 15
+EIGHT_LANES = 0x0101010101010101
+TWO_LANES = 0x0000000100000001
 MAJORITY_BIT = 30
 
-FEW_EDITS = 16
+LOOKAHEAD_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -91,31 +97,44 @@ def duplicate_lines(documents: DataFrame, matching: LineMatching = LineMatching(
 def fingerprinted_lines(documents: DataFrame) -> DataFrame:
     """The place, `form` (a hash), normalised `length` and `fingerprint` of every line that has a word.
 
-    Each word votes for the bits of its hash with its length, which is about what changing it costs in edits.
+    Each word votes for the bits of its hash with its length, up to 15: about what changing it costs in edits.
     """
     lines = documents.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.select(*PLACE, _words(F.col("line")).alias("words"))
     worded = worded.withColumns({"form": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))})
     line = [*PLACE, "form", "length"]
-    words = worded.select(*line, F.explode_outer("words").alias("word"))
-    weight = F.coalesce(F.length("word"), F.lit(0)).alias("weight")
-    voters = words.select(*line, weight, F.xxhash64("word").alias("bits"))
-    votes = [F.sum(_lanes(F.col("bits"), lane) * F.col("weight")).alias(f"votes_{lane}") for lane in range(32)]
-    tallied = voters.groupBy(line).agg(F.sum("weight").alias("letters"), *votes)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(WORDS_PER_ROW))
+    voters = [F.coalesce(F.get("words", F.col("start") + n), F.lit("")) for n in range(WORDS_PER_ROW)]
+    hashed = worded.withColumn("start", F.explode_outer(starts)).select(
+        *line,
+        *(F.xxhash64(word).alias(f"bits_{n}") for n, word in enumerate(voters)),
+        *(F.least(F.length(word), F.lit(HEAVIEST_WORD)).cast("long").alias(f"weight_{n}") for n, word in enumerate(voters)),
+    )
+
+    def byte_votes(shift: int) -> Column:
+        cast = (_lanes(F.col(f"bits_{n}"), shift, EIGHT_LANES) * F.col(f"weight_{n}") for n in range(WORDS_PER_ROW))
+        return reduce(add, cast).alias(f"bytes_{shift}")
+
+    def line_votes(bit: int) -> Column:
+        return F.sum(_lanes(F.col(f"bytes_{bit % 8}"), bit // 8 * 8, 0xFF * TWO_LANES)).alias(f"votes_{bit}")
+
+    weight = reduce(add, (F.col(f"weight_{n}") for n in range(WORDS_PER_ROW))).alias("weight")
+    packed = hashed.select(*line, weight, *map(byte_votes, range(8)))
+    tallied = packed.groupBy(line).agg(F.sum("weight").alias("weight"), *map(line_votes, range(32)))
 
     # With this added, a lane carries into MAJORITY_BIT exactly if it holds over half of the votes.
-    lift = ((1 << MAJORITY_BIT) - 1 - F.shiftright("letters", 1)) * TWO_LANES
-    majorities = (F.shiftleft(_lanes(F.col(f"votes_{lane}") + lift, MAJORITY_BIT), lane) for lane in range(32))
+    lift = ((1 << MAJORITY_BIT) - 1 - F.shiftright("weight", 1)) * TWO_LANES
+    majorities = (F.shiftleft(_lanes(F.col(f"votes_{bit}") + lift, MAJORITY_BIT, TWO_LANES), bit) for bit in range(32))
     fingerprint = reduce(lambda left, right: left.bitwiseOR(right), majorities).alias("fingerprint")
-    return tallied.where("letters > 0").select(*line, fingerprint)
+    return tallied.where("weight > 0").select(*line, fingerprint)
 
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _lanes(bits: Column, shift: int) -> Column:
-    return F.shiftright(bits, shift).bitwiseAND(TWO_LANES)
+def _lanes(bits: Column, shift: int, mask: int) -> Column:
+    return F.shiftright(bits, shift).bitwiseAND(mask)
 
 
 def _edited(documents: DataFrame, matching: LineMatching) -> DataFrame:
@@ -127,8 +146,7 @@ def _edited(documents: DataFrame, matching: LineMatching) -> DataFrame:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
 
-    # As the argument of a lambda, the text is split once rather than once per line.
-    shortened = F.transform(F.array(F.split(text, "\n")), without_gone)[0]
+    shortened = computed_once(without_gone, F.split(text, "\n"))
     return judged.select(
         F.col("document").withField("text", F.when(F.isnull("gone"), text).otherwise(shortened)).alias("document"),
         F.coalesce(F.array_size("gone"), F.lit(0)).alias("lines_removed"),
@@ -154,8 +172,8 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
     groups = connected_components(_verified(pairs, texts, matching))
     if crowded.isEmpty():
         return groups
-    remaining = staged(_verified(_plausible(_across_groups(crowded, groups), matching), texts, matching), "line-links")
-    return groups if remaining.isEmpty() else connected_components(groups.unionByName(remaining))
+    remaining = _verified(_plausible(_across_groups(crowded, groups), matching), texts, matching)
+    return joined_components(groups, remaining)
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
@@ -204,17 +222,34 @@ def _normalised_texts(documents: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs within their allowed edits. Two cheap upper bounds settle most before the full distance is needed."""
+    """The pairs within their allowed edits. The quadratic distance is needed only where a linear bound leaves doubt."""
     paired = lookup(lookup(pairs, texts.toDF("node", "line"), ["node"]), texts.toDF("lower", "other_line"), ["lower"])
-    allowed = matching.allowed_edits(F.length("line"), F.length("other_line"))
+    line, other = F.col("line"), F.col("other_line")
+    allowed = matching.allowed_edits(F.length(line), F.length(other))
+    similar = (_edits_at_most(line, other) <= allowed) | (F.call_function("levenshtein", line, other, allowed) >= 0)
+    return paired.where(similar).select("node", "lower")
 
-    def word_edits(word: Column, other: Column) -> Column:
-        return F.coalesce(F.when(word == other, 0), F.greatest(F.length(word), F.length(other)) + 1)
 
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("line"), F.col("other_line"), edits) >= 0
+def _edits_at_most(line: Column, other: Column) -> Column:
+    """The cost of keeping the words that a greedy walk finds in both lines, and deleting or inserting all others.
 
-    by_word = F.zip_with(F.split("line", " "), F.split("other_line", " "), word_edits)
-    replaced_words = F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits)
-    similar = (replaced_words <= allowed) | within(F.least(allowed, F.lit(FEW_EDITS))) | within(allowed)
-    return paired.where(similar).select("node", "lower")
+    Where the lines part, the walk looks ahead in the other line for the current word together with its successor.
+    """
+
+    def couples(words: Column) -> Column:
+        return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+
+    def shared_length(own: Column, own_couples: Column, theirs: Column, their_couples: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            ahead = F.array_position(F.slice(their_couples, state["passed"] + 1, LOOKAHEAD_WORDS), own_couples[place])
+            advance = F.when(F.get(theirs, state["passed"]) == own[place], 1).otherwise(ahead.cast("int"))
+            shared = state["shared"] + F.when(advance > 0, F.length(own[place]) + 1).otherwise(0)
+            return F.struct((state["passed"] + advance).alias("passed"), shared.alias("shared"))
+
+        start = F.struct(F.lit(0).alias("passed"), F.lit(-1).alias("shared"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), start, step)["shared"]
+
+    def walk(own: Column, theirs: Column) -> Column:
+        return computed_once(shared_length, own, couples(own), theirs, couples(theirs))
+
+    return F.length(line) + F.length(other) - 2 * computed_once(walk, F.split(line, " "), F.split(other, " "))
