@@ -1,25 +1,22 @@
-"""An item's department, learned from its name and brand by naive Bayes over hashed search terms.
+"""An item's department, learned from its name and brand by naive Bayes over search terms.
 
-Hashing fixes the model's size, so scoring needs no join and no shuffle, whatever the vocabulary.
+The model is a table of counts by term and department, and items are scored by a join with it. Neither the
+vocabulary nor the departments need to fit one machine.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import term_set
+from shelfpulse.operators.joins import lookup
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
-TERM_BUCKETS = 2**16
-
-# The model, which goes to every task, holds at most this many weights: 128 MB.
-MOST_WEIGHTS = 2**24
+SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
@@ -46,22 +43,13 @@ def predict_departments(products: DataFrame, departments: DataFrame) -> DataFram
             term_set(F.concat_ws(" ", "name", "brand")).alias("terms"),
         )
     )
-    training = _training_items(items)
-    classes = _labels_by_frequency(training)
-    if len(classes) < 2:
-        return items.drop("terms").withColumn("predicted", F.lit(classes[0] if classes else None).cast("string"))
-
-    buckets = min(TERM_BUCKETS, MOST_WEIGHTS // len(classes))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-    numbered = training.withColumn("class", F.array_position(F.lit(classes), F.col("label")) - 1)
-    learner = NaiveBayes(labelCol="class", smoothing=0.01, probabilityCol="", rawPredictionCol="")
-    scored = learner.fit(hashing.transform(numbered)).transform(hashing.transform(items))
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return scored.select(*ITEM, "label", "held_out", predicted.alias("predicted"))
+    best = _scores(items).groupBy(*ITEM).agg(_best()["label"].alias("predicted"))
+    return materialize(items.drop("terms").join(best, ITEM, "left"))
 
 
 def held_out_errors(predictions: DataFrame) -> HeldOutErrors:
-    commonest = next(iter(_labels_by_frequency(_training_items(predictions))), None)
+    sizes = _training_items(predictions).groupBy("label").agg(F.count("*").alias("score"))
+    commonest = sizes.agg(_best()["label"]).first()[0]
     label = F.col("label")
     errors = (F.avg((label != guess).cast("double")) for guess in (F.col("predicted"), F.lit(commonest)))
     return HeldOutErrors(*predictions.where("held_out").agg(F.count(label), *errors).first())
@@ -71,7 +59,39 @@ def _training_items(items: DataFrame) -> DataFrame:
     return items.where("label IS NOT NULL AND NOT held_out")
 
 
-def _labels_by_frequency(training: DataFrame) -> list[str]:
-    """The departments, of which a shop has a few dozen, commonest first."""
-    counts = training.groupBy("label").count().collect()
-    return [label for label, _ in sorted(counts, key=lambda row: (-row[1], row[0]))]
+def _best() -> Column:
+    """The highest `score` with its `label`; of equal ones, that with the lowest label."""
+    return F.min_by(F.struct("label", "score"), F.struct(-F.col("score"), "label"))
+
+
+def _log_weight(ratio: Column) -> Column:
+    """A logarithm in whole billionths, so that sums do not depend on the order in which rows arrive."""
+    return F.floor(F.log(ratio) * 1e9)
+
+
+def _scores(items: DataFrame) -> DataFrame:
+    """`sku, ean, label, score` for every label that can be an item's best.
+
+    A label's score is what it would be if it had none of the item's known terms, plus a bonus for each that it
+    has. Of the labels without any bonus only the best can win, so items are never paired with all labels.
+    """
+    training = _training_items(items)
+    counts = materialize(training.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count())
+    vocabulary = counts.select("term").distinct()
+    labels = training.groupBy("label").agg(
+        _log_weight(F.count("*")).alias("prior"),
+        _log_weight(SMOOTHING / (F.sum(F.size("terms")) + SMOOTHING * max(vocabulary.count(), 1))).alias("unseen"),
+    )
+    labels, base = materialize(labels), F.col("prior") + F.col("known") * F.col("unseen")
+
+    terms = items.select(*ITEM, F.explode_outer("terms").alias("term"))
+    marked = lookup(terms, vocabulary.withColumn("is_known", F.lit(True)), ["term"], "left")
+    sizes = materialize(marked.groupBy(*ITEM).agg(F.count("is_known").alias("known")))
+    bonus = F.sum(_log_weight(1 + F.col("count") / SMOOTHING)).alias("bonus")
+    bonuses = lookup(terms, counts, ["term"]).groupBy(*ITEM, "label").agg(bonus)
+    with_bonus = lookup(bonuses.join(sizes, ITEM), labels, ["label"]).withColumn("score", base + F.col("bonus"))
+
+    most_known = sizes.agg(F.max("known")).first()[0] or 0
+    by_size = labels.withColumn("known", F.explode(F.sequence(F.lit(0), F.lit(most_known)))).withColumn("score", base)
+    without = lookup(sizes, by_size.groupBy("known").agg(_best().alias("best")), ["known"]).select(*ITEM, "best.*")
+    return without.unionByName(with_bonus.select(without.columns))

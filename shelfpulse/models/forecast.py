@@ -1,7 +1,7 @@
 """A forecast of each item's median price in the coming week.
 
 A price tends to return to its level of the last four weeks: quickly after a discount, slowly otherwise.
-How much of that gap closes within a week is learned from the weeks before the cutoff.
+How much of that gap closes within a week is learned from all weeks before the cutoff.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from shelfpulse.session import materialize
 
 HORIZON_DAYS = 7
 LEVEL_WEEKS = 4
-TRAINING_WEEKS = 3
 
 # A last price this many times above or below the level is taken for a feed error.
 GLITCH_FACTOR = 4
@@ -78,15 +77,14 @@ def _weekly_cases(prices: DataFrame, cutoff: datetime) -> DataFrame:
     week = F.col("week")
     weeks_on = F.ceil((F.unix_micros("observed_at") - to_micros(cutoff)) / (HORIZON_DAYS * DAY_MICROS))
     sighting = F.struct("observed_at", "id", "price", is_discounted().alias("discounted"))
-    # Weeks too old to matter for any level are pooled; they only count towards the sample size.
     counts = materialize(
         prices.where("price > 0")
-        .withColumn("week", F.greatest(weeks_on, F.lit(-TRAINING_WEEKS - LEVEL_WEEKS)))
+        .withColumn("week", weeks_on)
         .where(week <= 1)
         .groupBy(*ITEM, "week", "price")
         .agg(F.count("*").alias("rows"), F.max(sighting).alias("last"))
     )
-    is_case = week.between(-TRAINING_WEEKS, 0)
+    is_case = week <= 0
     standings = (
         counts.groupBy(*ITEM, "week")
         .agg(F.sum("rows").alias("rows"), F.max("last").alias("last"))

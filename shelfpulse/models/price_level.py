@@ -1,8 +1,8 @@
 """A daily price level for the whole shop: the least-squares fit of log price = item effect + day effect.
 
 Unlike a chained index it does not drift, and items that come and go do not move it. The item effects are
-eliminated exactly, item by item, inside the tasks. What remains is one equation per day, whose size
-depends on the calendar alone, so the fit takes a single pass and no iterations.
+eliminated exactly, item by item, inside the tasks. The equations of the days that remain are solved by conjugate
+gradients without ever being written down: each pass over the series sends out and sums up one number per day.
 """
 
 from collections.abc import Iterator
@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.identity import connected_components
 from shelfpulse.operators.observations import daily_prices
 from shelfpulse.schemas import ITEM
-from shelfpulse.session import materialize
+from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.tables import literal_rows
 
-# Eleven years. The equations then take 128 MB per task.
-MOST_DAYS = 4096
+# The fit ends when no day's prices are off by more than this on average, in logarithms.
+TOLERANCE = 1e-13
 
 
 def fitted_price_index(prices: DataFrame) -> DataFrame:
@@ -26,56 +27,89 @@ def fitted_price_index(prices: DataFrame) -> DataFrame:
 
     The value is null for a day that no chain of shared items connects to the earliest.
     """
+    point = F.struct(F.unix_date("day").alias("day"), F.log("price").alias("log"))
     series = materialize(
         daily_prices(prices)
         .groupBy(*ITEM)
-        .agg(F.collect_list(F.struct(F.unix_date("day").alias("day"), F.log("price").alias("log"))).alias("series"))
+        .agg(F.sort_array(F.collect_list(point)).alias("series"))
         .select(F.col("series.day").alias("days"), F.col("series.log").alias("logs"))
     )
-    calendar = series.select(F.explode("days").alias("day")).groupBy("day").agg(F.count("*").alias("priced_items"))
-    days = np.array([row.day for row in calendar.orderBy("day").head(MOST_DAYS + 1)], dtype=np.int32)
-    if len(days) > MOST_DAYS:
-        raise ValueError(f"the history has prices on more than {MOST_DAYS} days; fit a shorter period")
+    calendar, earliest = concurrently(
+        prices.sparkSession, lambda: _calendar(series), lambda: dict(_earliest_connected_days(series).collect())
+    )
+    days = calendar["day"]
+    free = np.array([earliest.get(day) == days[0] for day in days], dtype=bool)
+    levels = 100 * np.exp(_day_effects(series, calendar, free))
+    values = [
+        (int(day), int(items), float(level) if is_free or day == days[0] else None)
+        for day, items, level, is_free in zip(days, calendar["items"], levels, free)
+    ]
+    index = literal_rows(prices.sparkSession, values, "day int, priced_items bigint, index_value double")
+    return index.withColumn("day", F.date_from_unix_date("day"))
+
+
+def _calendar(series: DataFrame) -> dict[str, np.ndarray]:
+    """Per day its `items`, its equation's right-hand side `target` and `diagonal`, and its `tie` to the day before."""
+    weighed = series.select(
+        "*",
+        (1 / F.size("days")).alias("share"),
+        F.aggregate("logs", F.lit(0.0), lambda total, log: total + log).alias("total"),
+    )
+    zipped = F.arrays_zip("days", "logs", F.slice(F.array_prepend("days", F.lit(None)), 1, F.size("days")))
+    points = weighed.select("share", "total", F.inline(zipped).alias("day", "log", "day_before"))
+    sums = points.groupBy("day").agg(
+        F.count("*").alias("items"),
+        F.expr("sum(log - total * share) AS target"),
+        F.expr("sum(1 - share) AS diagonal"),
+        F.expr("sum(if(day_before = day - 1, share, 0)) AS tie"),
+    )
+    table = sums.toArrow().sort_by("day")
+    return {name: table[name].to_numpy() for name in table.column_names}
+
 
-    effects = _day_effects(_normal_equations(series, days)) if len(days) else {}
-    values = [(int(days[place]), 100 * float(np.exp(effect))) for place, effect in effects.items()]
-    levels = literal_rows(prices.sparkSession, values, "day int, index_value double")
-    return calendar.join(levels, "day", "left").withColumn("day", F.date_from_unix_date("day"))
+def _earliest_connected_days(series: DataFrame) -> DataFrame:
+    return connected_components(series.selectExpr("explode(days) AS node", "days[0] AS lower").where("node > lower"))
 
 
-def _normal_equations(series: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The matrix of the day effects' equations, with their right-hand side as an extra column."""
-    size = len(days)
+def _day_effects(series: DataFrame, calendar: dict[str, np.ndarray], free: np.ndarray) -> np.ndarray:
+    """The effects of the `free` days. The earliest day and those not connected to it stay at 0."""
+    effects, direction, before = np.zeros(len(free)), np.zeros(len(free)), 1.0
+    residual = calendar["target"] * free
+    while (np.abs(residual) > TOLERANCE * calendar["items"]).any():
+        guess = _solve_neighbouring_days(calendar, free, residual)
+        now = residual @ guess
+        direction, before = guess + now / before * direction, now
+        response = _apply_equations(series, calendar["day"], direction) * free
+        step = now / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+    return effects
+
+
+def _solve_neighbouring_days(calendar: dict[str, np.ndarray], free: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """Solve the equations as if only adjacent days shared items. With this guess, long chains need few passes too."""
+    ties = calendar["tie"] * free * np.roll(free, 1)
+    pivots, solution = np.where(free, calendar["diagonal"], 1.0), residual.copy()
+    for day in range(1, len(free)):
+        pivots[day] -= ties[day] ** 2 / pivots[day - 1]
+        solution[day] += ties[day] / pivots[day - 1] * solution[day - 1]
+    solution /= pivots
+    for day in range(len(free) - 1, 0, -1):
+        solution[day - 1] += ties[day] / pivots[day - 1] * solution[day]
+    return solution
+
+
+def _apply_equations(series: DataFrame, days: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Per day, the sum over its items of the day's effect less the mean effect of the item's days."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
+        sums = np.zeros(len(days))
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                items = batch.slice(start, 1024)
-                lengths = items["days"].value_lengths().to_numpy()
-                item = np.repeat(np.arange(len(items)), lengths)
-                day = np.searchsorted(days, items["days"].flatten().to_numpy())
-                logs = items["logs"].flatten().to_numpy()
-                priced = np.zeros((len(items), size))
-                priced[item, day] = 1
-                system[:, :size] += np.diag(priced.sum(axis=0)) - priced.T @ (priced / lengths[:, None])
-                system[:, size] += np.bincount(day, logs - (np.bincount(item, logs) / lengths)[item], size)
-        cells = np.flatnonzero(system)
-        yield pa.record_batch({"cell": cells, "value": system.flat[cells]})
-
-    sums = series.mapInArrow(accumulate, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    system = np.zeros((size, size + 1))
-    system.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return system
-
-
-def _day_effects(system: np.ndarray) -> dict[int, float]:
-    """The effect of each day that is connected to the first, which is fixed at 0, by the day's place."""
-    matrix, target = system[:, :-1], system[:, -1]
-    connected = np.arange(len(matrix)) == 0
-    frontier = connected
-    while frontier.any():
-        frontier = (matrix[frontier] != 0).any(axis=0) & ~connected
-        connected = connected | frontier
-    free = np.flatnonzero(connected)[1:]
-    return {0: 0.0, **dict(zip(free, np.linalg.solve(matrix[np.ix_(free, free)], target[free])))}
+            lengths = batch["days"].value_lengths().to_numpy()
+            places = np.searchsorted(days, batch["days"].flatten().to_numpy())
+            means = np.add.reduceat(effects[places], lengths.cumsum() - lengths) / lengths
+            sums += np.bincount(places, effects[places] - np.repeat(means, lengths), len(days))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    partial = series.select("days").mapInArrow(accumulate, "place bigint, value double")
+    sums = partial.groupBy("place").sum("value").toArrow()
+    return np.bincount(sums.column(0).to_numpy(), sums.column(1).to_numpy(), len(days))

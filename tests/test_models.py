@@ -46,6 +46,13 @@ def test_held_out_labels_are_never_learned(spark, links, expected):
     assert values(departments.predict_departments(products, linked), "predicted") == [expected] * 3
 
 
+def test_any_number_of_departments_is_learned_without_collisions(spark):
+    skus = [f"{number}1" for number in range(3000)]
+    products = frame(spark, PRODUCTS, [product(sku, f"produto t{sku}") for sku in skus])
+    linked = literal_rows(spark, [(sku, "e", f"D{sku}") for sku in skus], "sku string, ean string, department string")
+    assert departments.predict_departments(products, linked).where("predicted = label").count() == 3000
+
+
 def test_change_probabilities_beat_the_base_rate_and_use_only_the_past(prices):
     now = end_of_history(prices)
     predictions = repricing.predict_changes(prices, now - timedelta(days=14))
@@ -80,6 +87,12 @@ def test_a_feed_error_is_not_forecast_to_last(spark):
     assert rows(forecasts, "last_price", "actual_price", "forecast_price") == [(500, None, 5)]
 
 
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    weekly_dips = [row for number in range(20) for row in series(f"old{number}", ([10] * 6 + [8]) * 5, start=1)]
+    forecasts = forecast.forecast_prices(history(spark, weekly_dips + series("new", [10] * 13 + [8], start=127)), at(140))
+    assert values(forecasts, "forecast_price") == [pytest.approx(10, abs=0.1)]
+
+
 def test_segments_are_compact_and_items_lie_nearest_their_own(spark, data_dir):
     items = models.price_behaviour_clusters(spark, data_dir).toArrow().to_pandas()
     points = (items[segments.FEATURES] - items[segments.FEATURES].mean()) / items[segments.FEATURES].std()
@@ -120,6 +133,13 @@ def test_the_fitted_index_reaches_only_connected_days(spark):
     assert [row[2] for row in index] == pytest.approx([100, 600, 200, None, None])
 
 
+def test_the_fitted_index_spans_a_chain_of_five_thousand_days(spark):
+    levels = [100 + day % 7 for day in range(5000)]
+    chain = [row for day in range(4999) for row in series(str(day), levels[day : day + 2], start=day)]
+    index = rows(price_level.fitted_price_index(history(spark, chain)))
+    assert [row[2] for row in index] == pytest.approx(levels, rel=1e-8)
+
+
 def test_active_items_are_estimated_within_five_percent(spark, data_dir):
     exact = run_sql(data_dir, history_sql.EXACT_ACTIVE_ITEMS).to_pandas()
     both = exact.merge(approx_active_items(spark, data_dir).toArrow().to_pandas(), on=["day", "window_days"])
