@@ -56,9 +56,16 @@ def piece_count(pieces: Column) -> Column:
     return _quantity(F.lit(PIECE), pieces)
 
 
-def packs_in_case(item_name: Column) -> Column:
-    """How many packs an item such as 'Caixa com 6' holds; 1 if its name does not say."""
-    return F.greatest(_found(item_name, _CASE).try_cast("int"), F.lit(1))
+def packs_in_case(item_name: Column, product_name: Column | None = None) -> Column:
+    """How many packs an item such as 'Caixa com 6' holds; 1 if its name does not say.
+
+    A count that `stated_size` already takes from `product_name` describes the same pack, and is passed over.
+    """
+    counts = F.transform(F.regexp_extract_all(item_name, F.lit(_CASE)), lambda count: count.try_cast("int"))
+    if product_name is not None:
+        stated = F.when(product_name.rlike(_SIZE), _found(product_name, _SIZE)).otherwise(_found(product_name, _PIECES))
+        counts = F.array_remove(counts, F.coalesce(stated.try_cast("int"), F.lit(0)))
+    return F.greatest(F.get(counts, 0), F.lit(1))
 
 
 def _quantity(unit: Column, amount: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import instant
+from shelfpulse.functions.clock import EPOCH, instant, newest
 from shelfpulse.functions.offers import change_percent, in_stock, on_sale
 from shelfpulse.functions.quantities import measure, packs_in_case, piece_count, stated_size
 from shelfpulse.operators.catalog import item_rows, newest_items
@@ -24,7 +24,8 @@ def unit_prices(documents: DataFrame) -> DataFrame:
     """The price per kilogram, litre or piece of each item whose newest snapshot gives it a positive price.
 
     The content is what the product's name states, else the weight by which the shop sells it, else one
-    piece; `size_source` tells which. It is multiplied by the packs in a case.
+    piece; `size_source` tells which. It is multiplied by the packs in a case. An item that the newest snapshot
+    lacks is `stale`, and does not count as in stock.
     """
     shelf = F.array_max(F.transform(F.array_compact("categories"), lambda path: specificity(path)))["category_path"]
     items = item_rows(
@@ -35,6 +36,7 @@ def unit_prices(documents: DataFrame) -> DataFrame:
     )
     size = F.coalesce("stated", "weighed", piece_count(F.lit(1.0)))
     source = F.when(F.isnotnull("stated"), "name").when(F.isnotnull("weighed"), "sales_unit").otherwise("assumed")
+    stale = F.col("run_ts") < instant(newest(documents, "run_ts") or EPOCH)
     return (
         newest_items(items)
         .where("price > 0")
@@ -47,9 +49,10 @@ def unit_prices(documents: DataFrame) -> DataFrame:
             "brand",
             "category_path",
             "price",
-            in_stock().alias("in_stock"),
+            stale.alias("stale"),
+            (in_stock() & ~stale).alias("in_stock"),
             size.unit.alias("unit"),
-            (size.amount * packs_in_case(F.col("item_name"))).alias("quantity"),
+            (size.amount * packs_in_case(F.col("item_name"), F.col("name"))).alias("quantity"),
             source.alias("size_source"),
         )
         .withColumn("unit_price", F.round(F.col("price") / F.col("quantity"), 4))

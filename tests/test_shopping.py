@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfpulse.operators import shopping
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, PRODUCTS
 from shelfpulse.sources.tables import literal_rows
@@ -37,6 +39,32 @@ def test_unit_prices_compare_across_pack_sizes(spark):
     ]
 
 
+def test_a_pack_that_both_names_state_counts_once(spark):
+    quantities = {
+        ("Ovos Brancos com 12 unidades", "Ovos Brancos com 12 unidades"): 12,
+        ("Ovos Brancos com 12 unidades", "Ovos com 12 unidades, caixa com 3"): 36,
+        ("Cerveja Pack com 6 x 350ml", "Cerveja Pack com 6 x 350ml"): 2.1,
+        ("Cerveja 350ml Pack com 6", "Cerveja 350ml Pack com 6"): 2.1,
+        ("Arroz 500g", "Caixa com 6"): 3,
+    }
+    documents = [
+        document(0, str(number), item(str(number), name=item_name), product_name=name)
+        for number, (name, item_name) in enumerate(quantities)
+    ]
+    found = rows(shopping.unit_prices(frame(spark, CATALOG_SNAPSHOTS, documents)), "sku", "quantity")
+    assert [quantity for _, quantity in found] == pytest.approx(list(quantities.values()))
+
+
+def test_a_stale_offer_sets_no_benchmark(spark):
+    documents = [
+        document(days, sku, item(sku, price), product_name="Arroz 1kg", categories=["/Arroz/"])
+        for days, sku, price in [(0, "gone", 1), (1, "listed", 5)]
+    ]
+    compared = shopping.compare_unit_prices(shopping.unit_prices(frame(spark, CATALOG_SNAPSHOTS, documents)))
+    found = rows(compared, "sku", "stale", "in_stock", "peers", "best_unit_price")
+    assert found == [("gone", True, False, 1, 5), ("listed", False, True, 1, 5)]
+
+
 def test_substitutes_equal_those_of_comparing_every_pair(spark):
     source, items = random.Random(5), {}
     for number, usual in enumerate(source.sample(range(100, 1000), 240)):
