@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.frames import staged
-from shelfpulse.llm.vectors import block_count, block_of, each, flat, matrix, nearest_per_node, usable_vectors
-from shelfpulse.operators.joins import spread
+from shelfpulse.llm.vectors import block_count, block_of, by_block, each, flat, matrix, nearest_per_node, usable_vectors
 
 CANDIDATES = "node long, neighbours array<long>, distances array<float>"
 GRAPH = f"{CANDIDATES}, fresh array<boolean>"
@@ -41,7 +40,7 @@ class NeighbourIndex:
     degree: int
 
 
-def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.05) -> NeighbourIndex:
+def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -> NeighbourIndex:
     """Index every row of `vec_id` and `embedding`. Rounds end once at most the share `settled` of the links is new.
 
     Rows take no part if the id is null, or if the vector is null, empty or zero, holds a null or non-finite value, or
@@ -61,9 +60,9 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.05)
     # A few of the first, random links stay, so that a search can cross between clusters that share no neighbours.
     shortcuts = start.select("node", F.slice(F.reverse("neighbours"), 1, SHORTCUTS).alias("shortcuts"))
     links = F.array_except(F.concat("members", "shortcuts"), F.array("node")).alias("links")
-    linked = descent.neighbourhoods(graph).withColumnRenamed("hub", "node").join(shortcuts, "node").join(vectors, "node")
+    linked = descent.neighbourhoods(graph).withColumnRenamed("hub", "node").join(shortcuts, "node")
     return NeighbourIndex(
-        staged(linked.select("node", "vector", links), "index-graph"),
+        staged(linked.join(vectors, "node").select("node", "vector", links), "index-graph"),
         staged(rows.select("node", "vec_id").distinct(), "index-members"),
         nodes,
         dimension,
@@ -106,16 +105,17 @@ class _Descent:
         fresh = F.filter("neighbours", lambda _, place: F.col("fresh")[place])
         return both.select(
             F.col("node").alias("hub"),
-            F.array_union(F.array_append("neighbours", F.col("node")), F.coalesce("sources", F.array())).alias("members"),
+            F.array_distinct(F.concat(F.array("node"), "neighbours", F.coalesce("sources", F.array()))).alias("members"),
             F.concat(fresh, F.coalesce("new", F.array())).alias("newcomers"),
         )
 
     def _improved(self, graph: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         dimension, degree = self.dimension, self.degree
-        hubs = staged(neighbourhoods.select(block_of("hub", self.blocks), "*"), "neighbourhoods")
+        hubs = staged(neighbourhoods.select(block_of(F.col("hub"), self.blocks), "*"), "neighbourhoods")
         radius = F.coalesce(F.get("distances", degree - 1), F.lit(float("inf"))).alias("radius")
         known = graph.select("node", radius).join(self.vectors, "node")
-        needed = hubs.select("block", F.explode("members").alias("node")).groupBy("node").agg(F.collect_set("block").alias("blocks"))
+        needed = hubs.select("block", F.explode("members").alias("node"))
+        needed = needed.groupBy("node").agg(F.collect_set("block").alias("blocks"))
         sent = needed.join(known, "node").select(F.explode("blocks").alias("block"), *known.columns)
 
         def introduce(hubs: pa.Table, members: pa.Table) -> pa.Table:
@@ -124,13 +124,9 @@ class _Descent:
         def merge(lists: pa.Table, candidates: pa.Table) -> pa.Table:
             return _merged_lists(lists, candidates, degree)
 
-        candidates = _by_block(hubs).cogroup(_by_block(sent)).applyInArrow(introduce, CANDIDATES)
-        lists, candidates = (_by_block(side.select(block_of("node", self.blocks), "*")) for side in (graph, candidates))
-        return lists.cogroup(candidates).applyInArrow(merge, GRAPH)
-
-
-def _by_block(rows: DataFrame):
-    return spread(rows, ["block"]).groupBy("block")
+        hubs, sent = (by_block(side, "block", self.blocks) for side in (hubs, sent))
+        candidates = by_block(hubs.cogroup(sent).applyInArrow(introduce, CANDIDATES), "node", self.blocks)
+        return by_block(graph, "node", self.blocks).cogroup(candidates).applyInArrow(merge, GRAPH)
 
 
 def _introductions(hubs: pa.Table, members: pa.Table, dimension: int, degree: int) -> pa.Table:

@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by greedy search over an NN-descent graph.
 
-All queries walk together. Each keeps a beam of the nearest nodes it has met. In every step one join fetches the
-nodes linked to the beams' newest members, and a query stops when none of them enters its beam. The graph is never
-broadcast or collected.
+All queries walk together, and each keeps a beam of the nearest nodes it has met. In every step it visits the nodes
+linked to its beam's newest members, and it stops when none of them enters the beam. Queries travel to the blocks
+that hold those nodes, and only nodes that beat a beam travel back. The graph is never broadcast or collected.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,119 +17,159 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.characters import run_starts
 from shelfpulse.llm.descent import NeighbourIndex
-from shelfpulse.llm.frames import staged
-from shelfpulse.llm.vectors import block_count, block_of, distances_to, each, matrix, usable_vectors
-from shelfpulse.operators.joins import lookup, spread
+from shelfpulse.llm.frames import arrow_schema, staged
+from shelfpulse.llm.vectors import (
+    VALUES_PER_BLOCK,
+    block_count,
+    block_of,
+    by_block,
+    distances_to,
+    each,
+    flat,
+    matrix,
+    usable_vectors,
+)
+from shelfpulse.operators.joins import lookup
+from shelfpulse.session import concurrently
 
 log = logging.getLogger(__name__)
 
-ENTRY_POINTS = 32
-BEAMS = "query_id long, beam array<long>, scores array<double>"
-WALKS = f"{BEAMS}, frontier array<long>, vector array<double>"
+SMALLEST_BLOCK = 64
+
+BEAMS = "walker long, beam array<long>, scores array<double>"
+OFFERS = f"{BEAMS}, links array<array<long>>"
+WALKS = f"{BEAMS}, frontier array<struct<block: long, nodes: array<long>>>, vector array<double>"
 
 
 def nearest_neighbours(
-    index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 192, min_recall: float = 0.93, probes: int = 100
+    index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 256, min_recall: float = 0.93, probes: int = 100
 ) -> DataFrame:
     """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `queries` has `vec_id` and `embedding`. The score is the Euclidean distance in double precision; ties go to the
     lower id, and a query never finds its own id. Queries that could not be indexed return nothing. Of queries with one
-    id, that with the lowest vector counts.
+    id, that with the lowest vector counts, and queries with one vector share their walk.
 
-    Recall is measured against brute force on up to `probes` of the queries and returned as `probe_recall`. While it is
-    below `min_recall`, the search is repeated with twice the beam.
+    Recall is measured against brute force on up to `probes` of the vectors and returned as `probe_recall`. While it
+    is below `min_recall`, the search is repeated with twice the beam.
     """
     usable = usable_vectors(queries).where(F.size("vector") == index.dimension)
-    asked = staged(usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")), "queries")
-    truth = staged(exact_neighbours(index, asked.orderBy(F.xxhash64("query_id")), k, probes), "true-neighbours")
-    while True:
-        found = staged(_ranked(index, _walk(index, asked, max(beam, k + 1)), k), "neighbours")
-        measured = recall(found, truth)
-        log.info("recall %.3f with a beam of %d", measured, beam)
-        if measured >= min_recall or beam >= index.nodes:
-            return found.withColumn("probe_recall", F.lit(measured))
+    asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    asked = staged(asked.withColumn("walker", F.xxhash64("vector")), "queries")
+    walkers = asked.groupBy("walker").agg(F.min("query_id").alias("query_id"), F.first("vector").alias("vector"))
+    walkers = staged(walkers, "walkers")
+
+    def search() -> DataFrame:
+        return staged(_ranked(index, asked, _walk(index, walkers, max(beam, k + 1)), k), "neighbours")
+
+    found, truth = concurrently(
+        queries.sparkSession, search, lambda: staged(_brute_force(index, walkers, k, probes), "true-neighbours")
+    )
+    while (measured := recall(found, truth)) < min_recall and beam < index.nodes:
+        log.info("recall is %.3f with a beam of %d; searching again", measured, beam)
         beam *= 2
+        found = search()
+    return found.withColumn("probe_recall", F.lit(measured))
+
+
+def recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbours that were found; 1 if there are none."""
+    pair = ["query_id", "vec_id"]
+    checked = truth.join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
+    return checked.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
-def exact_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block: int) -> DataFrame:
-    """Brute force for the first `block` rows of `query_id` and `vector`, which go to every task of one scan."""
-    asked, dimension = queries.select("query_id", "vector").limit(block).toArrow(), index.dimension
-    ids, vectors = asked["query_id"].to_numpy(), matrix(asked["vector"], dimension)
+def _brute_force(index: NeighbourIndex, walkers: DataFrame, k: int, probes: int) -> DataFrame:
+    """The true neighbours of at most `probes` queries, which go to every task of one scan."""
+    chosen, dimension = walkers.orderBy("walker").limit(probes).toArrow(), index.dimension
+    ids, vectors = chosen["walker"].to_numpy(), matrix(chosen["vector"], dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, points = batch["node"].to_numpy(), matrix(batch["vector"], dimension)
-            for query_id, vector in zip(ids, vectors):
+            for walker, vector in zip(ids, vectors):
                 scores = distances_to(vector, points)
                 best = np.flatnonzero(scores <= np.sort(scores)[: k + 1][-1])
                 best = best[scores[best].argsort()]
-                yield pa.record_batch({"query_id": [query_id], "beam": [nodes[best]], "scores": [scores[best]]})
+                yield pa.record_batch({"walker": [walker], "beam": [nodes[best]], "scores": [scores[best]]})
 
-    return _ranked(index, index.graph.select("node", "vector").mapInArrow(scan, BEAMS), k)
+    return _ranked(index, walkers, index.graph.select("node", "vector").mapInArrow(scan, BEAMS), k)
 
 
-def recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true neighbours that were found; 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    checked = truth.join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
-    return checked.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
+def _walk(index: NeighbourIndex, walkers: DataFrame, width: int) -> DataFrame:
+    """The final beams. A walk starts from one random block of nodes and, if its vector is indexed, from that node."""
+    count, dimension, visits = walkers.count(), index.dimension, width * 2 * index.degree
+    # A block gets each query at most once a step, so the queries need more blocks only if they do not all fit one.
+    travelling = count * visits if count * dimension > VALUES_PER_BLOCK else 0
+    node_blocks = block_count(walkers, (index.nodes + travelling) * (dimension + 4 * index.degree))
+    node_blocks = min(node_blocks, math.ceil(max(index.nodes, 1) / SMALLEST_BLOCK))
+    walker_blocks = min(block_count(walkers, count * visits * 8), max(count, 1))
+    offer_schema, walk_schema = arrow_schema(OFFERS), arrow_schema(WALKS)
 
+    def visit(visitors: pa.Table, nodes: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_offers(visitors, nodes.sort_by("node"), dimension, width)), offer_schema)
 
-def _walk(index: NeighbourIndex, queries: DataFrame, beam: int) -> DataFrame:
-    """The final beams. A walk starts from fixed random nodes and, if its vector is indexed, from that node too."""
-    dimension = index.dimension
-    blocks = block_count(queries, queries.count() * beam * 2 * index.degree * (dimension + 4 * index.degree))
-    entries = [node for (node,) in index.graph.select("node").orderBy("node").limit(ENTRY_POINTS).collect()]
-    walks = queries.select(
-        "query_id",
-        F.array().cast("array<long>").alias("beam"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array_union(F.lit(entries).cast("array<long>"), F.array(F.xxhash64("vector"))).alias("frontier"),
-        F.col("vector").cast("array<double>"),
-    )
+    def advance(walks: pa.Table, offers: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_advanced(walks, offers, width, node_blocks)), walk_schema)
 
-    def step(walks: pa.Table, nodes: pa.Table) -> pa.Table:
-        return _step(walks, nodes, dimension, beam)
+    own_node = F.struct(block_of(F.col("walker"), node_blocks), F.array("walker").alias("nodes"))
+    whole_block = F.struct(block_of(F.xxhash64("walker"), node_blocks), F.array().cast("array<long>").alias("nodes"))
+    walks = walkers.withColumns({"beam": F.array(), "scores": F.array(), "frontier": F.array(own_node, whole_block)})
+    walks = walks.select(F.struct(*walk_schema.names).cast(f"struct<{WALKS}>").alias("walk")).select("walk.*")
 
-    finished = walks.limit(0)
+    finished, graph = walks.limit(0), by_block(index.graph, "node", node_blocks)
     while not walks.isEmpty():
-        dealt = walks.select(block_of("query_id", blocks), "*")
-        needed = dealt.select("block", F.explode("frontier").alias("node")).groupBy("node").agg(F.collect_set("block").alias("blocks"))
-        sent = needed.join(index.graph, "node").select(F.explode("blocks").alias("block"), *index.graph.columns)
-        grouped = (spread(side, ["block"]).groupBy("block") for side in (dealt, sent))
-        stepped = staged(next(grouped).cogroup(next(grouped)).applyInArrow(step, WALKS), "walks")
-        finished, walks = finished.union(stepped.where("size(frontier) = 0")), stepped.where("size(frontier) > 0")
+        to_beat = F.coalesce(F.get("scores", width - 1), F.lit(math.inf)).alias("to_beat")
+        visitors = by_block(walks.select("walker", "vector", to_beat, F.inline("frontier")), "block", node_blocks)
+        offers = by_block(visitors.cogroup(graph).applyInArrow(visit, OFFERS), "walker", walker_blocks)
+        moved = staged(by_block(walks, "walker", walker_blocks).cogroup(offers).applyInArrow(advance, WALKS), "walks")
+        finished, walks = finished.union(moved.where("size(frontier) = 0")), moved.where("size(frontier) > 0")
     return finished
 
 
-def _step(walks: pa.Table, nodes: pa.Table, dimension: int, width: int) -> pa.Table:
-    """Move a block of queries one step. A node that has left a beam can never enter it again, so walks end."""
+def _offers(visitors: pa.Table, nodes: pa.Table, dimension: int, width: int) -> Iterator[dict]:
+    """For each visitor of a block, those of the nodes it names (none: all) that could enter its beam."""
     ids, points, links = nodes["node"].to_numpy(), matrix(nodes["vector"], dimension), each(nodes["links"])
-    by_id = ids.argsort()
-    known = ids[by_id]
-    moved = []
-    for vector, beam, scores, frontier in zip(*(each(walks[name]) for name in ("vector", "beam", "scores", "frontier"))):
-        places = known.searchsorted(frontier)
-        rows = by_id[places[known.searchsorted(frontier, "right") > places]]
-        met, distances = np.concatenate([beam, ids[rows]]), np.concatenate([scores, distances_to(vector, points[rows])])
-        best = np.lexsort([met, distances])[:width]
-        onward = [links[row] for row in rows[best[best >= len(beam)] - len(beam)]]
-        moved.append((met[best], distances[best], np.setdiff1d(np.concatenate([met[:0], *onward]), met)))
-    beams, scores, frontiers = map(list, zip(*moved))
-    return pa.table(
-        {"query_id": walks["query_id"], "beam": beams, "scores": scores, "frontier": frontiers, "vector": walks["vector"]}
-    )
-
-
-def _ranked(index: NeighbourIndex, beams: DataFrame, k: int) -> DataFrame:
+    asks = visitors["walker"].to_pylist(), visitors["to_beat"].to_pylist(), each(visitors["vector"])
+    for walker, to_beat, vector, named in zip(*asks, each(visitors["nodes"])):
+        rows = ids.searchsorted(named)
+        rows = rows[ids.searchsorted(named, "right") > rows] if len(named) else np.arange(len(ids))
+        scores = distances_to(vector, points[rows])
+        best = scores.argsort(kind="stable")[: min(width, (scores <= to_beat).sum())]
+        if len(rows := rows[best]):
+            yield {"walker": walker, "beam": ids[rows], "scores": scores[best], "links": [links[row] for row in rows]}
+
+
+def _advanced(walks: pa.Table, offers: pa.Table, width: int, node_blocks: int) -> Iterator[dict]:
+    """Take the best offers into the beams. A node that has left a beam can never enter it again, so walks end."""
+    (offered, offsets), (distances, _) = flat(offers["beam"]), flat(offers["scores"])
+    links, places = each(offers["links"].combine_chunks().flatten()), defaultdict(list)
+    for walker, start, end in zip(offers["walker"].to_pylist(), offsets, offsets[1:]):
+        places[walker] += range(start, end)
+    states = (each(walks[name]) for name in ("vector", "beam", "scores"))
+    for walker, vector, beam, scores in zip(walks["walker"].to_pylist(), *states):
+        own = places[walker]
+        met, first = np.unique(np.concatenate([beam, offered[own]]), return_index=True)
+        scores = np.concatenate([scores, distances[own]])[first]
+        best = scores.argsort(kind="stable")[:width]
+        onward = [links[own[place - len(beam)]] for place in first[best] if place >= len(beam)]
+        frontier = _in_blocks(np.setdiff1d(np.concatenate([met[:0], *onward]), met), node_blocks)
+        yield {"walker": walker, "beam": met[best], "scores": scores[best], "frontier": frontier, "vector": vector}
+
+
+def _in_blocks(nodes: np.ndarray, blocks: int) -> list[dict]:
+    nodes = nodes[(nodes % blocks).argsort()]
+    return [{"block": part[0] % blocks, "nodes": part} for part in np.split(nodes, run_starts(nodes % blocks))[1:]]
+
+
+def _ranked(index: NeighbourIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     """Turn nodes into rows. Beyond a node's `k + 1` lowest ids, none can be among any query's nearest."""
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     lowest = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    met = beams.select(
-        "query_id", F.get("scores", k).alias("cut"), F.inline(F.arrays_zip("beam", "scores")).alias("node", "score")
-    )
-    rows = lookup(met.where("cut IS NULL OR score <= cut"), lowest, ["node"]).where("vec_id <> query_id")
+    entry = F.inline(F.arrays_zip("beam", "scores")).alias("node", "score")
+    met = beams.select("walker", F.get("scores", k).alias("cut"), entry).where("cut IS NULL OR score <= cut")
+    rows = lookup(asked, lookup(met, lowest, ["node"]), ["walker"]).where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return rows.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

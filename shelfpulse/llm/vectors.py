@@ -6,10 +6,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.characters import run_starts
+from shelfpulse.operators.joins import spread
 
 VALUES_PER_BLOCK = 1 << 23
 BLOCKS_PER_CORE = 4
@@ -24,11 +25,19 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def block_count(rows: DataFrame, values: int) -> int:
     """Enough blocks to keep all cores busy, and to give each at most `VALUES_PER_BLOCK` of so many values."""
-    return max(BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(values / VALUES_PER_BLOCK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(BLOCKS_PER_CORE * cores, math.ceil(values / VALUES_PER_BLOCK))
 
 
-def block_of(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+def block_of(key: Column, blocks: int) -> Column:
+    """Keys are hashes or serial numbers, so their remainders are spread evenly."""
+    return F.pmod(key, F.lit(blocks)).alias("block")
+
+
+def by_block(rows: DataFrame, key: str, blocks: int) -> GroupedData:
+    """One side of a cogroup. Its columns are named anew, because Spark confuses sides that share their origin."""
+    dealt = rows.withColumn("block", block_of(F.col(key), blocks))
+    return spread(dealt.toDF(*dealt.columns), ["block"]).groupBy("block")
 
 
 def flat(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
