@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import term_set
-from shelfpulse.operators.identity import connected_components
+from shelfpulse.operators.identity import connected_components, joined_components
 from shelfpulse.operators.joins import lookup, salted_join, spread
 from shelfpulse.operators.ranking import first_row_per_group
 from shelfpulse.schemas import ITEM
@@ -30,6 +30,8 @@ THRESHOLD = 0.8
 _SIGNATURE_TERMS = 4
 _MOST_UNSHARED_TERMS = 5
 
+_PRODUCTS_PER_BLOCK = 200
+
 
 def product_names(products: DataFrame) -> DataFrame:
     """`product_id, terms`: the term set of the name of each product's first item, joined by spaces."""
@@ -40,6 +42,11 @@ def product_names(products: DataFrame) -> DataFrame:
 
 def similar_names(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`terms_a, terms_b, similarity` for each pair of different term sets at or above `threshold`."""
+    return _verified(_paired(*_signatures(names, threshold)), threshold)
+
+
+def _signatures(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each distinct name under its signatures as the longer name `a` of a pair, and as the shorter name `b`."""
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     least = Fraction(str(threshold))
@@ -57,16 +64,52 @@ def similar_names(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         signatures = F.explode(F.concat(wide, single)).alias("signature")
         return ordered.select(F.col("terms").alias(f"terms_{side}"), size.alias(f"size_{side}"), signatures)
 
-    longer = signed("a", longer_slack, math.floor(longest_wide / least))
-    shorter = signed("b", shorter_slack, longest_wide)
+    return signed("a", longer_slack, math.floor(longest_wide / least)), signed("b", shorter_slack, longest_wide)
+
+
+def _paired(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    pairs = salted_join(longer, shorter, ["signature"], spread_by=["terms_a"])
+    return pairs.where("size_a > size_b OR (size_a = size_b AND terms_a > terms_b)")
+
+
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect(F.split("terms_a", " "), F.split("terms_b", " ")))
-    return (
-        salted_join(longer, shorter, ["signature"], spread_by=["terms_a"])
-        .where("size_a > size_b OR (size_a = size_b AND terms_a > terms_b)")
-        .select("terms_a", "terms_b", (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
+    similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
+    return pairs.select("terms_a", "terms_b", similarity).where(F.col("similarity") >= threshold).distinct()
+
+
+def name_groups(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The `connected_components` of `similar_names`, without listing the pairs within a crowd of near-equal names.
+
+    Each name is first compared with the shortest name of each of its signatures, which ties a crowd together in
+    linear work. After that a pair is looked at only if one of its names lies outside the signature's largest group.
+    """
+    longer, shorter = _signatures(names, threshold)
+
+    def edges(pairs: DataFrame) -> DataFrame:
+        similar = _verified(pairs.where("terms_a <> terms_b"), threshold)
+        return similar.selectExpr("greatest(terms_a, terms_b) AS node", "least(terms_a, terms_b) AS lower")
+
+    pivots = shorter.groupBy("signature").agg(F.min(F.struct("size_b", "terms_b")).alias("pivot"))
+    groups = connected_components(edges(lookup(longer, pivots.select("signature", "pivot.*"), ["signature"])))
+
+    def grouped(signed: DataFrame, side: str) -> DataFrame:
+        terms = f"terms_{side}"
+        found = lookup(signed, groups.withColumnRenamed("node", terms), [terms], "left")
+        return found.withColumn(f"group_{side}", F.coalesce("lower", terms)).drop("lower")
+
+    shorter = materialize(grouped(shorter, "b"))
+    sizes = shorter.groupBy("signature", "group_b").count()
+    main = sizes.groupBy("signature").agg(F.max(F.struct("count", "group_b"))["group_b"].alias("main"))
+    # Pairs whose shorter name is in the main group need a longer one outside it; all others take any longer name.
+    longer = lookup(grouped(longer, "a"), main, ["signature"]).withColumn("with_main", F.explode(F.lit([False, True])))
+    longer = longer.where("NOT with_main OR group_a <> main")
+    shorter = lookup(shorter, main, ["signature"]).withColumn("with_main", F.col("group_b") == F.col("main"))
+    longer, shorter = (
+        side.withColumn("signature", F.xxhash64("signature", "with_main")).drop("main", "with_main")
+        for side in (longer, shorter)
     )
+    return joined_components(groups, edges(_paired(materialize(longer), shorter).where("group_a <> group_b")))
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
@@ -98,17 +141,23 @@ def similar_products(products: DataFrame, threshold: float = THRESHOLD) -> DataF
     for such catalogs `listing_groups` is the better report.
     """
     names = product_names(products)
-    repeated = names.groupBy("terms").count().where("count > 1")
-    equal = repeated.selectExpr("terms AS terms_a", "terms AS terms_b", "1.0D AS similarity")
+    blocks = F.ceil(F.col("count") / _PRODUCTS_PER_BLOCK)
+    sizes = materialize(names.groupBy("terms").count().withColumn("blocks", blocks))
+    equal = sizes.where("count > 1").selectExpr("terms AS terms_a", "terms AS terms_b", "1.0D AS similarity")
     links = similar_names(names, threshold).unionByName(equal)
-
-    def members(side: str) -> DataFrame:
-        return names.withColumnsRenamed({"product_id": side, "terms": f"terms_{side}"})
-
-    half_named = materialize(salted_join(members("a"), links, ["terms_a"], spread_by=["a"]))
+    links = lookup(links, sizes.selectExpr("terms AS terms_b", "blocks"), ["terms_b"])
+    block = F.pmod(F.xxhash64("product_id"), "blocks")
+    members = materialize(lookup(names, sizes, ["terms"]).select("product_id", "terms", block))
+
+    # Within one name a product meets only its own block and the later ones, so few pairs are made in both orders.
+    same_name = F.col("terms_a") == F.col("terms_b")
+    partner_blocks = F.sequence(F.when(same_name, F.col("own_block")).otherwise(0), F.col("blocks") - 1)
+    half_named = salted_join(members.toDF("a", "terms_a", "own_block"), links, ["terms_a"], spread_by=["a"])
+    half_named = materialize(half_named).withColumn("block", F.explode(partner_blocks))
+    partners = members.toDF("b", "terms_b", "block")
     return (
-        salted_join(half_named, members("b"), ["terms_b"], spread_by=["a"], rows_per_salt=200)
-        .where("terms_a <> terms_b OR a < b")
+        salted_join(half_named, partners, ["terms_b", "block"], spread_by=["a"])
+        .where(~same_name | F.expr("own_block < block OR a < b"))
         .select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"), "similarity")
     )
 
@@ -120,10 +169,7 @@ def listing_groups(products: DataFrame, threshold: float = THRESHOLD) -> DataFra
     many products share a name.
     """
     names = product_names(products)
-    links = similar_names(names, threshold).select(
-        F.greatest("terms_a", "terms_b").alias("node"), F.least("terms_a", "terms_b").alias("lower")
-    )
-    roots = connected_components(links).withColumnRenamed("node", "terms")
+    roots = name_groups(names, threshold).withColumnRenamed("node", "terms")
     members = lookup(names, roots, ["terms"], "left").select("product_id", F.coalesce("lower", "terms").alias("root"))
     groups = members.groupBy("root").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups.where("group_size > 1"), ["root"]).drop("root")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from shelfpulse.operators import similarity
 from shelfpulse.operators.identity import connected_components, identity_groups
 from shelfpulse.operators.similarity import listing_groups, similar_products
 from shelfpulse.schemas import PRODUCTS
@@ -30,6 +31,32 @@ def test_every_similar_pair_is_found_at_any_length(spark, threshold):
     expected = [(a, b, float(score)) for a, b, score in scored if score >= Fraction(str(threshold))]
     assert rows(similar_products(frame(spark, PRODUCTS, products), threshold)) == expected
 
+    groups = {key: {key} for key in named}
+    for a, b, _ in expected:
+        groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
+    grouped = [(key, min(group), len(group)) for key, group in groups.items() if len(group) > 1]
+    assert rows(listing_groups(frame(spark, PRODUCTS, products), threshold)) == grouped
+
+
+def test_products_of_one_name_are_paired_once_across_blocks(spark):
+    products = [product(f"{number:03d}", "Sacola Presente Azul Grande") for number in range(450)]
+    pairs = similar_products(frame(spark, PRODUCTS, [*products, product("near", "Sacola Presente Azul Grande Nova")]))
+    assert pairs.selectExpr("count(*)", "count(DISTINCT product_a, product_b)").first() == (451 * 450 // 2,) * 2
+
+
+def test_a_crowd_of_near_equal_names_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+    compared, verified = [], similarity._verified
+
+    def counting(pairs, threshold):
+        compared.append(pairs.count())
+        return verified(pairs, threshold)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    common = " ".join(f"w{number}" for number in range(9))
+    groups = listing_groups(frame(spark, PRODUCTS, [product(f"{n:05d}", f"{common} own{n}") for n in range(20_000)]))
+    assert rows(groups.groupBy("group_id", "group_size").count()) == [("00000", 20_000, 20_000)]
+    assert sum(compared) < 20 * 20_000
+
 
 def test_a_name_shared_by_thousands_is_one_group(spark):
     products = [product(f"{number:04d}", "Sacola Presente Azul Grande") for number in range(5000)]
