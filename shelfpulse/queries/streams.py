@@ -94,7 +94,7 @@ def lookup_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = working_store(spark, data_dir, PRICES).root
     store = _replayed(spark, data_dir, LOOKUP_RESPONSES, F.hash("product_id"), lookups.start_lookup_load, root)
-    return store.read(lookups.COLLECTED_OFFERS).drop("item_pos")
+    return lookups.read_collected_offers(store).drop("item_pos")
 
 
 def lookup_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Tables kept current from product lookups while they land, in any order and sometimes twice."""
+"""Tables kept current from product lookups while they land, in any order and sometimes twice.
+
+A fetcher lands thousands of small batches per collection, for years. The rows written therefore grow only with the
+rows that land, a batch reads no other day than its own, and Spark itself holds no state.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +16,71 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.functions.clock import collection_times
 from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import catalog, feed
+from shelfpulse.operators.joins import broadcast_if_small
 from shelfpulse.plans.history import latest_prices_before
 from shelfpulse.schemas import MONEY, REJECTED_ITEMS, REJECTED_LOOKUPS, Table
 from shelfpulse.session import concurrently, materialize
-from shelfpulse.sources.store import Store, append, replace, replace_days
+from shelfpulse.sources.store import Store, append, days_in, replace, replace_days
 from shelfpulse.streaming.runner import start
 
 LOOKUP_HEALTH = Table("lookup_health", "run_ts timestamp, outcome string, lookups bigint")
 
-COLLECTED_OFFERS = Table(
-    "collected_offers",
-    f"""run_ts timestamp, sku string, ean string, product_id string, item_pos int, price {MONEY},
-    available boolean, old_price {MONEY}, changed boolean""",
+COUNTED_LOOKUPS = Table(
+    "counted_lookups", "run_ts timestamp, product_id string, outcome string", dated_by="run_ts"
+)
+
+PENDING_OFFERS = Table(
+    "pending_offers",
+    f"run_ts timestamp, sku string, ean string, product_id string, item_pos int, price {MONEY}, available boolean",
     dated_by="run_ts",
 )
 
+COLLECTED_OFFERS = Table(
+    "collected_offers", f"{PENDING_OFFERS.ddl}, old_price {MONEY}, changed boolean", dated_by="run_ts"
+)
+
 PRICES_BEFORE = Table(
     "prices_before", f"run_ts timestamp, sku string, ean string, old_price {MONEY}", dated_by="run_ts"
 )
 
 _PREPARED = "collections_with_prices_before"
+_BATCHES = "lookup_batches_per_day"
 
 
-def start_lookup_health(
-    lookups: DataFrame, store_root: str, lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Keep the number of lookups per collection and outcome. A repeated lookup counts once.
-
-    Every lookup's key is remembered, unless `lateness` says after what time a collection is closed.
-    """
-    outcomes = feed.lookup_verdicts(lookups).select(*feed.DOCUMENT_KEY, "outcome")
-    outcomes = outcomes.withWatermark("run_ts", lateness) if lateness else outcomes
-    counts = outcomes.dropDuplicates(feed.DOCUMENT_KEY).groupBy("run_ts", "outcome").agg(F.count("*").alias("lookups"))
-    return start(counts, store_root, "lookup_health", _stage_health, "complete", every)
+def start_lookup_health(lookups: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:
+    """Keep the number of lookups per collection and outcome. A repeated lookup counts once, however late it is."""
+    return start(lookups, store_root, "lookup_health", _stage_health, every=every)
 
 
-def _stage_health(store: Store, counts: DataFrame) -> Store:
-    return store.stage(replace(LOOKUP_HEALTH, counts))
+def _stage_health(store: Store, batch: DataFrame) -> Store:
+    arrived = materialize(feed.lookup_verdicts(batch).select(COUNTED_LOOKUPS.columns).dropDuplicates(feed.DOCUMENT_KEY))
+    counted = store.read_days(COUNTED_LOOKUPS, days_in(COUNTED_LOOKUPS, arrived))
+    # Narrowing the day's keys to those of a small batch keeps them from being shuffled.
+    repeated = counted.join(broadcast_if_small(arrived), feed.DOCUMENT_KEY, "left_semi")
+    fresh = materialize(arrived.join(repeated, feed.DOCUMENT_KEY, "left_anti"))
+    counts = store.read(LOOKUP_HEALTH).unionByName(fresh.selectExpr("run_ts", "outcome", "1L AS lookups"))
+    totals = counts.groupBy("run_ts", "outcome").agg(F.sum("lookups").alias("lookups"))
+    return store.stage(append(COUNTED_LOOKUPS, fresh), replace(LOOKUP_HEALTH, totals))
 
 
 def start_lookup_load(lookups: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:
     """Keep one offer per collection and item, compared with the store's price from before the collection.
 
     The copy that counts wins whenever it arrives. Malformed products go to `rejected_lookups`, and items
-    without a valid key to `rejected_items`.
+    without a valid key to `rejected_items`. Read the result with `read_collected_offers`.
     """
     return start(lookups, store_root, "lookup_load", _stage_offers, every=every)
 
 
+def read_collected_offers(store: Store, days: Callable[[date], bool] | None = None) -> DataFrame:
+    """The offer that counts per collection and item, including those of batches that are not merged in yet."""
+    pending = store.read(PENDING_OFFERS, days).join(store.read(PRICES_BEFORE, days), catalog.SNAPSHOT_ITEM, "left")
+    compared = pending.withColumn("changed", price_changed("old_price", "price"))
+    return catalog.kept_items(store.read(COLLECTED_OFFERS, days).unionByName(compared))
+
+
 def _stage_offers(store: Store, batch: DataFrame) -> Store:
+    """Append the batch's winners. A day is merged at its 1st, 2nd, 4th, 8th, ... batch, so rewriting is linear."""
     run_times = collection_times(batch)
     results, store = concurrently(
         store.spark,
@@ -68,18 +89,19 @@ def _stage_offers(store: Store, batch: DataFrame) -> Store:
     )
     days = {run_ts.date() for run_ts in run_times}
     items = catalog.item_rows(feed.found_documents(results))
-    arrived = (
-        catalog.kept_items(items)
-        .join(store.read_days(PRICES_BEFORE, days), catalog.SNAPSHOT_ITEM, "left")
-        .withColumn("changed", price_changed("old_price", "price"))
-        .select(COLLECTED_OFFERS.columns)
-    )
-    merged = catalog.kept_items(store.read_days(COLLECTED_OFFERS, days).unionByName(arrived))
-    return store.stage(
-        replace_days(COLLECTED_OFFERS, merged, days),
+    store = store.stage(
+        append(PENDING_OFFERS, catalog.kept_items(items).select(PENDING_OFFERS.columns)),
         append(REJECTED_LOOKUPS, feed.malformed_lookups(results).subtract(store.read_days(REJECTED_LOOKUPS, days))),
         append(REJECTED_ITEMS, catalog.rejected_items(items).subtract(store.read_days(REJECTED_ITEMS, days))),
     )
+    batches = store.marks.get(_BATCHES, {})
+    batches = batches | {str(day): batches.get(str(day), 0) + 1 for day in days}
+    if due := {day for day in days if batches[str(day)].bit_count() == 1}:
+        store = store.stage(
+            replace_days(COLLECTED_OFFERS, read_collected_offers(store, lambda day: day in due), due),
+            replace_days(PENDING_OFFERS, store.read_days(PENDING_OFFERS, ()), due),
+        )
+    return store.mark(_BATCHES, batches)
 
 
 def _stage_prices_before(store: Store, run_times: list[datetime]) -> Store:

@@ -9,9 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.schemas import Table
 from shelfpulse.session import apply_defaults
+from shelfpulse.sources.files import Folder
 from shelfpulse.sources.store import Store
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint is not the one that fed the store, so its batch numbers mean other rows."""
+
+
 def landed_files(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's schema."""
     apply_defaults(spark)
@@ -19,6 +24,10 @@ def landed_files(spark: SparkSession, folder: str, table: Table, files_per_batch
     return spark.readStream.schema(table.ddl).options(**limit).parquet(folder)
 
 
+def checkpoint_path(store_root: str, name: str) -> str:
+    return f"{store_root}/streams/{name}"
+
+
 def start(
     stream: DataFrame,
     store_root: str,
@@ -30,14 +39,19 @@ def start(
     """Apply `stage_batch` to each batch of a stream and commit what it staged.
 
     The batch's number is committed with its rows. If the job stops between that commit and Spark's own,
-    the batch comes again after the restart and is recognised, so no batch is lost or applied twice.
+    the batch comes again after the restart and is recognised, so no batch is lost or applied twice. If the
+    checkpoint was lost or reset, numbering starts anew; the stream then fails instead of skipping batches.
     """
-    mark = f"last_batch.{name}"
+    last_batch, feeder = f"last_batch.{name}", f"query_id.{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         store = Store.open(stream.sparkSession, store_root)
-        if number > store.marks.get(mark, -1):
-            stage_batch(store, batch).mark(mark, number).commit()
+        query_id = Folder(stream.sparkSession, checkpoint_path(store_root, name)).read_json("metadata")["id"]
+        committed = store.marks.get(last_batch, -1)
+        if store.marks.get(feeder, query_id) != query_id or number not in (committed, committed + 1):
+            raise CheckpointMismatch(f"{store.root} holds batch {committed} of {name} from another checkpoint")
+        if number > committed:
+            stage_batch(store, batch).mark(last_batch, number).mark(feeder, query_id).commit()
         else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -60,7 +74,7 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store_root}/streams/{name}")
+        .option("checkpointLocation", checkpoint_path(store_root, name))
         .foreachBatch(handle_batch)
         .trigger(**trigger)
         .start()

@@ -1,7 +1,6 @@
 """Streaming jobs across restarts, redeliveries and late rows."""
 
-from functools import partial
-
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +10,7 @@ from shelfpulse.session import CLUSTER_DEFAULTS
 from shelfpulse.sources.files import Folder
 from shelfpulse.sources.snapshots import write_snapshots
 from shelfpulse.sources.store import Store, append
-from shelfpulse.streaming import lookups, observations
+from shelfpulse.streaming import lookups, observations, runner
 from shelfpulse.streaming.runner import landed_files
 from shelfpulse.streaming.snapshots import start_ingest
 from tests import builders as make
@@ -94,13 +93,31 @@ def test_a_lookup_is_counted_once_across_batches(deliver, crash):
     assert rows(store.read(lookups.LOOKUP_HEALTH), "outcome", "lookups") == [("ok", 2), ("throttled", 1)]
 
 
-def test_closed_collections_keep_their_counts_with_the_cluster_settings(spark, deliver):
-    job, found = partial(lookups.start_lookup_health, lateness="2 days"), answer("1", raw_product("1"))
+def test_a_very_late_lookup_counts_once_and_spark_holds_no_state(spark, deliver, tmp_path):
+    job, found = lookups.start_lookup_health, answer("1", raw_product("1"))
     with settings(spark, CLUSTER_DEFAULTS):
-        deliver(job, [found, answer("1", status=429, days=9)], LOOKUP_RESPONSES)
-        deliver(job, [answer("2", status=429, days=9)], LOOKUP_RESPONSES)
-        store = deliver(job, [found], LOOKUP_RESPONSES)
-    assert rows(store.read(lookups.LOOKUP_HEALTH)) == [(seen(0), "ok", 1), (seen(9), "throttled", 2)]
+        deliver(job, [found, answer("1", status=429, days=900)], LOOKUP_RESPONSES)
+        deliver(job, [answer("2", status=429, days=900)], LOOKUP_RESPONSES)
+        store = deliver(job, [found, answer("2", raw_product("2"))], LOOKUP_RESPONSES)
+    assert rows(store.read(lookups.LOOKUP_HEALTH)) == [(seen(0), "ok", 2), (seen(900), "throttled", 2)]
+    assert not list(tmp_path.glob("store/streams/*/state"))
+
+
+def test_a_fresh_checkpoint_on_a_used_store_fails_instead_of_skipping_batches(deliver, monkeypatch):
+    deliver(observations.start_current_offers, series("1", [5]))
+    monkeypatch.setattr(runner, "checkpoint_path", lambda root, name: f"{root}/streams/fresh-{name}")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(observations.start_current_offers, series("2", [6]))
+
+
+def test_twenty_small_batches_write_a_linear_number_of_rows(spark, store, tmp_path):
+    for batch in range(20):
+        found = answer(str(batch), raw_product(str(batch), *(raw_item(f"{batch}-{number}") for number in range(5))))
+        make.land(tmp_path / "landed", LOOKUP_RESPONSES, [found])
+    landed = landed_files(spark, str(tmp_path / "landed"), LOOKUP_RESPONSES, files_per_batch=1)
+    lookups.start_lookup_load(landed, store.root).awaitTermination()
+    assert lookups.read_collected_offers(Store.open(spark, store.root)).count() == 100
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "store").rglob("*.parquet")) <= 3 * 100
 
 
 def test_a_running_job_takes_up_files_as_they_land(spark, store, tmp_path):
@@ -127,7 +144,7 @@ def test_the_counted_copy_wins_whenever_its_lookup_lands(spark, store, deliver):
     second = [found("10", raw_item("a", 10), raw_item("b", 10))]
     store = deliver(lookups.start_lookup_load, [*second, *faulty], LOOKUP_RESPONSES)
 
-    offers = rows(store.read(lookups.COLLECTED_OFFERS), "sku", "price", "old_price", "changed")
+    offers = rows(lookups.read_collected_offers(store), "sku", "price", "old_price", "changed")
     assert offers == [("a", 9, 5, True), ("b", 10, None, False)]
     assert values(store.read(schemas.REJECTED_LOOKUPS), "reason") == ["sellers"]
     assert values(store.read(schemas.REJECTED_ITEMS), "reason") == ["no_sku"]
