@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from shelfpulse import schemas
 from shelfpulse.operators.legacy import accepted_prices
 from shelfpulse.operators.sitemaps import STANDARD_NAMESPACE
-from shelfpulse.plans import collect, exchange, history, load, migrate, refresh, scheduled
+from shelfpulse.plans import collect, exchange, history, late, load, migrate, refresh, scheduled, serving
 from shelfpulse.queries.directory import all_queries
 from shelfpulse.session import build_session
 from shelfpulse.sources.database import Database
 from shelfpulse.sources.exports import JSON_OPTIONS, export_table
-from shelfpulse.sources.snapshots import LAYOUTS, list_snapshots, read_catalog_file
+from shelfpulse.sources.snapshots import LAYOUTS, list_snapshots, read_catalog_file, read_snapshots
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import read_table, read_tables
 from shelfpulse.streaming import lookups, observations
@@ -53,6 +53,7 @@ ARGUMENTS = {
     "--store": {"required": True, "help": "the store's folder"},
     "--data": {"required": True, "help": "a folder of <table>.parquet"},
     "--snapshots": {"required": True, "help": "the folder of JSON snapshots"},
+    "--target": {"required": True, "help": "the folder of the serving tables"},
     "--landing": {"required": True, "help": "the folder in which Parquet files land"},
     "--file": {"required": True, "help": "a JSON catalog file, or a folder of them"},
     "--site": {"required": True, "help": "the shop's address, such as https://loja.example"},
@@ -101,8 +102,28 @@ def _load_file(spark: SparkSession, args: Namespace) -> None:
     load.load_snapshots(Store.open(spark, args.store), documents, [args.run_ts])
 
 
+def _load_late(spark: SparkSession, args: Namespace) -> None:
+    """Load the published snapshots that landed after newer runs, and correct the change log around them."""
+    store, published = _existing_store(spark, args), list_snapshots(spark, args.snapshots)
+    run_times = load.find_backlog(store, [snapshot.run_ts for snapshot in published]).refused
+    documents = read_snapshots(spark, [snapshot for snapshot in published if snapshot.run_ts in run_times])
+    late.load_late_snapshots(store, documents, run_times)
+
+
+def _discover(spark: SparkSession, args: Namespace) -> None:
+    """Store the product ids of landed sitemaps for the fetcher, leaving their collections open."""
+    sitemaps = read_table(spark, args.data, schemas.SITEMAP_RESPONSES)
+    collect.discover_ids(Store.open(spark, args.store), sitemaps, args.namespace)
+
+
+def _load_lookups(spark: SparkSession, args: Namespace) -> None:
+    """Load and close the discovered collections, once the fetcher has landed their lookups."""
+    landed = read_table(spark, args.data, schemas.LOOKUP_RESPONSES)
+    collect.load_discovered(_existing_store(spark, args), landed, args.site)
+
+
 def _load_sitemaps(spark: SparkSession, args: Namespace) -> None:
-    """Load the new collections of landed sitemaps and lookups."""
+    """Discover and load in one go, for collections whose sitemaps and lookups have all landed."""
     landed = read_tables(spark, args.data, schemas.SITEMAP_RESPONSES, schemas.LOOKUP_RESPONSES)
     collect.load_sitemap_collections(Store.open(spark, args.store), *landed, args.site, args.namespace)
 
@@ -137,7 +158,8 @@ def _unused_folders(spark: SparkSession, args: Namespace) -> None:
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Bring the older store's tables into a new store."""
     older = read_tables(spark, args.data, schemas.LEGACY_PRICES, schemas.LEGACY_PRODUCTS, schemas.PRODUCT_CATEGORIES)
-    store = migrate.migrate_legacy_store(Store.open(spark, args.store), *older)
+    categories = read_table(spark, args.data, schemas.CATEGORIES)
+    store = migrate.migrate_legacy_store(Store.open(spark, args.store), *older, categories)
     counts = (store.read(table).count() for table in (schemas.PRICES, schemas.REJECTED_LEGACY_PRICES))
     log.info("%d observations migrated, %d set aside", *counts)
 
@@ -161,6 +183,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     log.info("published version %d", store.version)
 
 
+def _publish_files(spark: SparkSession, args: Namespace) -> None:
+    """Write the seven tables of the serving schema as files, with the rows that its keys would refuse apart."""
+    published = serving.publish_serving_tables(_existing_store(spark, args), args.target)
+    log.info("id sequences continue at %s", published.marks[serving.NEXT_IDS])
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load snapshots as they are published, and refresh volatility after each."""
     start_ingest(spark, args.snapshots, args.store, args.every).awaitTermination()
@@ -183,6 +211,9 @@ COMMANDS = {
     "load": (_load, "--store --snapshots"),
     "load-table": (_load_table, "--store --data"),
     "load-file": (_load_file, "--store --file --run-ts --layout"),
+    "load-late": (_load_late, "--store --snapshots"),
+    "discover": (_discover, "--store --data --namespace"),
+    "load-lookups": (_load_lookups, "--store --data --site"),
     "load-sitemaps": (_load_sitemaps, "--store --data --site --namespace"),
     "refresh": (_refresh, "--store --now"),
     "schedule": (_schedule, "--store --data --snapshots --site"),
@@ -193,6 +224,7 @@ COMMANDS = {
     "merge-legacy": (_merge_legacy, "--store --data"),
     "import-database": (_import_database, "--store"),
     "publish": (_publish, "--store --since"),
+    "publish-files": (_publish_files, "--store --target"),
     "ingest": (_ingest, "--store --snapshots --every"),
     "stream": (_stream, "job --store --landing --every"),
     "query": (_query, "name --data --output"),

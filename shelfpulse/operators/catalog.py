@@ -80,24 +80,27 @@ def item_outcomes(documents: DataFrame) -> DataFrame:
     return lookup(items.distinct(), winners, SNAPSHOT_ITEM, "left").select(*items.columns, outcome.alias("outcome"))
 
 
-def upsert_products(products: DataFrame, kept: DataFrame) -> DataFrame:
+def upsert_products(products: DataFrame, kept: DataFrame, late: bool = False) -> DataFrame:
     """Merge the `kept_items` of new snapshots into the item dimension, and flag rows that are new.
 
-    Attributes are frozen at first sight, nulls included; of a known item only `last_seen` moves.
+    Attributes are frozen at first sight, nulls included; of a known item only `last_seen` moves. Snapshots that are
+    `late` can only widen the period between the seen-dates, and leave an unknown `first_seen` unknown.
     """
     seen = kept.groupBy(*ITEM).agg(
         F.min(F.struct(F.col("run_ts").alias("first_seen"), *ATTRIBUTES)).alias("first_sight"),
         F.max("run_ts").alias("last_sight"),
     )
     is_new = F.isnull("stored")
-    frozen = [
-        F.when(is_new, F.col("first_sight")[name]).otherwise(F.col(name)).alias(name)
-        for name in (*ATTRIBUTES, "first_seen")
-    ]
+    frozen = [F.when(is_new, F.col("first_sight")[name]).otherwise(F.col(name)).alias(name) for name in ATTRIBUTES]
+    first_seen, last_seen = F.col("first_seen"), F.coalesce("last_sight", "last_seen")
+    if late:
+        first_seen = F.when(first_seen.isNotNull(), F.least(first_seen, "first_sight.first_seen"))
+        last_seen = F.greatest("last_sight", "last_seen")
+    first_seen = F.when(is_new, F.col("first_sight.first_seen")).otherwise(first_seen)
     return (
         products.withColumn("stored", F.lit(True))
         .join(seen, ITEM, "full")
-        .select(*ITEM, *frozen, F.coalesce("last_sight", "last_seen").alias("last_seen"), is_new.alias("is_new"))
+        .select(*ITEM, *frozen, first_seen.alias("first_seen"), last_seen.alias("last_seen"), is_new.alias("is_new"))
     )
 
 

@@ -11,13 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import time_span, utc_week
+from shelfpulse.functions.clock import instant, time_span, utc_week
 from shelfpulse.functions.display import SHOP_ZONE, change_text, money_text, name_and_brand_text, time_text
 from shelfpulse.functions.offers import change_percent, price_changed
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import counted_around, counted_observations
-from shelfpulse.operators.ranking import middle_values, number_rows, top_rows
-from shelfpulse.operators.timeline import Timeline, neighbour
+from shelfpulse.operators.observations import counted_observations, latest_observations, narrowed_to
+from shelfpulse.operators.ranking import middle_values, top_rows
+from shelfpulse.operators.timeline import Timeline, nearest, neighbour
 from shelfpulse.schemas import ITEM
 from shelfpulse.session import materialize
 
@@ -95,19 +95,31 @@ def recent_changes(changes: DataFrame, products: DataFrame, limit: int = 50) ->
 def recent_changes_in_history(prices: DataFrame, products: DataFrame, limit: int = 50) -> DataFrame:
     """`recent_changes` without a stored log, and without shuffling the history to rebuild one.
 
-    Of all that lies before the last day only each item's latest row matters. If that day has too few
-    changes, the period grows until it has enough or covers everything.
+    Only the last day is read. If it has too few changes, the period grows until it has enough or covers
+    everything. Older rows are looked up only for the items whose first row in the period could still make the page.
     """
     first, last = time_span(prices, "observed_at")
-    timeline, period = Timeline.of(prices), timedelta(days=1)
+    period = timedelta(days=1)
     while True:
         since = last - min(period, last - first)
-        log = changes_among(counted_around(prices, since, last), timeline)
-        page = materialize(recent_changes(log, products, limit))
-        if since == first or page.count() >= limit:
+        in_period = F.col("observed_at") >= instant(since)
+        recent = prices.where(in_period)
+        compared = Timeline.of(recent).look_back(counted_observations(recent), previous=neighbour("price"))
+        compared = compared.selectExpr(*CHANGE_KEY, "run_id", "price", "previous", "previous.price AS old_price")
+        compared = materialize(compared.where(F.isnull("previous") | price_changed("old_price", "price")))
+        page = recent_changes(log_entries(compared), products, limit)
+        if since == first:
             return page
+        shown, oldest = page.agg(F.count("*"), F.unix_micros(F.min("observed_at"))).first()
+        if shown >= limit:
+            break
         period *= 16
 
+    unsettled = compared.where(F.isnull("previous") & (F.unix_micros("observed_at") >= oldest)).drop("old_price")
+    (earlier,) = narrowed_to(unsettled, prices.where(~in_period))
+    settled = unsettled.join(latest_observations(earlier).select(*ITEM, F.col("price").alias("old_price")), ITEM)
+    return recent_changes(log_entries(compared.unionByName(settled)), products, limit)
+
 
 def changes_by_direction(recent: DataFrame) -> DataFrame:
     """A page of `recent_changes` under its three tabs, 'all', 'up' and 'down', each numbered anew."""
@@ -158,24 +170,26 @@ def brand_repricing(changes: DataFrame, products: DataFrame) -> DataFrame:
 def relisting_changes(prices: DataFrame, groups: DataFrame) -> DataFrame:
     """The price changes that the log misses because the good came back under another sku or barcode.
 
-    The items of each of the `identity_groups` are lined up by their first positive price. An item succeeds
-    the one before it if that one's last positive price is older.
+    An item's first positive price is compared with the last of its predecessor: the member of its group in
+    `identity_groups` whose last positive price is the latest one before that. Of several, the greatest key counts.
+    Starts and ends are sorted in among each other, so the members of a group are never paired.
     """
     sighting = F.struct("observed_at", "id", "price")
-    lives = prices.where("price > 0").groupBy(*ITEM).agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    lives = prices.where("price > 0").groupBy(*ITEM).agg(F.array(F.min(sighting), F.max(sighting)).alias("life"))
     group = ["group_sku", "group_ean"]
-    lined_up = number_rows(lives.join(groups.where("group_size > 1"), ITEM), group, ["first.observed_at", *ITEM])
-    before = lined_up.selectExpr(*group, "place + 1 AS place", "sku AS old_sku", "ean AS old_ean", "last AS old")
+    events = (
+        lives.join(groups.where("group_size > 1"), ITEM)
+        .select(*group, *ITEM, F.posexplode("life").alias("is_end", "sighting"))
+        .select(*group, *ITEM, F.col("is_end").cast("boolean"), "sighting.observed_at", "sighting.price")
+    )
+    timeline = Timeline(sliced=True, keys=group, order=["observed_at", "is_end", *ITEM])
     return (
-        lined_up.join(before, [*group, "place"])
-        .where("old.observed_at < first.observed_at AND old.price <> first.price")
+        timeline.look_back(materialize(events), old=nearest(F.when(F.col("is_end"), F.struct(*ITEM, "price"))))
+        .where("NOT is_end AND old.price <> price")
         .select(
-            *ITEM,
-            "first.observed_at",
-            "old_sku",
-            "old_ean",
-            F.col("old.price").alias("old_price"),
-            F.col("first.price").alias("new_price"),
-            change_percent("old.price", "first.price").alias("change_percent"),
+            *CHANGE_KEY,
+            *(F.col("old")[name].alias(f"old_{name}") for name in (*ITEM, "price")),
+            F.col("price").alias("new_price"),
+            change_percent("old.price", "price").alias("change_percent"),
         )
     )

@@ -6,6 +6,7 @@ The feed is read in two ways: page by page, and by looking up one product id at
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import json_values as J
 from shelfpulse.functions.offers import percent_of
+from shelfpulse.operators.joins import broadcast_if_small
 from shelfpulse.operators.ranking import first_row_per_group
 
 PAGE_POSITION = ["run_ts", "page", "pos"]
@@ -64,14 +66,30 @@ ITEM_FIELDS = {
 }
 SLIM_ITEM_FIELDS = ("sku", "ean", "name", "price", "list_price", "available", "images")
 
+# Options with which `from_json` accepts exactly valid JSON, of any size.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
 
 def _with_products(responses: DataFrame) -> DataFrame:
-    """Replace `body` by `products`: its array of raw products, or null if the response is unusable."""
-    # The parser stops after the first value and ignores what follows. Putting an end mark behind the
-    # body shows whether that value was the whole of it.
-    wrapped = F.when(F.col("status") == 200, F.concat(F.lit("["), "body", F.lit(',"end of body"]')))
+    """Replace `body` by `products`: its array of raw products, or null if the response is unusable.
+
+    A body that is valid JSON but beyond the parser's limits, such as 20 million characters in one string, fails the
+    job with its key instead of passing for an invalid one.
+    """
+    # The parser stops after the first value and ignores what follows. An end mark that no body can know shows
+    # whether that value was the whole of it.
+    mark = uuid.uuid4().hex
+    wrapped = F.when(F.col("status") == 200, F.concat(F.lit("["), "body", F.lit(f',{{"end":"{mark}"}}]')))
     parsed = F.col("_parsed")
-    products = F.when(J.text_at(parsed, "$[1]") == "end of body", J.elements_at(parsed, "$[0].products"))
+    is_valid = F.get(F.from_json(wrapped, "array<struct<end: string>>", _STRICT_JSON), 1)["end"] == mark
+    key = F.to_json(F.struct(*(name for name in responses.columns if name != "body")))
+    too_large = F.raise_error(F.concat(F.lit("a valid response is too large to parse: "), key))
+    products = F.when(J.text_at(parsed, "$[1].end") == mark, J.elements_at(parsed, "$[0].products"))
+    products = products.when(parsed.isNull() & is_valid, too_large)
     return (
         responses.withColumn("_parsed", F.try_parse_json(wrapped))
         .withColumn("products", products)
@@ -134,9 +152,14 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
 
 def raw_products(pages: DataFrame) -> DataFrame:
-    """Every element of every usable page, sound or not, with its id, its name and its JSON."""
-    product = F.col("product")
-    return page_elements(pages.dropDuplicates(["run_ts", "page"])).select(
+    """Every element of every usable page, sound or not, with its id, its name and its JSON.
+
+    Only the pages that landed more than once are shuffled to drop their copies.
+    """
+    product, key, answered = F.col("product"), ["run_ts", "page"], pages.where("status = 200")
+    repeated = broadcast_if_small(answered.groupBy(key).count().where("count > 1"))
+    once = answered.join(repeated, key, "left_anti")
+    return page_elements(once.unionByName(answered.join(repeated, key, "left_semi").dropDuplicates(key))).select(
         *PAGE_POSITION,
         "product_id",
         *_fields(product, PRODUCT_FIELDS, ["product_name"]),
@@ -146,24 +169,33 @@ def raw_products(pages: DataFrame) -> DataFrame:
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
     """One narrow row per element of a usable page. Malformed ones have a `reason` and their `raw` JSON."""
-    raw = F.when(F.isnotnull("reason"), F.to_json("product"))
-    return page_elements(pages).select(*PAGE_POSITION, "product_id", "reason", raw.alias("raw")).distinct()
+    return verdicts_of(page_documents(pages, site=""))
 
 
-def collected(pages: DataFrame, *columns: Column) -> DataFrame:
-    """`columns` of one sound copy per collection and product id: the last in page order.
+def verdicts_of(elements: DataFrame) -> DataFrame:
+    """`page_verdicts` for `page_documents` that are at hand already."""
+    return elements.select(*PAGE_POSITION, "product_id", "reason", F.col("rejected_raw").alias("raw")).distinct()
 
-    Products without an id count as one product.
-    """
-    sound = page_elements(pages).where(F.isnull("reason")).select(*PAGE_POSITION, "product_id", *columns)
+
+def last_sound_copies(elements: DataFrame) -> DataFrame:
+    """One sound element per collection and product id: the last in page order. A null id counts as one id."""
+    sound = elements.where(F.isnull("reason")).drop("reason", "rejected_raw")
     return first_row_per_group(sound, DOCUMENT_KEY, [F.desc("page"), F.desc("pos")]).drop("pos")
 
 
-def catalog_documents(pages: DataFrame, site: str) -> DataFrame:
-    """The full catalog document of each collected product, with the `page` it was taken from."""
+def collected(pages: DataFrame, *columns: Column) -> DataFrame:
+    """`columns` of the `last_sound_copies` on the pages."""
+    return last_sound_copies(page_elements(pages).select(*PAGE_POSITION, "product_id", "reason", *columns))
+
+
+def page_documents(pages: DataFrame, site: str) -> DataFrame:
+    """Every element of every usable page as a catalog document. Malformed ones have a `reason` and `rejected_raw`."""
     product = F.col("product")
-    return collected(
-        pages,
+    return page_elements(pages).select(
+        *PAGE_POSITION,
+        "product_id",
+        "reason",
+        F.when(F.isnotnull("reason"), F.to_json(product)).alias("rejected_raw"),
         *_fields(product, PRODUCT_FIELDS, list(PRODUCT_FIELDS)),
         _url(product, site),
         _items(product, list(ITEM_FIELDS)),
@@ -171,6 +203,11 @@ def catalog_documents(pages: DataFrame, site: str) -> DataFrame:
     )
 
 
+def catalog_documents(pages: DataFrame, site: str) -> DataFrame:
+    """The full catalog document of each collected product, with the `page` it was taken from."""
+    return last_sound_copies(page_documents(pages, site))
+
+
 def item_offers(pages: DataFrame) -> DataFrame:
     """Every item of every collected product, with all its fields and its first seller's offer."""
     documents = collected(pages, _items(F.col("product"), list(ITEM_FIELDS)))

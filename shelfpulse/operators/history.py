@@ -11,7 +11,13 @@ from shelfpulse.functions.clock import DAY_MICROS, to_micros, utc_day
 from shelfpulse.functions.display import SHOP_ZONE, day_text
 from shelfpulse.functions.offers import in_stock, is_discounted, percent_of
 from shelfpulse.operators.joins import broadcast_if_small, lookup
-from shelfpulse.operators.observations import counted_observations, item_calendar, newest_first, usual_prices
+from shelfpulse.operators.observations import (
+    counted_observations,
+    item_calendar,
+    narrowed_to,
+    newest_first,
+    usual_prices,
+)
 from shelfpulse.operators.ranking import first_row_per_group, number_rows
 from shelfpulse.operators.timeline import Running, Timeline, lowest, nearest, neighbour
 from shelfpulse.schemas import ITEM
@@ -114,8 +120,9 @@ def offers_at(visits: DataFrame, prices: DataFrame) -> DataFrame:
     """Add to each visit (`sku, ean, requested_at`) the offer known then and the next different price.
 
     The moments of the visits are sorted in among the observations, so a visit is never paired with its
-    item's whole history.
+    item's whole history. Items that nobody visited are dropped first.
     """
+    (prices,) = narrowed_to(visits, prices)
     moments = visits.select(*ITEM, F.col("requested_at").alias("observed_at"), F.lit(True).alias("is_visit"))
     offers = counted_observations(prices).select(*ITEM, "observed_at", "price", "available")
     events = offers.withColumn("is_visit", F.lit(False)).unionByName(moments.distinct(), allowMissingColumns=True)

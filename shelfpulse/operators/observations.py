@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import EPOCH, instant, newest, to_micros, utc_day
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.operators.ranking import first_row_per_group, middle_values
 from shelfpulse.schemas import ITEM
 
@@ -35,6 +36,12 @@ def end_of_history(prices: DataFrame) -> datetime:
     return newest(prices, "observed_at") or EPOCH
 
 
+def narrowed_to(items: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of the given items. If those are few, all other rows are dropped where they are read."""
+    wanted = broadcast_if_small(items.select(*ITEM).distinct())
+    return [lookup(table, wanted, ITEM, "left_semi") for table in tables]
+
+
 def latest_observations(prices: DataFrame) -> DataFrame:
     """Each item's newest row, even if it has no price."""
     return first_row_per_group(prices, ITEM, newest_first())

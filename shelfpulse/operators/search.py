@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.terms import STOP_WORDS, term_set, text_terms
 from shelfpulse.operators.joins import fits_broadcast, lookup, salted_join, spread
+from shelfpulse.operators.observations import latest_observations, narrowed_to
 from shelfpulse.operators.offers import DETAILS
 from shelfpulse.operators.ranking import early_limit, top_rows_per_group
 from shelfpulse.schemas import ITEM
@@ -103,14 +104,23 @@ def _matches(ordered: DataFrame, index: DataFrame) -> DataFrame:
     return candidates.where(holds_all(F.col("others"))).drop("term", "others")
 
 
-def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, latest: DataFrame) -> DataFrame:
+def _with_offers(kept: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the details and the latest offer of the kept matches, without working them out for any other item."""
+    kept = materialize(kept)
+    products, prices = narrowed_to(kept, products, prices)
+    return lookup(kept, products.join(latest_observations(prices), ITEM, "left"), ITEM)
+
+
+def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per search the first `max_rows` matches in key order, with details, latest offer and `rank`."""
     wanted = F.col("wanted")
     asked = searches.select("request_id", "terms", F.coalesce("max_rows", F.lit(DEFAULT_ROWS)).alias("wanted"))
     asked = asked.where(wanted >= 1)
+    ordered = _rarest_first(asked, index)
 
     def answer(these: DataFrame, limit: int) -> DataFrame:
-        first = top_rows_per_group(matches(these, index), ["terms"], ITEM, limit)
+        own = ordered.join(these.select("terms").distinct(), "terms", "left_semi") if great_limit else ordered
+        first = top_rows_per_group(_matches(own, index), ["terms"], ITEM, limit)
         return lookup(first, these.select("terms", "wanted").distinct(), ["terms"]).where("place <= wanted")
 
     # The rare search for very many rows is answered apart, so that it does not lift the limit of all others.
@@ -121,7 +131,7 @@ def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, l
         answers = answers.unionByName(answer(asked.where(~is_usual), great_limit))
 
     ranked = answers.select("terms", "wanted", "place", *ITEM, relevance(F.col("terms")).alias("rank"))
-    described = lookup(ranked, products.join(latest, ITEM, "left"), ITEM)
+    described = _with_offers(ranked, products, prices)
     return salted_join(asked, described, ["terms", "wanted"], spread_by=["request_id"]).select(
         "request_id", "place", *ITEM, *DETAILS, "price", "list_price", "available", "rank"
     )
@@ -129,7 +139,7 @@ def search_results(searches: DataFrame, index: DataFrame, products: DataFrame, l
 
 def best_matches(searches: DataFrame, index: DataFrame, products: DataFrame, limit: int = DEFAULT_ROWS) -> DataFrame:
     """Per distinct `q` the best-scoring matches, and the number of all its matches."""
-    found = matches(searches, index).select("terms", *ITEM, relevance(F.col("terms")).alias("rank"))
+    found = materialize(matches(searches, index).select("terms", *ITEM, relevance(F.col("terms")).alias("rank")))
     counts = found.groupBy("terms").agg(F.count("*").alias("match_count"))
     best = top_rows_per_group(found, ["terms"], [F.desc("rank"), *ITEM], limit).join(counts, "terms")
     named = lookup(best, products.select(*ITEM, "name"), ITEM)
@@ -138,7 +148,7 @@ def best_matches(searches: DataFrame, index: DataFrame, products: DataFrame, lim
     )
 
 
-def result_pages(searches: DataFrame, index: DataFrame, products: DataFrame, latest: DataFrame) -> DataFrame:
+def result_pages(searches: DataFrame, index: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per search its page `page_no` of the first matches in key order, which are then sorted by `sort_by`."""
     view = ["terms", "sort_by"]
     known_sort = F.when(F.col("sort_by").isin("price_asc", "price_desc"), F.col("sort_by")).otherwise("relevance")
@@ -146,8 +156,8 @@ def result_pages(searches: DataFrame, index: DataFrame, products: DataFrame, lat
         "request_id", "terms", known_sort.alias("sort_by"), F.coalesce("page_no", F.lit(0)).alias("page_no")
     ).where("page_no >= 0")
     first = top_rows_per_group(matches(asked, index), ["terms"], ITEM, RESULTS_PER_SEARCH)
-    offers = products.join(latest, ITEM, "left").select(*ITEM, "name", "price")
-    results = lookup(first.select("terms", *ITEM), offers, ITEM).join(asked.select(*view).distinct(), "terms")
+    offers = _with_offers(first.select("terms", *ITEM), products, prices).select("terms", *ITEM, "name", "price")
+    results = offers.join(asked.select(*view).distinct(), "terms")
     pages = paginate(results, Window.partitionBy(*view), F.col("sort_by"))
     return salted_join(asked, pages, [*view, "page_no"], spread_by=["request_id"]).select(
         "request_id", "place", *ITEM, "name", "price", "total", "has_more"

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 
 STANDARD_NAMESPACE = "http://www.sitemaps.org/schemas/sitemap/0.9"
 
@@ -74,7 +74,7 @@ def sitemap_product_ids(
 def product_ids_in(sitemaps: DataFrame, listed: DataFrame, namespace: str) -> DataFrame:
     """`sitemap_product_ids` for a list of `run_ts, url` that is at hand already."""
     return (
-        lookup(sitemaps, listed, ["run_ts", "url"], "left_semi")
+        lookup(sitemaps, broadcast_if_small(listed), ["run_ts", "url"], "left_semi")
         .select("run_ts", "url", F.explode(locations(F.col("body"), namespace)).alias("address"))
         .withColumn("product_id", F.regexp_extract("address", PRODUCT_ID_PATTERN, 1))
         .where("product_id <> ''")

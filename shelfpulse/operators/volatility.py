@@ -18,7 +18,7 @@ from shelfpulse.functions.display import money_text, percent_text
 from shelfpulse.functions.identifiers import LEVELS, level_columns, path_pieces
 from shelfpulse.functions.moments import MOMENTS, STATISTICS, moment_terms, statistics, summed_moments
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import MIN_SAMPLE, item_calendar
+from shelfpulse.operators.observations import MIN_SAMPLE, item_calendar, narrowed_to
 from shelfpulse.operators.ranking import first_row_per_group, top_rows, top_rows_per_group
 from shelfpulse.schemas import ITEM
 
@@ -134,10 +134,12 @@ def _most_volatile_first() -> list[Column | str]:
     return [F.desc_nulls_last("cv"), *ITEM]
 
 
-def top_volatile(metrics: DataFrame, products: DataFrame, window_days: int = 30, limit: int = 50) -> DataFrame:
-    """The catalog items with the highest cv in one window."""
+def top_volatile(
+    metrics: DataFrame, products: DataFrame, window_days: int = 30, limit: int = 50, also: Sequence[str] = ()
+) -> DataFrame:
+    """The catalog items with the highest cv in one window. `also` names further columns of `metrics` to show."""
     described = metrics.where(F.col("window_days") == window_days).join(products, ITEM)
-    shown = described.select(*ITEM, "name", "brand", "image", "url", *STATISTICS)
+    shown = described.select(*ITEM, "name", "brand", "image", "url", *STATISTICS, *also)
     return top_rows(shown, _most_volatile_first(), limit)
 
 
@@ -154,11 +156,11 @@ def volatility_leaderboard(metrics: DataFrame, products: DataFrame, limit: int =
     )
 
 
-def item_volatility(metrics: DataFrame, items: DataFrame) -> DataFrame:
-    """The metrics of the given items, numbered from the shortest window."""
-    wanted = metrics.join(items.select(*ITEM).distinct(), ITEM, "left_semi")
+def item_volatility(prices: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
+    """The metrics of the given items alone, numbered from the shortest window."""
+    (wanted,) = narrowed_to(items, prices)
     place = F.row_number().over(Window.partitionBy(*ITEM).orderBy("window_days"))
-    return wanted.select(*METRIC_KEY, place.alias("place"), *STATISTICS)
+    return volatility_metrics(wanted, as_of).select(*METRIC_KEY, place.alias("place"), *STATISTICS)
 
 
 def volatility_cards(metrics: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:

@@ -15,12 +15,15 @@ from shelfpulse.operators import feed
 from shelfpulse.operators.sitemaps import STANDARD_NAMESPACE, listed_sitemaps, product_ids_in
 from shelfpulse.plans.load import Load, find_backlog, stage_load
 from shelfpulse.schemas import DISCOVERED_IDS, REJECTED_LOOKUPS, REJECTED_PRODUCTS
-from shelfpulse.session import concurrently, materialize
+from shelfpulse.session import concurrently, materialize, work_folder
+from shelfpulse.sources.exports import export_table
 from shelfpulse.sources.snapshots import Snapshot, draft_snapshots, publish_snapshots
 from shelfpulse.sources.store import Store, append, replace_days
 
 log = logging.getLogger(__name__)
 
+_DISCOVERED = "sitemaps_of_collections_awaiting_load"
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -33,11 +36,15 @@ class Collection:
 
 @dataclass(frozen=True)
 class SitemapLoad:
-    """A load by the sitemap route, with the number of product sitemaps and unique ids per collection."""
+    """A load by the sitemap route, with the number of product sitemaps and unique ids per collection.
+
+    `outcomes` tells what became of each discovered id: its lookup's outcome, or 'not_fetched'.
+    """
 
     load: Load
     sitemaps: dict[datetime, int]
     unique_ids: dict[datetime, int]
+    outcomes: DataFrame
 
 
 def quarantine_path(snapshot_root: str) -> str:
@@ -50,16 +57,18 @@ def collect_catalog(
 ) -> list[Collection]:
     """Publish one JSON snapshot per collection of landed feed pages, or only for `run_times`.
 
-    Collecting again replaces a collection's snapshot and its rejects.
+    Each body is parsed once, for the snapshot and the quarantine alike. Collecting again replaces a collection's
+    snapshot and its rejects.
     """
     run_times = collection_times(pages) if run_times is None else run_times
     if not run_times:
         return []
     spark, pages = pages.sparkSession, pages.where(is_one_of("run_ts", run_times))
+    elements = export_table(feed.page_documents(pages, site), work_folder(spark, "page_documents"))
     drafts, (extracted, rejected) = concurrently(
         spark,
-        lambda: draft_snapshots(feed.catalog_documents(pages, site), run_times, snapshot_root),
-        lambda: _quarantine(pages, run_times, Store.open(spark, quarantine_path(snapshot_root))),
+        lambda: draft_snapshots(feed.last_sound_copies(elements), run_times, snapshot_root),
+        lambda: _quarantine(elements, run_times, Store.open(spark, quarantine_path(snapshot_root))),
     )
     # Publishing comes last, because a collection that has a snapshot counts as done.
     publish_snapshots(spark, snapshot_root, drafts)
@@ -68,9 +77,9 @@ def collect_catalog(
     return [Collection(snapshot, extracted[snapshot.run_ts], rejected[snapshot.run_ts]) for snapshot in drafts]
 
 
-def _quarantine(pages: DataFrame, run_times: Sequence[datetime], store: Store) -> list[dict[datetime, int]]:
+def _quarantine(elements: DataFrame, run_times: Sequence[datetime], store: Store) -> list[dict[datetime, int]]:
     """Store the malformed products, and count the sound and the malformed ones per collection."""
-    verdicts = materialize(feed.page_verdicts(pages))
+    verdicts = materialize(feed.verdicts_of(elements))
     rejects = verdicts.where(F.isnotnull("reason"))
     days = {run_ts.astimezone(UTC).date() for run_ts in run_times}
     others = store.read_days(REJECTED_PRODUCTS, days).where(~is_one_of("run_ts", run_times))
@@ -78,36 +87,73 @@ def _quarantine(pages: DataFrame, run_times: Sequence[datetime], store: Store) -
     return [_rows_per_collection(rows, run_times) for rows in (verdicts.where(F.isnull("reason")), rejects)]
 
 
-def load_sitemap_collections(
-    store: Store, sitemaps: DataFrame, lookups: DataFrame, site: str, namespace: str = STANDARD_NAMESPACE
-) -> SitemapLoad:
-    """Load each new collection of sitemaps as a run, from the landed lookups of the ids that it lists.
+def discover_ids(store: Store, sitemaps: DataFrame, namespace: str = STANDARD_NAMESPACE) -> Store:
+    """Add the product ids of each new collection of sitemaps to `discovered_ids`, the fetcher's work list.
 
-    The ids go to the table `discovered_ids` and the malformed products to `rejected_lookups`, in the same
-    commit as the runs.
+    No run is registered, so the collection stays open until `load_discovered`. Running it again, after more
+    sitemaps have landed or with a corrected namespace, adds only the ids that are missing.
     """
-    backlog = find_backlog(store, collection_times(sitemaps))
-    is_new = is_one_of("run_ts", backlog.run_times)
-    listed = materialize(listed_sitemaps(sitemaps.where(is_new), namespace))
-    ids, results = concurrently(
+    run_times = find_backlog(store, collection_times(sitemaps)).run_times
+    if not run_times:
+        return store
+    sitemaps = sitemaps.where(is_one_of("run_ts", run_times))
+    listed = materialize(listed_sitemaps(sitemaps, namespace))
+    found = product_ids_in(sitemaps, listed, namespace)
+    unseen = found.join(_discovered(store, run_times), feed.DOCUMENT_KEY, "left_anti")
+    staged, sitemap_counts = concurrently(
         store.spark,
-        lambda: materialize(product_ids_in(sitemaps.where(is_new), listed, namespace)),
-        lambda: materialize(feed.lookup_results(lookups.where(is_new), site)),
+        lambda: store.stage(append(DISCOVERED_IDS, unseen)),
+        lambda: _rows_per_collection(listed, run_times),
     )
+    for run_ts in (run_ts for run_ts in run_times if not sitemap_counts[run_ts]):
+        log.warning("collection of %s names no product sitemap in the namespace %s", run_ts, namespace)
+    return _with_awaiting(staged, _awaiting(store) | sitemap_counts).commit()
+
+
+def load_discovered(store: Store, lookups: DataFrame, site: str) -> SitemapLoad:
+    """Load each discovered collection as a run, even if it is empty, from the landed lookups of its stored ids.
+
+    This closes the collections, so it belongs after the fetcher has finished. Malformed products go to
+    `rejected_lookups` in the same commit as the runs.
+    """
+    awaiting = _awaiting(store)
+    backlog = find_backlog(store, list(awaiting))
+    ids = _discovered(store, backlog.run_times)
+    results = materialize(feed.lookup_results(lookups.where(is_one_of("run_ts", backlog.run_times)), site))
     answers = results.join(ids, feed.DOCUMENT_KEY, "left_semi")
-    load, sitemap_counts, id_counts = concurrently(
+    load, id_counts = concurrently(
         store.spark,
         lambda: stage_load(store, feed.found_documents(answers), backlog),
-        lambda: _rows_per_collection(listed, backlog.run_times),
         lambda: _rows_per_collection(ids, backlog.run_times),
     )
-    extras = [append(DISCOVERED_IDS, ids), append(REJECTED_LOOKUPS, feed.malformed_lookups(answers))]
-    load = load.commit(load.store.stage(*extras) if backlog.runs else None)
+    rejects = append(REJECTED_LOOKUPS, feed.malformed_lookups(answers))
+    load = load.commit(_with_awaiting(load.store.stage(rejects), {}) if backlog.runs else None)
     for run_ts in backlog.run_times:
-        log.info("collection of %s: %d sitemaps, %d unique ids", run_ts, sitemap_counts[run_ts], id_counts[run_ts])
-        if not sitemap_counts[run_ts]:
-            log.warning("collection of %s names no product sitemap in the namespace %s", run_ts, namespace)
-    return SitemapLoad(load, sitemap_counts, id_counts)
+        log.info("collection of %s: %d sitemaps, %d unique ids", run_ts, awaiting[run_ts], id_counts[run_ts])
+    outcomes = ids.join(results, feed.DOCUMENT_KEY, "left").fillna({"outcome": "not_fetched"})
+    sitemap_counts = {run_ts: awaiting[run_ts] for run_ts in backlog.run_times}
+    return SitemapLoad(load, sitemap_counts, id_counts, outcomes.select(*feed.DOCUMENT_KEY, "outcome"))
+
+
+def load_sitemap_collections(
+    store: Store, sitemaps: DataFrame, lookups: DataFrame, site: str, namespace: str = STANDARD_NAMESPACE
+) -> SitemapLoad:
+    """`discover_ids` and `load_discovered` in one go, for collections whose lookups have all landed."""
+    return load_discovered(discover_ids(store, sitemaps, namespace), lookups, site)
+
+
+def _awaiting(store: Store) -> dict[datetime, int]:
+    """The collections that were discovered but not loaded, with their number of product sitemaps."""
+    return {datetime.fromisoformat(text): count for text, count in store.marks.get(_DISCOVERED, {}).items()}
+
+
+def _with_awaiting(store: Store, awaiting: dict[datetime, int]) -> Store:
+    return store.mark(_DISCOVERED, {run_ts.isoformat(): count for run_ts, count in awaiting.items()})
+
+
+def _discovered(store: Store, run_times: Sequence[datetime]) -> DataFrame:
+    days = {run_ts.date() for run_ts in run_times}
+    return store.read_days(DISCOVERED_IDS, days).where(is_one_of("run_ts", run_times))
 
 
 def _rows_per_collection(rows: DataFrame, run_times: Sequence[datetime]) -> dict[datetime, int]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,24 @@ from shelfpulse.schemas import (
     Table,
 )
 from shelfpulse.session import concurrently, materialize
-from shelfpulse.sources.store import Store, Write, append, checked, days_in, replace
+from shelfpulse.sources.store import Store, Write, append, checked, days_in, replace, replace_days
 
 _GREATEST_ID = "greatest_price_id"
 
 
+class LateMerge(NamedTuple):
+    """Late observations set into the history: those that are `added`, and the `history` around them afterwards.
+
+    `corrections` lists what that does to the change log, and `log_write` applies them.
+    """
+
+    added: DataFrame
+    history: DataFrame
+    timeline: Timeline
+    corrections: DataFrame
+    log_write: Write
+
+
 def adopt_tables(spark: SparkSession, root: str, data_dir: str, tables: tuple[Table, ...] = CORE_TABLES) -> Store:
     """Start a store from the tables of a data folder.
 
@@ -134,6 +148,14 @@ def merge_late_observations(store: Store, late: DataFrame) -> tuple[Store, DataF
     get new ids. Changes are worked out again only for the period that the late rows span; the rest of the
     history is reduced to two rows per item before any shuffle. Returns the store and the corrections.
     """
+    merge = plan_late_merge(store, late)
+    if merge.added.isEmpty() and store.has(PRICE_CHANGES):
+        return store, merge.corrections
+    return stage_observations(store, merge.added, merge.log_write).commit(), merge.corrections
+
+
+def plan_late_merge(store: Store, late: DataFrame) -> LateMerge:
+    """Work out `merge_late_observations` without writing to the store. Only corrected days of the log are replaced."""
     late = materialize(counted_observations(checked(PRICES, late)))
     stored, greatest_id = concurrently(
         store.spark,
@@ -145,10 +167,16 @@ def merge_late_observations(store: Store, late: DataFrame) -> tuple[Store, DataF
     timeline = Timeline.of(merged)
     redone = materialize(changes_among(merged, timeline))
     corrections = materialize(log_corrections(changes_among(stored, timeline), redone))
-    if added.isEmpty() and store.has(PRICE_CHANGES):
-        return store, corrections
 
-    log = store.read(PRICE_CHANGES) if store.has(PRICE_CHANGES) else change_log(store.read(PRICES))
-    rewritten = redone.join(corrections, CHANGE_KEY, "left_semi")
-    corrected = log.join(corrections, CHANGE_KEY, "left_anti").unionByName(rewritten)
-    return stage_observations(store, added, replace(PRICE_CHANGES, corrected)).commit(), corrections
+    def corrected(log: DataFrame) -> DataFrame:
+        rewritten = redone.join(corrections, CHANGE_KEY, "left_semi")
+        return log.join(corrections, CHANGE_KEY, "left_anti").unionByName(rewritten)
+
+    if not store.has(PRICE_CHANGES):
+        log_write = replace(PRICE_CHANGES, corrected(change_log(store.read(PRICES))))
+    elif store.days(PRICE_CHANGES) is None:
+        log_write = replace(PRICE_CHANGES, corrected(store.read(PRICE_CHANGES)))
+    else:
+        days = days_in(PRICE_CHANGES, corrections)
+        log_write = replace_days(PRICE_CHANGES, corrected(store.read_days(PRICE_CHANGES, days)), days)
+    return LateMerge(added, merged, timeline, corrections, log_write)

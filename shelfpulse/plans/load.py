@@ -131,7 +131,7 @@ def stage_load(store: Store, documents: DataFrame, backlog: Backlog) -> Load:
         append(RUNS, literal_rows(spark, backlog.runs, RUNS.ddl)),
         append(PRICE_CHANGES, log_entries(observations)),
         append(REJECTED_ITEMS, catalog.rejected_items(items)),
-        *_product_writes(store, observations.withColumnRenamed("observed_at", "run_ts")),
+        *product_writes(store, observations.withColumnRenamed("observed_at", "run_ts")),
         *category_changes,
     ]
     staged, reports = concurrently(
@@ -143,7 +143,12 @@ def stage_load(store: Store, documents: DataFrame, backlog: Backlog) -> Load:
 
 
 def category_writes(store: Store, documents: DataFrame) -> list[Write]:
-    """Register the documents' unseen paths, link their items, and set broken stored links aside."""
+    """Register the documents' unseen paths, link their items, and set broken stored links aside.
+
+    A store that has links but no categories is refused, because all of its links would look broken.
+    """
+    if not store.has(CATEGORIES) and not store.read(PRODUCT_CATEGORIES).isEmpty():
+        raise ValueError(f"{store.root} has category links but no categories; adopt or migrate those first")
     stored = store.read(CATEGORIES)
     categories = upsert_categories(stored, distinct_paths(documents))
     # Links are checked against the stored categories, so a dangling id cannot come to mean a new path.
@@ -156,8 +161,9 @@ def category_writes(store: Store, documents: DataFrame) -> list[Write]:
     ]
 
 
-def _product_writes(store: Store, kept: DataFrame) -> list[Write]:
-    products = catalog.upsert_products(store.read(PRODUCTS), kept)
+def product_writes(store: Store, kept: DataFrame, late: bool = False) -> list[Write]:
+    """Upsert items, and index the new ones if the store has a search index."""
+    products = catalog.upsert_products(store.read(PRODUCTS), kept, late)
     writes = [replace(PRODUCTS, products.drop("is_new"))]
     if store.has(SEARCH_INDEX):
         # Names are frozen at first sight, so only new items need indexing.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import legacy
-from shelfpulse.operators.categories import LINK
+from shelfpulse.operators.categories import LINK, with_levels
 from shelfpulse.schemas import (
+    CATEGORIES,
+    ITEM,
+    LEGACY_ORPHANS,
     LEGACY_PRICES,
     PRICES,
     PRODUCT_CATEGORIES,
@@ -19,15 +24,22 @@ from shelfpulse.schemas import (
 from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store, append
 
+log = logging.getLogger(__name__)
+
 _MIGRATED = "migrated"
 
 
-def migrate_legacy_store(store: Store, prices: DataFrame, products: DataFrame, links: DataFrame) -> Store:
+def migrate_legacy_store(
+    store: Store, prices: DataFrame, products: DataFrame, links: DataFrame, categories: DataFrame | None = None
+) -> Store:
     """Fill a new store, in one commit, from the older store's observations, items and category links.
 
     Rows that cannot be keyed or dated, and item rows that contradict each other, are set aside with their
     original values and a reason. Running it again changes nothing. The observations keep their ids, so to
     add them to a store in use, which has ids of its own, use `merge_late_observations` instead.
+
+    Items whose observations migrate without them are listed in `legacy_orphans`. Without the `categories` that the
+    links point to, the store takes no load until it has adopted them.
     """
     if store.marks.get(_MIGRATED):
         return store
@@ -42,7 +54,18 @@ def migrate_legacy_store(store: Store, prices: DataFrame, products: DataFrame, l
         append(REJECTED_LEGACY_PRICES, faulty_prices),
         append(PRODUCTS, legacy.with_parsed_dates(items.where("outcome = 'new'").drop("outcome"))),
         append(REJECTED_LEGACY_PRODUCTS, items.where("outcome <> 'new'").withColumnRenamed("outcome", "reason")),
+        append(LEGACY_ORPHANS, _orphans(legacy.accepted_prices(prices), items)),
         append(PRODUCT_CATEGORIES, links.select(*LINK).dropna().distinct()),
         append(REJECTED_LINKS, unkeyed_links.withColumn("reason", F.lit("null_key"))),
+        *([] if categories is None else [append(CATEGORIES, with_levels(categories))]),
     )
+    for reason, rows in staged.read(LEGACY_ORPHANS).groupBy("reason").sum("price_rows").collect():
+        log.warning("%d observations were migrated without their item: %s", rows, reason)
     return staged.mark(_MIGRATED, True).commit()
+
+
+def _orphans(prices: DataFrame, items: DataFrame) -> DataFrame:
+    """The observed items that are not migrated, because their rows are in 'conflict' or they are an 'unknown_item'."""
+    observed = prices.groupBy(*ITEM).agg(F.count("*").alias("price_rows"))
+    outcomes = items.select(*ITEM, F.col("outcome").alias("reason")).distinct()
+    return observed.join(outcomes, ITEM, "left").fillna({"reason": "unknown_item"}).where("reason <> 'new'")

@@ -104,6 +104,11 @@ def _window_moments(
     return window_moments(prices, ends, windows, moved_from)
 
 
+def last_refresh(store: Store) -> datetime | None:
+    """The time as of which volatility was refreshed last, if it ever was."""
+    return datetime.fromisoformat(store.marks[_STANDING]["end"]) if _STANDING in store.marks else None
+
+
 def owe_refreshes(store: Store, run_times: Sequence[datetime]) -> Store:
     """Note runs whose refresh is still to come, so that it is not lost if the job stops after loading them."""
     return store.mark(_OWED, [run_ts.isoformat() for run_ts in (*owed_refreshes(store), *run_times)])

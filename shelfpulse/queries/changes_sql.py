@@ -48,12 +48,13 @@ WITH lives AS (
     SELECT sku, ean, min(observed_at) AS first_at, first(price ORDER BY observed_at, id) AS new_price,
         max(observed_at) AS last_at, last(price ORDER BY observed_at, id) AS last_price
     FROM prices WHERE price > 0 GROUP BY sku, ean),
+members AS (SELECT * FROM lives JOIN ({ITEM_IDENTITY_GROUPS}) USING (sku, ean)),
 successions AS (
-    SELECT sku, ean, first_at AS observed_at, lag(sku) OVER good AS old_sku, lag(ean) OVER good AS old_ean,
-        lag(last_price) OVER good AS old_price, new_price
-    FROM lives JOIN ({ITEM_IDENTITY_GROUPS}) USING (sku, ean)
-    WINDOW good AS (PARTITION BY group_sku, group_ean ORDER BY first_at, sku, ean)
-    QUALIFY lag(last_at) OVER good < first_at)
+    SELECT n.sku, n.ean, n.first_at AS observed_at, o.sku AS old_sku, o.ean AS old_ean, o.last_price AS old_price,
+        n.new_price
+    FROM members n JOIN members o USING (group_sku, group_ean)
+    WHERE o.last_at < n.first_at
+    QUALIFY row_number() OVER (PARTITION BY n.sku, n.ean ORDER BY o.last_at DESC, o.sku DESC, o.ean DESC) = 1)
 SELECT *, {percent("new_price - old_price", "old_price")} AS change_percent
 FROM successions WHERE new_price <> old_price
 """

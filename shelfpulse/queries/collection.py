@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import collection_times
-from shelfpulse.operators import audits, feed, sitemaps
+from shelfpulse.operators import audits, feed, profile, sitemaps
 from shelfpulse.plans import collect
 from shelfpulse.queries.settings import site, sitemap_namespace
 from shelfpulse.schemas import (
@@ -60,6 +60,15 @@ def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_table(rejects, work_folder(spark, "rejected_products")).drop("raw")
 
 
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key path and value type in the raw feed, per collection, with how many products have it.
+
+    A path that vanishes or changes its type between collections is a format change, which extraction would
+    otherwise turn into nulls without a word.
+    """
+    return profile.schema_profile(read_table(spark, data_dir, SEARCH_RESPONSES))
+
+
 def extract_item_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the collected catalog, with all its fields and its first seller's offer.
 

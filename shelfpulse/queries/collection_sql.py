@@ -112,6 +112,23 @@ REJECTED_PRODUCTS = f"""
 SELECT run_ts, page, pos, found_id AS product_id, reason FROM {_PAGE_ELEMENTS} WHERE reason IS NOT NULL
 """
 
+FEED_SCHEMA_PROFILE = f"""
+WITH RECURSIVE taken AS (SELECT * FROM {_PAGE_ELEMENTS} WHERE json_type(product) = 'OBJECT'),
+walked AS (
+    SELECT run_ts, page, pos, '$' AS key_path, product AS node FROM taken
+    UNION ALL
+    SELECT run_ts, page, pos,
+        key_path || coalesce('.' || unnest(json_keys(node)), '[]'),
+        unnest(CASE WHEN json_type(node) = 'OBJECT' THEN node -> '$.*' ELSE node -> '$[*]' END)
+    FROM walked)
+SELECT run_ts, key_path,
+    CASE WHEN json_type(node) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(json_type(node))
+        WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE 'number' END AS value_type,
+    count(*) AS value_count, count(DISTINCT (page, pos)) AS product_count,
+    product_count / (SELECT count(*) FROM taken WHERE taken.run_ts = walked.run_ts) AS product_share
+FROM walked WHERE key_path <> '$' GROUP BY run_ts, key_path, value_type
+"""
+
 SELLER_PRICE_GAP = f"""
 WITH offers AS (
     SELECT *, {_money("seller", "$.commertialOffer.Price")} AS rival_price

@@ -9,8 +9,9 @@ from shelfpulse.functions.clock import collection_times, is_after, newest
 from shelfpulse.functions.identifiers import LEVELS
 from shelfpulse.functions.offers import change_percent, price_changed
 from shelfpulse.operators import audits, catalog, categories
-from shelfpulse.plans import load
-from shelfpulse.plans.collect import load_sitemap_collections
+from shelfpulse.operators.joins import lookup
+from shelfpulse.plans import late, load
+from shelfpulse.plans.collect import discover_ids, load_discovered, load_sitemap_collections
 from shelfpulse.plans.history import latest_prices
 from shelfpulse.plans.scheduled import run_schedule
 from shelfpulse.queries.settings import site, sitemap_namespace, working_store
@@ -29,7 +30,7 @@ from shelfpulse.schemas import (
 )
 from shelfpulse.session import materialize, work_folder
 from shelfpulse.sources.store import Store, replace
-from shelfpulse.sources.tables import read_table, read_tables
+from shelfpulse.sources.tables import literal_rows, read_table, read_tables
 
 
 def load_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,50 @@ def load_sitemap_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.withColumn("changed", price_changed("old_price", "price"))
 
 
+def discover_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sitemap route in its two stages, and tell what became of every discovered product id.
+
+    Discovery stores the fetcher's work list without using up the run, and is repeated here as a retry would. The
+    load starts apart from it and works from the stored ids. An id without a lookup is 'not_fetched'.
+    """
+    sitemaps, lookups = read_tables(spark, data_dir, SITEMAP_RESPONSES, LOOKUP_RESPONSES)
+    root = working_store(spark, data_dir).root
+    for _ in range(2):
+        discover_ids(Store.open(spark, root), sitemaps, sitemap_namespace(spark))
+    loaded = load_discovered(Store.open(spark, root), lookups, site(spark))
+    counts = loaded.load.observations.groupBy("run_id", "product_id").agg(
+        F.count("*").alias("loaded_items"), F.count_if(price_changed("old_price", "price")).alias("changed_items")
+    )
+    runs = literal_rows(spark, [run[:2] for run in loaded.load.runs], "run_id bigint, run_ts timestamp")
+    return (
+        lookup(loaded.outcomes, runs, ["run_ts"])
+        .join(counts, ["run_id", "product_id"], "left")
+        .select("run_ts", "product_id", "run_id", "outcome", "loaded_items", "changed_items")
+        .fillna(0)
+    )
+
+
+def load_late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshots that landed after newer runs, and list each added observation between its neighbours.
+
+    `changed` and `next_changed` are the two entries of the change log that it decides. The seen-dates are the
+    item's after the load, which a late sighting can only widen.
+    """
+    loaded = late.load_late_snapshots(working_store(spark, data_dir), read_table(spark, data_dir, CATALOG_SNAPSHOTS))
+    return loaded.observations.join(loaded.store.read(PRODUCTS), ITEM).select(
+        "run_id",
+        "observed_at",
+        *ITEM,
+        *catalog.OFFER,
+        "old_price",
+        "next_price",
+        price_changed("old_price", "price").alias("changed"),
+        price_changed("price", "next_price").alias("next_changed"),
+        "first_seen",
+        "last_seen",
+    )
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twice-daily job over the landed feed, and return the metrics with each item's latest price.
 

@@ -1,6 +1,6 @@
 """The loading results in DuckDB SQL."""
 
-from shelfpulse.queries.collection_sql import COLLECTED, LOOKED_UP, SITEMAP_PRODUCT_IDS, items_of
+from shelfpulse.queries.collection_sql import COLLECTED, LOOKED_UP, LOOKUP_OUTCOMES, SITEMAP_PRODUCT_IDS, items_of
 from shelfpulse.queries.shared_sql import counted, latest, metrics, percent
 
 SNAPSHOT_ITEMS = """(
@@ -49,6 +49,39 @@ FROM {_COMPARED}
 _LISTED_LOOKUPS = f"(SELECT * FROM {LOOKED_UP} JOIN ({SITEMAP_PRODUCT_IDS}) USING (run_ts, product_id))"
 LOAD_SITEMAP_COLLECTION = f"{with_load('sitemap_responses', items_of(_LISTED_LOOKUPS))} SELECT * FROM {_COMPARED}"
 
+DISCOVER_THEN_LOAD = f"""{with_load("sitemap_responses", items_of(_LISTED_LOOKUPS))}
+SELECT run_ts, product_id, run_id, coalesce(tried.outcome, 'not_fetched') AS outcome, count(sku) AS loaded_items,
+    count(*) FILTER (changed) AS changed_items
+FROM ({SITEMAP_PRODUCT_IDS})
+JOIN new_runs USING (run_ts)
+LEFT JOIN {LOOKUP_OUTCOMES} tried USING (run_ts, product_id)
+LEFT JOIN {_COMPARED} USING (run_id, product_id)
+GROUP BY ALL
+"""
+
+LOAD_LATE_SNAPSHOTS = f"""
+WITH late_runs AS (
+    SELECT run_ts, (SELECT max(id) FROM runs) + row_number() OVER (ORDER BY run_ts) AS run_id
+    FROM (SELECT run_ts FROM catalog_snapshots EXCEPT SELECT run_ts FROM runs)
+    WHERE run_ts < (SELECT max(run_ts) FROM runs)),
+loaded AS (
+    SELECT run_id, observed_at, sku, ean, price, list_price, available
+    FROM (SELECT *, run_ts AS observed_at FROM {kept(SNAPSHOT_ITEMS)} JOIN late_runs USING (run_ts))
+    ANTI JOIN prices USING (sku, ean, observed_at)),
+history AS (
+    SELECT id, sku, ean, price, observed_at FROM prices UNION ALL SELECT 0, sku, ean, price, observed_at FROM loaded),
+neighbours AS (
+    SELECT sku, ean, observed_at, lag(price) OVER in_time AS old_price, lead(price) OVER in_time AS next_price
+    FROM {counted("history")} WINDOW in_time AS (PARTITION BY sku, ean ORDER BY observed_at))
+SELECT loaded.*, old_price, next_price, (price <> old_price) IS TRUE AS changed,
+    (price <> next_price) IS TRUE AS next_changed,
+    CASE WHEN p.sku IS NULL OR p.first_seen IS NOT NULL THEN least(p.first_seen, min(observed_at) OVER item) END
+        AS first_seen,
+    greatest(p.last_seen, max(observed_at) OVER item) AS last_seen
+FROM loaded JOIN neighbours USING (sku, ean, observed_at) LEFT JOIN products p USING (sku, ean)
+WINDOW item AS (PARTITION BY sku, ean)
+"""
+
 SCHEDULED_REFRESH = f"""{with_load("search_responses", items_of(COLLECTED))}
 SELECT fresh.*, price AS latest_price FROM {METRICS_AFTER_LOAD} fresh JOIN {latest("history")} USING (sku, ean)
 """

@@ -1,6 +1,6 @@
 """The maintenance results in DuckDB SQL."""
 
-from shelfpulse.queries.shared_sql import DAY, change_log
+from shelfpulse.queries.shared_sql import DAY, change_log, metrics
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 
@@ -22,11 +22,38 @@ SELECT table_name, size AS store_rows, size AS database_rows,
     CAST(0 AS BIGINT) AS only_in_store, CAST(0 AS BIGINT) AS only_in_database
 FROM (
     SELECT 'runs' AS table_name, count(*) AS size FROM runs
-    UNION ALL SELECT 'prices', count(*) FROM prices
+    UNION ALL SELECT 'prices', count(*) FROM prices SEMI JOIN products USING (sku, ean)
     UNION ALL SELECT 'products', count(*) FROM products
     UNION ALL SELECT 'categories', count(*) FROM categories
     UNION ALL SELECT 'product_categories', count(DISTINCT (sku, ean, category_id)) FROM product_categories
-        WHERE sku IS NOT NULL AND ean IS NOT NULL AND category_id IS NOT NULL)
+        WHERE sku IS NOT NULL AND ean IS NOT NULL AND category_id IN (SELECT id FROM categories))
+"""
+
+_ITEMS = "count(DISTINCT (sku, ean))"
+
+PUBLISH_SERVING_TABLES = f"""
+WITH served AS (SELECT * FROM prices SEMI JOIN products USING (sku, ean)),
+links AS (
+    SELECT sku, ean,
+        CASE WHEN sku IS NULL OR ean IS NULL OR category_id IS NULL THEN 'null_key'
+            WHEN category_id NOT IN (SELECT id FROM categories) THEN 'unknown_category'
+            WHEN row_number() OVER (PARTITION BY sku, ean, category_id) > 1 THEN 'duplicate_key' END AS reason
+    FROM product_categories)
+SELECT * REPLACE (CAST(price_total AS DECIMAL(28, 4)) AS price_total) FROM (
+    SELECT 'prices' AS table_name, 'published' AS outcome, count(*) AS row_count, {_ITEMS} AS item_count,
+        sum(price) AS price_total, coalesce(max(id), 0) + 1 AS next_id FROM served
+    UNION ALL SELECT 'prices', 'unknown_item', count(*), {_ITEMS}, sum(price), NULL
+        FROM prices ANTI JOIN products USING (sku, ean) HAVING count(*) > 0
+    UNION ALL SELECT 'runs', 'published', count(*), NULL, NULL, coalesce(max(id), 0) + 1 FROM runs
+    UNION ALL SELECT 'categories', 'published', count(*), NULL, NULL, coalesce(max(id), 0) + 1 FROM categories
+    UNION ALL SELECT 'products', 'published', count(*), {_ITEMS}, NULL, NULL FROM products
+    UNION ALL SELECT 'product_categories', 'published', count(*), {_ITEMS}, NULL, NULL FROM links WHERE reason IS NULL
+    UNION ALL SELECT 'product_categories', reason, count(*), {_ITEMS}, NULL, NULL FROM links
+        WHERE reason IS NOT NULL GROUP BY reason
+    UNION ALL SELECT 'price_changes', 'published', count(*), {_ITEMS}, sum(new_price), count(*) + 1
+        FROM {change_log("served")}
+    UNION ALL SELECT 'volatility_metrics', 'published', count(*), {_ITEMS}, NULL, NULL
+        FROM {metrics("SELECT max(observed_at) FROM served", "served")})
 """
 
 MIGRATE_LEGACY_STORE = f"""

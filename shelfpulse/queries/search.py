@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import identity, search, similarity
-from shelfpulse.operators.observations import latest_observations
 from shelfpulse.operators.requests import searches
 from shelfpulse.plans.refresh import build_search_index
 from shelfpulse.queries.settings import working_store
@@ -34,7 +33,7 @@ def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
     `search_best_matches`.
     """
     products, prices = read_tables(spark, data_dir, PRODUCTS, PRICES)
-    return search.search_results(*_searches_and_index(spark, data_dir), products, latest_observations(prices))
+    return search.search_results(*_searches_and_index(spark, data_dir), products, prices)
 
 
 def search_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The matches are cut to 200 before they are sorted, and unpriced items come last in both price orders.
     """
     products, prices = read_tables(spark, data_dir, PRODUCTS, PRICES)
-    return search.result_pages(*_searches_and_index(spark, data_dir), products, latest_observations(prices))
+    return search.result_pages(*_searches_and_index(spark, data_dir), products, prices)
 
 
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfpulse.functions.moments import STATISTICS
 from shelfpulse.operators import volatility
 from shelfpulse.operators.categories import item_paths
 from shelfpulse.operators.history import plausible_prices
 from shelfpulse.operators.observations import end_of_history
 from shelfpulse.operators.requests import product_visits
 from shelfpulse.plans import refresh
+from shelfpulse.plans.history import rebuild_change_log
 from shelfpulse.queries.settings import working_store
-from shelfpulse.schemas import API_REQUESTS, CATEGORIES, PRICES, PRODUCT_CATEGORIES, PRODUCTS, VOLATILITY_METRICS
+from shelfpulse.schemas import API_REQUESTS, CATEGORIES, ITEM, PRICES, PRODUCT_CATEGORIES, PRODUCTS, VOLATILITY_METRICS
+from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import read_table, read_tables
+from shelfpulse.tracker import Tracker
 
 
 def _metrics(spark: SparkSession, data_dir: str, windows: Sequence[int] = volatility.WINDOWS) -> DataFrame:
@@ -36,11 +41,29 @@ def refresh_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `computed_at` tells which refresh a row is from. The second one reads only what entered or left a window.
     """
-    store = working_store(spark, data_dir, PRICES)
+    return _refreshed_twice(working_store(spark, data_dir, PRICES)).read(VOLATILITY_METRICS)
+
+
+def _refreshed_twice(store: Store) -> Store:
     now = end_of_history(store.read(PRICES))
     for as_of in (now - timedelta(days=14), now):
         store = refresh.refresh_volatility(store, as_of).store
-    return store.read(VOLATILITY_METRICS)
+    return store
+
+
+def rank_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the metrics and the change log, and serve the volatility and the changes boards from those alone.
+
+    This is how the web site is answered: no observation is read. Each board has 50 places, volatility one per
+    window. A metric that the last refresh could not recompute still ranks, and is marked `stale`.
+    """
+    tracker = Tracker(rebuild_change_log(_refreshed_twice(working_store(spark, data_dir, PRICES, PRODUCTS))))
+    boards = tracker.price_changes().withColumnRenamed("observed_at", "as_of").withColumn("board", F.lit("changes"))
+    for days in volatility.WINDOWS:
+        board = tracker.most_volatile(days).withColumns({"board": F.lit("volatility"), "window_days": F.lit(days)})
+        boards = boards.unionByName(board.withColumnRenamed("computed_at", "as_of"), allowMissingColumns=True)
+    figures = ["as_of", "stale", *STATISTICS, "old_price", "new_price", "change_percent"]
+    return boards.select("board", "window_days", "place", *ITEM, "name", "brand", "image", "url", *figures)
 
 
 def top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +94,8 @@ def item_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per visited item and window with enough prices, shortest window first.
     """
-    visits = product_visits(read_table(spark, data_dir, API_REQUESTS))
-    return volatility.item_volatility(_metrics(spark, data_dir), visits)
+    prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
+    return volatility.item_volatility(prices, product_visits(requests), end_of_history(prices))
 
 
 def volatility_cards(spark: SparkSession, data_dir: str) -> DataFrame:

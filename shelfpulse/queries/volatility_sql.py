@@ -1,5 +1,6 @@
 """The volatility results in DuckDB SQL."""
 
+from shelfpulse.queries.changes_sql import RECENT_PRICE_CHANGES
 from shelfpulse.queries.history_sql import PRICE_OUTLIERS
 from shelfpulse.queries.shared_sql import DAY, ITEM_PATHS, NOW, STATISTICS, WINDOWS, metrics, money_text
 
@@ -8,6 +9,17 @@ VOLATILITY_METRICS = f"SELECT * FROM {metrics()}"
 _TWO_REFRESHES = f"SELECT {NOW} - to_hours(24 * 14) UNION ALL SELECT {NOW}"
 REFRESH_VOLATILITY = f"SELECT * FROM {metrics(_TWO_REFRESHES)}"
 
+RANK_STORED_TABLES = f"""
+SELECT 'volatility' AS board, window_days,
+    CAST(row_number() OVER (PARTITION BY window_days ORDER BY cv DESC NULLS LAST, sku, ean) AS INT) AS place,
+    sku, ean, name, brand, image, url, computed_at AS as_of, computed_at <> {NOW} AS stale,
+    stddev_price, mean_price, cv, sample_size
+FROM ({REFRESH_VOLATILITY}) JOIN products USING (sku, ean)
+QUALIFY place <= 50
+UNION ALL BY NAME
+SELECT 'changes' AS board, observed_at AS as_of, * EXCLUDE (observed_at) FROM ({RECENT_PRICE_CHANGES})
+"""
+
 
 def _leaders(history: str = "prices") -> str:
     return f"""(

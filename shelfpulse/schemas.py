@@ -67,6 +67,7 @@ PRICE_CHANGES = Table(
     "price_changes",
     f"""sku string, ean string, observed_at timestamp, run_id bigint, old_price {MONEY}, new_price {MONEY},
     change_percent double""",
+    dated_by="observed_at",
 )
 
 VOLATILITY_METRICS = Table(
@@ -98,6 +99,8 @@ REJECTED_ITEMS = Table(
     dated_by="run_ts",
 )
 
+REJECTED_PRICES = Table("rejected_prices", f"{PRICES.ddl}, reason string")
+
 REJECTED_LINKS = Table("rejected_links", f"{PRODUCT_CATEGORIES.ddl}, reason string")
 
 # Landed by the fetcher and by the web site.
@@ -140,3 +143,5 @@ LEGACY_PRODUCTS = Table("legacy_products", f"{_ITEM_DETAILS}, first_seen string,
 REJECTED_LEGACY_PRICES = Table("rejected_legacy_prices", f"{LEGACY_PRICES.ddl}, reason string")
 
 REJECTED_LEGACY_PRODUCTS = Table("rejected_legacy_products", f"{LEGACY_PRODUCTS.ddl}, reason string")
+
+LEGACY_ORPHANS = Table("legacy_orphans", "sku string, ean string, price_rows bigint, reason string")

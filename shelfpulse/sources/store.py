@@ -150,6 +150,11 @@ class Store:
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         return self.read(table, lambda day: day in days)
 
+    def days(self, table: Table) -> list[date] | None:
+        """The days that a table has folders for, in order; None if some of its folders are not by day."""
+        days = {part.day for part in self.parts.get(table.name, [])}
+        return None if None in days else sorted(map(date.fromisoformat, days))
+
     def without(self, other: Store) -> Store:
         """A view for reading only the folders that this version has and `other` has not."""
         shared = {part for parts in other.parts.values() for part in parts}

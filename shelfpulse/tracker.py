@@ -15,11 +15,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import instant
+from shelfpulse.functions.clock import EPOCH, instant, newest
 from shelfpulse.functions.moments import STATISTICS
 from shelfpulse.operators import changes, offers, search, volatility
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.plans.history import latest_prices
+from shelfpulse.plans.refresh import last_refresh
 from shelfpulse.schemas import ITEM, PRICE_CHANGES, PRICES, PRODUCTS, SEARCH_INDEX, VOLATILITY_METRICS
 from shelfpulse.sources.store import Store
 
@@ -70,14 +71,28 @@ class Tracker:
         return series.select("ean", "price", "list_price", "available", "observed_at")
 
     def price_changes(self, limit: int = 50, direction: Literal["all", "up", "down"] = "all") -> DataFrame:
-        """The newest price changes. A `direction` filters these, and does not reach for older ones."""
-        recent = changes.recent_changes(self.store.read(PRICE_CHANGES), self.store.read(PRODUCTS), limit)
-        return recent if direction == "all" else recent.where(changes.direction() == direction)
+        """The newest price changes. A `direction` filters these, and does not reach for older ones.
+
+        Only the newest day of the log is opened, and then twice as many days until the page is full.
+        """
+        days, opened = self.store.days(PRICE_CHANGES) or [], 1
+        while True:
+            whole = opened >= len(days)
+            log = self.store.read(PRICE_CHANGES) if whole else self.store.read_days(PRICE_CHANGES, set(days[-opened:]))
+            recent = changes.recent_changes(log, self.store.read(PRODUCTS), limit)
+            if whole or recent.count() >= limit:
+                return recent if direction == "all" else recent.where(changes.direction() == direction)
+            opened *= 2
 
     def most_volatile(self, window_days: int = 30, limit: int = 50) -> DataFrame:
-        """The items with the highest stored cv. A window that is never refreshed gives no rows."""
+        """The items with the highest stored cv. A window that is never refreshed gives no rows.
+
+        An item that the last refresh could not recompute still ranks with its old figures, and is marked `stale`.
+        """
         metrics, products = self.store.read(VOLATILITY_METRICS), self.store.read(PRODUCTS)
-        return volatility.top_volatile(metrics, products, window_days, limit)
+        refreshed = last_refresh(self.store) or newest(metrics, "computed_at") or EPOCH
+        ranked = volatility.top_volatile(metrics, products, window_days, limit, also=["computed_at"])
+        return ranked.withColumn("stale", F.col("computed_at") != instant(refreshed))
 
     def item_volatility(self, sku: str, ean: str) -> DataFrame:
         """An item's stored metrics, shortest window first."""

@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from shelfpulse.operators import feed, sitemaps
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, LOOKUP_RESPONSES, SEARCH_RESPONSES, SITEMAP_RESPONSES
 from shelfpulse.sources.store import checked
@@ -131,3 +134,17 @@ def test_sitemap_ids_need_the_namespace_and_a_whole_document(spark):
     assert rows(ids, "product_id", "sitemap_count") == [("007", 2), ("2", 1)]
     listed = sitemaps.product_sitemaps(responses, NAMESPACE)
     assert rows(listed, "sitemap_url", "landed") == [(f"{SITE}/{name}", name != names[5]) for name in names]
+
+
+@pytest.mark.parametrize("tail", [',"end of body"] junk', ',{"end":""}] junk', ",{}", "]"])
+def test_a_body_cannot_forge_its_own_end(spark, tail):
+    forged = page(0, body='{"products":[{"productId":"1"}]}' + tail)
+    assert feed.page_elements(frame(spark, SEARCH_RESPONSES, [forged])).isEmpty()
+
+
+def test_a_page_too_large_to_parse_fails_loudly_unless_it_is_invalid_anyway(spark):
+    large = page(7, raw_product("1", description="x" * 21_000_000))
+    cut_short = {**large, "body": large["body"][:-1]}
+    assert feed.page_elements(frame(spark, SEARCH_RESPONSES, [cut_short])).isEmpty()
+    with pytest.raises(SparkRuntimeException, match='too large to parse.*"page":7'):
+        feed.page_elements(frame(spark, SEARCH_RESPONSES, [large])).count()

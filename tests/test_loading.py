@@ -12,6 +12,7 @@ from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.volatility import volatility_metrics
 from shelfpulse.plans import collect, scheduled
 from shelfpulse.plans.history import append_observations
+from shelfpulse.plans.late import load_late_snapshots
 from shelfpulse.plans.load import category_writes, find_backlog, load_snapshots, stage_load
 from shelfpulse.plans.refresh import refresh_volatility
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, PRICE_CHANGES, PRICES, PRODUCTS, RUNS, VOLATILITY_METRICS
@@ -216,3 +217,32 @@ def test_the_sitemap_route_loads_listed_products_once(spark, store):
     assert values(store.read(schemas.DISCOVERED_IDS), "product_id") == ["1", "2", "3"]
     assert rows(store.read(schemas.REJECTED_LOOKUPS), "product_id", "reason") == [("2", "items")]
     assert collect.load_sitemap_collections(store, *landed, SITE, NAMESPACE).load.store is store
+
+
+def test_discovery_leaves_the_run_open_until_the_lookups_have_landed(spark, store):
+    index = make.sitemap("sitemap.xml", "sitemap/product-1.xml", root="sitemapindex")
+    sitemaps = frame(spark, schemas.SITEMAP_RESPONSES, [index, make.sitemap("sitemap/product-1.xml", "a-1/p", "b-2/p")])
+    for namespace in ("urn:mistaken", NAMESPACE, NAMESPACE):
+        store = collect.discover_ids(store, sitemaps, namespace)
+    assert list(store.parts) == [schemas.DISCOVERED_IDS.name]
+    assert values(store.read(schemas.DISCOVERED_IDS), "product_id") == ["1", "2"]
+
+    answers = [make.answer(number, make.raw_product(number, make.raw_item(number))) for number in "123"]
+    lookups = frame(spark, schemas.LOOKUP_RESPONSES, answers)
+    store = collect.load_discovered(Store.open(spark, store.root), lookups, SITE).load.store
+    assert rows(store.read(PRICES), "sku", "run_id") == [("1", 1), ("2", 1)]
+    assert collect.load_discovered(store, lookups, SITE).load.store is store
+
+
+def test_late_snapshots_give_the_change_log_of_loading_in_order(store, four_snapshots):
+    store = load_snapshots(store, four_snapshots, [at(1), at(3)]).store
+    late = load_late_snapshots(store, four_snapshots, [at(0), at(2), at(2.5), at(3), at(4)])
+    assert late.runs == [(3, at(0)), (4, at(2)), (5, at(2.5))]
+    assert late.store.read(PRICES).count() == four_snapshots.count()
+    assert_same_table(late.store.read(PRICE_CHANGES), change_log(late.store.read(PRICES)))
+    assert rows(late.store.read(PRODUCTS), "sku", "first_seen", "last_seen")[:3] == [
+        ("absent between", seen(0), seen(2)),
+        ("moves", seen(0), seen(3)),
+        ("newcomer", seen(2), seen(3)),
+    ]
+    assert load_late_snapshots(late.store, four_snapshots).store is late.store

@@ -4,15 +4,15 @@ import pytest
 
 from shelfpulse import schemas
 from shelfpulse.operators.changes import change_log
-from shelfpulse.plans import exchange
+from shelfpulse.plans import exchange, serving
 from shelfpulse.plans.history import merge_late_observations, rebuild_change_log
 from shelfpulse.plans.load import load_snapshots
 from shelfpulse.plans.migrate import migrate_legacy_store
 from shelfpulse.queries.settings import trial_database
-from shelfpulse.schemas import PRICE_CHANGES, PRICES, PRODUCT_CATEGORIES, PRODUCTS
+from shelfpulse.schemas import CATEGORIES, PRICE_CHANGES, PRICES, PRODUCT_CATEGORIES, PRODUCTS
 from shelfpulse.sources.database import STAGING_ATTEMPTS, Database, StagingError
 from shelfpulse.sources.store import Store, append
-from tests.builders import document, frame, history, item, money, observation, product, seen, series, with_ids
+from tests.builders import at, document, frame, history, item, money, observation, product, seen, series, with_ids
 from tests.support import assert_same_table, rows, values
 
 
@@ -38,6 +38,23 @@ def test_migration_converts_what_it_can_and_keeps_the_rest_as_it_was(spark, stor
     assert migrate_legacy_store(Store.open(spark, store.root), *older).version == store.version
 
 
+def test_migrated_links_survive_the_next_load_and_orphans_are_reported(spark, store, tmp_path):
+    observed = [{"sku": sku, "ean": "e", "observed_at": "2025-03-01 00:00:00"} for sku in "1223"]
+    older = (
+        frame(spark, schemas.LEGACY_PRICES, with_ids(observed)),
+        frame(spark, schemas.LEGACY_PRODUCTS, [product("1"), product("2", "one name"), product("2", "another")]),
+        frame(spark, PRODUCT_CATEGORIES, [{"sku": "1", "ean": "e", "category_id": 4}]),
+    )
+    snapshot = frame(spark, schemas.CATALOG_SNAPSHOTS, [document(1, "9", item("9"))])
+    store = migrate_legacy_store(store, *older, frame(spark, schemas.CATEGORIES, [{"id": 4, "category_path": "/A/"}]))
+    assert rows(store.read(schemas.LEGACY_ORPHANS)) == [("2", "e", 2, "conflict"), ("3", "e", 1, "unknown_item")]
+    assert rows(load_snapshots(store, snapshot).store.read(PRODUCT_CATEGORIES)) == [("1", "e", 4)]
+
+    without_categories = migrate_legacy_store(Store.open(spark, str(tmp_path / "other")), *older)
+    with pytest.raises(ValueError, match="no categories"):
+        load_snapshots(without_categories, snapshot)
+
+
 def test_migration_does_not_write_into_a_store_in_use(store):
     older = [store.read(table) for table in (schemas.LEGACY_PRICES, schemas.LEGACY_PRODUCTS, PRODUCT_CATEGORIES)]
     with pytest.raises(FileExistsError):
@@ -50,7 +67,10 @@ def test_late_observations_correct_the_change_log_once(spark, store):
     between = [observation("moved", 3, 99), observation("moved", 3, 11), observation("hidden", 3, None)]
     late = history(spark, [*between, observation("known", 2, 77)])
 
+    before = store
     store, corrections = merge_late_observations(store, late)
+    assert before.without(store).days(PRICE_CHANGES) == [at(4).date()]
+    assert store.without(before).days(PRICE_CHANGES) == [at(3).date(), at(4).date()]
     assert rows(corrections.drop("ean")) == [
         ("hidden", seen(4), "delete", None, None, 10),
         ("moved", seen(3), "insert", 10, 11, None),
@@ -94,6 +114,50 @@ def test_an_existing_table_keeps_its_own_column_names(spark):
     assert_same_table(exchange.read_database(database)[PRICE_CHANGES], log)
 
 
+def test_publishing_fits_foreign_keys_column_names_and_sequences(spark, store):
+    database = trial_database(spark)
+    database.execute(
+        """CREATE TABLE "products" ("sku" VARCHAR(9), "ean" VARCHAR(9), "last_seen" TIMESTAMP,
+        PRIMARY KEY ("sku", "ean"))""",
+        """CREATE TABLE "prices" ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "sku" VARCHAR(9),
+        "ean" VARCHAR(9), "timestamp" TIMESTAMP, FOREIGN KEY ("sku", "ean") REFERENCES "products")""",
+    )
+    prices = history(spark, [observation("known", 0, 5), observation("orphan", 0, 6)])
+    first = store.stage(append(PRICES, prices), append(PRODUCTS, frame(spark, PRODUCTS, [product("known")]))).commit()
+
+    def set_aside() -> list[tuple]:
+        return rows(Store.open(spark, exchange.unpublished_path(store)).read(schemas.REJECTED_PRICES), "sku", "reason")
+
+    exchange.publish_store(first, database)
+    assert set_aside() == [("orphan", "unknown_item")]
+    snapshot = frame(spark, schemas.CATALOG_SNAPSHOTS, [document(1, "1", item("known"), item("orphan"))])
+    exchange.publish_store(load_snapshots(first, snapshot).store, database, since=first)
+    assert set_aside() == []
+    assert values(database.read(PRODUCTS, "sku"), "last_seen") == [seen(1)] * 2
+
+    database.execute('INSERT INTO "prices" ("timestamp") SELECT "timestamp" FROM "runs"')
+    assert database.read(PRICES, "id").count() == 5
+
+
+def test_a_long_key_is_published(spark):
+    database, products = trial_database(spark), frame(spark, PRODUCTS, [product("9" * 3000)])
+    database.publish(PRODUCTS, products, schemas.ITEM)
+    assert_same_table(database.read(PRODUCTS, "sku"), products)
+
+
+def test_serving_tables_appear_whole_once_or_not_at_all(spark, store, tmp_path):
+    target, twins = str(tmp_path / "serving"), [{"id": number, "category_path": "/A/"} for number in (1, 2)]
+    prices, products = history(spark, series("1", [5, 6, 7])), frame(spark, PRODUCTS, [product("1")])
+    store = store.stage(append(PRICES, prices), append(PRODUCTS, products))
+    published = serving.publish_serving_tables(store, target)
+    assert rows(published.read(serving.SERVED_CHANGES), "id", "timestamp") == [(1, seen(1)), (2, seen(2))]
+    assert serving.publish_serving_tables(store, target).version == published.version
+
+    with pytest.raises(serving.KeyViolation, match="category_path"):
+        serving.publish_serving_tables(store.stage(append(CATEGORIES, frame(spark, CATEGORIES, twins))), target)
+    assert Store.open(spark, target).version == published.version
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_staged_anew(spark, monkeypatch):
     write, disturbed = Database._write, iter(range(STAGING_ATTEMPTS + 1))
 

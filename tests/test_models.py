@@ -89,7 +89,8 @@ def test_a_feed_error_is_not_forecast_to_last(spark):
 
 def test_the_forecast_learns_from_weeks_long_past(spark):
     weekly_dips = [row for number in range(20) for row in series(f"old{number}", ([10] * 6 + [8]) * 5, start=1)]
-    forecasts = forecast.forecast_prices(history(spark, weekly_dips + series("new", [10] * 13 + [8], start=127)), at(140))
+    dipping_now = series("new", [10] * 13 + [8], start=127)
+    forecasts = forecast.forecast_prices(history(spark, weekly_dips + dipping_now), at(140))
     assert values(forecasts, "forecast_price") == [pytest.approx(10, abs=0.1)]
 
 

@@ -1,5 +1,7 @@
 """Volatility, changes, offers and histories on cases small enough to work out by hand."""
 
+import random
+
 import pytest
 
 from shelfpulse.operators import changes, market, offers, volatility
@@ -11,6 +13,7 @@ from tests.builders import MISSING, at, frame, history, observation, product, se
 from tests.support import rows, values
 
 SECOND = 1 / 86400
+GROUPS_DDL = "sku string, ean string, group_sku string, group_ean string, group_size int"
 
 
 def test_volatility_windows_and_samples(spark):
@@ -60,9 +63,38 @@ def test_directions_split_the_page_and_not_the_log(spark):
 def test_a_relisting_reveals_a_change_only_after_the_older_item_ended(spark):
     prices = [*series("first", [9, 10, 0]), *series("second", [12, 13], start=2), *series("beside", [20], start=3)]
     members = [(sku, "e", "beside", "e", 3) for sku in ("first", "second", "beside")]
-    groups = literal_rows(spark, members, "sku string, ean string, group_sku string, group_ean string, group_size int")
+    groups = literal_rows(spark, members, GROUPS_DDL)
     hidden = changes.relisting_changes(history(spark, prices), groups)
-    assert rows(hidden, "old_sku", "sku", "observed_at", "change_percent") == [("first", "second", seen(2), 20)]
+    assert rows(hidden, "old_sku", "sku", "observed_at", "change_percent") == [
+        ("first", "beside", seen(3), 100),
+        ("first", "second", seen(2), 20),
+    ]
+
+
+def test_the_predecessor_is_the_member_that_ended_last_as_by_brute_force(spark):
+    source = random.Random(4)
+    lives = {"A": ("abc", 0, 1, 10), "B": ("abc", 0, 5, 50), "C": ("abc", 3, 4, 12)}
+    for number in range(300):
+        start = source.randrange(20)
+        lives[f"{number:03d}"] = (source.choice("000123456"), start, start + source.randrange(6), source.randint(1, 4))
+    expected = []
+    for sku, (group, start, _, price) in sorted(lives.items()):
+        ended = [(end, other, old) for other, (same, _, end, old) in lives.items() if same == group and end < start]
+        if ended and max(ended)[2] != price:
+            expected.append((sku, *max(ended)[1:], price))
+
+    prices = [observation(sku, day, price) for sku, (_, *days, price) in lives.items() for day in days]
+    groups = literal_rows(spark, [(sku, "e", life[0], "e", 2) for sku, life in lives.items()], GROUPS_DDL)
+    hidden = rows(changes.relisting_changes(history(spark, prices), groups), "sku", "old_sku", "old_price", "new_price")
+    assert hidden == expected and hidden[-1] == ("C", "A", 10, 12)
+
+
+def test_a_recent_change_can_follow_a_long_absence(spark):
+    prices = [observation("back", 0, 5), observation("back", 400, 6), observation("new", 400, 1)]
+    prices += series("steady", [1, 2, 3], start=399, step=0.5)
+    products = frame(spark, PRODUCTS, map(product, ["back", "new", "steady"]))
+    page = changes.recent_changes_in_history(history(spark, prices), products, limit=2)
+    assert rows(page, "place", "sku", "old_price") == [(1, "back", 5), (2, "steady", 2)]
 
 
 def test_the_list_price_is_shown_only_if_it_says_something(spark):

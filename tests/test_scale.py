@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators import joins, ranking
+from shelfpulse.operators import feed, joins, ranking, sitemaps
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.joins import lookup, salted_join
-from shelfpulse.queries import collection, history, history_sql, offers, search, search_sql, volatility
-from shelfpulse.schemas import PRICES
+from shelfpulse.queries import changes, collection, history, history_sql, offers, search, search_sql, volatility
+from shelfpulse.schemas import PRICES, SITEMAP_RESPONSES
 from shelfpulse.sources.tables import literal_rows, read_table
+from tests.builders import NAMESPACE
 from tests.support import assert_same_table, in_order, rows, run_sql, settings
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -130,3 +131,59 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, data_dir, capsys, query
     assert plan.count("parseJson") == 1
     assert not re.search(r"\) Exchange\nInput .*body#", plan)
     assert "Python" not in plan
+
+
+def test_sitemap_bodies_are_never_shuffled(spark, data_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(sitemaps.sitemap_product_ids(read_table(spark, data_dir, SITEMAP_RESPONSES), NAMESPACE), capsys)
+    assert "body#" in plan and not re.search(r"\) Exchange\nInput .*body#", plan)
+
+
+def test_failed_pages_are_dropped_by_the_scan(spark, data_dir, capsys):
+    filters = re.findall(r"PushedFilters: .*", plan_of(collection.search_page_products(spark, data_dir), capsys))
+    assert filters and all("EqualTo(status,200)" in pushed for pushed in filters)
+
+
+def test_collecting_parses_each_body_once(spark, data_dir, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), feed._with_products
+    counted = F.udf(lambda body: parsed.add(1) or body, "string").asNondeterministic()
+    monkeypatch.setattr(feed, "_with_products", lambda pages: parse(pages.withColumn("body", counted("body"))))
+    collection.collect_catalog(spark, data_dir)
+    assert parsed.value == run_sql(data_dir, "SELECT * FROM search_responses WHERE status = 200").num_rows
+
+
+def steps_above_prices(result: DataFrame, capsys) -> list[str]:
+    """The one scan of the price history in a plan, and then each step that its rows go through."""
+    result.explain()
+    steps = [re.match(r"([ :+-]*)(.*)", line).groups() for line in capsys.readouterr().out.splitlines()]
+    (scan,) = (place for place, (_, step) in enumerate(steps) if re.match(r"FileScan parquet \[[^]]*observed_at", step))
+    path = [steps[scan]]
+    for indent, step in reversed(steps[:scan]):
+        if len(indent) < len(path[-1][0]):
+            path.append((indent, step))
+    return [step for _, step in path]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        search.search_products,
+        search.search_result_pages,
+        volatility.item_volatility,
+        history.price_at_request,
+    ],
+)
+def test_prices_are_narrowed_to_the_wanted_items_before_their_first_shuffle(spark, data_dir, capsys, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = steps_above_prices(query(spark, data_dir), capsys)
+    assert re.match("BroadcastHashJoin .* LeftSemi", next(step for step in steps if re.search("Join|Exchange", step)))
+
+
+def test_recent_changes_read_the_recent_period_through_a_pushed_filter(spark, data_dir, capsys, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda self: plans.append(plan_of(self, capsys)) or checkpoint(self))
+    steps = steps_above_prices(changes.recent_price_changes(spark, data_dir), capsys)
+    filters = re.findall(r"PushedFilters: .*", "".join(plans))
+    assert filters and all("GreaterThanOrEqual(observed_at" in pushed for pushed in filters)
+    assert re.match("BroadcastHashJoin .* LeftSemi", next(step for step in steps if re.search("Join|Exchange", step)))

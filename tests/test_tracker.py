@@ -5,6 +5,7 @@ import json
 import pytest
 
 from shelfpulse import cli, schemas
+from shelfpulse.plans.history import rebuild_change_log
 from shelfpulse.plans.load import load_snapshots
 from shelfpulse.plans.refresh import build_search_index, refresh_volatility
 from shelfpulse.schemas import PRICES, PRODUCTS
@@ -70,6 +71,18 @@ def test_changes_and_volatility_come_from_the_stored_tables(tracker):
     assert column(tracker.item_volatility("9", "e"), "window_days") == [7, 30, 90]
 
 
+def test_stale_metrics_still_rank_and_only_the_newest_days_of_the_log_are_opened(spark, store):
+    prices = history(spark, [*series("ended", [1, 9] * 5, step=0.5), *series("going", [5, 6] * 30, step=0.5)])
+    products = frame(spark, PRODUCTS, map(product, ["ended", "going"]))
+    store = store.stage(append(PRICES, prices), append(PRODUCTS, products))
+    tracker = Tracker(rebuild_change_log(refresh_volatility(store, at(5), at(30)).store))
+    assert [(row.sku, row.stale) for row in tracker.most_volatile(7).collect()] == [("ended", True), ("going", False)]
+
+    newest = tracker.price_changes(limit=3)
+    assert len(column(newest)) == 3 and tracker.price_changes(limit=999).count() == 9 + 59
+    assert {path.split("=")[1][:10] for path in newest.inputFiles() if "=" in path} == {"2025-03-29", "2025-03-30"}
+
+
 def test_from_landed_pages_to_a_search_on_the_command_line(spark, tmp_path, capsys):
     pages = [make.page(0, make.raw_product("1", make.raw_item(price=8 + day)), days=day) for day in (0, 1)]
     make.land(tmp_path / "data" / "search_responses.parquet", schemas.SEARCH_RESPONSES, pages)
