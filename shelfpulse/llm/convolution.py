@@ -1,7 +1,8 @@
 """A small convolutional text classifier in numpy.
 
 It follows Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014): word vectors with a static
-and a learned part, filters of several widths, the maximum of each filter over the text, and a logistic output.
+and a learned part, filters of several widths, max pooling over the text, and a logistic output. Pooling keeps each
+filter's few highest responses (Kalchbrenner et al., ACL 2014), which tells one ambiguous word from several.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ EMBEDDING_SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 REACH = max(WIDTHS)
+PEAKS = 4
 
 BATCH_SIZE = 32
 LEARNING_RATE = 0.03
@@ -49,28 +51,28 @@ class ConvolutionalNet:
 
     def probability(self, pieces: Iterable[Words]) -> float:
         """The chance of label 1 for a text that arrives in consecutive pieces. Filters see across the cuts."""
-        peaks = np.zeros(len(self.filters), np.float32)
+        peaks = np.zeros((len(self.filters), PEAKS), np.float32)
         pending = self._padding()[:0]
         for words in pieces:
             if len(pending) >= REACH:
-                peaks = np.maximum(peaks, self._responses(_windows(pending)).max(axis=1))
+                peaks, _ = self._pooled(_windows(pending), peaks)
             pending = np.concatenate([pending[1 - REACH :], self._vectors(words)])
-        last = self._responses(_windows(np.concatenate([pending, self._padding()])))
-        return self._chance(np.maximum(peaks, last.max(axis=1, initial=0)))
+        peaks, _ = self._pooled(_windows(np.concatenate([pending, self._padding()])), peaks)
+        return self._chance(peaks)
 
     def gradients(self, example: Example) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the weighted log loss: the gradients of `dense()`, then the embedding rows touched and theirs."""
         rows = example.words.rows
         windows = _windows(np.concatenate([self._vectors(example.words), self._padding()]))
-        responses = self._responses(windows)
-        places, peaks = responses.argmax(axis=1), responses.max(axis=1, initial=0)
+        peaks, places = self._pooled(windows, np.zeros((len(self.filters), PEAKS), np.float32))
+        places[peaks == 0] = 0
         error = example.weight * (self._chance(peaks) - example.label)
-        by_filter = error * self.output * (peaks > 0)
-        by_word = (by_filter[:, None] * self.filters).reshape(len(self.filters), REACH, -1)[..., :EMBEDDING_SIZE]
-        seen = places[:, None] + np.arange(REACH)
+        by_peak = error * self.output * (peaks > 0)
+        by_word = (by_peak[..., None] * self.filters[:, None]).reshape(*peaks.shape, REACH, -1)[..., :EMBEDDING_SIZE]
+        seen = places[..., None] + np.arange(REACH)
         real = seen < len(rows)
-        dense = [by_filter[:, None] * windows[places], by_filter, error * peaks, np.array([error])]
-        return dense, rows[seen[real]], by_word[real]
+        by_filter = (by_peak[..., None] * windows[places]).sum(axis=1)
+        return [by_filter, by_peak.sum(axis=1), error * peaks, np.array([error])], rows[seen[real]], by_word[real]
 
     def dense(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
@@ -81,11 +83,18 @@ class ConvolutionalNet:
     def _padding(self) -> np.ndarray:
         return np.zeros((REACH - 1, self.filters.shape[1] // REACH), np.float32)
 
-    def _responses(self, windows: np.ndarray) -> np.ndarray:
-        return self.filters @ windows.T + self.filter_bias[:, None]
+    def _pooled(self, windows: np.ndarray, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's highest of its responses and its `peaks` so far, with their places. Zeros act as a ReLU."""
+        responses = np.concatenate([self.filters @ windows.T + self.filter_bias[:, None], peaks], axis=1)
+        filters, highest, places = np.arange(len(responses)), [], []
+        for _ in range(PEAKS):
+            places.append(responses.argmax(axis=1))
+            highest.append(responses[filters, places[-1]])
+            responses[filters, places[-1]] = -np.inf
+        return np.stack(highest, axis=1), np.stack(places, axis=1)
 
     def _chance(self, peaks: np.ndarray) -> float:
-        return float(0.5 + 0.5 * np.tanh(0.5 * float(peaks @ self.output + self.output_bias[0])))
+        return float(0.5 + 0.5 * np.tanh(0.5 * float(np.vdot(peaks, self.output) + self.output_bias[0])))
 
 
 def train(examples: Sequence[Example], channels: int, prior: float, steps: int, seed: int = 0) -> ConvolutionalNet:
@@ -101,12 +110,13 @@ def train(examples: Sequence[Example], channels: int, prior: float, steps: int,
         embeddings=random.normal(0, 0.01, (EMBEDDING_ROWS, EMBEDDING_SIZE)).astype(np.float32),
         filters=(random.normal(0, 0.5, taps.shape) * taps).astype(np.float32),
         filter_bias=np.zeros(len(widths), np.float32),
-        output=np.zeros(len(widths), np.float32),
+        output=np.zeros((len(widths), PEAKS), np.float32),
         output_bias=np.array([np.log(prior / (1 - prior))], np.float32),
     )
     means, squares = ([np.zeros_like(values) for values in net.dense()] for _ in range(2))
     for step in range(1, steps + 1 if examples else 0):
-        dense, rows, by_row = zip(*(net.gradients(examples[n]) for n in random.integers(len(examples), size=BATCH_SIZE)))
+        batch = [examples[place] for place in random.integers(len(examples), size=BATCH_SIZE)]
+        dense, rows, by_row = zip(*map(net.gradients, batch))
         slowing = 1 - step / (steps + 1)
         np.subtract.at(net.embeddings, np.concatenate(rows), EMBEDDING_RATE / BATCH_SIZE * np.concatenate(by_row))
         for values, mean, square, gradients in zip(net.dense(), means, squares, zip(*dense)):

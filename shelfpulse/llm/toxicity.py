@@ -24,7 +24,7 @@ BUCKET_BITS = 19
 STEM_LENGTHS = (4, 6)
 CHANNELS = 1 + len(STEM_LENGTHS)
 BUCKETS = CHANNELS << BUCKET_BITS
-STANDARD_ERRORS = 2.0
+STANDARD_ERRORS = 1.0
 
 DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 100
