@@ -76,7 +76,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
     seen = _windows(documents.select(*document_key(), "text"), DOCUMENT_KEY, widths, rule).drop("shape")
     hits = _possible_hits(seen, wanted).join(wanted, ["hash", "literal"])
-    covered = _consistent_alignments(hits).groupBy(*DOCUMENT_KEY, "item", "covered").agg(F.max("literal").alias("literal"))
+    aligned = _consistent_alignments(hits)
+    covered = aligned.groupBy(*DOCUMENT_KEY, "item", "covered").agg(F.max("literal").alias("literal"))
     matches = covered.groupBy(*DOCUMENT_KEY, "item").agg(
         F.count("*").alias("matched_tokens"), (~F.min("literal")).alias("reparameterised")
     )
@@ -95,7 +96,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: LeakR
     """
     rank = F.struct(-F.col("coverage"), -F.col("matched_tokens"), "item_id", "reparameterised")
     best = F.min_by(F.struct("item_id", "matched_tokens", "coverage", "reparameterised"), rank).alias("best")
-    findings = benchmark_matches(documents, benchmark, rule).groupBy(DOCUMENT_KEY).agg(best, F.count("*").alias("items"))
+    matches = benchmark_matches(documents, benchmark, rule)
+    findings = matches.groupBy(DOCUMENT_KEY).agg(best, F.count("*").alias("items"))
     return lookup(documents.select(*document_key()), join_side(findings, "leaks"), DOCUMENT_KEY, "left").select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
@@ -130,14 +132,14 @@ def _windows(texts: DataFrame, keys: list[str], widths: list[int], rule: LeakRul
     def shape(token: Column, marked: Column) -> Column:
         return (
             F.when(token.isin(*rule.units), UNIT)
-            .when((marked == "0") | token.isin(*rule.number_words), NUMBER)
-            .when(marked == "A", NAME)
+            .when((marked == NUMBER) | token.isin(*rule.number_words), NUMBER)
+            .when(marked == NAME, NAME)
             .otherwise(token)
         )
 
     numbers = F.sequence(F.lit(0), F.floor(F.size("tokens") / STRETCH).cast("int"))
     stretches = texts.select(*keys, _tokens().alias("tokens")).select(*keys, F.inline(F.transform(numbers, stretch)))
-    marked = F.regexp_replace(F.regexp_replace("stretch", r"\p{N}[^ ]*", "0"), r"\p{Lu}\p{M}*\p{Ll}[^ ]*", "A")
+    marked = F.regexp_replace(F.regexp_replace("stretch", r"\p{N}[^ ]*", NUMBER), r"\p{Lu}\p{M}*\p{Ll}[^ ]*", NAME)
     read = stretches.select(*keys, "origin", "stretch", F.split(F.lower("stretch"), " ").alias("all_tokens"))
     read = read.withColumn("all_shapes", F.zip_with("all_tokens", F.split(marked, " "), shape)).drop("stretch")
 

@@ -1,9 +1,9 @@
 """Building a nearest-neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-The graph starts from random groups. In each round, every node is the *hub* of its neighbours and of the nodes that
+The graph starts from random groups. In each pass, every node is the *hub* of its neighbours and of the nodes that
 have it as a neighbour. A join brings their vectors together, and they are introduced to each other: each gets as
 candidates the neighbours of its neighbour. Hubs are handled in blocks of bounded size, and a vector is sent once to
-each block that needs it, so a round moves at most `2 * degree + 1` copies of the data and no task grows with it.
+each block that needs it, so a pass moves at most `2 * degree + 1` copies of the data and no task grows with it.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class NeighbourIndex:
 
 
 def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -> NeighbourIndex:
-    """Index every row of `vec_id` and `embedding`. Rounds end once at most the share `settled` of the links is new.
+    """Index every row of `vec_id` and `embedding`. Passes end once at most the share `settled` of the links is new.
 
     Rows take no part if the id is null, or if the vector is null, empty or zero, holds a null or non-finite value, or
     has another length than most vectors. Repeated rows count once. The index lies in the shared folder.
@@ -53,9 +53,9 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
     nodes = vectors.count()
     descent = _Descent(vectors, dimension, degree, block_count(vectors, nodes * 2 * degree * dimension))
 
-    graph = start = staged(descent.first_round(nodes), "neighbour-graph")
+    graph = start = staged(descent.first_pass(nodes), "neighbour-graph")
     while (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) > settled * nodes * degree:
-        graph = staged(descent.next_round(graph), "neighbour-graph")
+        graph = staged(descent.next_pass(graph), "neighbour-graph")
 
     # A few of the first, random links stay, so that a search can cross between clusters that share no neighbours.
     shortcuts = start.select("node", F.slice(F.reverse("neighbours"), 1, SHORTCUTS).alias("shortcuts"))
@@ -77,7 +77,7 @@ class _Descent:
     degree: int
     blocks: int
 
-    def first_round(self, nodes: int) -> DataFrame:
+    def first_pass(self, nodes: int) -> DataFrame:
         groups = max(nodes // (FIRST_GROUP_DEGREES * self.degree), 1)
         hubs = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in range(FIRST_GROUPINGS)]
         dealt = self.vectors.select("node", F.explode(F.array(*hubs)).alias("hub"))
@@ -86,7 +86,7 @@ class _Descent:
         empty = self.vectors.select("node", *(F.array().cast(f"array<{of}>").alias(name) for name, of in lists.items()))
         return self._improved(empty, groups.withColumn("newcomers", F.col("members")))
 
-    def next_round(self, graph: DataFrame) -> DataFrame:
+    def next_pass(self, graph: DataFrame) -> DataFrame:
         return self._improved(graph, self.neighbourhoods(graph).where("size(newcomers) > 0"))
 
     def neighbourhoods(self, graph: DataFrame) -> DataFrame:
@@ -103,9 +103,10 @@ class _Descent:
         )
         both = graph.join(incoming.withColumnRenamed("other", "node"), "node", "left")
         fresh = F.filter("neighbours", lambda _, place: F.col("fresh")[place])
+        members = F.concat(F.array("node"), "neighbours", F.coalesce("sources", F.array()))
         return both.select(
             F.col("node").alias("hub"),
-            F.array_distinct(F.concat(F.array("node"), "neighbours", F.coalesce("sources", F.array()))).alias("members"),
+            F.array_distinct(members).alias("members"),
             F.concat(fresh, F.coalesce("new", F.array())).alias("newcomers"),
         )
 
@@ -132,7 +133,7 @@ class _Descent:
 def _introductions(hubs: pa.Table, members: pa.Table, dimension: int, degree: int) -> pa.Table:
     """For each member of a block's hubs, the best fellow members that are nearer than its farthest neighbour.
 
-    Two members that were both there a round earlier have already met.
+    Two members that were both there a pass earlier have already met.
     """
     ids, radii, vectors = members["node"].to_numpy(), members["radius"].to_numpy(), matrix(members["vector"], dimension)
     found = []

@@ -49,7 +49,8 @@ class LanguageModel:
         cosines = weights @ self.centroids.take(buckets, axis=0)
         language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
         band = len(buckets).bit_length()
-        return language, cosine, band, 1 - cosine > self.radii.get((language, band), self.radii.get((language, None), 1))
+        radius = self.radii.get((language, band), self.radii.get((language, None), 1.0))
+        return language, cosine, band, 1 - cosine > radius
 
 
 def fit_languages(

@@ -22,10 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfpulse.llm.characters import SubstringHasher, true_runs
-from shelfpulse.llm.frames import batched_function, join_side, staged
+from shelfpulse.llm.frames import arrow_schema, batched_function, join_side, staged
 from shelfpulse.llm.suffixes import Runs, anchored_runs, bucket_pointers
 from shelfpulse.operators.joins import lookup, spread
 
@@ -35,6 +34,7 @@ REMEMBERED_SEGMENTS = 200_000
 TEXTS_AT_ONCE = 256
 NARROWING = 8
 
+CUTS = "owner binary, weight long, first int, anchor long, segment binary, data binary"
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -44,7 +44,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
     All occurrences go, in the same document too, and overlapping ones count. Matches never cross documents. Every row
     gains `removed`, the maximal runs as byte offsets with exclusive ends, and `kept`, the remaining bytes; columns of
     those names are replaced. A cut may fall inside a character, so `kept` is binary. Null counts as empty. Ids are not
-    read, so repeated rows are copies like any other. `bucket_bytes` bounds what is sorted at once and changes no result.
+    read, so repeated rows are copies like any other. `bucket_bytes` bounds what is sorted at once and changes no
+    result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
@@ -54,7 +55,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
     spans = _repeated_spans(texts, length, length - length // 4, bucket_bytes)
     found = spans.groupBy("owner").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
-    rows = lookup(documents.select(owner, F.struct("*").alias("document")), join_side(found, "repeats"), ["owner"], "left")
+    packed = documents.select(owner, F.struct("*").alias("document"))
+    rows = lookup(packed, join_side(found, "repeats"), ["owner"], "left")
     removed = F.coalesce("removed", F.array().cast(SPANS))
     kept = batched_function(_without, "binary")(F.col("document.text").cast("binary"), removed)
     cleaned = F.col("document").withField("removed", removed).withField("kept", kept)
@@ -62,7 +64,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
 
 
 def _repeated_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int) -> DataFrame:
-    """`owner`, `start` and `end` of spans that cover the repeated windows of `data`, each text counting `weight` times."""
+    """Spans (`owner`, `start`, `end`) that cover the repeated windows of `data`. A text counts `weight` times."""
     runs = staged(_runs(texts, length, reach), "anchored-runs")
     shared = runs.groupBy("anchor").agg(F.sum("weight").alias("total")).where("total > 1").select("anchor")
     suspects = lookup(runs, join_side(shared, "shared-anchors"), ["anchor"], "left_semi")
@@ -79,9 +81,10 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int
         rest = staged(lookup(segments, crowded, ["anchor"], "left_semi").drop("anchor"), "crowded-segments")
         spans = spans.union(_repeated_spans(rest, length, max(reach // NARROWING, 1), bucket_bytes))
 
-    by_segment = spans.groupBy(F.col("owner").alias("segment")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    by_segment = spans.groupBy("owner").agg(F.collect_set(F.struct("start", "end"))).toDF("segment", "spans")
     placed = lookup(cuts.select("owner", "first", "segment"), by_segment, ["segment"])
-    return placed.select("owner", "first", F.inline("spans")).selectExpr("owner", "first + start AS start", "first + end AS end")
+    placed = placed.select("owner", "first", F.inline("spans"))
+    return placed.selectExpr("owner", "first + start AS start", "first + end AS end")
 
 
 def _runs(texts: DataFrame, length: int, reach: int) -> DataFrame:
@@ -106,16 +109,7 @@ def _runs(texts: DataFrame, length: int, reach: int) -> DataFrame:
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
     """One row per run with the digest of its `segment`. A task passes on the `data` of equal segments only once."""
-    schema = pa.schema(
-        {
-            "owner": pa.binary(),
-            "weight": pa.int64(),
-            "first": pa.int32(),
-            "anchor": pa.int64(),
-            "segment": pa.binary(),
-            "data": pa.binary(),
-        }
-    )
+    schema = arrow_schema(CUTS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
@@ -132,7 +126,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
             if len(sent) > REMEMBERED_SEGMENTS:
                 sent.clear()
 
-    return texts.mapInArrow(cut, from_arrow_schema(schema))
+    return texts.mapInArrow(cut, CUTS)
 
 
 def _sorted_out(segments: DataFrame, length: int) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import math
+import re
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -22,10 +23,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfpulse.llm.frames import batched_function, join_side, staged, uniform
+from shelfpulse.llm.frames import arrow_schema, batched_function, join_side, staged, uniform
 from shelfpulse.llm.warc_records import CorruptArchive, Page, compressed_record, read_records
 from shelfpulse.operators.joins import lookup, spread
 from shelfpulse.sources.files import Folder
@@ -66,7 +65,7 @@ def write_archive(
     target = Folder(spark, folder)
     if target.has(COMMIT_FILE):
         raise FileExistsError(f"{folder} already holds an archive")
-    address, schema = target.address(), to_arrow_schema(StructType.fromDDL(MANIFEST))
+    address, schema = target.address(), arrow_schema(MANIFEST)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     content = F.unhex(F.sha2(payload, 256)).alias("content")
@@ -116,7 +115,7 @@ def read_files(files: DataFrame) -> DataFrame:
 
     The job fails on a wrong length or digest and, if `files` has a column `records`, on a different count.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    schema = arrow_schema(RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -157,6 +156,8 @@ def _shard_bounds(inventory: DataFrame, shard_bytes: int, min_shards: int) -> li
 
 
 def _file_system(address: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a Hadoop address, which is not percent-encoded and has a scheme of its own for S3."""
+    address = re.sub("^s3a:", "s3:", address)
     return FileSystem.from_uri(address if address.startswith("/") else quote(address, safe=":/@"))
 
 
