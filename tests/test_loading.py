@@ -109,7 +109,8 @@ def test_one_copy_is_kept_and_unkeyed_items_are_set_aside(spark, store):
         document(0, None, item("a", 4)),
         document(0, "11", item(""), item(None), None, item("c", ean=None), categories=["/Unlinked/"]),
     ]
-    store = store.stage(append(schemas.PRODUCT_CATEGORIES, dangling))
+    no_categories = store.read(schemas.CATEGORIES)
+    store = store.stage(append(schemas.PRODUCT_CATEGORIES, dangling), append(schemas.CATEGORIES, no_categories))
     store = load_snapshots(store, frame(spark, CATALOG_SNAPSHOTS, documents * 2)).store
 
     assert rows(store.read(PRICES), "sku", "ean", "price") == [("a", "e", 2), ("b", "", 10)]
