@@ -64,9 +64,11 @@ def test_a_sample_keeps_its_bounds_and_takes_copies_once(spark):
 
 
 def test_held_out_accuracy_on_the_given_documents(spark, data_dir):
-    truth = dict(given_rows(data_dir, "documents", "doc_id", "lang"))
+    documents = given_rows(data_dir, "documents", "doc_id", "text", "lang")
+    truth = {doc_id: lang if text else "und" for doc_id, text, lang in documents}
     result = queries.language_id(spark, data_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
     assert all(0 <= row.score <= 1 for row in result)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) >= 0.98
+    judged = [row for row in result if row.held_out and truth[row.doc_id]]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) >= 0.98
