@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,12 @@ from shelfpulse.operators.joins import lookup, salted_join
 # Letters and digits with their combining marks. Java tests one property much faster than a union of several.
 WORD = r"\p{javaLetterOrDigit}++(?:\p{M}++\p{javaLetterOrDigit}*+)*+"
 PLACE = [*DOCUMENT_KEY, "line_no"]
+LONGEST_SHORT_WORD = 6
 
-# Votes for several fingerprint bits are added side by side in one integer: those of eight words in its eight bytes,
-# which their weights cannot overflow, and then those of a whole line in its two halves.
-WORDS_PER_ROW = 8
+# Votes for several fingerprint bits are added side by side in one integer: those of a few words in its eight bytes,
+# which their weights cannot overflow, and then those of a whole line in its two halves. With twice as many words per
+# row, Spark would generate a method too long for the JVM to compile.
+WORDS_PER_ROW = 4
 HEAVIEST_WORD = 15
 EIGHT_LANES = 0x0101010101010101
 TWO_LANES = 0x0000000100000001
@@ -52,7 +54,7 @@ class LineMatching:
 
     def key_masks(self) -> list[int]:
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+        blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
         masks = map(sum, combinations(blocks, self.blocks - self.certain_bits))
         return [mask - (mask >> 63 << 64) for mask in masks]
 
@@ -95,31 +97,40 @@ def duplicate_lines(documents: DataFrame, matching: LineMatching = LineMatching(
 
 
 def fingerprinted_lines(documents: DataFrame) -> DataFrame:
-    """The place, `form` (a hash), normalised `length` and `fingerprint` of every line that has a word.
+    """The place, `form` (a hash), normalised `length` and `fingerprint` of every line that has a word."""
+    keyed = documents.select(*document_key(), "text")
+    lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    worded = lines.select(*PLACE, _words(F.col("line")).alias("words"))
+    worded = worded.withColumns({"form": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))})
+    # Repeats get no vote, or one phrase said over and over would give many unlike lines the same fingerprint.
+    return _simhashes(worded.withColumn("words", F.array_distinct("words")), [*PLACE, "form", "length"])
+
+
+def _simhashes(worded: DataFrame, line: list[str]) -> DataFrame:
+    """The columns `line` and the `fingerprint` of each row that has any `words`.
 
     Each word votes for the bits of its hash with its length, up to 15: about what changing it costs in edits.
+    Short words are hashed together with the next, because alone they would make all long lines of a language alike.
     """
-    lines = documents.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.select(*PLACE, _words(F.col("line")).alias("words"))
-    worded = worded.withColumns({"form": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))})
-    line = [*PLACE, "form", "length"]
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(WORDS_PER_ROW))
-    voters = [F.coalesce(F.get("words", F.col("start") + n), F.lit("")) for n in range(WORDS_PER_ROW)]
-    hashed = worded.withColumn("start", F.explode_outer(starts)).select(
-        *line,
-        *(F.xxhash64(word).alias(f"bits_{n}") for n, word in enumerate(voters)),
-        *(F.least(F.length(word), F.lit(HEAVIEST_WORD)).cast("long").alias(f"weight_{n}") for n, word in enumerate(voters)),
+    words = [F.col(f"word_{n}") for n in range(WORDS_PER_ROW + 1)]
+    voters = worded.withColumn("start", F.explode_outer(starts)).withColumns(
+        {f"word_{n}": F.coalesce(F.get("words", F.col("start") + n), F.lit("")) for n in range(len(words))}
     )
+    ballots = {}
+    for n, (word, following) in enumerate(pairwise(words)):
+        ballots[f"bits_{n}"] = F.xxhash64(word, F.when(F.length(word) <= LONGEST_SHORT_WORD, following))
+        ballots[f"weight_{n}"] = F.least(F.length(word), F.lit(HEAVIEST_WORD)).cast("long")
 
     def byte_votes(shift: int) -> Column:
-        cast = (_lanes(F.col(f"bits_{n}"), shift, EIGHT_LANES) * F.col(f"weight_{n}") for n in range(WORDS_PER_ROW))
-        return reduce(add, cast).alias(f"bytes_{shift}")
+        votes = (_lanes(F.col(f"bits_{n}"), shift, EIGHT_LANES) * F.col(f"weight_{n}") for n in range(WORDS_PER_ROW))
+        return reduce(add, votes).alias(f"bytes_{shift}")
 
     def line_votes(bit: int) -> Column:
         return F.sum(_lanes(F.col(f"bytes_{bit % 8}"), bit // 8 * 8, 0xFF * TWO_LANES)).alias(f"votes_{bit}")
 
     weight = reduce(add, (F.col(f"weight_{n}") for n in range(WORDS_PER_ROW))).alias("weight")
-    packed = hashed.select(*line, weight, *map(byte_votes, range(8)))
+    packed = voters.withColumns(ballots).select(*line, weight, *map(byte_votes, range(8)))
     tallied = packed.groupBy(line).agg(F.sum("weight").alias("weight"), *map(line_votes, range(32)))
 
     # With this added, a lane carries into MAJORITY_BIT exactly if it holds over half of the votes.
@@ -177,15 +188,20 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each form under each of its keys that another form has too, with the `size` of that bucket."""
+    """Each form under each of its keys that another form has too, with the `size` of that bucket.
+
+    Most shared keys are chance meetings of two forms. The aggregate names both, so distant ones go no further.
+    """
+    forms = forms.drop("first")
     keys = [F.col("fingerprint").bitwiseAND(mask).bitwiseXOR(F.xxhash64(F.lit(mask))) for mask in matching.key_masks()]
-    keyed = forms.select("form", F.explode(F.array(*keys)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("form").alias("low"), F.max("form").alias("high"))
-    shared = staged(shared.where("size > 1"), "shared-keys")
-    # Most shared keys have just two forms, which the aggregate already names.
-    couples = shared.where("size = 2").selectExpr("key", "explode(array(low, high)) AS form", "size")
+    keyed = forms.withColumn("key", F.explode(F.array(*keys)))
+    ends = F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")
+    promising = (F.col("size") > 2) | (F.expr("bit_count(low ^ high)") <= matching.most_bits)
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), *ends).where("size > 1").where(promising)
+    shared = staged(shared, "shared-keys")
+    couples = shared.where("size = 2").withColumn("fingerprint", F.explode(F.array_distinct(F.array("low", "high"))))
     larger = keyed.join(join_side(shared.where("size > 2").select("key", "size"), "larger-buckets"), "key")
-    return couples.unionByName(larger).join(forms.drop("first"), "form")
+    return larger.unionByName(couples.join(forms, "fingerprint").select(larger.columns))
 
 
 def _as_other(members: DataFrame) -> DataFrame:
