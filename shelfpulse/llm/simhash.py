@@ -6,7 +6,8 @@ copies costs one point however large it is, and a vantage-point tree links the d
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+import re
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import xxhash
@@ -21,6 +22,9 @@ from shelfpulse.operators.joins import lookup
 HASH_SEED = 42
 SHINGLES_AT_ONCE = (1 << 16) - 1
 
+# About a megabyte that ends with a whole word, so that a long text is never held as one list of words.
+PIECE = re.compile(rb"(?s).{1,1000000}\S*")
+
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """For every row: `doc_id`, `version` (a hash of its text), `fingerprint`, `group` and `component_id`.
@@ -65,8 +69,10 @@ def fingerprint(data: bytes, shingle_words: int) -> int:
     Words end at ASCII white space, and only A to Z are lower-cased. Repeated shingles count each time. A text
     with fewer words than a shingle is one shingle.
     """
-    words = data.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(piece[0].lower().split() for piece in PIECE.finditer(data))
+    first = list(islice(words, shingle_words))
+    readers = tee(chain(first, words), len(first))
+    shingles = map(b" ".join, zip(*(islice(reader, shift, None) for shift, reader in enumerate(readers))))
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
     votes, voters = np.zeros(64, np.int64), 0
     while len(block := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
