@@ -1,12 +1,15 @@
 """Finding benchmark items in a corpus, even with other numbers, names or units, with built-in functions only.
 
 Items and documents are read twice over: literally, and as a *template* in which numbers, names and units are typed
-placeholders. Windows of both readings are hashed and joined. The windows that a document shares with an item at one
-offset form an alignment, which counts only if it fills the item's slots consistently.
+placeholders. A reading is a sequence of *terms*: single tokens, except that in a template a name or number of several
+words, such as "Mary Ann" or "twenty-five", is one term. Windows of both readings are hashed and joined. The windows
+that a document shares with an item at one offset form an alignment, which counts only if it fills the item's slots
+consistently.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,7 +34,17 @@ OTHER_UNITS = """
 """.split()
 UNITS = (*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *OTHER_UNITS)
 
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%°]"
+# English words that are capitalised because they open a sentence, and so are no part of a name that follows them.
+OPENERS = """
+    after although an and as assume at because before but by can did do does during each every for from given how if
+    in is later next now of on once since so suppose that the then this to today tomorrow was what when where which
+    while who why with yesterday
+""".split()
+
+NUMERAL = r"\p{N}++(?:[.,]\p{N}++)*+"
+CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}"
+LETTER = r"[\p{L}\p{M}]"
+TOKEN = rf"\p{{L}}{LETTER}*+|{NUMERAL}|[\p{{Sc}}%°]"
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
 STRETCH = 512
@@ -42,9 +55,9 @@ FILTER_WORDS = 1 << 20
 class LeakRule:
     """A document leaks an item if matching windows cover `min_tokens` of its tokens, or the share `min_coverage`.
 
-    Windows have `window` tokens. A shorter item is one window, unless it has fewer than `shortest_item` tokens and
-    so says too little to be recognised. A template window needs `min_fixed` tokens that are no placeholders.
-    Any capitalised word counts as a name, so that a template is the same wherever its sentences begin.
+    Windows have `window` terms. A shorter item is one window, unless it has fewer than `shortest_item` terms and
+    so says too little to be recognised. A template window needs `min_fixed` terms that are no placeholders.
+    Any capitalised word but the `openers` counts as a name. A space or a hyphen joins the words of a name or number.
     """
 
     window: int = 8
@@ -54,6 +67,20 @@ class LeakRule:
     shortest_item: int = 5
     number_words: Sequence[str] = tuple(NUMBER_WORDS)
     units: Sequence[str] = UNITS
+    openers: Sequence[str] = tuple(OPENERS)
+
+    def template_term(self) -> str:
+        """The pattern of a whole name, a whole number, or any other token."""
+
+        def one_of(words: Sequence[str]) -> str:
+            return f"(?iu:{'|'.join(map(re.escape, words))})(?!{LETTER})" if words else "(?!)"
+
+        spelled = one_of(self.number_words)
+        name = f"(?={CAPITALISED})(?!{one_of([*self.openers, *self.number_words, *self.units])}){LETTER}++"
+        initials = re.escape("".join(sorted({word[0] for word in self.number_words})))
+        # Most words are ruled out by their initial, which is far cheaper than trying every number word.
+        number = f"{NUMERAL}|(?=(?iu:[ {initials}])){spelled}"
+        return f"{name}(?:[ -]{name})*+|(?:{number})(?:[ -]{spelled})*+|{TOKEN}"
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -64,20 +91,22 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     Null and empty texts match nothing. Items with the same text count as the one with the lowest id.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = items.withColumn("item_tokens", F.size(_tokens())).where(F.col("item_tokens") >= rule.shortest_item)
-    items = staged(items.withColumn("item", F.xxhash64("text")), "benchmark-items")
-    own_width = F.least("item_tokens", F.lit(rule.window))
-    widths = sorted({rule.window, *(width for (width,) in items.select(own_width).distinct().collect())})
-
-    fixed = F.size(F.filter("shape", lambda token: ~token.isin(NAME, NUMBER, UNIT)))
-    wanted = _windows(items, ["item", "item_tokens"], widths, rule).where(F.size("tokens") == own_width)
-    wanted = wanted.where(F.col("literal") | (fixed >= rule.min_fixed))
-    wanted = staged(wanted.withColumnsRenamed({"place": "item_place", "tokens": "item_values"}), "benchmark-windows")
-
-    seen = _windows(documents.select(*document_key(), "text"), DOCUMENT_KEY, widths, rule).drop("shape")
+    items = items.withColumns({"item": F.xxhash64("text"), "item_tokens": F.size(_all_matches(F.col("text"), TOKEN))})
+    items = staged(items.where(F.col("item_tokens") >= rule.shortest_item), "benchmark-items")
+    readings = _readings(items, ["item"], rule).where(F.size("terms") >= rule.shortest_item)
+    readings = readings.withColumn("own_width", F.least(F.size("terms"), F.lit(rule.window)))
+    widths = sorted({rule.window, *(width for (width,) in readings.select("own_width").distinct().collect())})
+
+    fixed = F.size(F.filter("shape", lambda term: ~term.isin(NAME, NUMBER, UNIT)))
+    wanted = _windows(readings, ["item", "own_width"], widths, rule).where("size(terms) = own_width")
+    wanted = wanted.where(F.col("literal") | (fixed >= rule.min_fixed)).drop("own_width")
+    wanted = staged(wanted.withColumnsRenamed({"place": "item_place", "terms": "item_terms"}), "benchmark-windows")
+
+    read = _readings(documents.select(*document_key(), "text"), DOCUMENT_KEY, rule)
+    seen = _windows(read, DOCUMENT_KEY, widths, rule).drop("shape")
     hits = _possible_hits(seen, wanted).join(wanted, ["hash", "literal"])
-    aligned = _consistent_alignments(hits)
-    covered = aligned.groupBy(*DOCUMENT_KEY, "item", "covered").agg(F.max("literal").alias("literal"))
+    aligned = lookup(_consistent_alignments(hits), _tokens_of_terms(readings), ["item", "literal", "covered"])
+    covered = aligned.groupBy(*DOCUMENT_KEY, "item", "token").agg(F.max("literal").alias("literal"))
     matches = covered.groupBy(*DOCUMENT_KEY, "item").agg(
         F.count("*").alias("matched_tokens"), (~F.min("literal")).alias("reparameterised")
     )
@@ -115,44 +144,58 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     return with_findings(documents, join_side(leaking, "leaks")).where("leaks IS NULL").select("document.*")
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+def _all_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+
+
+def _readings(texts: DataFrame, keys: list[str], rule: LeakRule) -> DataFrame:
+    """The `terms` of every text twice: `literal`, and as its template has them."""
+    tokens, terms = (_all_matches(F.col("text"), pattern) for pattern in (TOKEN, rule.template_term()))
+    both = texts.withColumn("literal", F.explode(F.lit([True, False])))
+    return both.select(*keys, "literal", F.when(F.col("literal"), tokens).otherwise(terms).alias("terms"))
+
+
+def _tokens_of_terms(readings: DataFrame) -> DataFrame:
+    """For each `token` of an item, the place (`covered`) of the term that holds it in either reading."""
+    places = F.transform("terms", lambda term, place: F.array_repeat(place + 1, F.size(_all_matches(term, TOKEN))))
+    return readings.select("item", "literal", F.posexplode(F.flatten(places)).alias("token", "covered"))
 
 
-def _windows(texts: DataFrame, keys: list[str], widths: list[int], rule: LeakRule) -> DataFrame:
-    """Every window twice, `literal` or not: its `hash`, its `place`, its lower-cased `tokens` and their `shape`.
+def _windows(readings: DataFrame, keys: list[str], widths: list[int], rule: LeakRule) -> DataFrame:
+    """Every window of some readings: its `place`, its lower-cased `terms`, their `shape` and the `hash` of that.
 
-    Texts are first cut into overlapping stretches, so that no later step handles a long text's tokens at once.
+    Texts are first cut into overlapping stretches, so that no later step handles a long text's terms at once.
     """
 
     def stretch(number: Column) -> Column:
-        tokens = F.slice("tokens", number * STRETCH + 1, STRETCH + max(widths) - 1)
-        return F.struct((number * STRETCH).alias("origin"), F.array_join(tokens, " ").alias("stretch"))
+        terms = F.array_join(F.slice("terms", number * STRETCH + 1, STRETCH + max(widths) - 1), "\t")
+        return F.struct((number * STRETCH).alias("origin"), F.replace(terms, F.lit("-"), F.lit(" ")).alias("stretch"))
 
-    def shape(token: Column, marked: Column) -> Column:
+    def shape(term: Column, marked: Column) -> Column:
         return (
-            F.when(token.isin(*rule.units), UNIT)
-            .when((marked == NUMBER) | token.isin(*rule.number_words), NUMBER)
-            .when(marked == NAME, NAME)
-            .otherwise(token)
+            F.when(term.isin(*rule.units), UNIT)
+            .when((marked == NUMBER) | F.substring_index(term, " ", 1).isin(*rule.number_words), NUMBER)
+            .when((marked == NAME) & ~term.isin(*rule.openers), NAME)
+            .otherwise(term)
         )
 
-    numbers = F.sequence(F.lit(0), F.floor(F.size("tokens") / STRETCH).cast("int"))
-    stretches = texts.select(*keys, _tokens().alias("tokens")).select(*keys, F.inline(F.transform(numbers, stretch)))
-    marked = F.regexp_replace(F.regexp_replace("stretch", r"\p{N}[^ ]*", NUMBER), r"\p{Lu}\p{M}*\p{Ll}[^ ]*", NAME)
-    read = stretches.select(*keys, "origin", "stretch", F.split(F.lower("stretch"), " ").alias("all_tokens"))
-    read = read.withColumn("all_shapes", F.zip_with("all_tokens", F.split(marked, " "), shape)).drop("stretch")
+    keys = [*keys, "literal"]
+    numbers = F.sequence(F.lit(0), F.floor(F.size("terms") / STRETCH).cast("int"))
+    stretches = readings.select(*keys, F.inline(F.transform(numbers, stretch)))
+    marked = F.regexp_replace(F.regexp_replace("stretch", r"\p{N}[^\t]*", NUMBER), rf"{CAPITALISED}[^\t]*", NAME)
+    template = F.zip_with("all_terms", F.split(marked, "\t"), shape)
+    read = stretches.withColumn("all_terms", F.split(F.lower("stretch"), "\t"))
+    read = read.withColumn("all_shapes", F.when(F.col("literal"), F.col("all_terms")).otherwise(template))
 
-    sized = read.withColumn("width", F.explode(F.lit(widths)))
-    starts = F.least(F.size("all_tokens") - F.col("width") + 1, F.lit(STRETCH))
+    sized = read.drop("stretch").withColumn("width", F.explode(F.lit(widths)))
+    starts = F.least(F.size("all_terms") - F.col("width") + 1, F.lit(STRETCH))
     windows = sized.withColumn("start", F.explode(F.when(starts > 0, F.sequence(F.lit(1), starts)))).select(
         *keys,
         (F.col("origin") + F.col("start")).alias("place"),
-        F.slice("all_tokens", "start", "width").alias("tokens"),
+        F.slice("all_terms", "start", "width").alias("terms"),
         F.slice("all_shapes", "start", "width").alias("shape"),
     )
-    both = windows.withColumn("literal", F.explode(F.lit([True, False])))
-    return both.withColumn("hash", F.when(F.col("literal"), F.xxhash64("tokens")).otherwise(F.xxhash64("shape")))
+    return windows.withColumn("hash", F.xxhash64("shape"))
 
 
 def _possible_hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -166,13 +209,13 @@ def _possible_hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _consistent_alignments(hits: DataFrame) -> DataFrame:
-    """One row for each item token `covered` by an alignment whose slots are consistent.
+    """One row for each item term `covered` by an alignment whose slots are consistent.
 
     Slots are consistent if equal values in the item became equal values, and different names stayed different.
     What one alignment gathers is bounded by the length of its item.
     """
-    places = F.sequence("item_place", F.col("item_place") + F.size("tokens") - 1).alias("covered")
-    filled = F.inline(F.arrays_zip(places, "shape", "item_values", "tokens")).alias("covered", "shape", "old", "new")
+    places = F.sequence("item_place", F.col("item_place") + F.size("terms") - 1).alias("covered")
+    filled = F.inline(F.arrays_zip(places, "shape", "item_terms", "terms")).alias("covered", "shape", "old", "new")
     alignment = [*DOCUMENT_KEY, "item", "literal", "shift"]
     tokens = hits.withColumn("shift", F.col("place") - F.col("item_place")).select(*alignment, filled)
 

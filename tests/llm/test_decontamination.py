@@ -4,7 +4,7 @@ import re
 import pytest
 
 from shelfpulse.llm import queries
-from shelfpulse.llm.decontamination import STRETCH, contamination_report, drop_contaminated
+from shelfpulse.llm.decontamination import STRETCH, LeakRule, contamination_report, drop_contaminated
 from tests.llm.corpus import given_rows, prose, table
 from tests.support import values
 
@@ -18,7 +18,10 @@ QUESTION = (
 ITEM = QUESTION.format("Tom", "Ana", 5, 12, "miles", "Tom", 5)
 SHORT_ITEM = "Which river runs through old Velmora?"
 TABLE_ITEM = "Add 1 2 3 4 5 6 7 8 9 10 11 12"
+WORDY_QUESTION = "When {0} sells {1} red kites at the fair, what is left?"
+WORDY_ITEM = WORDY_QUESTION.format("Ana Maria Costa", "two hundred forty-one")
 ITEMS = [(9, ITEM), (1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes"), (4, None), (None, ""), (5, TABLE_ITEM)]
+ITEMS += [(6, WORDY_ITEM)]
 
 FILLER = prose(random.Random(1), STRETCH - 10)
 CASES = {
@@ -29,12 +32,20 @@ CASES = {
     "short item": (f"Quiz: {SHORT_ITEM} Nobody knew.", 2, False),
     "other values": (QUESTION.format("Éva", "Raj", "3.5", "twenty", "km", "Éva", "3.5"), 1, True),
     "swapped names": (QUESTION.format("Ana", "Tom", 7, 9, "feet", "Ana", 7), 1, True),
+    "longer names": (QUESTION.format("Mary Ann", "Jean-Luc Roy", 7, 9, "km", "Mary Ann", 7), 1, True),
+    "longer numbers": (QUESTION.format("Eva", "Raj", "twenty-five", "3 million", "km", "Eva", "twenty five"), 1, True),
+    "longer names across stretches": (f"{FILLER} " + QUESTION.format("Li Na", "Bo", 7, 9, "km", "Li Na", 7), 1, True),
+    "shorter values": (WORDY_QUESTION.format("Bo", 7), 6, True),
+    "long values in lower case": (WORDY_ITEM.lower(), 6, False),
+    "an opener in lower case": (QUESTION.format("Eva", "Raj", 7, 9, "km", "Eva", 7).replace(". If", "; if"), 1, True),
+    "one surname changed": (QUESTION.format("Mary Ann", "Raj", 3, 20, "km", "Mary Lee", 3), None, False),
     "one name split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Kim", 3), None, False),
     "two names merged": (QUESTION.format("Eva", "Eva", 3, 20, "km", "Eva", 3), None, False),
     "one number split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Eva", 4), None, False),
     "a common phrase": ("she went to the market and then gives up", None, False),
     "only placeholders": ("Rows 21 22 23 24 25 26 27 28 29 30 31 32", None, False),
     "too short an item": ("Yes", None, False),
+    "endless name and number": ("Ana " * 50_000 + "two " * 50_000, None, False),
     "null": (None, None, False),
     "empty": ("", None, False),
 }
@@ -61,6 +72,12 @@ def test_null_and_repeated_ids_do_not_spread_a_verdict(spark):
     assert values(kept, "text") == [None, None, "clean", "clean"]
 
 
+def test_word_lists_may_be_empty(spark):
+    documents = table(spark, [(1, QUESTION.format("Eva", "Mary Ann", 7, 9, "miles", "Eva", 7)), (2, "clean")])
+    rule = LeakRule(number_words=(), units=(), openers=())
+    assert values(drop_contaminated(documents, table(spark, ITEMS, BENCHMARK), rule), "doc_id") == [2]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, []), table(spark, ITEMS, BENCHMARK)).isEmpty()
     assert drop_contaminated(table(spark, [(1, ITEM)]), table(spark, [], BENCHMARK)).count() == 1
