@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import instant, newest
+from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import feed
 from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.sitemaps import listed_sitemaps, sitemap_product_ids
+from shelfpulse.operators.timeline import Timeline, nearest
 from shelfpulse.schemas import ITEM
 
 
@@ -30,10 +32,29 @@ def run_sizes(runs: DataFrame, prices: DataFrame) -> DataFrame:
     return runs.withColumnRenamed("id", "run_id").join(sizes, "run_id", "left").fillna(0)
 
 
-def run_summary(runs: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """`run_sizes` with the number of price changes of each run."""
-    change_counts = changes.groupBy("run_id").agg(F.count("*").alias("change_count"))
-    return run_sizes(runs, prices).join(change_counts, "run_id", "left").fillna(0)
+def run_summary(runs: DataFrame, prices: DataFrame) -> DataFrame:
+    """`run_sizes` with the number of price changes of each run, all counted in one pass over the history.
+
+    An item's rows are first reduced to one per instant and run. Of those at one instant, the one stored last counts
+    for changes.
+    """
+    sightings = prices.groupBy(*ITEM, "observed_at", "run_id").agg(
+        F.count("*").alias("price_rows"),
+        F.count_if(F.isnull("price")).alias("unpriced_rows"),
+        F.max("id").alias("id"),
+        F.max_by("price", "id").alias("price"),
+    )
+    timeline = Timeline.of(prices).along("observed_at", "id")
+    counted = ~F.col("next_at").eqNullSafe(F.col("observed_at"))
+    followed = timeline.look_ahead(sightings, next_at=nearest(F.col("observed_at")))
+    compared = timeline.look_back(followed, previous=nearest(F.when(counted, F.struct("price"))))
+    rows, unpriced = (F.sum(name).alias(name) for name in ("price_rows", "unpriced_rows"))
+    changes = F.count_if(counted & price_changed("previous.price", "price")).alias("changes")
+    items = compared.groupBy(*ITEM, "run_id").agg(rows, unpriced, changes)
+    totals = items.groupBy("run_id").agg(
+        rows, F.count("*").alias("item_count"), unpriced, F.sum("changes").alias("change_count")
+    )
+    return runs.withColumnRenamed("id", "run_id").join(totals, "run_id", "left").fillna(0)
 
 
 def key_violations(

@@ -11,6 +11,7 @@ from shelfpulse.operators import feed, joins, ranking, sitemaps
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.joins import lookup, salted_join
 from shelfpulse.queries import changes, collection, history, history_sql, offers, search, search_sql, volatility
+from shelfpulse.queries.maintenance import run_summary
 from shelfpulse.schemas import PRICES, SITEMAP_RESPONSES
 from shelfpulse.sources.tables import literal_rows, read_table
 from tests.builders import NAMESPACE
@@ -187,3 +188,8 @@ def test_recent_changes_read_the_recent_period_through_a_pushed_filter(spark, da
     filters = re.findall(r"PushedFilters: .*", "".join(plans))
     assert filters and all("GreaterThanOrEqual(observed_at" in pushed for pushed in filters)
     assert re.match("BroadcastHashJoin .* LeftSemi", next(step for step in steps if re.search("Join|Exchange", step)))
+
+
+def test_a_run_summary_reduces_the_history_in_one_scan(spark, data_dir, capsys):
+    steps = steps_above_prices(run_summary(spark, data_dir), capsys)
+    assert "HashAggregate" in next(step for step in steps if re.search("Aggregate|Exchange", step))
