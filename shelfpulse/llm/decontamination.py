@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ TOKEN = rf"\p{{L}}{LETTER}*+|{NUMERAL}|[\p{{Sc}}%°]"
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
 STRETCH = 512
+UNCUT = 1 << 30
 FILTER_WORDS = 1 << 20
 
 
@@ -71,16 +74,9 @@ class LeakRule:
 
     def template_term(self) -> str:
         """The pattern of a whole name, a whole number, or any other token."""
-
-        def one_of(words: Sequence[str]) -> str:
-            return f"(?iu:{'|'.join(map(re.escape, words))})(?!{LETTER})" if words else "(?!)"
-
-        spelled = one_of(self.number_words)
-        name = f"(?={CAPITALISED})(?!{one_of([*self.openers, *self.number_words, *self.units])}){LETTER}++"
-        initials = re.escape("".join(sorted({word[0] for word in self.number_words})))
-        # Most words are ruled out by their initial, which is far cheaper than trying every number word.
-        number = f"{NUMERAL}|(?=(?iu:[ {initials}])){spelled}"
-        return f"{name}(?:[ -]{name})*+|(?:{number})(?:[ -]{spelled})*+|{TOKEN}"
+        spelled = _one_of(self.number_words)
+        name = f"(?={CAPITALISED})(?!{_one_of([*self.openers, *self.number_words, *self.units])}){LETTER}++"
+        return f"{name}(?:[ -]{name})*+|(?:{NUMERAL}|{spelled})(?:[ -]{spelled})*+|{TOKEN}"
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -91,27 +87,30 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     Null and empty texts match nothing. Items with the same text count as the one with the lowest id.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = items.withColumns({"item": F.xxhash64("text"), "item_tokens": F.size(_all_matches(F.col("text"), TOKEN))})
+    item_tokens = F.size(_all_matches(F.col("text"), TOKEN)).alias("item_tokens")
+    terms = _all_matches(F.col("text"), rule.template_term()).alias("terms")
+    items = items.select("item_id", F.xxhash64("text").alias("item"), item_tokens, terms)
     items = staged(items.where(F.col("item_tokens") >= rule.shortest_item), "benchmark-items")
-    readings = _readings(items, ["item"], rule).where(F.size("terms") >= rule.shortest_item)
-    readings = readings.withColumn("own_width", F.least(F.size("terms"), F.lit(rule.window)))
-    widths = sorted({rule.window, *(width for (width,) in readings.select("own_width").distinct().collect())})
+    lengths = items.select(F.explode(F.array("item_tokens", F.size("terms"))).alias("length"))
+    short = lengths.where(F.col("length").between(rule.shortest_item, rule.window)).distinct()
+    widths = sorted({rule.window, *(length for (length,) in short.collect())})
 
     fixed = F.size(F.filter("shape", lambda term: ~term.isin(NAME, NUMBER, UNIT)))
-    wanted = _windows(readings, ["item", "own_width"], widths, rule).where("size(terms) = own_width")
-    wanted = wanted.where(F.col("literal") | (fixed >= rule.min_fixed)).drop("own_width")
+    own_width = F.least("length", F.lit(rule.window))
+    wanted = _windows(_readings(items, ["item"], rule, UNCUT), ["item"], widths).where(F.size("terms") == own_width)
+    wanted = wanted.where(F.col("literal") | (fixed >= rule.min_fixed)).drop("length")
     wanted = staged(wanted.withColumnsRenamed({"place": "item_place", "terms": "item_terms"}), "benchmark-windows")
 
-    read = _readings(documents.select(*document_key(), "text"), DOCUMENT_KEY, rule)
-    seen = _windows(read, DOCUMENT_KEY, widths, rule).drop("shape")
+    readings = _readings(documents.select(*document_key(), terms), DOCUMENT_KEY, rule, STRETCH)
+    seen = _windows(readings, DOCUMENT_KEY, widths).drop("shape", "length")
     hits = _possible_hits(seen, wanted).join(wanted, ["hash", "literal"])
-    aligned = lookup(_consistent_alignments(hits), _tokens_of_terms(readings), ["item", "literal", "covered"])
+    aligned = lookup(_consistent_alignments(hits), _tokens_of_terms(items), ["item", "literal", "covered"])
     covered = aligned.groupBy(*DOCUMENT_KEY, "item", "token").agg(F.max("literal").alias("literal"))
     matches = covered.groupBy(*DOCUMENT_KEY, "item").agg(
         F.count("*").alias("matched_tokens"), (~F.min("literal")).alias("reparameterised")
     )
     return (
-        lookup(matches, items.drop("text"), ["item"])
+        lookup(matches, items.drop("terms"), ["item"])
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
         .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
         .select(*DOCUMENT_KEY, "item_id", "matched_tokens", "coverage", "reparameterised")
@@ -148,28 +147,34 @@ def _all_matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def _readings(texts: DataFrame, keys: list[str], rule: LeakRule) -> DataFrame:
-    """The `terms` of every text twice: `literal`, and as its template has them."""
-    tokens, terms = (_all_matches(F.col("text"), pattern) for pattern in (TOKEN, rule.template_term()))
-    both = texts.withColumn("literal", F.explode(F.lit([True, False])))
-    return both.select(*keys, "literal", F.when(F.col("literal"), tokens).otherwise(terms).alias("terms"))
+def _one_of(words: Sequence[str]) -> str:
+    """A pattern for some whole words, capitalised or not. It branches on the initial, which rules most words out."""
+    endings = {
+        re.escape(initial + initial.upper()): "|".join(re.escape(word[1:]) for word in group)
+        for initial, group in groupby(sorted(words), key=itemgetter(0))
+    }
+    branches = "|".join(f"[{initials}](?:{rest})" for initials, rest in endings.items())
+    return f"(?=[{''.join(endings)}])(?:{branches})(?!{LETTER})" if words else "(?!)"
 
 
-def _tokens_of_terms(readings: DataFrame) -> DataFrame:
+def _tokens_of_terms(items: DataFrame) -> DataFrame:
     """For each `token` of an item, the place (`covered`) of the term that holds it in either reading."""
     places = F.transform("terms", lambda term, place: F.array_repeat(place + 1, F.size(_all_matches(term, TOKEN))))
-    return readings.select("item", "literal", F.posexplode(F.flatten(places)).alias("token", "covered"))
+    tokens = items.select("item", F.posexplode(F.flatten(places)).alias("token", "term"))
+    return tokens.selectExpr("item", "token", "stack(2, true, token + 1, false, term) AS (literal, covered)")
 
 
-def _windows(readings: DataFrame, keys: list[str], widths: list[int], rule: LeakRule) -> DataFrame:
-    """Every window of some readings: its `place`, its lower-cased `terms`, their `shape` and the `hash` of that.
+def _readings(texts: DataFrame, keys: list[str], rule: LeakRule, stretch_terms: int) -> DataFrame:
+    """Cut the `terms` of texts into overlapping stretches, so that no later step handles a long text at once.
 
-    Texts are first cut into overlapping stretches, so that no later step handles a long text's terms at once.
+    Each stretch comes twice, `literal` or not, with its `origin`, `all_terms` in lower case and `all_shapes`.
+    Origins count template terms. They do for a document's literal reading too, which has no slots to keep aligned.
     """
 
     def stretch(number: Column) -> Column:
-        terms = F.array_join(F.slice("terms", number * STRETCH + 1, STRETCH + max(widths) - 1), "\t")
-        return F.struct((number * STRETCH).alias("origin"), F.replace(terms, F.lit("-"), F.lit(" ")).alias("stretch"))
+        origin = number * stretch_terms
+        terms = F.array_join(F.slice("terms", origin + 1, stretch_terms + rule.window - 1), "\t")
+        return F.struct(origin.alias("origin"), F.replace(terms, F.lit("-"), F.lit(" ")).alias("stretch"))
 
     def shape(term: Column, marked: Column) -> Column:
         return (
@@ -179,18 +184,30 @@ def _windows(readings: DataFrame, keys: list[str], widths: list[int], rule: Leak
             .otherwise(term)
         )
 
-    keys = [*keys, "literal"]
-    numbers = F.sequence(F.lit(0), F.floor(F.size("terms") / STRETCH).cast("int"))
-    stretches = readings.select(*keys, F.inline(F.transform(numbers, stretch)))
+    numbers = F.sequence(F.lit(0), F.floor(F.size("terms") / stretch_terms).cast("int"))
+    stretches = texts.select(*keys, F.inline(F.transform(numbers, stretch)))
     marked = F.regexp_replace(F.regexp_replace("stretch", r"\p{N}[^\t]*", NUMBER), rf"{CAPITALISED}[^\t]*", NAME)
-    template = F.zip_with("all_terms", F.split(marked, "\t"), shape)
-    read = stretches.withColumn("all_terms", F.split(F.lower("stretch"), "\t"))
-    read = read.withColumn("all_shapes", F.when(F.col("literal"), F.col("all_terms")).otherwise(template))
+    read = stretches.withColumn("terms", F.split(F.lower("stretch"), "\t"))
+    shapes = F.zip_with("terms", F.split(marked, "\t"), shape).alias("shapes")
+    read = read.select(*keys, "origin", "terms", shapes, F.col("stretch").contains(" ").alias("has_phrase"))
+
+    literal, tokens = F.col("literal"), F.split(F.concat_ws(" ", "terms"), " ")
+    return (
+        read.withColumn("literal", F.explode(F.lit([True, False])))
+        .withColumn("all_terms", F.when(literal & F.col("has_phrase"), tokens).otherwise(F.col("terms")))
+        .withColumn("all_shapes", F.when(literal, F.col("all_terms")).otherwise(F.col("shapes")))
+        .select(*keys, "literal", "origin", "all_terms", "all_shapes")
+    )
+
 
-    sized = read.drop("stretch").withColumn("width", F.explode(F.lit(widths)))
-    starts = F.least(F.size("all_terms") - F.col("width") + 1, F.lit(STRETCH))
+def _windows(readings: DataFrame, keys: list[str], widths: list[int]) -> DataFrame:
+    """Every window's `place`, its `terms`, their `shape` and the `hash` of that, with the `length` of its stretch."""
+    starts = F.size("all_terms") - F.col("width") + 1
+    sized = readings.withColumn("width", F.explode(F.lit(widths)))
     windows = sized.withColumn("start", F.explode(F.when(starts > 0, F.sequence(F.lit(1), starts)))).select(
         *keys,
+        "literal",
+        F.size("all_terms").alias("length"),
         (F.col("origin") + F.col("start")).alias("place"),
         F.slice("all_terms", "start", "width").alias("terms"),
         F.slice("all_shapes", "start", "width").alias("shape"),

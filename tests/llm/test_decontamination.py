@@ -20,8 +20,9 @@ SHORT_ITEM = "Which river runs through old Velmora?"
 TABLE_ITEM = "Add 1 2 3 4 5 6 7 8 9 10 11 12"
 WORDY_QUESTION = "When {0} sells {1} red kites at the fair, what is left?"
 WORDY_ITEM = WORDY_QUESTION.format("Ana Maria Costa", "two hundred forty-one")
+LONG_ITEM = " ".join(f"Mary Ann {prose(random.Random(seed), 50)}" for seed in range(2, 26))
 ITEMS = [(9, ITEM), (1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes"), (4, None), (None, ""), (5, TABLE_ITEM)]
-ITEMS += [(6, WORDY_ITEM)]
+ITEMS += [(6, WORDY_ITEM), (7, LONG_ITEM)]
 
 FILLER = prose(random.Random(1), STRETCH - 10)
 CASES = {
@@ -29,6 +30,7 @@ CASES = {
     "shouted": (ITEM.upper().replace(" ", "!!\n"), 1, False),
     "across stretches": (f"{FILLER} {ITEM} {FILLER}", 1, False),
     "at the end of a long text": (f"{FILLER} " * 200 + ITEM.lower(), 1, False),
+    "item of several stretches": (f"{FILLER} {LONG_ITEM}", 7, False),
     "short item": (f"Quiz: {SHORT_ITEM} Nobody knew.", 2, False),
     "other values": (QUESTION.format("Éva", "Raj", "3.5", "twenty", "km", "Éva", "3.5"), 1, True),
     "swapped names": (QUESTION.format("Ana", "Tom", 7, 9, "feet", "Ana", 7), 1, True),
