@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
 Lines are normalised to their lower-cased words, and equal ones are merged into one *form*. Every form gets a 64-bit
-SimHash, cut into blocks. Forms that agree in enough blocks are compared by edit distance, and of each connected group
-of similar forms only the first occurrence stays (Manku, Jain and Das Sarma, WWW 2007, describe the blocks).
+SimHash, cut into blocks (Manku, Jain and Das Sarma, WWW 2007). Forms that agree in enough blocks, or share one of the
+keys of `line_keys`, are compared by edit distance. Of each connected group of similar forms only the first occurrence
+stays.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.frames import DOCUMENT_KEY, computed_once, document_key, join_side, staged, with_findings
+from shelfpulse.llm.line_keys import deletion_keys, rare_term_keys
 from shelfpulse.operators.identity import connected_components, joined_components
 from shelfpulse.operators.joins import lookup, salted_join
 
@@ -38,11 +40,19 @@ LOOKAHEAD_WORDS = 128
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two lines are linked if their fingerprints make them candidates and their edit similarity is high enough.
+    """Two lines are linked if they become candidates, in any of three ways, and their edit similarity is high enough.
 
-    Candidates agree in all but `certain_bits` of the `blocks` and differ in at most `most_bits` bits. By the
+    Their fingerprints agree in all but `certain_bits` of the `blocks` and differ in at most `most_bits` bits. By the
     pigeonhole principle that includes all lines within `certain_bits`. More `blocks` give more and longer join keys:
     5 give ten keys of 26 bits, 6 twenty of 32, and a key should have as many bits as the number of lines.
+
+    Or they share two of their rarest words. Given two common words, that is certain if each line has one word that the
+    other lacks, or up to `certain_words` with no more characters than twice its allowed edits. Beyond that it is
+    likely, unless the edits touch most words. Lines of few words also meet by two of their rarest character grams;
+    given two common ones, that is certain within `certain_edits`.
+
+    Or neither has more than `short_line` characters; then no similar pair is missed.
+
     Edit similarity is 1 minus the Levenshtein distance over the longer length. `crowd_size` changes no result.
     """
 
@@ -51,6 +61,9 @@ class LineMatching:
     most_bits: int = 12
     blocks: int = 5
     crowd_size: int = 16
+    certain_words: int = 4
+    certain_edits: int = 2
+    short_line: int = 14
 
     def key_masks(self) -> list[int]:
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
@@ -98,12 +111,16 @@ def duplicate_lines(documents: DataFrame, matching: LineMatching = LineMatching(
 
 def fingerprinted_lines(documents: DataFrame) -> DataFrame:
     """The place, `form` (a hash), normalised `length` and `fingerprint` of every line that has a word."""
+    worded = _worded_lines(documents)
+    # Repeats get no vote, or one phrase said over and over would give many unlike lines the same fingerprint.
+    return _simhashes(worded.withColumn("words", F.array_distinct("words")), [*PLACE, "form", "length"])
+
+
+def _worded_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select(*document_key(), "text")
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.select(*PLACE, _words(F.col("line")).alias("words"))
-    worded = worded.withColumns({"form": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))})
-    # Repeats get no vote, or one phrase said over and over would give many unlike lines the same fingerprint.
-    return _simhashes(worded.withColumn("words", F.array_distinct("words")), [*PLACE, "form", "length"])
+    return worded.withColumns({"form": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))})
 
 
 def _simhashes(worded: DataFrame, line: list[str]) -> DataFrame:
@@ -172,6 +189,7 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
     outside the bucket's main group is compared with all forms of other groups, so that no link is lost.
     """
     buckets = staged(_shared_buckets(forms, matching), "line-buckets")
+    buckets = buckets.unionByName(staged(_text_buckets(documents, forms, matching), "text-buckets"))
     small, crowded = (buckets.where(f"size {relation} {matching.crowd_size}") for relation in ("<=", ">"))
     frequent = F.max(F.struct("copies", "form", "fingerprint", "length")).alias("pivot")
     pivots = crowded.groupBy("key").agg(frequent).select("key", "pivot.*")
@@ -204,6 +222,19 @@ def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     return larger.unionByName(couples.join(forms, "fingerprint").select(larger.columns))
 
 
+def _text_buckets(documents: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """As `_shared_buckets`, for the keys of `line_keys`. These rows have no `fingerprint`, which has no say in them."""
+    lines = _worded_lines(documents).withColumn("place", F.xxhash64(*PLACE))
+    short = _normalised_texts(documents, forms.where(F.col("length") <= matching.short_line))
+    changed_share = 2 * (1 - matching.min_similarity)
+    keyed = rare_term_keys(lines, matching.certain_words, matching.certain_edits, changed_share).union(
+        deletion_keys(staged(short, "short-lines"), matching.allowed_edits(F.length("line"), F.length("line")))
+    )
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = keyed.join(join_side(shared, "shared-text-keys"), "key").join(forms.drop("first"), "form")
+    return members.withColumn("fingerprint", F.lit(None).cast("long"))
+
+
 def _as_other(members: DataFrame) -> DataFrame:
     shared = [name for name in ("form", "fingerprint", "length", "group") if name in members.columns]
     return members.select("key", *(F.col(name).alias(f"other_{name}") for name in shared))
@@ -213,6 +244,7 @@ def _plausible(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs that neither their fingerprints nor their lengths rule out."""
     length, other_length = F.col("length"), F.col("other_length")
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))) <= matching.most_bits
+    close |= F.isnull("fingerprint")
     alike = close & (F.abs(length - other_length) <= matching.allowed_edits(length, other_length))
     ends = F.greatest("form", "other_form").alias("node"), F.least("form", "other_form").alias("lower")
     return pairs.where(alike & (F.col("form") != F.col("other_form"))).select(*ends).distinct()
@@ -247,25 +279,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
 
 
 def _edits_at_most(line: Column, other: Column) -> Column:
-    """The cost of keeping the words that a greedy walk finds in both lines, and deleting or inserting all others.
+    """The cost of keeping the words that a greedy walk finds in both lines, and overwriting all that lies between.
 
-    Where the lines part, the walk looks ahead in the other line for the current word together with its successor.
+    Where the lines part, the walk looks ahead in the other line for the current word with its two successors.
     """
 
-    def couples(words: Column) -> Column:
-        return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+    def triples(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+
+    def characters(words: Column, passed: Column, count: Column) -> Column:
+        return F.length(F.array_join(F.slice(words, passed + 1, count), "")) + count
+
+    def cost(own: Column, own_triples: Column, theirs: Column, their_triples: Column) -> Column:
+        def cost_up_to(state: Column, place: Column, their_place: Column) -> Column:
+            own_gap = characters(own, state["own"], place - state["own"])
+            return state["cost"] + F.greatest(own_gap, characters(theirs, state["their"], their_place - state["their"]))
 
-    def shared_length(own: Column, own_couples: Column, theirs: Column, their_couples: Column) -> Column:
         def step(state: Column, place: Column) -> Column:
-            ahead = F.array_position(F.slice(their_couples, state["passed"] + 1, LOOKAHEAD_WORDS), own_couples[place])
-            advance = F.when(F.get(theirs, state["passed"]) == own[place], 1).otherwise(ahead.cast("int"))
-            shared = state["shared"] + F.when(advance > 0, F.length(own[place]) + 1).otherwise(0)
-            return F.struct((state["passed"] + advance).alias("passed"), shared.alias("shared"))
+            def matched(their_place: Column) -> Column:
+                after = walked(place + 1, their_place + 1, cost_up_to(state, place, their_place))
+                return F.when(their_place >= state["their"], after).otherwise(state)
+
+            abreast = state["their"] + place - state["own"]
+            ahead = F.array_position(F.slice(their_triples, state["their"] + 1, LOOKAHEAD_WORDS), own_triples[place])
+            further = state["their"] + ahead.cast("int") - 1
+            return computed_once(matched, F.when(F.get(theirs, abreast) == own[place], abreast).otherwise(further))
+
+        places, start = F.sequence(F.lit(0), F.size(own) - 1), walked(F.lit(0), F.lit(0), F.lit(0))
+        return F.aggregate(places, start, step, lambda state: cost_up_to(state, F.size(own), F.size(theirs)))
 
-        start = F.struct(F.lit(0).alias("passed"), F.lit(-1).alias("shared"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), start, step)["shared"]
+    def walked(own_words: Column, their_words: Column, edits: Column) -> Column:
+        return F.struct(own_words.alias("own"), their_words.alias("their"), edits.alias("cost"))
 
     def walk(own: Column, theirs: Column) -> Column:
-        return computed_once(shared_length, own, couples(own), theirs, couples(theirs))
+        return computed_once(cost, own, triples(own), theirs, triples(theirs))
 
-    return F.length(line) + F.length(other) - 2 * computed_once(walk, F.split(line, " "), F.split(other, " "))
+    return computed_once(walk, F.split(line, " "), F.split(other, " "))

@@ -35,16 +35,13 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def plain_dedup(texts: list[str], matching: LineMatching) -> list[str]:
-    prints = {form: simhash(form) for text in texts for form in map(normalised, text.split("\n")) if form}
-    masks = matching.key_masks()
+    forms = {form for text in texts for form in map(normalised, text.split("\n")) if form}
 
     def linked(one: str, other: str) -> bool:
-        differing = prints[one] ^ prints[other]
-        met = differing.bit_count() <= matching.certain_bits or any(not differing & mask for mask in masks)
         allowed = max(len(one), len(other)) * (1 - matching.min_similarity) + 1e-9
-        return met and differing.bit_count() <= matching.most_bits and edit_distance(one, other) <= allowed
+        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
-    groups, seen, result = components(prints, (pair for pair in combinations(prints, 2) if linked(*pair))), set(), []
+    groups, seen, result = components(forms, (pair for pair in combinations(forms, 2) if linked(*pair))), set(), []
     for text in texts:
         kept = []
         for line in text.split("\n"):
@@ -70,6 +67,36 @@ def test_groups_equal_those_of_all_pairs_whichever_buckets_count_as_crowded(spar
     assert plain_dedup(texts, matching) != plain_dedup(texts, LineMatching(min_similarity=1))
 
 
+def test_edited_lines_go_as_edit_similarity_alone_decides(spark):
+    # The lines and their typing errors are made up for the test.
+    rng = random.Random(5)
+
+    def mistyped(line: str, times: int) -> str:
+        for at in sorted(rng.sample(range(len(line)), times), reverse=True):
+            line = line[:at] + rng.choice(["", "q", f"q{line[at]}"]) + line[at + 1 :]
+        return line
+
+    texts = []
+    for count in (1, 2, 3, 5, 8, 15, 30) * 5:
+        line = edited = prose(rng, count)
+        for _ in range(1 + count // 10):
+            edited = with_word_changed(rng, edited)
+        texts += [line, edited, mistyped(line, 1), mistyped(line, 2)]
+    for length in (5, 10, 20, 60):
+        unspaced = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(length))
+        texts += [unspaced, mistyped(unspaced, length // 5)]
+    expected = plain_dedup(texts, LineMatching())
+    result = rows(remove_duplicate_lines(table(spark, list(enumerate(texts)))), "doc_id", "text")
+    assert [text for _, text in result] == expected
+    assert expected.count("") > len(texts) / 2
+
+
+def test_fingerprints_equal_a_plain_count_of_votes(spark):
+    texts = [prose(random.Random(count), count) for count in range(1, 40)]
+    found = rows(lines.fingerprinted_lines(table(spark, list(enumerate(texts)))), "doc_id", "fingerprint")
+    assert [fingerprint % 2**64 for _, fingerprint in found] == list(map(simhash, texts))
+
+
 def test_a_crowd_of_variants_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], lines._verified
 
