@@ -48,6 +48,7 @@ CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}"
 LETTER = r"[\p{L}\p{M}]"
 TOKEN = rf"\p{{L}}{LETTER}*+|{NUMERAL}|[\p{{Sc}}%°]"
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
+ALIGNMENT = [*DOCUMENT_KEY, "item", "literal", "shift"]
 
 STRETCH = 512
 UNCUT = 1 << 30
@@ -59,7 +60,7 @@ class LeakRule:
     """A document leaks an item if matching windows cover `min_tokens` of its tokens, or the share `min_coverage`.
 
     Windows have `window` terms. A shorter item is one window, unless it has fewer than `shortest_item` terms and
-    so says too little to be recognised. A template window needs `min_fixed` terms that are no placeholders.
+    so says too little to be recognised. A template's alignment needs `min_fixed` terms that are no placeholders.
     Any capitalised word but the `openers` counts as a name. A space or a hyphen joins the words of a name or number.
     """
 
@@ -95,16 +96,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     short = lengths.where(F.col("length").between(rule.shortest_item, rule.window)).distinct()
     widths = sorted({rule.window, *(length for (length,) in short.collect())})
 
-    fixed = F.size(F.filter("shape", lambda term: ~term.isin(NAME, NUMBER, UNIT)))
+    only_slots = F.forall("shape", lambda term: term.isin(NAME, NUMBER, UNIT))
     own_width = F.least("length", F.lit(rule.window))
     wanted = _windows(_readings(items, ["item"], rule, UNCUT), ["item"], widths).where(F.size("terms") == own_width)
-    wanted = wanted.where(F.col("literal") | (fixed >= rule.min_fixed)).drop("length")
+    wanted = wanted.withColumn("only_slots", only_slots).drop("length")
     wanted = staged(wanted.withColumnsRenamed({"place": "item_place", "terms": "item_terms"}), "benchmark-windows")
 
     readings = _readings(documents.select(*document_key(), terms), DOCUMENT_KEY, rule, STRETCH)
     seen = _windows(readings, DOCUMENT_KEY, widths).drop("shape", "length")
-    hits = _possible_hits(seen, wanted).join(wanted, ["hash", "literal"])
-    aligned = lookup(_consistent_alignments(hits), _tokens_of_terms(items), ["item", "literal", "covered"])
+    hits = _hits(staged(_possible_hits(seen, wanted), "possible-hits"), wanted)
+    aligned = lookup(_consistent_alignments(hits, rule), _tokens_of_terms(items), ["item", "literal", "covered"])
     covered = aligned.groupBy(*DOCUMENT_KEY, "item", "token").agg(F.max("literal").alias("literal"))
     matches = covered.groupBy(*DOCUMENT_KEY, "item").agg(
         F.count("*").alias("matched_tokens"), (~F.min("literal")).alias("reparameterised")
@@ -225,16 +226,28 @@ def _possible_hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     return seen.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
 
 
-def _consistent_alignments(hits: DataFrame) -> DataFrame:
-    """One row for each item term `covered` by an alignment whose slots are consistent.
+def _hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that documents share with items, each with the `shift` from its place in the item.
+
+    A window of placeholders alone fits everywhere in a table of numbers. It is looked for only at the shifts where
+    some other window matches, since no other alignment has a fixed term.
+    """
+    anchors = seen.join(wanted.where("NOT only_slots"), ["hash", "literal"])
+    anchors = anchors.withColumn("shift", F.col("place") - F.col("item_place"))
+    expected = anchors.select(ALIGNMENT).distinct().join(wanted.where("only_slots"), ["item", "literal"])
+    expected = expected.withColumn("place", F.col("item_place") + F.col("shift"))
+    return anchors.unionByName(lookup(expected, seen, [*DOCUMENT_KEY, "literal", "place", "hash"]))
+
+
+def _consistent_alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
+    """One row for each item term `covered` by an alignment that has enough fixed terms and consistent slots.
 
     Slots are consistent if equal values in the item became equal values, and different names stayed different.
     What one alignment gathers is bounded by the length of its item.
     """
     places = F.sequence("item_place", F.col("item_place") + F.size("terms") - 1).alias("covered")
     filled = F.inline(F.arrays_zip(places, "shape", "item_terms", "terms")).alias("covered", "shape", "old", "new")
-    alignment = [*DOCUMENT_KEY, "item", "literal", "shift"]
-    tokens = hits.withColumn("shift", F.col("place") - F.col("item_place")).select(*alignment, filled)
+    tokens = hits.select(*ALIGNMENT, filled)
 
     def distinct(shapes: list[str], *columns: str) -> Column:
         return F.size(F.collect_set(F.when(F.col("shape").isin(shapes), F.struct(*columns))))
@@ -242,7 +255,9 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
     slots = [NAME, NUMBER, UNIT]
     single_valued = distinct(slots, "old", "new") == distinct(slots, "old")
     names_apart = distinct([NAME], "old", "new") == distinct([NAME], "new")
-    judged = tokens.groupBy(alignment).agg(
-        (single_valued & names_apart).alias("consistent"), F.collect_set("covered").alias("covered")
+    fixed = F.size(F.collect_set(F.when(~F.col("shape").isin(slots), F.col("covered")))).alias("fixed")
+    judged = tokens.groupBy(ALIGNMENT).agg(
+        (single_valued & names_apart).alias("consistent"), fixed, F.collect_set("covered").alias("covered")
     )
-    return judged.where("consistent").withColumn("covered", F.explode("covered"))
+    recognisable = F.col("literal") | (F.col("fixed") >= rule.min_fixed)
+    return judged.where(F.col("consistent") & recognisable).withColumn("covered", F.explode("covered"))

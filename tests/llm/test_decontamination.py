@@ -23,6 +23,11 @@ WORDY_ITEM = WORDY_QUESTION.format("Ana Maria Costa", "two hundred forty-one")
 LONG_ITEM = " ".join(f"Mary Ann {prose(random.Random(seed), 50)}" for seed in range(2, 26))
 ITEMS = [(9, ITEM), (1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes"), (4, None), (None, ""), (5, TABLE_ITEM)]
 ITEMS += [(6, WORDY_ITEM), (7, LONG_ITEM)]
+RACE = "{} runs {} km in {} minutes. " * 3 + "Who is fastest?"
+PURSES = "{} has {} dollars. " * 5
+SERIES = "Sort the values " + "{}, " * 20 + "and stop."
+ITEMS += [(10, RACE.format("Tom", 5, 20, "Ana", 8, 30, "Bob", 9, 40)), (11, SERIES.format(*range(100, 120)))]
+ITEMS += [(12, PURSES.format("Tom", 1, "Ana", 2, "Bob", 3, "Ida", 4, "Lev", 5))]
 
 FILLER = prose(random.Random(1), STRETCH - 10)
 CASES = {
@@ -40,6 +45,11 @@ CASES = {
     "shorter values": (WORDY_QUESTION.format("Bo", 7), 6, True),
     "long values in lower case": (WORDY_ITEM.lower(), 6, False),
     "an opener in lower case": (QUESTION.format("Eva", "Raj", 7, 9, "km", "Eva", 7).replace(". If", "; if"), 1, True),
+    "dense slots": (RACE.format("Eva", 6, 21, "Raj", 7, 33, "Kim", 4, 45), 10, True),
+    "dense slots throughout": (PURSES.format("Eva", 6, "Raj", 7, "Kim", 8, "Bo", 9, "Li", 10), 12, True),
+    "a run of slots across stretches": (f"{FILLER} " + SERIES.format(*range(50, 70)), 11, True),
+    "dense slots with merged names": (RACE.format("Eva", 6, 21, "Eva", 7, 33, "Eva", 4, 45), None, False),
+    "too few fixed terms": ("Add 21 22 23 24 25 26 27 28 29 30 31 32", None, False),
     "one surname changed": (QUESTION.format("Mary Ann", "Raj", 3, 20, "km", "Mary Lee", 3), None, False),
     "one name split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Kim", 3), None, False),
     "two names merged": (QUESTION.format("Eva", "Eva", 3, 20, "km", "Eva", 3), None, False),
