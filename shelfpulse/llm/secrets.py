@@ -1,15 +1,17 @@
 """Finding secrets: by three fixed rules, and by the formats that known credentials turn out to have.
 
-Each kind of labelled credential gets a probabilistic automaton. Every long token of the corpus is then scored by
-how much likelier a format makes it than ordinary text does, which finds keys that no keyword announces.
+Each kind of labelled credential gets a probabilistic automaton. Every token that a format could accept is then scored
+by how much likelier the format makes it than ordinary text does, which finds keys that no keyword announces.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,9 @@ RULES = (
 )
 INFERRED = "inferred"
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}(?:\.[A-Za-z0-9+/_-]{6,})*(?:={1,2}(?![\w\"']))?")
+# No token begins or ends between two key characters. Any other character may be part of a token or stand next to it.
+KEY_CHARACTERS = r"A-Za-z0-9+/_\-"
+SEPARATOR = re.compile(f"[^{KEY_CHARACTERS}]")
 
 LENGTH_SLACK = 1.25
 BITS_SLACK = 1.1
@@ -80,6 +84,29 @@ class SecretModel:
             return None, -math.inf
         return kind, float(self.ordinary_bits[_byte_pairs(f" {token} ".encode())].sum()) - bits
 
+    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of every token within the lengths and the alphabet of the formats. Tokens may overlap."""
+        for run in self._runs.finditer(text) if self.formats else ():
+            if not SEPARATOR.search(run[0]):
+                yield run.span()
+                continue
+            cuts = (edge for separator in SEPARATOR.finditer(text, *run.span()) for edge in separator.span())
+            edges = sorted({*run.span(), *cuts})
+            for start in edges:
+                first, last = (bisect_left(edges, start + size) for size in (self._lengths.start, self._lengths.stop))
+                yield from ((start, end) for end in edges[first:last])
+
+    @cached_property
+    def _lengths(self) -> range:
+        learned = [form.lengths for form in self.formats.values()]
+        return range(min(lengths.start for lengths in learned), max(lengths.stop for lengths in learned))
+
+    @cached_property
+    def _runs(self) -> re.Pattern:
+        learned = set().union(*(state for form in self.formats.values() for state in form.automaton.steps))
+        alphabet = f"[{KEY_CHARACTERS}{re.escape(''.join(sorted(learned)))}]"
+        return re.compile(f"(?<!{alphabet}){alphabet}{{{self._lengths.start},}}")
+
 
 def rule_credentials(documents: DataFrame) -> DataFrame:
     """What the fixed rules find in `text`, as labelled credentials: one row of `kind` and `value` per match."""
@@ -109,8 +136,9 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_bits: float = 2
     """Add `secrets` to every row, replacing a column of that name: the spans found in its whole `text`.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points from 0. Spans are ordered by start, then
-    as in `RULES`. Those of different rules may overlap. Every other token of 12 or more key characters is scored, and
+    as in `RULES`. Those of different rules may overlap. Every other token that a format could accept is scored, and
     becomes a span of kind `inferred`, with its `format` and `score`, if a format saves at least `least_bits`.
+    Of such tokens that overlap, the longest counts, without the full stops around it if a format allows that.
     Null and empty texts have no spans, and repeated rows get equal results.
     """
 
@@ -119,10 +147,7 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_bits: float = 2
         spans, taken = rule_spans(text), np.zeros(len(text), bool)
         for span in spans:
             taken[span.start : span.end] = True
-        for token in CANDIDATE.finditer(text):
-            kind, score = model.best_format(token[0])
-            if score >= least_bits and not taken[token.start() : token.end()].all():
-                spans.append(Span(INFERRED, *token.span(), kind, score))
+        spans += [span for span in _inferred_spans(text, model, least_bits) if not taken[span.start : span.end].all()]
         return sorted(spans, key=lambda span: span.start)
 
     return documents.withColumn("secrets", batched_function(scan, SPANS)("text"))
@@ -152,6 +177,18 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
+def _inferred_spans(text: str, model: SecretModel, least_bits: float) -> Iterator[Span]:
+    likely, taken = [], np.zeros(len(text), bool)
+    for start, end in model.candidates(text):
+        kind, score = model.best_format(text[start:end])
+        if score >= least_bits:
+            likely.append(Span(INFERRED, start, end, kind, score))
+    for span in sorted(likely, key=lambda span: (-len(text[span.start : span.end].strip(".")), span.end - span.start)):
+        if not taken[span.start : span.end].any():
+            taken[span.start : span.end] = True
+            yield span
+
+
 def _byte_pairs(data: bytes) -> np.ndarray:
     codes = np.frombuffer(data, np.uint8)
     return codes[:-1].astype(np.intp) << 8 | codes[1:]

@@ -76,6 +76,21 @@ def test_what_the_rules_find_teaches_the_formats(spark):
     assert [kinds for _, kinds in rows(scanned, "doc_id", "secrets.kind")] == [["assign"]] * 40 + [["inferred"]]
 
 
+@pytest.mark.parametrize("layout", ["########", "###########", "#####.####.#####", "####=####==", "####!####$####"])
+def test_short_and_punctuated_keys_are_found_by_their_format(spark, layout):
+    rng = random.Random(5)
+
+    def key() -> str:
+        return re.sub("#", lambda _: rng.choice(string.digits), "KQ" + layout[2:])
+
+    bare = key()
+    texts = [f"{prose(rng, 5000)} {bare} {prose(rng, 9)}", f"Use {bare}.", f"value={bare}", f"so...{bare}...on", bare]
+    documents = table(spark, list(enumerate(texts)))
+    model = fit_secret_formats(table(spark, [("pin", key()) for _ in range(300)], CREDENTIALS), documents)
+    for _, text, spans in rows(find_secrets(documents, model), "doc_id", "text", "secrets"):
+        assert [(span.kind, text[span.start : span.end]) for span in spans] == [("inferred", bare)]
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = table(spark, [])
     assert find_secrets(nothing, fit_secret_formats(rule_credentials(nothing), nothing)).isEmpty()
