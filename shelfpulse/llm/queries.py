@@ -1,16 +1,22 @@
 """Each corpus operator as a function of `(spark, data_dir)`, over the whole of its table.
 
 The data folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `benchmark`
-(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding) as `<name>.parquet`.
+(item_id, text), `pages` (page_id, url, html), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn,
+role, text) as `<name>.parquet`.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.alignment import alignments, encode_corpus, link_counts, link_support, written_groups
+from shelfpulse.llm.chat import conversation_digests, format_conversations
 from shelfpulse.llm.decontamination import contamination_report
 from shelfpulse.llm.descent import build_index
+from shelfpulse.llm.encoders import TokenizerFile
 from shelfpulse.llm.frames import join_side
 from shelfpulse.llm.language import fit_languages, identify_languages
 from shelfpulse.llm.lines import remove_duplicate_lines
@@ -19,12 +25,14 @@ from shelfpulse.llm.neighbours import nearest_neighbours
 from shelfpulse.llm.repeats import remove_repeats
 from shelfpulse.llm.secrets import INFERRED, RULES, find_secrets, fit_secret_formats, rule_credentials
 from shelfpulse.llm.simhash import near_duplicate_groups
+from shelfpulse.llm.spelling import spelling_groups, word_counts, word_occurrences
 from shelfpulse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from shelfpulse.llm.warc import read_archive, write_archive
 from shelfpulse.session import apply_defaults, work_folder
 
 FOLDS = 5
 QUERY_STRIDE = 100
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,3 +148,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity_threshold").alias("threshold"),
         F.col("toxicity_rejected").alias("rejected"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual its links are in the corpus.
+
+    Their files lie in `tokenizer_dir`, by default the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (TokenizerFile.read(os.path.join(folder, name)) for name in ALIGNED_TOKENIZERS)
+    corpus = encode_corpus(read_corpus_table(spark, data_dir, "documents"), *files)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+    digests = alignments(corpus).select(
+        "row_id",
+        *(F.size(array).cast("long").alias(name) for name, array in sizes.items()),
+        F.when(F.size("a_cuts") > 0, F.sha2(written_groups(corpus), 256)).otherwise("").alias("groups_sha256"),
+    )
+    described = link_support(corpus, link_counts(corpus)).join(digests, "row_id")
+    return described.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the masked text that are read back from the result."""
+    return conversation_digests(format_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters and three occurrences or more, with the commoner spelling that it is a variant of."""
+    return spelling_groups(word_counts(word_occurrences(read_corpus_table(spark, data_dir, "documents"))))

@@ -21,7 +21,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = """
     document version line_no form key group size weight rate masses identity owner data fingerprint stays gone leaks
-    count tokens hash content payload original node vector share verdict a.b
+    count tokens hash content payload original node vector share verdict row_id a_tokens part whole turns place bucket
+    rest length root a.b
 """.split()
 
 

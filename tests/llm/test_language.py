@@ -26,7 +26,7 @@ def model(spark):
 def test_unseen_texts_get_their_language_and_odd_ones_a_defined_result(spark, model):
     rng = random.Random(2)
     known = [prose(rng, 80), prose(rng, 80, "de").upper(), prose(rng, 80, "ru"), "1 " * 200_000 + prose(rng, 60_000)]
-    texts = [*known, "aquí la gente habla otra lengua muy distinta", None, "", "12 + 3 ́"]
+    texts = [*known, "aquí la gente habla otra lengua muy distinta", None, "", "12 + 3 \u0301"]
     documents = table(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
     result = identify_languages(documents, model)
     assert result.columns[: len(documents.columns)] == documents.columns
