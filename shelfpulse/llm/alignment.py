@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,12 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.characters import run_starts
-from shelfpulse.llm.encoders import Encoder, TokenizerFile, id_type, spaced_words
+from shelfpulse.llm.encoders import Encoder, TokenizerFile, id_type, packed_ids
 from shelfpulse.llm.frames import staged
 from shelfpulse.llm.galloping import Intersection
 from shelfpulse.operators.joins import lookup
 
-BYTES_AT_ONCE = 1 << 19
+TEXT_BYTES_AT_ONCE = 1 << 24
+ID_BYTES_AT_ONCE = 1 << 19
 PENDING_PAIRS = 1 << 22
 BROADCAST_PAIRS = 1 << 20
 
@@ -67,11 +67,10 @@ def encode_corpus(documents: DataFrame, a: TokenizerFile, b: TokenizerFile) -> E
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoders = [Encoder(TokenizerFile(*file)) for file in files.value]
-        for rows in _bounded_runs(batches, "text"):
-            texts = [spaced_words(text) for text in rows["text"].to_pylist()]
-            both = zip(*(encoder.packed_ids(texts) for encoder in encoders))
-            sides = zip(*(ids if all(ids) else (b"", b"") for ids in both))
-            yield pa.record_batch([rows["doc_id"], *map(pa.array, sides)], ["doc_id", "a_tokens", "b_tokens"])
+        for rows in _bounded_runs(batches, "text", TEXT_BYTES_AT_ONCE):
+            columns = [rows["doc_id"], *packed_ids(rows["text"], encoders)]
+            yield pa.record_batch(columns, ["doc_id", "a_tokens", "b_tokens"])
+            pa.default_memory_pool().release_unused()
 
     ddl = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, a_tokens binary, b_tokens binary"
     encoded = documents.select("doc_id", F.try_validate_utf8("text").alias("text")).mapInArrow(encode, ddl)
@@ -80,16 +79,18 @@ def encode_corpus(documents: DataFrame, a: TokenizerFile, b: TokenizerFile) -> E
 
 
 def alignments(corpus: EncodedCorpus) -> DataFrame:
-    """One row per document with `row_id`, `doc_id` and six arrays, which are empty if it has no tokens.
+    """One row per document with `row_id`, `doc_id`, six arrays and `groups`, all empty if it has no tokens.
 
     `a_ids` and `b_ids` are its tokens. Group g is `a_ids[a_cuts[g - 1]:a_cuts[g]]` and the same slice of B by `b_cuts`.
     A token i is linked with the B tokens from `first_b[i]` to `last_b[i]`, both included. Places count from 0.
+    `groups` writes the groups out in decimal ids, as `a1,a2|b1;a3|b2,b3`.
     """
     names = ["a_ids", "b_ids", "a_cuts", "b_cuts", "first_b", "last_b"]
-    aligned_runs = partial(_aligned_runs, token_bytes=corpus.token_bytes)
+    token_bytes = corpus.token_bytes
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, a, b, meeting in aligned_runs(batches):
+        written = _GroupWriter(max(map(len, token_bytes)))
+        for keys, a, b, meeting in _aligned_runs(batches, token_bytes):
             (a_cuts, b_cuts), (in_a, in_b) = meeting.cuts(), meeting.links()
             groups, first_links = a_cuts.searchsorted(a.offsets, "right"), run_starts(in_a)
             last_links = np.append(first_links, len(in_a))[1:] - 1
@@ -100,10 +101,12 @@ def alignments(corpus: EncodedCorpus) -> DataFrame:
                 _lists(groups, b_cuts, b.offsets),
                 _lists(a.offsets, in_b[first_links], b.offsets),
                 _lists(a.offsets, in_b[last_links], b.offsets),
+                written(a, b, a_cuts, b_cuts),
             ]
-            yield pa.record_batch([*keys.columns, *arrays], [*keys.column_names, *names])
+            yield pa.record_batch([*keys.columns, *arrays], [*keys.column_names, *names, "groups"])
 
-    return corpus.table.mapInArrow(align, ", ".join([corpus.key_ddl, *(f"{name} array<int>" for name in names)]))
+    arrays_ddl = ", ".join(f"{name} array<int>" for name in names)
+    return corpus.table.mapInArrow(align, f"{corpus.key_ddl}, {arrays_ddl}, groups string")
 
 
 def link_counts(corpus: EncodedCorpus) -> DataFrame:
@@ -112,11 +115,11 @@ def link_counts(corpus: EncodedCorpus) -> DataFrame:
     `best` marks the pairs with the highest count of their A id, all of them if they tie. Each task sums its own
     documents first, so the commonest pair costs the shuffle one row per task.
     """
-    aligned_runs, b_size = partial(_aligned_runs, token_bytes=corpus.token_bytes), len(corpus.token_bytes[1])
+    token_bytes, b_size = corpus.token_bytes, len(corpus.token_bytes[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for run in aligned_runs(batches):
+        for run in _aligned_runs(batches, token_bytes):
             pending.append(np.unique(_distinct_links(run, b_size).pairs, return_counts=True))
             if sum(len(pairs) for pairs, _ in pending) > PENDING_PAIRS:
                 yield _summed(pending)
@@ -141,7 +144,7 @@ def link_support(corpus: EncodedCorpus, counts: DataFrame, broadcast_pairs: int
     At most `broadcast_pairs` of the commonest pairs are looked up inside the tasks. Only the links of rarer pairs are
     joined through a shuffle, which so has no hot key. The limit changes no result.
     """
-    aligned_runs, b_size = partial(_aligned_runs, token_bytes=corpus.token_bytes), len(corpus.token_bytes[1])
+    token_bytes, b_size = corpus.token_bytes, len(corpus.token_bytes[1])
     counts = counts.select(corpus.pair(), "documents", F.col("best").cast("long").alias("best"))
     is_common = F.col("documents") >= _least_count_within(counts, broadcast_pairs)
     common = counts.where(is_common).toArrow().sort_by("pair")
@@ -151,7 +154,7 @@ def link_support(corpus: EncodedCorpus, counts: DataFrame, broadcast_pairs: int
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = known.value
-        for run in aligned_runs(batches):
+        for run in _aligned_runs(batches, token_bytes):
             links, rows = _distinct_links(run, b_size), len(run.keys)
             places = pairs.searchsorted(links.pairs)
             found = pairs[places] == links.pairs
@@ -172,28 +175,6 @@ def link_support(corpus: EncodedCorpus, counts: DataFrame, broadcast_pairs: int
     return both.groupBy("row_id", "doc_id").agg(*(F.sum(name).alias(name) for name in figures))
 
 
-def written_groups(corpus: EncodedCorpus) -> Column:
-    """The groups of a row of `alignments` as `a1,a2|b1;a3|b2,b3`, in decimal ids. Empty if there are none."""
-    numerals = np.char.add(np.arange(max(map(len, corpus.token_bytes))).astype("S10"), b",")
-    numerals = numerals.astype(f"S{len(numerals[-1])}")
-
-    def write(*arrays: pa.Array) -> pa.Array:
-        endings = np.stack([np.char.replace(numerals, b",", separator) for separator in (b",", b"|", b";")])
-        texts = []
-        for row in zip(*arrays):
-            a_ids, b_ids, a_cuts, b_cuts = (values.values.to_numpy() for values in row)
-            # Each group is a run of A tokens and then one of B tokens.
-            run_ends = np.column_stack([a_cuts + np.append(0, b_cuts)[:-1], a_cuts + b_cuts])
-            from_a = np.repeat(np.tile([True, False], len(a_cuts)), np.diff(run_ends.ravel(), prepend=0))
-            entries = np.empty(len(from_a), np.int64)
-            entries[np.flatnonzero(from_a)], entries[np.flatnonzero(~from_a)] = a_ids, b_ids
-            entries[run_ends - 1] += [len(numerals), 2 * len(numerals)]
-            texts.append(endings.take(entries).tobytes().translate(None, b"\0")[:-1])
-        return pa.array(texts, pa.binary())
-
-    return F.arrow_udf(write, "binary")("a_ids", "b_ids", "a_cuts", "b_cuts").cast("string")
-
-
 class _Tokens(NamedTuple):
     """The ids of some texts, end to end, and where each text's ids begin."""
 
@@ -216,17 +197,34 @@ class _Links(NamedTuple):
     times: np.ndarray
 
 
-def _bounded_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about `BYTES_AT_ONCE` in a column."""
+class _GroupWriter:
+    """Writes groups by copying from a table that has every id with each of the four things that can follow it."""
+
+    def __init__(self, vocabulary_size: int) -> None:
+        entries = [b"%d%s" % (token, ending) for token in range(vocabulary_size) for ending in (b",", b"|", b";", b"")]
+        self._entries = pa.array(entries, pa.string())
+
+    def __call__(self, a: _Tokens, b: _Tokens, a_cuts: np.ndarray, b_cuts: np.ndarray) -> pa.Array:
+        side_ends = np.column_stack([a_cuts + np.append(0, b_cuts)[:-1], a_cuts + b_cuts])
+        from_a = np.repeat(np.tile([True, False], len(a_cuts)), np.diff(side_ends.ravel(), prepend=0))
+        chosen, text_starts = np.empty(len(from_a), np.int64), a.offsets + b.offsets
+        chosen[np.flatnonzero(from_a)], chosen[np.flatnonzero(~from_a)] = 4 * a.ids, 4 * b.ids
+        chosen[side_ends - 1] += [1, 2]
+        chosen[np.unique(text_starts)[1:] - 1] += 1
+        return pc.binary_join(pa.ListArray.from_arrays(text_starts, self._entries.take(chosen)), "")
+
+
+def _bounded_runs(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about `size` bytes in a column."""
     for batch in filter(len, batches):
-        filled = pc.binary_length(batch[column]).fill_null(0).to_numpy().cumsum() // BYTES_AT_ONCE
+        filled = pc.binary_length(batch[column]).fill_null(0).to_numpy().cumsum() // size
         for start, end in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def _aligned_runs(batches: Iterable[pa.RecordBatch], token_bytes: tuple[np.ndarray, ...]) -> Iterator[_AlignedRun]:
     """Align runs of texts as one. Every text ends at a common offset, so no group or link reaches into the next."""
-    for rows in _bounded_runs(batches, "a_tokens"):
+    for rows in _bounded_runs(batches, "a_tokens", ID_BYTES_AT_ONCE):
         sides = [_unpacked(rows[name], id_type(sizes)) for name, sizes in zip(("a_tokens", "b_tokens"), token_bytes)]
         ends = (sizes[side.ids].cumsum() for side, sizes in zip(sides, token_bytes))
         yield _AlignedRun(rows.select(["row_id", "doc_id"]), *sides, Intersection.of(*ends))

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 4096
 
-# Everything up to the next space that follows a visible character.
-_WORD = re.compile(r"\s++\S*+(?:[^\S ]\s*+\S*+)*+")
+# The last two bytes of each white space character beyond ASCII. None lies above the ideographic space.
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,40 +43,44 @@ class TokenizerFile:
 
 
 class Encoder:
-    """Encodes texts without special tokens. Their strings inside a text are ordinary text.
+    """Encodes without special tokens, whose strings inside a text are ordinary text.
 
-    If no token reaches across the end of a word, as in the usual vocabularies, words are encoded one by one and
-    remembered. That gives the same ids several times faster.
+    It `stops_at_words` if no token has a space after a visible character, as in the usual vocabularies.
     """
 
     def __init__(self, file: TokenizerFile) -> None:
-        self._encode, self._spellings = _LOADERS[file.suffix](file.content)
-        self._by_words = not any(re.search(r"\S ", token.decode(errors="ignore")) for token in self._spellings)
-        self._remembered: dict[str, bytes | None] = {}
-        self.token_bytes = np.array([len(token) for token in self._spellings], np.int32)
-
-    def packed_ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
-        """The ids of each text, given as its `spaced_words`. Empty if the tokens would not spell exactly the text."""
-        if not self._by_words:
-            return [ids or b"" for ids in self._faithful_ids(["".join(words) for words in texts])]
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        unknown = [word for word in set(chain.from_iterable(texts)) if word not in self._remembered]
-        self._remembered.update(zip(unknown, self._faithful_ids(unknown)))
-        encoded = (list(map(self._remembered.__getitem__, words)) for words in texts)
-        return [b"".join(ids) if all(ids) else b"" for ids in encoded]
-
-    def _faithful_ids(self, texts: list[str]) -> list[bytes | None]:
-        code, spelling = id_type(self.token_bytes).char, self._spellings.__getitem__
-        return [
-            array(code, ids).tobytes() if b"".join(map(spelling, ids)) == text.encode() else None
-            for text, ids in zip(texts, self._encode(texts) if texts else [])
-        ]
-
-
-def spaced_words(text: str | None) -> list[str]:
-    """Pieces that join to a space and the text. A null or empty text has none."""
-    return _WORD.findall(f" {text}") if text else []
+        self._encode, spellings = _LOADERS[file.suffix](file.content)
+        self._spellings = pa.array(spellings)
+        self.stops_at_words = not re.search(r"\S ", b"\n".join(spellings).decode(errors="ignore"))
+        self.token_bytes = pc.binary_length(self._spellings).to_numpy()
+
+    def encode(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of UTF-8 strings that begin with a space, and whether they spell exactly those bytes."""
+        id_lists = pa.list_(pa.from_numpy_dtype(id_type(self.token_bytes)))
+        slices = (words.slice(at, WORDS_AT_ONCE).cast(pa.string()) for at in range(0, len(words), WORDS_AT_ONCE))
+        ids = pa.chunked_array([pa.array(self._encode(some.to_pylist()), id_lists) for some in slices], id_lists)
+        ids = ids.combine_chunks()
+        spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values)), b"")
+        return ids, pc.equal(spelled, words).to_numpy(zero_copy_only=False)
+
+
+def packed_ids(texts: pa.Array, encoders: Sequence[Encoder]) -> list[pa.Array]:
+    """Per encoder, the ids of a space followed by each text, as bytes.
+
+    They are empty for a null or empty text, and for one that any encoder does not spell exactly. If all encoders stop
+    at words, each distinct word is encoded only once, which gives the same ids several times faster.
+    """
+    words, first_words = _spaced_words(texts, all(encoder.stops_at_words for encoder in encoders))
+    words = words.dictionary_encode()
+    vocabularies, exact = zip(*(encoder.encode(words.dictionary) for encoder in encoders))
+    faults = np.append(0, (~np.logical_and.reduce(exact))[words.indices.to_numpy()].cumsum(dtype=np.int32))
+
+    def per_text(ids: pa.ListArray) -> pa.Array:
+        values = ids.values.to_numpy()
+        packed = _binary(ids.offsets.to_numpy()[first_words] * values.itemsize, values)
+        return pc.if_else(np.diff(faults[first_words]) == 0, packed, b"")
+
+    return [per_text(ids.take(words.indices)) for ids in vocabularies]
 
 
 def id_type(token_bytes: np.ndarray) -> np.dtype:
@@ -84,6 +88,28 @@ def id_type(token_bytes: np.ndarray) -> np.dtype:
     return np.dtype(np.uint16 if len(token_bytes) <= 1 << 16 else np.uint32)
 
 
+def _spaced_words(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text, and `cut` it before every space that follows a visible character.
+
+    Returns the pieces of all texts, and where each text's pieces begin.
+    """
+    spaced = [b" " + text if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
+    data, text_starts = np.frombuffer(b"".join(spaced), np.uint8), np.cumsum([0, *map(len, spaced)])
+    is_start = np.zeros(len(data) + 1, bool)
+    if cut:
+        is_start[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" "))
+        wide = np.flatnonzero(is_start[2:-1] & (data[1:-1] >= 0x80))
+        is_start[wide + 2] = ~np.isin(data[wide].astype(np.int32) << 8 | data[wide + 1], _WIDE_SPACE_ENDS)
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
+    return _binary(starts, data), starts.searchsorted(text_starts)
+
+
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _load_byte_level(content: bytes) -> tuple[_Encode, list[bytes]]:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.alignment import alignments, encode_corpus, link_counts, link_support, written_groups
+from shelfpulse.llm.alignment import alignments, encode_corpus, link_counts, link_support
 from shelfpulse.llm.chat import conversation_digests, format_conversations
 from shelfpulse.llm.decontamination import contamination_report
 from shelfpulse.llm.descent import build_index
@@ -162,7 +162,7 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     digests = alignments(corpus).select(
         "row_id",
         *(F.size(array).cast("long").alias(name) for name, array in sizes.items()),
-        F.when(F.size("a_cuts") > 0, F.sha2(written_groups(corpus), 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
     described = link_support(corpus, link_counts(corpus)).join(digests, "row_id")
     return described.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -14,8 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfpulse.llm import queries
-from shelfpulse.llm.alignment import alignments, encode_corpus, link_counts, link_support, written_groups
-from shelfpulse.llm.encoders import Encoder, TokenizerFile, spaced_words
+from shelfpulse.llm.alignment import alignments, encode_corpus, link_counts, link_support
+from shelfpulse.llm.encoders import Encoder, TokenizerFile, packed_ids
 from shelfpulse.llm.galloping import Intersection, gallop
 from tests.llm.corpus import given_rows, prose, table
 from tests.support import in_order, rows
@@ -76,6 +77,10 @@ def encoders() -> list[Encoder]:
     return [Encoder(file) for file in FILES]
 
 
+def unpacked(packed: pa.Array) -> list[list[int]]:
+    return [np.frombuffer(ids, np.uint16).tolist() for ids in packed.to_pylist()]
+
+
 def plain_support(aligned: list[dict]) -> list[tuple]:
     counts, highest = Counter(pair for document in aligned for pair in set(document["pairs"])), defaultdict(int)
     for (a_id, _), count in counts.items():
@@ -100,8 +105,8 @@ def test_galloping_equals_a_comparison_of_all_ranges(some, others, stride):
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.sampled_from(list("  \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e'stab1.é日🛒▁")), max_size=30))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(plain, encoders, text):
-    a, b = (np.frombuffer(encoder.packed_ids([spaced_words(text)])[0], np.uint16).tolist() for encoder in encoders)
-    assert ((a, b) if b else ([], [])) == plain.ids(text)
+    a, b = map(unpacked, packed_ids(pa.array([text, None, text], pa.string()), encoders))
+    assert list(zip(a, b)) == [plain.ids(text), ([], []), plain.ids(text)]
 
 
 def test_a_vocabulary_with_tokens_across_words_encodes_whole_texts():
@@ -109,22 +114,21 @@ def test_a_vocabulary_with_tokens_across_words_encodes_whole_texts():
     tokenizer = tokenizers.Tokenizer(model)
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     encoder = Encoder(TokenizerFile(".json", tokenizer.to_str().encode()))
-    packed = encoder.packed_ids([spaced_words("a a"), spaced_words("a b")])
-    assert [np.frombuffer(ids, np.uint16).tolist() for ids in packed] == [[0, 2, 1], []]
+    assert unpacked(*packed_ids(pa.array(["a a", "a b"]), [encoder])) == [[0, 2, 1], []]
 
 
 def test_odd_rows_are_aligned_like_any_other(spark, plain):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, prose(rng, 90_000, "de"), *(prose(rng, 40, lang) for lang in ("en", "ru") * 5)]
+    texts = [*ODD_TEXTS, prose(rng, 80_000, "de"), *(prose(rng, 40, lang) for lang in ("en", "ru") * 5)]
     records = [*enumerate(texts), (4, texts[4]), (4, "same id"), (None, "no id")]
     corpus = encode_corpus(table(spark, records), *FILES)
     expected = [plain.align(text) for _, text in records]
 
     def found(row) -> tuple:
         links = [(i, j) for i, ends in enumerate(zip(row.first_b, row.last_b)) for j in range(ends[0], ends[1] + 1)]
-        return row.doc_id, row.a_ids, row.b_ids, list(zip(row.a_cuts, row.b_cuts)), links, row.written
+        return row.doc_id, row.a_ids, row.b_ids, list(zip(row.a_cuts, row.b_cuts)), links, row.groups
 
-    aligned = alignments(corpus).withColumn("written", written_groups(corpus)).collect()
+    aligned = alignments(corpus).collect()
     wanted = [(one["a"], one["b"], one["cuts"], one["links"], one["written"]) for one in expected]
     assert in_order(map(found, aligned)) == in_order((doc_id, *rest) for (doc_id, _), rest in zip(records, wanted))
 

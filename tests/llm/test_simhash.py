@@ -31,7 +31,8 @@ def plain_components(points: list[int], reach: int) -> dict:
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \n", "One", "two\vWORDS", "a b c d", "É\u00a0é \x1c\x85 x y", "a b c a b c a", prose(random.Random(1), 150_000)],
+    ["", " \n", "One", "two\vWORDS", "a b c d", "É\u00a0é \x1c\x85 x y", "a b c a b c a"]
+    + [prose(random.Random(1), 150_000)],
     ids=len,
 )
 def test_fingerprints_follow_their_definition(text):
