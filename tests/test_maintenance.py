@@ -1,5 +1,8 @@
 """Migration, repair of the change log, and the exchange with a database."""
 
+from contextlib import nullcontext
+from unittest.mock import MagicMock
+
 import pytest
 
 from shelfpulse import schemas
@@ -172,3 +175,36 @@ def test_rows_staged_twice_by_a_repeated_task_are_staged_anew(spark, monkeypatch
     assert not database.has(PRICES)
     database.publish(PRICES, prices, ["id"])
     assert_same_table(database.read(PRICES, "id"), prices)
+
+
+def test_a_doubled_task_costs_only_its_own_share(spark, monkeypatch):
+    write, sent_rows = Database._write, []
+
+    def double_one_share_at_first(self, sent, name, key, mode):
+        write(self, sent, name, key, mode)
+        if mode == "append":
+            sent_rows.append(dict(sent.groupBy("share_no").count().collect()))
+            if len(sent_rows) == 1:
+                write(self, sent.where("share_no = 1"), name, key, mode)
+
+    monkeypatch.setattr(Database, "_write", double_one_share_at_first)
+    database, prices = Database(spark, trial_database(spark).url, connections=4), history(spark, series("1", range(80)))
+    database.publish(PRICES, prices, ["id"])
+    everything, again = sent_rows
+    assert len(everything) == 4 and again == {1: everything[1]}
+    assert_same_table(database.read(PRICES, "id"), prices)
+
+
+def test_the_statements_for_postgresql(spark, monkeypatch):
+    connection = MagicMock()
+    connection.getMetaData().getColumns().getString.return_value = "YES"
+    monkeypatch.setattr(Database, "_transaction", lambda self: nullcontext(connection))
+    monkeypatch.setattr(Database, "_query", lambda self, sql: spark.range(41, 42))
+    database = Database(spark, "jdbc:postgresql://database.example/shop")
+    assert database._promotion(PRICES, '"staged"', ["id"]) == [
+        'ALTER TABLE "staged" RENAME TO "prices"',
+        'CREATE UNIQUE INDEX "prices_key" ON "prices" ("id")',
+    ]
+    assert database._sequence_moves(PRICES, '"staged"') == [
+        """SELECT setval(pg_get_serial_sequence('"prices"', 'id'), 42, false)"""
+    ]
