@@ -7,7 +7,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,20 @@ from pyspark.sql import functions as F
 from shelfpulse import schemas
 from shelfpulse.operators.legacy import accepted_prices
 from shelfpulse.operators.sitemaps import STANDARD_NAMESPACE
-from shelfpulse.plans import collect, exchange, history, late, load, migrate, refresh, scheduled, serving
+from shelfpulse.plans import (
+    collect,
+    compaction,
+    exchange,
+    history,
+    index,
+    late,
+    load,
+    migrate,
+    refresh,
+    scheduled,
+    series,
+    serving,
+)
 from shelfpulse.queries.directory import all_queries
 from shelfpulse.session import build_session
 from shelfpulse.sources.database import Database
@@ -61,6 +74,8 @@ ARGUMENTS = {
     "--layout": {"choices": LAYOUTS, "default": "array"},
     "--run-ts": {"type": _time, "required": True, "help": "when the catalog was collected, in ISO format"},
     "--now": {"type": _time, "help": "the time to take as now, in ISO format; UTC unless it has an offset"},
+    "--first-open-day": {"type": date.fromisoformat, "help": "the first UTC day to leave alone; by default today"},
+    "--file-mib": {"type": int, "default": compaction.FILE_BYTES >> 20, "help": "the size of merged files"},
     "--since": {"type": int, "help": "the store version that was published last"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--output": {"help": "write all rows to this new Parquet folder instead of printing them"},
@@ -141,7 +156,23 @@ def _schedule(spark: SparkSession, args: Namespace) -> None:
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the search index, which later loads keep current."""
-    refresh.build_search_index(_existing_store(spark, args))
+    index.build_search_index(_existing_store(spark, args))
+
+
+def _update_index(spark: SparkSession, args: Namespace) -> None:
+    """Add to the search index the items that it lacks."""
+    index.update_search_index(_existing_store(spark, args))
+
+
+def _cluster_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy the history into files by sku for the product page. Later compactions keep the copy current."""
+    series.cluster_history(_existing_store(spark, args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of closed days, and the small folders of items, links and the search index."""
+    first_open_day = args.first_open_day or datetime.now(UTC).date()
+    compaction.compact_store(_existing_store(spark, args), first_open_day, args.file_mib << 20)
 
 
 def _rebuild_changes(spark: SparkSession, args: Namespace) -> None:
@@ -218,6 +249,9 @@ COMMANDS = {
     "refresh": (_refresh, "--store --now"),
     "schedule": (_schedule, "--store --data --snapshots --site"),
     "index": (_index, "--store"),
+    "update-index": (_update_index, "--store"),
+    "cluster-history": (_cluster_history, "--store"),
+    "compact": (_compact, "--store --first-open-day --file-mib"),
     "rebuild-changes": (_rebuild_changes, "--store"),
     "unused-folders": (_unused_folders, "--store"),
     "migrate": (_migrate, "--store --data"),

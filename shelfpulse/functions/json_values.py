@@ -40,6 +40,11 @@ def text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def string_at(value: Column, path: str) -> Column:
+    """The text at `path` if it is a JSON string, and null for a number or anything else."""
+    return F.when(is_text(value, path), text_at(value, path))
+
+
 def texts_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "array<string>")
 

@@ -80,28 +80,46 @@ def item_outcomes(documents: DataFrame) -> DataFrame:
     return lookup(items.distinct(), winners, SNAPSHOT_ITEM, "left").select(*items.columns, outcome.alias("outcome"))
 
 
+def sightings(kept: DataFrame) -> DataFrame:
+    """Per item of some `kept_items`: the time and attributes of its `first_sight`, and the time of its `last_sight`."""
+    return kept.groupBy(*ITEM).agg(
+        F.min(F.struct(F.col("run_ts").alias("first_seen"), *ATTRIBUTES)).alias("first_sight"),
+        F.max("run_ts").alias("last_sight"),
+    )
+
+
 def upsert_products(products: DataFrame, kept: DataFrame, late: bool = False) -> DataFrame:
     """Merge the `kept_items` of new snapshots into the item dimension, and flag rows that are new.
 
     Attributes are frozen at first sight, nulls included; of a known item only `last_seen` moves. Snapshots that are
     `late` can only widen the period between the seen-dates, and leave an unknown `first_seen` unknown.
     """
-    seen = kept.groupBy(*ITEM).agg(
-        F.min(F.struct(F.col("run_ts").alias("first_seen"), *ATTRIBUTES)).alias("first_sight"),
-        F.max("run_ts").alias("last_sight"),
-    )
     is_new = F.isnull("stored")
     frozen = [F.when(is_new, F.col("first_sight")[name]).otherwise(F.col(name)).alias(name) for name in ATTRIBUTES]
+    merged = products.withColumn("stored", F.lit(True)).join(sightings(kept), ITEM, "full")
+    dated = merged.withColumn("dates", _seen_dates(is_new, late))
+    return dated.select(*ITEM, *frozen, "dates.*", is_new.alias("is_new"))
+
+
+def item_changes(products: DataFrame, seen: DataFrame, late: bool = False) -> DataFrame:
+    """Only the rows in which `upsert_products` would differ from `products`, for the `sightings` of the same items.
+
+    Stored attributes are not read. A known item's row has the sighting's in their place, and only its dates count.
+    """
+    stored = products.select(*ITEM, F.struct("first_seen", "last_seen").alias("stored"))
+    is_new = F.isnull("stored")
+    dated = seen.join(stored, ITEM, "left").select("*", "stored.*").withColumn("dates", _seen_dates(is_new, late))
+    changed = dated.where(~F.col("dates").eqNullSafe(F.col("stored")))
+    return changed.select(*ITEM, *(f"first_sight.{name}" for name in ATTRIBUTES), "dates.*", is_new.alias("is_new"))
+
+
+def _seen_dates(is_new: Column, late: bool) -> Column:
     first_seen, last_seen = F.col("first_seen"), F.coalesce("last_sight", "last_seen")
     if late:
         first_seen = F.when(first_seen.isNotNull(), F.least(first_seen, "first_sight.first_seen"))
         last_seen = F.greatest("last_sight", "last_seen")
     first_seen = F.when(is_new, F.col("first_sight.first_seen")).otherwise(first_seen)
-    return (
-        products.withColumn("stored", F.lit(True))
-        .join(seen, ITEM, "full")
-        .select(*ITEM, *frozen, first_seen.alias("first_seen"), last_seen.alias("last_seen"), is_new.alias("is_new"))
-    )
+    return F.struct(first_seen.alias("first_seen"), last_seen.alias("last_seen"))
 
 
 def catalog_drift(products: DataFrame, documents: DataFrame) -> DataFrame:

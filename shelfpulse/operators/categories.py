@@ -62,10 +62,14 @@ def with_link_faults(links: DataFrame, categories: DataFrame) -> DataFrame:
     return lookup(links, _paths_by_id(categories), ["category_id"], "left").select(*LINK, reason.alias("reason"))
 
 
+def item_links(items: DataFrame, categories: DataFrame) -> DataFrame:
+    """A link from every item row to each path in its `categories`, repeats included."""
+    return category_ids(categories, items.select(*ITEM, F.explode("categories").alias("category_path"))).select(*LINK)
+
+
 def upsert_links(links: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """The bridge without repeats, after linking every item to all paths in its `categories`.
 
     No link is ever removed, even if the item has left that category.
     """
-    wanted = items.select(*ITEM, F.explode("categories").alias("category_path"))
-    return links.select(*LINK).unionByName(category_ids(categories, wanted).select(*LINK)).distinct()
+    return links.select(*LINK).unionByName(item_links(items, categories)).distinct()

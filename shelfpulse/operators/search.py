@@ -26,10 +26,25 @@ PAGE_SIZE = 40
 
 
 def index_products(
-    products: DataFrame, fields: Sequence[str] = ("name", "brand"), stop_words: Sequence[str] = STOP_WORDS
+    products: DataFrame,
+    fields: Sequence[str] = ("name", "brand"),
+    stop_words: Sequence[str] = STOP_WORDS,
+    also: Sequence[Column | str] = (),
 ) -> DataFrame:
     """`sku, ean, search_vector`: the terms of the given fields. Searches read it twice, so store it."""
-    return products.select(*ITEM, text_terms(F.concat_ws(" ", *fields), stop_words).alias("search_vector"))
+    return products.select(*ITEM, text_terms(F.concat_ws(" ", *fields), stop_words).alias("search_vector"), *also)
+
+
+def term_postings(index: DataFrame) -> DataFrame:
+    """One row per `term` and item that holds it, with its count `tf` there and the index's other columns."""
+    vector = F.col("search_vector")
+    terms = index.withColumn("term", F.explode(F.array_distinct(vector)))
+    return terms.withColumn("tf", F.size(vector) - F.size(F.array_remove(vector, F.col("term")))).drop("search_vector")
+
+
+def index_from_postings(postings: DataFrame) -> DataFrame:
+    """An index of just the terms that `postings` has, which is all that matching and ranking them looks at."""
+    return postings.groupBy(*ITEM).agg(F.flatten(F.collect_list(F.array_repeat("term", "tf"))).alias("search_vector"))
 
 
 def query_terms(q: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:

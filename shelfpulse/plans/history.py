@@ -109,30 +109,33 @@ def stage_head(store: Store) -> Store:
     return staged.mark(_GREATEST_ID, greatest_id)
 
 
-def stage_observations(store: Store, rows: DataFrame, *other_writes: Write) -> Store:
+def stage_observations(store: Store, rows: DataFrame, *other_writes: Write, run_by_run: bool = False) -> Store:
     """Stage rows for the history, and the head that follows from them, beside any other writes.
 
     If the store has a head, `rows` is read three times and should be materialized.
     """
+    added = append(PRICES, rows).instant_by_instant() if run_by_run else append(PRICES, rows)
     if not store.has(LATEST_PRICES):
-        return store.stage(append(PRICES, rows), *other_writes)
+        return store.stage(added, *other_writes)
     latest = latest_observations(store.read(LATEST_PRICES).unionByName(rows))
     staged, greatest_id = concurrently(
         store.spark,
-        lambda: store.stage(append(PRICES, rows), replace(LATEST_PRICES, latest), *other_writes),
+        lambda: store.stage(added, replace(LATEST_PRICES, latest), *other_writes),
         lambda: _greatest_id(rows),
     )
     return staged.mark(_GREATEST_ID, max(greatest_id, greatest_price_id(store)))
 
 
-def append_observations(store: Store, rows: DataFrame) -> Store:
+def append_observations(store: Store, rows: DataFrame, run_by_run: bool = False) -> Store:
     """Add observations that already have their ids. Those that are stored already are skipped.
 
-    Only the days that `rows` belong to are read, and no existing file is touched.
+    Only the days that `rows` belong to are read, and no existing file is touched. With `run_by_run`, one job
+    leaves the files that appending each instant by itself would have left.
     """
     rows = checked(PRICES, rows)
     unseen = rows.join(store.read_days(PRICES, days_in(PRICES, rows)), ["id", "observed_at"], "left_anti")
-    staged = stage_observations(store, materialize(unseen) if store.has(LATEST_PRICES) else unseen)
+    unseen = materialize(unseen) if store.has(LATEST_PRICES) else unseen
+    staged = stage_observations(store, unseen, run_by_run=run_by_run)
     return staged.commit() if staged.without(store).parts[PRICES.name] else store
 
 

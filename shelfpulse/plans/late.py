@@ -19,8 +19,10 @@ from shelfpulse.operators import catalog
 from shelfpulse.operators.changes import with_previous_price
 from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.timeline import neighbour
+from shelfpulse.plans.dimensions import category_writes, item_writes
 from shelfpulse.plans.history import LateMerge, plan_late_merge, stage_observations
-from shelfpulse.plans.load import Run, category_writes, find_backlog, product_writes
+from shelfpulse.plans.index import keep_indexed
+from shelfpulse.plans.load import Run, find_backlog
 from shelfpulse.schemas import MONEY, PRICES, REJECTED_ITEMS, RUNS
 from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.store import Store, append
@@ -63,10 +65,10 @@ def load_late_snapshots(store: Store, documents: DataFrame, run_times: Sequence[
         merge.log_write,
         append(RUNS, new_runs),
         append(REJECTED_ITEMS, catalog.rejected_items(items)),
-        *product_writes(store, appended, late=True),
+        *item_writes(store, appended, late=True),
         *category_changes,
     ]
-    store = stage_observations(store, merge.added, *writes).commit()
+    store = keep_indexed(stage_observations(store, merge.added, *writes)).commit()
     for run in runs:
         log.info("run %d of %s was loaded late", *run)
     return LateLoad(store, runs, _with_neighbours(merge))

@@ -19,26 +19,15 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import collection_times, from_micros, instant, is_one_of
 from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import catalog
-from shelfpulse.operators.categories import distinct_paths, with_link_faults, upsert_categories, upsert_links
 from shelfpulse.operators.changes import log_entries, with_old_prices
 from shelfpulse.operators.ranking import with_new_ids
-from shelfpulse.operators.search import index_products
+from shelfpulse.plans.dimensions import category_writes, item_writes
 from shelfpulse.plans.history import greatest_price_id, latest_prices_before, stage_head, stage_observations
-from shelfpulse.schemas import (
-    CATEGORIES,
-    MONEY,
-    PRICE_CHANGES,
-    PRICES,
-    PRODUCT_CATEGORIES,
-    PRODUCTS,
-    REJECTED_ITEMS,
-    REJECTED_LINKS,
-    RUNS,
-    SEARCH_INDEX,
-)
+from shelfpulse.plans.index import keep_indexed
+from shelfpulse.schemas import MONEY, PRICE_CHANGES, PRICES, REJECTED_ITEMS, RUNS
 from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.snapshots import Snapshot, read_snapshots
-from shelfpulse.sources.store import Store, Write, append, replace
+from shelfpulse.sources.store import Store, append
 from shelfpulse.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -131,46 +120,17 @@ def stage_load(store: Store, documents: DataFrame, backlog: Backlog) -> Load:
         append(RUNS, literal_rows(spark, backlog.runs, RUNS.ddl)),
         append(PRICE_CHANGES, log_entries(observations)),
         append(REJECTED_ITEMS, catalog.rejected_items(items)),
-        *product_writes(store, observations.withColumnRenamed("observed_at", "run_ts")),
+        *item_writes(store, observations.withColumnRenamed("observed_at", "run_ts")),
         *category_changes,
     ]
     staged, reports = concurrently(
         spark,
-        lambda: stage_observations(store, observations.select(PRICES.columns), *writes),
+        lambda: keep_indexed(stage_observations(store, observations.select(PRICES.columns), *writes)),
         lambda: _reports(observations, backlog),
     )
     return Load(staged, reports, backlog.refused, observations.select(*PRICES.columns, "product_id", "old_price"))
 
 
-def category_writes(store: Store, documents: DataFrame) -> list[Write]:
-    """Register the documents' unseen paths, link their items, and set broken stored links aside.
-
-    A store that has links but no categories is refused, because all of its links would look broken.
-    """
-    if not store.has(CATEGORIES) and not store.read(PRODUCT_CATEGORIES).isEmpty():
-        raise ValueError(f"{store.root} has category links but no categories; adopt or migrate those first")
-    stored = store.read(CATEGORIES)
-    categories = upsert_categories(stored, distinct_paths(documents))
-    # Links are checked against the stored categories, so a dangling id cannot come to mean a new path.
-    links = with_link_faults(store.read(PRODUCT_CATEGORIES), stored)
-    items = catalog.valid_items(catalog.item_rows(documents, "categories"))
-    return [
-        replace(CATEGORIES, categories),
-        replace(PRODUCT_CATEGORIES, upsert_links(links.where(F.isnull("reason")), items, categories)),
-        append(REJECTED_LINKS, links.where(F.isnotnull("reason"))),
-    ]
-
-
-def product_writes(store: Store, kept: DataFrame, late: bool = False) -> list[Write]:
-    """Upsert items, and index the new ones if the store has a search index."""
-    products = catalog.upsert_products(store.read(PRODUCTS), kept, late)
-    writes = [replace(PRODUCTS, products.drop("is_new"))]
-    if store.has(SEARCH_INDEX):
-        # Names are frozen at first sight, so only new items need indexing.
-        writes.append(append(SEARCH_INDEX, index_products(products.where("is_new"))))
-    return writes
-
-
 def _observe(store: Store, kept: DataFrame, backlog: Backlog) -> DataFrame:
     """The kept items as observations, each with its id, its run and its item's previous price."""
     earlier = latest_prices_before(store, backlog.run_times)

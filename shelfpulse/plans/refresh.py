@@ -1,4 +1,4 @@
-"""Refreshing the tables that the served queries read: volatility metrics and the search index.
+"""Refreshing the volatility metrics that the served queries read.
 
 Only a store's first refresh scans whole windows. It leaves each window's exact moments behind, and the next
 one adds what entered the window and subtracts what left it. Twice a day that is about two days of history
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import from_micros, instant
 from shelfpulse.functions.moments import MOMENTS_DDL, summed_moments
 from shelfpulse.operators.observations import MIN_SAMPLE
-from shelfpulse.operators.search import index_products
 from shelfpulse.operators.volatility import (
     METRIC_KEY,
     WINDOWS,
@@ -28,7 +27,7 @@ from shelfpulse.operators.volatility import (
     upsert_metrics,
     window_moments,
 )
-from shelfpulse.schemas import PRICES, PRODUCTS, SEARCH_INDEX, VOLATILITY_METRICS, Table
+from shelfpulse.schemas import PRICES, VOLATILITY_METRICS, Table
 from shelfpulse.session import concurrently, materialize
 from shelfpulse.sources.store import Store, replace
 
@@ -118,6 +117,12 @@ def owed_refreshes(store: Store) -> list[datetime]:
     return [datetime.fromisoformat(text) for text in store.marks.get(_OWED, [])]
 
 
-def build_search_index(store: Store) -> Store:
-    """Index the whole catalog. From then on every load indexes the items that it adds."""
-    return store.stage(replace(SEARCH_INDEX, index_products(store.read(PRODUCTS)))).commit()
+def note_same_history(staged: Store, before: Store) -> Store:
+    """Let the next refresh move on from the last, although `staged` has the history of `before` in other folders.
+
+    That is possible if no observation was stored since the last refresh, as after the scheduled job.
+    """
+    standing = before.marks.get(_STANDING)
+    if not standing or before.differs_from(Store.open(before.spark, before.root, standing["version"]), PRICES):
+        return staged
+    return staged.mark(_STANDING, {**standing, "version": staged.version + 1})

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfpulse.functions.clock import instant, start_of_day
 from shelfpulse.operators import history, market
 from shelfpulse.operators.categories import item_departments
 from shelfpulse.operators.observations import end_of_history
 from shelfpulse.operators.requests import chart_ranges, product_visits
+from shelfpulse.plans.history import append_observations
+from shelfpulse.plans.series import cluster_history, prices_by_sku
 from shelfpulse.schemas import API_REQUESTS, CATEGORIES, PRICES, PRODUCT_CATEGORIES
 from shelfpulse.session import work_folder
 from shelfpulse.sources.exports import export_table
+from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import read_table, read_tables
 
 
@@ -24,6 +29,18 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_history(prices, chart_ranges(requests))
 
 
+def clustered_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same histories from a store whose closed days are clustered by sku, while the latest day is not yet.
+
+    This is the layout from which a product page reads a few files instead of every day's.
+    """
+    prices, requests = read_tables(spark, data_dir, PRICES, API_REQUESTS)
+    is_closed = F.col("observed_at") < instant(start_of_day(end_of_history(prices)))
+    store = append_observations(Store.open(spark, work_folder(spark, "store")), prices.where(is_closed))
+    store = append_observations(cluster_history(store), prices.where(~is_closed))
+    return history.price_history(prices_by_sku(store), chart_ranges(requests))
+
+
 def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart points for each sku and trailing range that visitors asked for.
 

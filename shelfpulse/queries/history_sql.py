@@ -18,6 +18,8 @@ SELECT sku, row_number() OVER (PARTITION BY sku ORDER BY observed_at, ean, id) A
 FROM prices WHERE sku IN (SELECT sku FROM api_requests WHERE endpoint = 'product')
 """
 
+CLUSTERED_PRICE_HISTORY = PRICE_HISTORY
+
 HISTORY_RANGE = f"""
 SELECT sku, range_days, id, ean, price, observed_at,
     strftime(observed_at AT TIME ZONE 'America/Sao_Paulo', '%d/%m') AS day_label

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.clock import collection_times, is_after, newest
+from shelfpulse.functions.clock import collection_times, is_after, is_one_of, newest
 from shelfpulse.functions.identifiers import LEVELS
 from shelfpulse.functions.offers import change_percent, price_changed
-from shelfpulse.operators import audits, catalog, categories
+from shelfpulse.operators import attributes, audits, catalog, categories
 from shelfpulse.operators.joins import lookup
-from shelfpulse.plans import late, load
+from shelfpulse.plans import dimensions, late, load
 from shelfpulse.plans.collect import discover_ids, load_discovered, load_sitemap_collections
 from shelfpulse.plans.history import latest_prices
 from shelfpulse.plans.scheduled import run_schedule
@@ -21,6 +23,7 @@ from shelfpulse.schemas import (
     ITEM,
     LOOKUP_RESPONSES,
     PRICES,
+    PRODUCT_ATTRIBUTES,
     PRODUCT_CATEGORIES,
     PRODUCTS,
     RUNS,
@@ -28,7 +31,7 @@ from shelfpulse.schemas import (
     SITEMAP_RESPONSES,
     VOLATILITY_METRICS,
 )
-from shelfpulse.session import materialize, work_folder
+from shelfpulse.session import work_folder
 from shelfpulse.sources.store import Store, replace
 from shelfpulse.sources.tables import literal_rows, read_table, read_tables
 
@@ -152,6 +155,13 @@ def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.where(is_after("run_ts", newest(runs, "run_ts")))
 
 
+def _two_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The oldest new snapshot, and then the others, which so meet tables that a load has written."""
+    documents = _new_documents(spark, data_dir)
+    is_oldest = is_one_of("run_ts", collection_times(documents)[:1])
+    return [documents.where(is_oldest), documents.where(~is_oldest)]
+
+
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new snapshots' unseen paths to the category dimension; `stored_id` is null for them.
 
@@ -170,22 +180,22 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new snapshots into the item dimension: unseen items are added, known ones only re-dated.
 
     Name, brand, address and image stay as they were first seen. `catalog_drift` shows what that hides.
+    Their files are not written again.
     """
-    store = working_store(spark, data_dir, PRODUCTS)
-    kept = catalog.kept_items(catalog.item_rows(_new_documents(spark, data_dir)))
-    merged = materialize(catalog.upsert_products(store.read(PRODUCTS), kept))
-    store.stage(replace(PRODUCTS, merged.drop("is_new"))).commit()
-    return merged
+    before = working_store(spark, data_dir, PRODUCTS)
+    after = reduce(dimensions.upsert_items, _two_deliveries(spark, data_dir), before)
+    added = after.without(before).read(PRODUCTS).select(*ITEM, F.lit(True).alias("is_new"))
+    return after.read(PRODUCTS).join(added, ITEM, "left").fillna({"is_new": False})
 
 
 def upsert_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the new snapshots' items to their categories, and list the merged bridge by path.
 
     An item under several products gets the paths of all of them, and no stored link is ever lost. Stored rows
-    with a null key or an unknown category are set aside.
+    with a null key or an unknown category are set aside by the first load; later ones write only new links.
     """
     before = working_store(spark, data_dir, CATEGORIES, PRODUCT_CATEGORIES)
-    after = before.stage(*load.category_writes(before, _new_documents(spark, data_dir))).commit()
+    after = reduce(dimensions.link_items, _two_deliveries(spark, data_dir), before)
     stored, merged = (
         categories.item_paths(store.read(PRODUCT_CATEGORIES), store.read(CATEGORIES)) for store in (before, after)
     )
@@ -208,3 +218,14 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per item and attribute, compared exactly with the newest snapshot that holds the item.
     """
     return catalog.catalog_drift(*read_tables(spark, data_dir, PRODUCTS, CATALOG_SNAPSHOTS))
+
+
+def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the JSON specifications, properties and shop collections of all snapshots into a stored table.
+
+    One row per snapshot, product and attribute value, for filtering and grouping products. `product_count` is the
+    number that a shop's filter would show beside that value.
+    """
+    unpacked = attributes.product_attributes(read_table(spark, data_dir, CATALOG_SNAPSHOTS))
+    store = Store.open(spark, work_folder(spark, "store"))
+    return store.stage(replace(PRODUCT_ATTRIBUTES, unpacked)).commit().read(PRODUCT_ATTRIBUTES)

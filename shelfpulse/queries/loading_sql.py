@@ -157,3 +157,40 @@ CATALOG_DRIFT = f"""
 WITH published AS (SELECT * FROM {kept(SNAPSHOT_ITEMS)} QUALIFY run_ts = max(run_ts) OVER (PARTITION BY sku, ean))
 {_DRIFTS}
 """
+
+
+def _member(value: str, key: str) -> str:
+    """What an object holds under the last of its keys of that name."""
+    return f"json_extract({value}, '$.*')[-list_position(list_reverse(json_keys({value})), {key})]"
+
+
+def _string(value: str) -> str:
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END"
+
+
+PRODUCT_ATTRIBUTES = f"""
+WITH texts AS MATERIALIZED (
+    SELECT run_ts, product_id, source, CAST(CASE WHEN json_valid(text) THEN text END AS JSON) AS whole
+    FROM catalog_snapshots
+    UNPIVOT (text FOR source IN (properties, specification_groups, product_clusters, cluster_highlights))),
+elements AS (SELECT run_ts, product_id, source, unnest(json_extract(whole, '$[*]')) AS element FROM texts),
+specifications AS (
+    SELECT run_ts, product_id, source, {_member("element", "'name'")} AS group_name,
+        unnest(json_extract({_member("element", "'specifications'")}, '$[*]')) AS listed
+    FROM elements WHERE source = 'specification_groups'
+    UNION ALL SELECT run_ts, product_id, source, NULL, element FROM elements WHERE source = 'properties'),
+entries AS (
+    SELECT run_ts, product_id, source, group_name, {_member("listed", "'name'")} AS attribute,
+        unnest(json_extract({_member("listed", "'values'")}, '$[*]')) AS value
+    FROM specifications
+    UNION ALL SELECT run_ts, product_id, source, NULL, {_member("element", "'id'")}, {_member("element", "'name'")}
+    FROM elements WHERE source LIKE '%cluster%'
+    UNION ALL SELECT run_ts, product_id, source, NULL, to_json(key), {_member("whole", "key")}
+    FROM (SELECT *, unnest(json_keys(whole)) AS key FROM texts WHERE source LIKE '%cluster%'))
+SELECT *, count(*) OVER (PARTITION BY run_ts, source, group_name, attribute, value) AS product_count
+FROM (
+    SELECT DISTINCT run_ts, product_id, source, {_string("group_name")} AS group_name,
+        {_string("attribute")} AS attribute, {_string("value")} AS value
+    FROM entries)
+WHERE attribute IS NOT NULL AND value IS NOT NULL
+"""

@@ -17,6 +17,15 @@ SELECT {DAY} AS day, run_id, count(*) AS price_rows, count(DISTINCT (sku, ean))
 FROM prices GROUP BY day, run_id
 """
 
+# The number of files is the library's to choose within its limit, so it is left out.
+DAILY_PRICE_TOTALS = f"""
+WITH dated AS (SELECT *, {DAY} AS day, day < max(day) OVER () AS closed FROM prices)
+SELECT day, closed, count(*) AS price_rows,
+    count(*) FILTER (id > (SELECT min(id) FROM dated WHERE NOT closed)) AS later_rows,
+    count(DISTINCT (sku, ean)) AS item_count, CAST(sum(price) AS DECIMAL(28, 4)) AS price_total
+FROM dated GROUP BY day, closed
+"""
+
 DATABASE_EXCHANGE = """
 SELECT table_name, size AS store_rows, size AS database_rows,
     CAST(0 AS BIGINT) AS only_in_store, CAST(0 AS BIGINT) AS only_in_database

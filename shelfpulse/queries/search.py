@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfpulse.functions.clock import collection_times, is_one_of
 from shelfpulse.operators import identity, search, similarity
+from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.requests import searches
-from shelfpulse.plans.refresh import build_search_index
+from shelfpulse.plans import index
+from shelfpulse.plans.dimensions import upsert_items
+from shelfpulse.plans.load import find_backlog
 from shelfpulse.queries.settings import working_store
-from shelfpulse.schemas import API_REQUESTS, PRICES, PRODUCTS, SEARCH_INDEX
-from shelfpulse.session import concurrently
+from shelfpulse.schemas import API_REQUESTS, CATALOG_SNAPSHOTS, PRICES, PRODUCTS, RUNS, SEARCH_POSTINGS
+from shelfpulse.session import concurrently, materialize, work_folder
+from shelfpulse.sources.exports import export_table
+from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import read_table, read_tables
 
 
@@ -18,7 +25,36 @@ def index_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Terms ignore case, accents, plural and gender, so that 'Feijões' is found by 'feijao'.
     """
-    return build_search_index(working_store(spark, data_dir, PRODUCTS)).read(SEARCH_INDEX)
+    return export_table(search.index_products(read_table(spark, data_dir, PRODUCTS)), work_folder(spark, "index"))
+
+
+def _indexed_load_by_load(spark: SparkSession, data_dir: str) -> Store:
+    store = index.build_search_index(working_store(spark, data_dir, PRODUCTS, RUNS))
+    documents = read_table(spark, data_dir, CATALOG_SNAPSHOTS)
+    run_times = find_backlog(store, collection_times(documents)).run_times
+    for run_ts in run_times + run_times[-1:]:
+        store = index.update_search_index(upsert_items(store, documents.where(is_one_of("run_ts", [run_ts]))))
+    return store
+
+
+def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the catalog by term, add the new items of each new snapshot in turn, and list the stored entries.
+
+    The last update is submitted twice, as a retry would, and adds nothing. `added_at` is the run that brought an item,
+    and null for those indexed at the start. `term_items` is the number of items that hold the term in the end.
+    """
+    postings = _indexed_load_by_load(spark, data_dir).read_evenly(SEARCH_POSTINGS)
+    return lookup(postings, postings.groupBy("term").agg(F.count("*").alias("term_items")), ["term"])
+
+
+def search_updated_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best matches of every logged query once the new snapshots' items are in the stored index.
+
+    Only the entries of terms that somebody asked for take part, and no product name is analysed again.
+    """
+    store = _indexed_load_by_load(spark, data_dir)
+    asked = search.with_terms(searches(read_table(spark, data_dir, API_REQUESTS)))
+    return search.best_matches(asked, materialize(index.index_for_searches(store, asked)), store.read(PRODUCTS))
 
 
 def _searches_and_index(spark: SparkSession, data_dir: str) -> list[DataFrame]:

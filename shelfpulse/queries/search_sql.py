@@ -1,6 +1,7 @@
 """The search and matching results in DuckDB SQL, by comparing everything with everything."""
 
 from shelfpulse.functions.terms import ACCENTED, PLAIN, PLURAL_ENDINGS, STOP_WORDS
+from shelfpulse.queries.loading_sql import UPSERT_PRODUCTS
 from shelfpulse.queries.shared_sql import IS_BARCODE, latest
 
 
@@ -46,6 +47,20 @@ FROM (SELECT DISTINCT q, words FROM searches) JOIN matches USING (words)
 QUALIFY place <= 20
 """
 
+UPDATE_SEARCH_INDEX = f"""
+SELECT term, sku, ean, CAST(count(*) AS INT) AS tf, added_at, count(*) OVER (PARTITION BY term) AS term_items
+FROM (
+    SELECT unnest(list_concat({_terms("name")}, {_terms("brand")})) AS term, sku, ean,
+        CASE WHEN is_new THEN first_seen END AS added_at
+    FROM ({UPSERT_PRODUCTS}))
+GROUP BY term, sku, ean, added_at
+"""
+
+SEARCH_UPDATED_INDEX = f"""
+WITH merged AS MATERIALIZED ({UPSERT_PRODUCTS})
+SELECT * FROM (WITH products AS (SELECT * FROM merged) SELECT * FROM ({SEARCH_BEST_MATCHES}))
+"""
+
 SEARCH_RESULT_PAGES = f"""{_WITH_MATCHES},
 sorted AS (
     SELECT *, CAST(coalesce(page_no, 0) AS BIGINT) * 40 AS skipped,

@@ -19,14 +19,21 @@ MONEY = "decimal(18,4)"
 class Table:
     """A table's name and columns.
 
-    A store keeps one folder per UTC day of the column `dated_by`. It sorts a day's files by `sorted_by`, so
-    that a filter on those columns skips most of each file.
+    A store keeps one folder per UTC day of the column `dated_by`, or else deals the rows into files by a hash of
+    `bucketed_by`, so that a join on those columns needs no shuffle. Files are sorted by them and by `sorted_by`, so
+    that a filter skips most of each.
+
+    In a `keyed` table a row takes the place of any earlier one that has the same `bucketed_by`. The keyed table
+    `moving` holds newer values of some columns, so that changing them does not mean writing the others again.
     """
 
     name: str
     ddl: str
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
+    keyed: bool = False
+    moving: Table | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -37,6 +44,11 @@ class Table:
         return self.schema.fieldNames()
 
 
+def item_state(name: str, ddl: str) -> Table:
+    """A keyed table with one row per item, and the given columns after `sku` and `ean`."""
+    return Table(name, f"sku string, ean string, {ddl}", bucketed_by=(*ITEM,), keyed=True)
+
+
 # The core of a store.
 
 RUNS = Table("runs", "id bigint, run_ts timestamp")
@@ -51,11 +63,17 @@ PRICES = Table(
 
 _ITEM_DETAILS = "sku string, ean string, product_id string, name string, brand string, url string, image string"
 
-PRODUCTS = Table("products", f"{_ITEM_DETAILS}, first_seen timestamp, last_seen timestamp")
+SEEN_DATES = item_state("seen_dates", "first_seen timestamp, last_seen timestamp")
+
+PRODUCTS = Table(
+    "products", f"{_ITEM_DETAILS}, first_seen timestamp, last_seen timestamp", bucketed_by=(*ITEM,), moving=SEEN_DATES
+)
 
 CATEGORIES = Table("categories", "id bigint, category_path string, level1 string, level2 string, level3 string")
 
-PRODUCT_CATEGORIES = Table("product_categories", "sku string, ean string, category_id bigint")
+PRODUCT_CATEGORIES = Table(
+    "product_categories", "sku string, ean string, category_id bigint", bucketed_by=(*ITEM, "category_id")
+)
 
 CORE_TABLES = (RUNS, PRICES, PRODUCTS, CATEGORIES, PRODUCT_CATEGORIES)
 
@@ -63,6 +81,8 @@ CORE_TABLES = (RUNS, PRICES, PRODUCTS, CATEGORIES, PRODUCT_CATEGORIES)
 
 LATEST_PRICES = Table("latest_prices", PRICES.ddl)
 
+PRICE_SERIES = Table("price_series", PRICES.ddl, bucketed_by=("sku",), sorted_by=("observed_at",))
+
 PRICE_CHANGES = Table(
     "price_changes",
     f"""sku string, ean string, observed_at timestamp, run_id bigint, old_price {MONEY}, new_price {MONEY},
@@ -76,7 +96,19 @@ VOLATILITY_METRICS = Table(
     sample_size bigint, computed_at timestamp""",
 )
 
-SEARCH_INDEX = Table("search_index", "sku string, ean string, search_vector array<string>")
+SEARCH_INDEX = Table("search_index", "sku string, ean string, search_vector array<string>", bucketed_by=(*ITEM,))
+
+SEARCH_POSTINGS = Table(
+    "search_postings", "term string, sku string, ean string, tf int, added_at timestamp", bucketed_by=("term",)
+)
+
+PRODUCT_ATTRIBUTES = Table(
+    "product_attributes",
+    """run_ts timestamp, product_id string, source string, group_name string, attribute string, value string,
+    product_count bigint""",
+    dated_by="run_ts",
+    sorted_by=("attribute", "value"),
+)
 
 DISCOVERED_IDS = Table("discovered_ids", "run_ts timestamp, product_id string, sitemap_count bigint", dated_by="run_ts")
 

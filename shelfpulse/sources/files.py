@@ -34,6 +34,18 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_bytes(self, name: str, start: int, count: int) -> bytes:
+        stream = self._files.open(self._path_type(self._path, name))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path_type(self._path, name))
         try:

@@ -24,6 +24,7 @@ from shelfpulse.functions.clock import instant, is_one_of, to_micros
 from shelfpulse.schemas import CATALOG_SNAPSHOTS
 from shelfpulse.sources.exports import JSON_OPTIONS
 from shelfpulse.sources.files import Folder
+from shelfpulse.sources.json_arrays import read_json_arrays
 from shelfpulse.sources.tables import literal_rows
 
 Layout = Literal["lines", "array"]
@@ -144,7 +145,7 @@ def read_catalog_file(spark: SparkSession, path: str, run_ts: datetime, layout:
     """Read a catalog that another collector saved, as the snapshot of `run_ts`.
 
     Such files carry no run time, may hold nested values where this library stores JSON text, and may spell
-    an item's `reference_id` as the feed does.
+    an item's `reference_id` as the feed does. One large indented array is read by many tasks.
     """
 
     def respelled(item: Column) -> Column:
@@ -156,4 +157,6 @@ def read_catalog_file(spark: SparkSession, path: str, run_ts: datetime, layout:
 
 
 def _read_json(spark: SparkSession, paths: list[str], ddl: str, layout: Layout) -> DataFrame:
-    return spark.read.schema(ddl).json(paths, multiLine=layout == "array", mode="FAILFAST")
+    if layout == "array":
+        return read_json_arrays(spark, paths, ddl)
+    return spark.read.schema(ddl).json(paths, mode="FAILFAST")

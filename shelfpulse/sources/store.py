@@ -26,10 +26,14 @@ from pyspark.sql.types import DateType
 from shelfpulse.functions.clock import utc_day
 from shelfpulse.schemas import Table
 from shelfpulse.session import apply_defaults, concurrently
+from shelfpulse.sources.buckets import read_buckets, write_buckets
 from shelfpulse.sources.files import Folder
 from shelfpulse.sources.tables import literal_rows, table_path
 
+BUCKETS_SETTING = "spark.shelfpulse.buckets"
+
 _DAY_COLUMN = "utc_day"
+_BUCKETS = "buckets"
 
 
 class SchemaMismatch(ValueError):
@@ -41,10 +45,16 @@ class ConcurrentChange(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One folder of a table. `day` is set if all of its rows belong to that UTC day."""
+    """One folder of a table. `day` is set if all of its rows belong to that UTC day, `buckets` if it is bucketed."""
 
     path: str
     day: str | None = None
+    buckets: int | None = None
+
+
+class DayFiles(NamedTuple):
+    files: int
+    bytes: int
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,21 @@ class Write:
     table: Table
     rows: DataFrame
     keeps: Callable[[Part], bool]
+    marks: Mapping[str, Any] = field(default_factory=dict)
+    dealt: bool = False
+    by_instant: bool = False
+
+    def marking(self, name: str, value: Any) -> Write:
+        """The same write, with a mark that holds once it is staged."""
+        return dataclasses.replace(self, marks={**self.marks, name: value})
+
+    def as_dealt(self) -> Write:
+        """The same write to a dated table, with one file for each partition of the rows and day."""
+        return dataclasses.replace(self, dealt=True)
+
+    def instant_by_instant(self) -> Write:
+        """The same write to a dated table, with a folder for each instant, as if each had been written by itself."""
+        return dataclasses.replace(self, by_instant=True)
 
 
 def append(table: Table, rows: DataFrame) -> Write:
@@ -80,7 +105,7 @@ def checked(table: Table, rows: DataFrame) -> DataFrame:
 
 def days_in(table: Table, rows: DataFrame) -> set[date]:
     """The days of a dated table that `rows` belong to."""
-    return {row[0] for row in rows.select(_day_of(table)).distinct().collect()}
+    return {row[0] for row in rows.select(day_of(table)).distinct().collect()}
 
 
 def _commit_name(version: int) -> str:
@@ -99,7 +124,7 @@ def _newest_version(commits: Folder) -> int:
     return bisect_left(range(1, bound), True, key=is_unused)
 
 
-def _day_of(table: Table) -> Column:
+def day_of(table: Table) -> Column:
     is_date = isinstance(table.schema[table.dated_by].dataType, DateType)
     return F.col(table.dated_by) if is_date else utc_day(table.dated_by)
 
@@ -130,6 +155,13 @@ class Store:
         parts = {name: [Part(*part) for part in listed] for name, listed in state["parts"].items()}
         return cls(spark, root, state["version"], parts, state["marks"])
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of all bucketed tables. The session that first writes to a store decides it."""
+        settings = self.spark.conf
+        chosen = self.marks.get(_BUCKETS) or settings.get(BUCKETS_SETTING, None)
+        return int(chosen or settings.get("spark.sql.shuffle.partitions"))
+
     def has(self, table: Table) -> bool:
         return table.name in self.parts
 
@@ -138,14 +170,28 @@ class Store:
 
         `days` only saves work and does not replace a filter: adopted files are always read.
         """
-        paths = [
-            part.path
+        parts = [
+            part
             for part in self.parts.get(table.name, [])
             if days is None or part.day is None or days(date.fromisoformat(part.day))
         ]
-        if not paths:
-            return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        rows = self._scan(table, parts)
+        if table.moving is None or not self.parts.get(table.moving.name):
+            return rows
+        # Spark knows that a keyed table has each key once, and drops this join if no moving column is asked for.
+        key = list(table.bucketed_by)
+        newer = {name: f"_newer_{name}" for name in table.moving.columns if name not in key}
+        joined = rows.join(self.read(table.moving).withColumnsRenamed(newer), key, "left")
+        return joined.withColumns({name: F.coalesce(newer[name], name) for name in newer}).select(table.columns)
+
+    def read_evenly(self, table: Table) -> DataFrame:
+        """An append-only table, split over tasks by size and not by bucket, for grouping where a key may be hot."""
+        return self._scan(table, [Part(part.path) for part in self.parts.get(table.name, [])])
+
+    def read_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What a keyed table holds for the keys of `rows`. Only those keys are shuffled."""
+        keys = self.aligned(table, rows.select(*table.bucketed_by).distinct())
+        return self._scan(table, self.parts.get(table.name, []), keys)
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         return self.read(table, lambda day: day in days)
@@ -155,6 +201,32 @@ class Store:
         days = {part.day for part in self.parts.get(table.name, [])}
         return None if None in days else sorted(map(date.fromisoformat, days))
 
+    def day_files(self, table: Table, days: Callable[[date], bool]) -> dict[date, DayFiles]:
+        """The number and size of the files in the folders of the chosen days, in order. No file is opened."""
+        paths = [part.path for part in self.dated(table).parts[table.name] if days(date.fromisoformat(part.day))]
+        if not paths:
+            return {}
+        day = F.regexp_extract("path", f"/{_DAY_COLUMN}=([0-9-]+)[^/]*/[^/]+$", 1).cast("date")
+        totals = self.spark.read.format("binaryFile").load(paths).groupBy(day).agg(F.count("*"), F.sum("length"))
+        return {day: DayFiles(files, size) for day, files, size in sorted(totals.collect())}
+
+    def dated(self, table: Table) -> Store:
+        """A view of the folders of a table that belong to a day, which adopted ones do not."""
+        parts = [part for part in self.parts.get(table.name, []) if part.day]
+        return Store(self.spark, self.root, parts={table.name: parts})
+
+    def differs_from(self, other: Store, table: Table) -> bool:
+        """Whether the two versions read a table from different folders."""
+        names = [table.name, *([table.moving.name] if table.moving else [])]
+        return any(self.parts.get(name, []) != other.parts.get(name, []) for name in names)
+
+    def gained_since(self, version: int, table: Table) -> Store | None:
+        """A view of the folders that a table has gained since a committed version; None if it has also lost some."""
+        then = Store.open(self.spark, self.root, version) if version <= self.version else None
+        if then is None or then.without(self).parts.get(table.name):
+            return None
+        return Store(self.spark, self.root, parts={table.name: self.without(then).parts.get(table.name, [])})
+
     def without(self, other: Store) -> Store:
         """A view for reading only the folders that this version has and `other` has not."""
         shared = {part for parts in other.parts.values() for part in parts}
@@ -162,14 +234,49 @@ class Store:
         return Store(self.spark, self.root, parts=parts)
 
     def unused_folders(self) -> list[str]:
-        """The writes that this version no longer reads or never did, for a retention policy to act on.
+        """The folders that this version no longer reads or never did, for a retention policy to act on.
 
         A running job's uncommitted writes are among them, and older versions may still read the others.
         """
-        used = {part.path.removesuffix(f"/{_DAY_COLUMN}={part.day}") for parts in self.parts.values() for part in parts}
-        tables = (f"{self.root}/{name}" for name in self.parts)
-        written = (f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names())
-        return [path for path in written if path not in used]
+        used = {part.path for parts in self.parts.values() for part in parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(folder: str) -> list[str]:
+            paths = (path for name in Folder(self.spark, folder).names() if (path := f"{folder}/{name}") not in used)
+            return [unused for path in paths for unused in (unused_in(path) if path in partly_used else [path])]
+
+        return [path for name in self.parts for path in unused_in(f"{self.root}/{name}")]
+
+    def aligned(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`rows` dealt like the buckets of a table, so that joining them on its key leaves the table where it is."""
+        return rows.repartition(self.buckets, *table.bucketed_by)
+
+    def outgrown(self, table: Table) -> list[Part]:
+        """The folders of a bucketed table that are due to be merged: from the first that all later ones outweigh.
+
+        Merging just these keeps the number of folders, and of times that a row is written, logarithmic. If any
+        folder is not in the store's buckets, all are due.
+        """
+        parts = self.parts.get(table.name, [])
+        if any(part.buckets != self.buckets for part in parts):
+            return parts
+        sizes = [Folder(self.spark, part.path).size() for part in parts]
+        return next((parts[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), [])
+
+    def merging(self, table: Table, rows: DataFrame | None = None) -> Write:
+        """A write that adds `rows` to a bucketed table and takes the `outgrown` folders along.
+
+        For a keyed table, `rows` must hold each key once. They are read more than once, and if there are none,
+        nothing is merged. Leave them out to merge only.
+        """
+        merged = self.outgrown(table)
+        if rows is not None and (not merged or rows.isEmpty()):
+            return append(table, rows)
+        carried = self._scan(table, merged)
+        if rows is not None and table.keyed:
+            carried = carried.join(self.aligned(table, rows), list(table.bucketed_by), "left_anti")
+        both = carried if rows is None else carried.unionByName(checked(table, rows))
+        return Write(table, both.select(table.columns), lambda part: part not in merged)
 
     def adopt(self, data_dir: str, *tables: Table) -> Store:
         """Start tables from those of a data folder, which are read in place instead of being copied."""
@@ -184,10 +291,14 @@ class Store:
     def stage(self, *writes: Write) -> Store:
         """Write rows, side by side, without showing them to anybody but the returned version."""
         written = concurrently(self.spark, *(partial(self._write, write) for write in writes))
-        parts = dict(self.parts)
+        parts, marks = dict(self.parts), {**self.marks, _BUCKETS: self.buckets}
         for write, added in zip(writes, written):
-            parts[write.table.name] = [*filter(write.keeps, parts.get(write.table.name, [])), *added]
-        return dataclasses.replace(self, parts=parts)
+            table = write.table
+            parts[table.name] = [*filter(write.keeps, parts.get(table.name, [])), *added]
+            if table.moving and table.moving.name in parts:
+                parts[table.moving.name] = list(filter(write.keeps, parts[table.moving.name]))
+            marks |= write.marks
+        return dataclasses.replace(self, parts=parts, marks=marks)
 
     def mark(self, name: str, value: Any) -> Store:
         return dataclasses.replace(self, marks={**self.marks, name: value})
@@ -202,12 +313,34 @@ class Store:
             raise ConcurrentChange(f"{self.root} is past version {self.version}; open it again") from taken
         return dataclasses.replace(self, version=version)
 
+    def _scan(self, table: Table, parts: list[Part], keys: DataFrame | None = None) -> DataFrame:
+        paths, layouts, key = [part.path for part in parts], {part.buckets for part in parts}, list(table.bucketed_by)
+        if not paths:
+            return literal_rows(self.spark, [], table.ddl)
+        is_bucketed = len(layouts) == 1 and None not in layouts
+        if is_bucketed:
+            rows = read_buckets(self.spark, table, paths, *layouts)
+        else:
+            rows = self.spark.read.schema(table.ddl).parquet(*paths)
+        if keys is not None:
+            rows = rows.join(keys, key, "left_semi")
+        if is_bucketed and table.keyed:
+            newest = (F.max_by(name, "folder_no").alias(name) for name in table.columns if name not in key)
+            rows = rows.groupBy(key).agg(*newest)
+        return rows.select(table.columns) if is_bucketed else rows
+
     def _write(self, write: Write) -> list[Part]:
-        path = f"{self.root}/{write.table.name}/{uuid.uuid4().hex}"
-        if write.table.dated_by is None:
+        table, path = write.table, f"{self.root}/{write.table.name}/{uuid.uuid4().hex}"
+        if table.bucketed_by:
+            write_buckets(table, write.rows, path, self.buckets)
+            return [Part(path, buckets=self.buckets)] if Folder(self.spark, path).names() else []
+        if table.dated_by is None:
             write.rows.write.parquet(path)
             return [Part(path)]
+        folder = F.concat_ws("_", day_of(table), F.unix_micros(table.dated_by)) if write.by_instant else day_of(table)
+        dated = write.rows.withColumn(_DAY_COLUMN, folder)
         # Rebalancing gathers each day into few files, and splits a large day over many tasks.
-        dated = write.rows.withColumn(_DAY_COLUMN, _day_of(write.table)).hint("rebalance", _DAY_COLUMN)
-        dated.sortWithinPartitions(_DAY_COLUMN, *write.table.sorted_by).write.partitionBy(_DAY_COLUMN).parquet(path)
-        return [Part(f"{path}/{name}", name.partition("=")[2]) for name in Folder(self.spark, path).names()]
+        dated = dated if write.dealt else dated.hint("rebalance", _DAY_COLUMN)
+        dated.sortWithinPartitions(_DAY_COLUMN, *table.sorted_by).write.partitionBy(_DAY_COLUMN).parquet(path)
+        names = Folder(self.spark, path).names()
+        return [Part(f"{path}/{name}", name.partition("=")[2].partition("_")[0]) for name in names]

@@ -1,8 +1,8 @@
 """Tables kept current from a stream of price observations.
 
 All of them reduce a batch before shuffling it, so an item that is recorded very often costs no more than
-any other, and none of them runs Python on the rows. Observations land run by run, and a run covers the
-catalog, so rewriting a table of one row per item costs about as much as reading the batch.
+any other, and none of them runs Python on the rows. What is kept per item lies in keyed tables: a batch looks
+up its own items without shuffling the others, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ from shelfpulse.functions.offers import in_stock
 from shelfpulse.operators.changes import log_entries, with_previous_price
 from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations
 from shelfpulse.operators.timeline import Timeline, total
-from shelfpulse.schemas import ITEM, MONEY, PRICE_CHANGES, PRICES, Table
+from shelfpulse.schemas import ITEM, MONEY, PRICE_CHANGES, PRICES, Table, item_state
 from shelfpulse.session import materialize
-from shelfpulse.sources.store import Store, append, days_in, replace, replace_days
+from shelfpulse.sources.store import Store, append, days_in, replace_days
 from shelfpulse.streaming.runner import start
 
-REMEMBERED_PRICES = Table("remembered_prices", f"sku string, ean string, observed_at timestamp, price {MONEY}")
+REMEMBERED_PRICES = item_state("remembered_prices", f"observed_at timestamp, price {MONEY}")
 
-CURRENT_OFFERS = Table(
+CURRENT_OFFERS = item_state(
     "current_offers",
-    f"""sku string, ean string, id bigint, price {MONEY}, list_price {MONEY}, in_stock boolean,
-    observed_at timestamp, first_observed_at timestamp""",
+    f"""id bigint, price {MONEY}, list_price {MONEY}, in_stock boolean, observed_at timestamp,
+    first_observed_at timestamp""",
 )
 
 # A bar keeps the time and id of its first and last row, so that a late row can be put in its place.
@@ -56,7 +56,7 @@ def start_price_changes(observations: DataFrame, store_root: str, every: str | N
 
 def _stage_changes(store: Store, batch: DataFrame) -> Store:
     arrived = counted_observations(batch).select(*REMEMBERED_PRICES.columns, "run_id", F.lit(False).alias("remembered"))
-    remembered = store.read(REMEMBERED_PRICES).withColumn("remembered", F.lit(True))
+    remembered = store.read_keys(REMEMBERED_PRICES, batch).withColumn("remembered", F.lit(True))
     timeline = Timeline.of(batch).along("observed_at", "remembered")
     rows = timeline.look_ahead(
         arrived.unionByName(remembered, allowMissingColumns=True),
@@ -64,10 +64,10 @@ def _stage_changes(store: Store, batch: DataFrame) -> Store:
         later_memories=total(F.col("remembered").cast("int")),
     )
     compared = with_previous_price(rows.where("later_memories = 0"), timeline)
-    compared = materialize(compared.where("later_rows = 0 OR price <> old_price"))
+    compared = materialize(compared.where("NOT remembered AND (later_rows = 0 OR price <> old_price)"))
     return store.stage(
         append(PRICE_CHANGES, log_entries(compared)),
-        replace(REMEMBERED_PRICES, compared.where("later_rows = 0").select(REMEMBERED_PRICES.columns)),
+        store.merging(REMEMBERED_PRICES, compared.where("later_rows = 0").select(REMEMBERED_PRICES.columns)),
     )
 
 
@@ -79,7 +79,7 @@ def start_current_offers(observations: DataFrame, store_root: str, every: str |
 def _stage_offers(store: Store, batch: DataFrame) -> Store:
     arrived = batch.withColumns({"in_stock": in_stock(), "first_observed_at": F.col("observed_at")})
     offers = (
-        store.read(CURRENT_OFFERS)
+        store.read_keys(CURRENT_OFFERS, batch)
         .unionByName(arrived.select(CURRENT_OFFERS.columns))
         .groupBy(*ITEM)
         .agg(
@@ -87,7 +87,8 @@ def _stage_offers(store: Store, batch: DataFrame) -> Store:
             F.min("first_observed_at").alias("first_observed_at"),
         )
     )
-    return store.stage(replace(CURRENT_OFFERS, offers.select(*ITEM, "newest.*", "first_observed_at")))
+    touched = materialize(offers.select(*ITEM, "newest.*", "first_observed_at"))
+    return store.stage(store.merging(CURRENT_OFFERS, touched))
 
 
 def start_price_bars(observations: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:

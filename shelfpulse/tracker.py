@@ -20,8 +20,11 @@ from shelfpulse.functions.moments import STATISTICS
 from shelfpulse.operators import changes, offers, search, volatility
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.plans.history import latest_prices
+from shelfpulse.plans.index import index_for_terms
 from shelfpulse.plans.refresh import last_refresh
-from shelfpulse.schemas import ITEM, PRICE_CHANGES, PRICES, PRODUCTS, SEARCH_INDEX, VOLATILITY_METRICS
+from shelfpulse.plans.series import prices_by_sku
+from shelfpulse.schemas import ITEM, PRICE_CHANGES, PRODUCTS, VOLATILITY_METRICS
+from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store
 
 
@@ -36,15 +39,15 @@ class Tracker:
     def search(self, q: str, limit: int = search.DEFAULT_ROWS, order: Literal["key", "rank"] = "key") -> DataFrame:
         """The items that hold all terms of `q`, with their latest offer: those with the lowest keys, or the best."""
         sort_keys = {"key": ITEM, "rank": [F.desc("rank"), *ITEM]}[order]
-        products = self.store.read(PRODUCTS)
-        index = self.store.read(SEARCH_INDEX) if self.store.has(SEARCH_INDEX) else search.index_products(products)
-        terms = F.lit(self.store.spark.range(1).select(search.query_terms(F.lit(q))).first()[0])
-        found = index.where(search.holds_all(F.split(terms, " "))).withColumn("rank", search.relevance(terms))
-        shown = top_rows(found, sort_keys, limit)
+        terms = self.store.spark.range(1).select(search.query_terms(F.lit(q))).first()[0]
+        words = terms.split(" ")
+        found = index_for_terms(self.store, words).where(search.holds_all(F.lit(words)))
+        shown = materialize(top_rows(found.withColumn("rank", search.relevance(F.lit(terms))), sort_keys, limit))
+        # The skus of one page, as a filter, skip most of the sorted item files and keep the joins small.
+        is_shown = F.col("sku").isin([row.sku for row in shown.select("sku").collect()])
         return (
-            shown.join(products, ITEM)
-            # Narrowing the offers first keeps the outer join from shuffling all of them.
-            .join(latest_prices(self.store).join(shown, ITEM, "left_semi"), ITEM, "left")
+            shown.join(self.store.read(PRODUCTS).where(is_shown), ITEM)
+            .join(latest_prices(self.store).where(is_shown), ITEM, "left")
             .select("place", *ITEM, *offers.DETAILS, "price", "list_price", "available", "rank")
             .orderBy("place")
         )
@@ -63,10 +66,10 @@ class Tracker:
         """A sku's observations, oldest first: all of them, or those of the `range_days` before `now`."""
         if range_days:
             since = (now or datetime.now(UTC)).astimezone(UTC) - timedelta(days=range_days)
-            prices = self.store.read(PRICES, lambda day: day >= since.date())
+            prices = prices_by_sku(self.store, lambda day: day >= since.date())
             prices = prices.where(F.col("observed_at") >= instant(since))
         else:
-            prices = self.store.read(PRICES)
+            prices = prices_by_sku(self.store)
         series = _only(prices, sku, ean).orderBy("observed_at", "ean", "id")
         return series.select("ean", "price", "list_price", "available", "observed_at")
 

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,35 @@ def values(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows(frame, column)]
 
 
+class Scan(NamedTuple):
+    """A file scan that ran: what the plan says of it, what it read, and whether its rows were shuffled unjoined."""
+
+    text: str
+    files: int
+    rows: int
+    shuffled: bool
+
+
+def scans(frame: DataFrame, table: str) -> list[Scan]:
+    """Compute a frame, and return its scans of a store's table."""
+    frame.collect()
+
+    def below(node, shuffled: bool) -> Iterator[Scan]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec" and f"/{table}/" in node.relation().location().rootPaths().toString():
+            tasks = node.inputRDD().filePartitions()
+            files = {file.urlEncodedPath() for task in range(tasks.size()) for file in tasks.apply(task).files()}
+            yield Scan(node.metadata().toString(), len(files), node.metrics().apply("numOutputRows").value(), shuffled)
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan(), shuffled)
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan(), shuffled)
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place), "Join" not in kind and (shuffled or "Exchange" in kind))
+
+    return list(below(frame._jdf.queryExecution().executedPlan(), False))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -11,9 +11,10 @@ from shelfpulse.operators.categories import item_paths
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.volatility import volatility_metrics
 from shelfpulse.plans import collect, scheduled
+from shelfpulse.plans.dimensions import category_writes
 from shelfpulse.plans.history import append_observations
 from shelfpulse.plans.late import load_late_snapshots
-from shelfpulse.plans.load import category_writes, find_backlog, load_snapshots, stage_load
+from shelfpulse.plans.load import find_backlog, load_snapshots, stage_load
 from shelfpulse.plans.refresh import refresh_volatility
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, PRICE_CHANGES, PRICES, PRODUCTS, RUNS, VOLATILITY_METRICS
 from shelfpulse.sources.snapshots import list_snapshots

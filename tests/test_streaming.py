@@ -58,6 +58,23 @@ def test_changes_are_logged_once_and_prices_remembered_for_good(deliver, crash):
     assert logged == [("absent", 10, 12), ("redelivered", 1, 2)]
 
 
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (observations.start_price_changes, observations.REMEMBERED_PRICES),
+        (observations.start_current_offers, observations.CURRENT_OFFERS),
+    ],
+    ids=["changes", "offers"],
+)
+def test_the_state_written_follows_the_size_of_the_batch_across_restarts(deliver, crash, job, state):
+    first = deliver(job, [observation(str(number), 0, 1) for number in range(3000)])
+    crash(job, [observation("7", 1, 2), observation("new", 1, 5)])
+    last = deliver(job, [observation("7", 2, 3)])
+    assert rows(last.without(first).read_evenly(state), "sku", "price") == [("7", 2), ("7", 3), ("new", 5)]
+    assert first.parts[state.name] == last.parts[state.name][:1]
+    assert last.read(state).count() == 3001 and values(last.read(state).where("sku = '7'"), "price") == [3]
+
+
 def test_a_late_row_never_overwrites_a_newer_offer(deliver):
     job = observations.start_current_offers
     deliver(job, [observation("1", 4, 8, id=1), observation("1", 5, None, id=2, available=None)])

@@ -6,8 +6,9 @@ import pytest
 
 from shelfpulse import cli, schemas
 from shelfpulse.plans.history import rebuild_change_log
+from shelfpulse.plans.index import build_search_index
 from shelfpulse.plans.load import load_snapshots
-from shelfpulse.plans.refresh import build_search_index, refresh_volatility
+from shelfpulse.plans.refresh import refresh_volatility
 from shelfpulse.schemas import PRICES, PRODUCTS
 from shelfpulse.sources.store import Store, append
 from shelfpulse.tracker import Tracker
