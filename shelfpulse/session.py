@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +45,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the tracker's jobs. Without `master`, that of spark-submit applies."""
@@ -90,7 +94,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/shelfpulse/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/shelfpulse/{purpose}-{uuid.uuid4().hex}"
+    _scratch_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_work(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the work folders that this thread has made inside the block, and nothing else."""
+    made = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

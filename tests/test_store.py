@@ -11,6 +11,7 @@ from shelfpulse.functions.clock import collection_times
 from shelfpulse.plans import history as stored_history
 from shelfpulse.schemas import CATALOG_SNAPSHOTS, LATEST_PRICES, PRICES, PRODUCTS, RUNS
 from shelfpulse.sources import snapshots
+from shelfpulse.sources.files import Folder
 from shelfpulse.sources.store import ConcurrentChange, SchemaMismatch, Store, append, checked, replace, replace_days
 from shelfpulse.sources.tables import read_table
 from tests.builders import at, document, frame, history, item, money, observation, product, series
@@ -126,6 +127,21 @@ def test_a_catalog_file_of_another_collector_is_read(spark, tmp_path):
     assert (found["items"][0].price, json.loads(found["items"][0].reference_id)) == (money("8.49"), [{"Key": "RefId"}])
 
 
+def test_scratch_work_removes_only_what_was_made_inside_it(spark):
+    def written() -> Folder:
+        path = session.work_folder(spark, "any")
+        spark.range(1).write.parquet(path)
+        return Folder(spark, path)
+
+    before = written()
+    with session.scratch_work(spark):
+        outer = written()
+        with session.scratch_work(spark):
+            inner = written()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists()
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
