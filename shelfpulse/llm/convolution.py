@@ -1,8 +1,10 @@
 """A small convolutional text classifier in numpy.
 
-It follows Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014): word vectors with a static
-and a learned part, filters of several widths, max pooling over the text, and a logistic output. Pooling keeps each
-filter's few highest responses (Kalchbrenner et al., ACL 2014), which tells one ambiguous word from several.
+It follows Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014): learned word vectors, filters
+of several widths, max pooling over the text, and a logistic output. Pooling keeps each filter's few highest responses
+(Kalchbrenner et al., ACL 2014), which tells one ambiguous word from several.
+
+A text is an array with one row per word. The row names the embeddings that add up to the word's vector.
 """
 
 from __future__ import annotations
@@ -13,28 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 
-EMBEDDING_ROWS = 1 << 16
+# This embedding is always zero.
+UNKNOWN = 0
+
 EMBEDDING_SIZE = 8
 WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 8
+FILTERS_PER_WIDTH = 4
 REACH = max(WIDTHS)
 PEAKS = 4
 
 BATCH_SIZE = 32
-LEARNING_RATE = 0.03
-EMBEDDING_RATE = 0.02
-WEIGHT_DECAY = 1e-4
-
-
-class Words(NamedTuple):
-    """Consecutive words: each one's row in the embedding table, and its static channels."""
-
-    rows: np.ndarray
-    static: np.ndarray
+LEARNING_RATE = 0.01
+EMBEDDING_RATE = 0.1
+WEIGHT_DECAY = 1e-3
 
 
 class Example(NamedTuple):
-    words: Words
+    words: np.ndarray
     label: int
     weight: float
 
@@ -49,7 +46,7 @@ class ConvolutionalNet:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def probability(self, pieces: Iterable[Words]) -> float:
+    def probability(self, pieces: Iterable[np.ndarray]) -> float:
         """The chance of label 1 for a text that arrives in consecutive pieces. Filters see across the cuts."""
         peaks = np.zeros((len(self.filters), PEAKS), np.float32)
         pending = self._padding()[:0]
@@ -62,26 +59,26 @@ class ConvolutionalNet:
 
     def gradients(self, example: Example) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the weighted log loss: the gradients of `dense()`, then the embedding rows touched and theirs."""
-        rows = example.words.rows
-        windows = _windows(np.concatenate([self._vectors(example.words), self._padding()]))
+        words = example.words
+        windows = _windows(np.concatenate([self._vectors(words), self._padding()]))
         peaks, places = self._pooled(windows, np.zeros((len(self.filters), PEAKS), np.float32))
         places[peaks == 0] = 0
         error = example.weight * (self._chance(peaks) - example.label)
         by_peak = error * self.output * (peaks > 0)
-        by_word = (by_peak[..., None] * self.filters[:, None]).reshape(*peaks.shape, REACH, -1)[..., :EMBEDDING_SIZE]
+        by_word = (by_peak[..., None] * self.filters[:, None]).reshape(*peaks.shape, REACH, -1)
         seen = places[..., None] + np.arange(REACH)
-        real = seen < len(rows)
-        by_filter = (by_peak[..., None] * windows[places]).sum(axis=1)
-        return [by_filter, by_peak.sum(axis=1), error * peaks, np.array([error])], rows[seen[real]], by_word[real]
+        real = (seen < len(words)) & by_word.any(axis=-1)
+        dense = [(by_peak[..., None] * windows[places]).sum(axis=1), by_peak.sum(axis=1), error * peaks, [error]]
+        return dense, words[seen[real]].ravel(), np.repeat(by_word[real], words.shape[1], axis=0)
 
     def dense(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
-    def _vectors(self, words: Words) -> np.ndarray:
-        return np.concatenate([self.embeddings.take(words.rows, axis=0), words.static], axis=1)
+    def _vectors(self, words: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(words.T, axis=0).sum(axis=0)
 
     def _padding(self) -> np.ndarray:
-        return np.zeros((REACH - 1, self.filters.shape[1] // REACH), np.float32)
+        return np.zeros((REACH - 1, EMBEDDING_SIZE), np.float32)
 
     def _pooled(self, windows: np.ndarray, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest of its responses and its `peaks` so far, with their places. Zeros act as a ReLU."""
@@ -97,28 +94,31 @@ class ConvolutionalNet:
         return float(0.5 + 0.5 * np.tanh(0.5 * float(np.vdot(peaks, self.output) + self.output_bias[0])))
 
 
-def train(examples: Sequence[Example], channels: int, prior: float, steps: int, seed: int = 0) -> ConvolutionalNet:
-    """Fit a net to texts of at least one word, with `channels` static channels. Without any, it answers `prior`.
+def train(examples: Sequence[Example], embeddings: int, prior: float, steps: int, seed: int = 0) -> ConvolutionalNet:
+    """Fit a net with so many `embeddings` to texts of at least one word. Without any, it answers about `prior`.
 
-    Filters and output learn by Adam. Embeddings take plain gradient steps, so that a word moves in proportion to
-    how often it matters and rare words cannot memorise their texts.
+    Filters and output learn by Adam, and embeddings by AdaGrad, so that rare words move too. The output starts out
+    positive: the words that a filter happens to pick get a gradient from the first step on, and those that keep
+    turning up under label 1 come to be picked for good.
     """
     random = np.random.default_rng(seed)
-    widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
-    taps = np.repeat(np.arange(REACH) < widths[:, None], EMBEDDING_SIZE + channels, axis=1)
+    widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
+    taps = np.repeat(np.arange(REACH) < widths, EMBEDDING_SIZE, axis=1)
     net = ConvolutionalNet(
-        embeddings=random.normal(0, 0.01, (EMBEDDING_ROWS, EMBEDDING_SIZE)).astype(np.float32),
-        filters=(random.normal(0, 0.5, taps.shape) * taps).astype(np.float32),
+        embeddings=random.normal(0, 0.01, (embeddings, EMBEDDING_SIZE)).astype(np.float32),
+        filters=(random.normal(0, 0.5, taps.shape) * taps / np.sqrt(widths)).astype(np.float32),
         filter_bias=np.zeros(len(widths), np.float32),
-        output=np.zeros((len(widths), PEAKS), np.float32),
+        output=np.full((len(widths), PEAKS), 0.05, np.float32),
         output_bias=np.array([np.log(prior / (1 - prior))], np.float32),
     )
+    net.embeddings[UNKNOWN] = 0
     means, squares = ([np.zeros_like(values) for values in net.dense()] for _ in range(2))
+    travelled = np.ones(embeddings)
     for step in range(1, steps + 1 if examples else 0):
         batch = [examples[place] for place in random.integers(len(examples), size=BATCH_SIZE)]
         dense, rows, by_row = zip(*map(net.gradients, batch))
+        _move_embeddings(net.embeddings, travelled, np.concatenate(rows), np.concatenate(by_row))
         slowing = 1 - step / (steps + 1)
-        np.subtract.at(net.embeddings, np.concatenate(rows), EMBEDDING_RATE / BATCH_SIZE * np.concatenate(by_row))
         for values, mean, square, gradients in zip(net.dense(), means, squares, zip(*dense)):
             gradient = np.mean(gradients, axis=0) + WEIGHT_DECAY * values
             mean += 0.1 * (gradient - mean)
@@ -128,6 +128,15 @@ def train(examples: Sequence[Example], channels: int, prior: float, steps: int,
     return net
 
 
+def _move_embeddings(embeddings: np.ndarray, travelled: np.ndarray, rows: np.ndarray, by_row: np.ndarray) -> None:
+    """One step of AdaGrad. `travelled` sums each row's squared gradients."""
+    touched, places = np.unique(rows, return_inverse=True)
+    gradient = np.column_stack([np.bincount(places, column, len(touched)) for column in by_row.T])
+    gradient[touched == UNKNOWN] = 0
+    travelled[touched] += (gradient**2).sum(axis=1)
+    embeddings[touched] -= EMBEDDING_RATE * gradient / np.sqrt(travelled[touched, None])
+
+
 def _windows(vectors: np.ndarray) -> np.ndarray:
     """One row for every `REACH` consecutive vectors."""
     count = len(vectors) - REACH + 1

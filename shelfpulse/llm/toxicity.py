@@ -1,46 +1,70 @@
 """Toxicity scores from a convolutional classifier, with a rejection threshold for each language.
 
-Every word is hashed three times: whole, and by two stems, which lets unseen inflections share what was learned.
-Its vector is a learned embedding plus one static channel per hash that says how surely texts with that hash are
-toxic. Those channels are counted over all labelled texts and lead max pooling to the few words that matter.
+A word's vector is the sum of the learned embeddings of several hashes: of the whole word, and of its first three to
+seven letters, which lets unseen inflections share what was learned.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.characters import KINDS, OTHER, SubstringHasher, lowered_pieces, true_runs
-from shelfpulse.llm.convolution import EMBEDDING_ROWS, ConvolutionalNet, Example, Words, train
+from shelfpulse.llm.convolution import UNKNOWN, ConvolutionalNet, Example, train
 from shelfpulse.llm.frames import batched_function, bounded_sample, staged
 
-BUCKET_BITS = 19
-STEM_LENGTHS = (4, 6)
-CHANNELS = 1 + len(STEM_LENGTHS)
-BUCKETS = CHANNELS << BUCKET_BITS
-STANDARD_ERRORS = 1.0
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+FEWEST_TEXTS_PER_HASH = 3
+SLOTS_PER_HASH = 4
 
 DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 100
 FEWEST_TEXTS_PER_CLASS = 20
 
 
+@dataclass(frozen=True)
+class HashTable:
+    """The embedding row of each hash that training has seen. Any other hash is unknown, instead of sharing a row.
+
+    `hashes` ascend, and `firsts` tells where those with the same leading bits begin.
+    """
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Iterable[np.ndarray]) -> HashTable:
+        """Hashes of very few texts are left out, because all that they could learn is those texts' labels."""
+        seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, texts)]), return_counts=True)
+        hashes = np.append(seen[counts >= FEWEST_TEXTS_PER_HASH], ~np.uint64(0))
+        bits = (SLOTS_PER_HASH * len(hashes)).bit_length()
+        return cls(hashes, hashes.searchsorted(np.arange(1 << bits, dtype=np.uint64) << (64 - bits)).astype(np.int32))
+
+    def rows(self, words: np.ndarray) -> np.ndarray:
+        wanted = words.ravel()
+        places = self.firsts.take((wanted >> (65 - len(self.firsts).bit_length())).view(np.int64))
+        behind = np.flatnonzero(self.hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.hashes.take(places[behind]) < wanted[behind]]
+        return np.where(self.hashes.take(places) == wanted, places + 1, UNKNOWN).reshape(words.shape)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """About 5 MB, whatever the size of the corpus. Languages missing from `thresholds` use the default."""
+    """Some 10 MB at the default bound on the sample. Languages missing from `thresholds` use the default."""
 
-    evidence: np.ndarray
+    known: HashTable
     net: ConvolutionalNet
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def score(self, text: str | None, hasher: SubstringHasher) -> float:
-        return self.net.probability(_words(buckets, self.evidence) for buckets in word_buckets(text, hasher))
+        return self.net.probability(map(self.known.rows, word_hashes(text, hasher)))
 
 
 def fit_toxicity(
@@ -48,21 +72,28 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from rows of `text`, `lang` and `toxic` (0 or 1). Equal rows count once; other labels are ignored.
 
-    Word statistics and thresholds come from all rows. Only gradient descent uses a sample: per class at most
+    The share of each class and the thresholds come from all rows. The net learns from a sample: per class at most
     `sample_rows` whole texts of `sample_characters` in all. `lang` serves the thresholds alone. Without
     examples, the model rejects nothing.
     """
     labelled = examples.select("text", "lang", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND text IS NOT NULL")
     examples = staged(labelled.distinct(), "toxicity-examples")
-    counts, texts = _count_texts(examples)
-    prior = (texts[1] + 1) / (texts.sum() + 10)
-    # A labelled text must not see its own label in the statistics, or every rare word in it would look telling.
-    left_out = [_evidence(counts[0] - 1, counts[1], prior), _evidence(counts[0], counts[1] - 1, prior)]
+    class_sizes = np.array(examples.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
+    sample = bounded_sample(examples, "toxic", sample_rows, sample_characters).select("text", "toxic").collect()
+    model = train_model(sorted(sample), class_sizes, steps)
+    return replace(model, thresholds=_calibrate(examples, model))
 
-    sample = bounded_sample(examples, "toxic", sample_rows, sample_characters).toArrow()
-    net = train(_training_examples(sample, left_out, texts), CHANNELS, prior, steps)
-    model = ToxicityModel(_evidence(*counts, prior), net)
-    return replace(model, thresholds=_calibrate(examples, [ToxicityModel(evidence, net) for evidence in left_out]))
+
+def train_model(sample: Iterable[tuple[str, int]], class_sizes: np.ndarray, steps: int) -> ToxicityModel:
+    """Fit the net to texts and labels. The classes were sampled apart; weights give each its true share back."""
+    hasher = SubstringHasher()
+    hashed = ((np.concatenate(list(word_hashes(text, hasher))), label) for text, label in sample if text)
+    worded = [(words, label) for words, label in hashed if len(words)]
+    known, sampled = HashTable.of(words for words, _ in worded), np.bincount([0, 1, *(label for _, label in worded)])
+    weights = class_sizes / max(class_sizes.sum(), 1) * sampled.sum() / sampled
+    examples = [Example(known.rows(words), label, float(weights[label])) for words, label in worded]
+    prior = (class_sizes[1] + 1) / (class_sizes.sum() + 10)
+    return ToxicityModel(known, train(examples, len(known.hashes) + 1, prior, steps))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -72,7 +103,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     - `toxicity_threshold`: that of the row's `lang`; 0.5 for a null, unknown or rarely labelled language.
     - `toxicity_rejected`: whether the score reaches the threshold.
 
-    Repeated rows get equal results.
+    Repeated rows get equal results, and an empty table stays empty.
     """
     hasher = SubstringHasher()
     score = batched_function(lambda text: model.score(text, hasher), "double")("text")
@@ -89,12 +120,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where("NOT toxicity_rejected").select("document.*")
 
 
-def word_buckets(text: str | None, hasher: SubstringHasher) -> Iterator[np.ndarray]:
-    """For each piece of a text, one row per word: the buckets of the whole word and of its stems."""
+def word_hashes(text: str | None, hasher: SubstringHasher) -> Iterator[np.ndarray]:
+    """For each piece of a text, one row per word: the hashes of the whole word and of its stems."""
     for codes in lowered_pieces(text):
         starts, ends = (places[:, None] for places in true_runs(KINDS.take(codes) != OTHER))
         hashes = hasher(codes, starts, np.minimum(ends, starts + (len(codes), *STEM_LENGTHS)))
-        yield (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + (np.arange(CHANNELS) << BUCKET_BITS)
+        # An odd factor per column keeps a short word apart from the same letters as the stem of a longer one.
+        yield hashes * np.arange(1, 2 * hashes.shape[1], 2, dtype=np.uint64)
 
 
 def best_threshold(counts: np.ndarray) -> float:
@@ -105,50 +137,10 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(cuts[np.abs(cuts - DEFAULT_THRESHOLD).argmin()])
 
 
-def _words(buckets: np.ndarray, evidence: np.ndarray) -> Words:
-    return Words((buckets[:, 0] % EMBEDDING_ROWS).astype(np.int32), evidence.take(buckets))
-
-
-def _count_texts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """By class: the texts that hold each bucket, and all texts. Each task adds up its own first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, texts = SubstringHasher(), np.zeros((2, BUCKETS + 1), np.int32)
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                texts[toxic, np.concatenate([*word_buckets(text.as_py(), hasher), [BUCKETS]], axis=None)] += 1
-        yield pa.record_batch({"cell": np.flatnonzero(texts).astype(np.int32), "texts": texts[texts > 0]})
-
-    partial = examples.select("text", "toxic").mapInArrow(count, "cell int, texts int")
-    totals = partial.groupBy("cell").agg(F.sum("texts").cast("float").alias("texts")).toArrow()
-    texts = np.zeros((2, BUCKETS + 1), np.float32)
-    texts.put(totals["cell"].to_numpy(), totals["texts"].to_numpy())
-    return texts[:, :BUCKETS], texts[:, BUCKETS]
-
-
-def _evidence(clean: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """How far the toxic share of a bucket's texts surely exceeds the prior, by Wilson's lower bound."""
-    clean, toxic, spread = np.maximum(clean, 0), np.maximum(toxic, 0), STANDARD_ERRORS**2
-    margin = STANDARD_ERRORS * np.sqrt(toxic * clean / np.maximum(toxic + clean, 1) + spread / 4)
-    return np.maximum((toxic + spread / 2 - margin) / (toxic + clean + spread) - prior, 0).astype(np.float16)
-
-
-def _training_examples(sample: pa.Table, left_out: list[np.ndarray], texts: np.ndarray) -> list[Example]:
-    """The classes were sampled apart; weights give each its share of all labelled texts back."""
-    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
-    labels, hasher, examples = sample["toxic"].to_numpy(), SubstringHasher(), []
-    weights = texts / max(texts.sum(), 1) * len(labels) / np.maximum(np.bincount(labels, minlength=2), 1)
-    for text, label in zip(sample["text"], labels.tolist()):
-        buckets = np.concatenate([np.empty((0, CHANNELS), np.int64), *word_buckets(text.as_py(), hasher)])
-        if len(buckets):
-            examples.append(Example(_words(buckets, left_out[label]), label, float(weights[label])))
-    return examples
-
-
-def _calibrate(examples: DataFrame, left_out: list[ToxicityModel]) -> dict[str, float]:
+def _calibrate(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:
     """A threshold for every language with enough texts of both classes, from a histogram of their scores."""
     hasher = SubstringHasher()
-    score = batched_function(lambda text, toxic: left_out[toxic].score(text, hasher), "double")("text", "toxic")
+    score = batched_function(lambda text: model.score(text, hasher), "double")("text")
     score_bin = F.least(F.floor(score * SCORE_BINS), F.lit(SCORE_BINS - 1)).alias("score_bin")
     binned = examples.where("lang IS NOT NULL").select("lang", "toxic", score_bin)
     histograms = defaultdict(lambda: np.zeros((2, SCORE_BINS)))

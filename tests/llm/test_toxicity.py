@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from shelfpulse.llm import convolution, queries
-from shelfpulse.llm.convolution import Example, Words
+from shelfpulse.llm.characters import SubstringHasher
+from shelfpulse.llm.convolution import Example
 from shelfpulse.llm.toxicity import best_threshold, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import given_rows, prose, table, words
 from tests.support import rows, values
@@ -40,6 +42,13 @@ def test_unseen_texts_are_told_apart_and_odd_ones_stay(spark, model):
     assert values(kept, "doc_id") == [None, *range(20, 63), 62]
 
 
+def test_the_result_lies_in_the_embeddings(model):
+    rng, hasher = random.Random(3), SubstringHasher()
+    blind = replace(model, net=replace(model.net, embeddings=np.zeros_like(model.net.embeddings)))
+    insulting = [text(rng, "en", toxic=True) for _ in range(20)]
+    assert min(model.score(one, hasher) for one in insulting) > 0.5 > max(blind.score(one, hasher) for one in insulting)
+
+
 def test_only_the_threshold_depends_on_the_language(spark, model):
     assert set(model.thresholds) == {"en", "de"}
     model.thresholds["strict"] = 0.0
@@ -66,23 +75,34 @@ def test_without_examples_nothing_is_rejected(spark):
 
 def ordered_example(rng: np.random.Generator, label: int) -> Example:
     """Both classes hold the same two marked words; only their order tells the label."""
-    static, place = np.zeros((20, 2), np.float32), rng.integers(19)
-    static[place, label], static[place + 1, 1 - label] = 1, 1
-    return Example(Words(rng.integers(1000, size=20), static), label, 1.0)
+    words, place = rng.integers(3, 30, size=(20, 2)), rng.integers(19)
+    words[place], words[place + 1] = 1 + label, 2 - label
+    return Example(words, label, 1.0)
+
+
+def test_the_forward_pass_equals_one_filter_and_place_at_a_time():
+    rng = np.random.default_rng(3)
+    net = convolution.train([ordered_example(rng, n % 2) for n in range(40)], embeddings=30, prior=0.5, steps=10)
+    words, logit = ordered_example(rng, 1).words, net.output_bias[0]
+    vectors = [net.embeddings[first] + net.embeddings[second] for first, second in words]
+    for taps, bias, weights in zip(net.filters.reshape(len(net.filters), 3, -1), net.filter_bias, net.output):
+        responses = [max(bias + sum(map(np.dot, taps, vectors[place:])), 0) for place in range(len(words))]
+        logit += sum(map(np.multiply, weights, sorted(responses, reverse=True)))
+    assert net.probability([words]) == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
 
 
 def test_wide_filters_learn_word_order_and_see_across_pieces():
     rng = np.random.default_rng(1)
-    net = convolution.train([ordered_example(rng, n % 2) for n in range(200)], channels=2, prior=0.5, steps=150)
+    net = convolution.train([ordered_example(rng, n % 2) for n in range(200)], embeddings=30, prior=0.5, steps=150)
     for seen, label, _ in (ordered_example(rng, n % 2) for n in range(30)):
         assert round(net.probability([seen])) == label
-        singly = [Words(seen.rows[n : n + 1], seen.static[n : n + 1]) for n in range(20)]
+        singly = [seen[n : n + 1] for n in range(20)]
         assert net.probability(singly) == pytest.approx(net.probability([seen]), abs=1e-5)
 
 
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(2)
-    net, example = convolution.train([], channels=2, prior=0.5, steps=0), ordered_example(rng, 1)
+    net, example = convolution.train([], embeddings=30, prior=0.5, steps=0), ordered_example(rng, 1)
     net.embeddings, net.filters = rng.normal(size=net.embeddings.shape), net.filters.astype(float)
     net.output = rng.normal(0, 0.05, net.output.shape)
     dense, touched, by_row = net.gradients(example)
