@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.frames import DOCUMENT_KEY, document_key, join_side, staged, with_findings
@@ -47,6 +47,14 @@ NUMERAL = r"\p{N}++(?:[.,]\p{N}++)*+"
 CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}"
 LETTER = r"[\p{L}\p{M}]"
 TOKEN = rf"\p{{L}}{LETTER}*+|{NUMERAL}|[\p{{Sc}}%°]"
+
+# Scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and the Han ideographs. The wide range
+# comes first because it rules out most other text at once.
+UNSPACED = (
+    r"[\x{E00}-\x{FAFF}]"
+    r"(?<=[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}])"
+)
+
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 ALIGNMENT = [*DOCUMENT_KEY, "item", "literal", "shift"]
 
@@ -59,9 +67,13 @@ FILTER_WORDS = 1 << 20
 class LeakRule:
     """A document leaks an item if matching windows cover `min_tokens` of its tokens, or the share `min_coverage`.
 
-    Windows have `window` terms. A shorter item is one window, unless it has fewer than `shortest_item` terms and
-    so says too little to be recognised. A template's alignment needs `min_fixed` terms that are no placeholders.
-    Any capitalised word but the `openers` counts as a name. A space or a hyphen joins the words of a name or number.
+    Windows have `window` terms, and a shorter item is one window. An item of fewer than `shortest_item` tokens says too
+    little to be recognised: it is reported where it occurs, but is no leak. A template's alignment needs `min_fixed`
+    terms that are no placeholders. Any capitalised word but the `openers` counts as a name. A space or a hyphen joins
+    the words of a name or number. In scripts without spaces every character is a token.
+
+    Wording that more than `most_sharing` items have, such as an instruction, identifies none of them. It is not
+    searched for and its tokens do not count, unless an item has nothing rarer.
     """
 
     window: int = 8
@@ -69,6 +81,7 @@ class LeakRule:
     min_tokens: int = 13
     min_coverage: float = 0.5
     shortest_item: int = 5
+    most_sharing: int = 8
     number_words: Sequence[str] = tuple(NUMBER_WORDS)
     units: Sequence[str] = UNITS
     openers: Sequence[str] = tuple(OPENERS)
@@ -81,52 +94,71 @@ class LeakRule:
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row for each document (`doc_id`, `version`) and `item_id` that it leaks.
+    """One row for each document (`doc_id`, `version`) and `item_id` that it holds.
 
     Each row has the item's `matched_tokens`, their share `coverage`, and whether the match is `reparameterised`, that
     is, covers tokens that literal windows do not. Case, punctuation and spacing never matter to a literal window.
     Null and empty texts match nothing. Items with the same text count as the one with the lowest id.
+
+    Equal numbers of an item may be equal by chance. A template in which they have become different counts only if it
+    matches in full, and is marked `numbers_split`. A match of an item that is `too_short` is no leak.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    item_tokens = F.size(_all_matches(F.col("text"), TOKEN)).alias("item_tokens")
-    terms = _all_matches(F.col("text"), rule.template_term()).alias("terms")
+    text = F.regexp_replace("text", UNSPACED, " $0 ")
+    item_tokens = F.size(_all_matches(text, TOKEN)).alias("item_tokens")
+    terms = _all_matches(text, rule.template_term()).alias("terms")
     items = items.select("item_id", F.xxhash64("text").alias("item"), item_tokens, terms)
-    items = staged(items.where(F.col("item_tokens") >= rule.shortest_item), "benchmark-items")
+    items = staged(items.where("item_tokens > 0"), "benchmark-items")
     lengths = items.select(F.explode(F.array("item_tokens", F.size("terms"))).alias("length"))
-    short = lengths.where(F.col("length").between(rule.shortest_item, rule.window)).distinct()
+    short = lengths.where(F.col("length") < rule.window).distinct()
     widths = sorted({rule.window, *(length for (length,) in short.collect())})
 
-    only_slots = F.forall("shape", lambda term: term.isin(NAME, NUMBER, UNIT))
-    own_width = F.least("length", F.lit(rule.window))
-    wanted = _windows(_readings(items, ["item"], rule, UNCUT), ["item"], widths).where(F.size("terms") == own_width)
-    wanted = wanted.withColumn("only_slots", only_slots).drop("length")
-    wanted = staged(wanted.withColumnsRenamed({"place": "item_place", "terms": "item_terms"}), "benchmark-windows")
+    windows = staged(_item_windows(items, widths, rule), "benchmark-windows")
+    wanted, tokens = windows.where("NOT common").drop("common"), staged(_own_tokens(items, windows), "benchmark-tokens")
+    sizes = items.join(tokens.where("literal").groupBy("item").agg(F.count("*").alias("own_tokens")), "item")
 
     readings = _readings(documents.select(*document_key(), terms), DOCUMENT_KEY, rule, STRETCH)
     seen = _windows(readings, DOCUMENT_KEY, widths).drop("shape", "length")
     hits = _hits(staged(_possible_hits(seen, wanted), "possible-hits"), wanted)
-    aligned = lookup(_consistent_alignments(hits, rule), _tokens_of_terms(items), ["item", "literal", "covered"])
-    covered = aligned.groupBy(*DOCUMENT_KEY, "item", "token").agg(F.max("literal").alias("literal"))
+    aligned = lookup(_consistent_alignments(hits, rule), tokens, ["item", "literal", "covered"])
+    covered = aligned.groupBy(*DOCUMENT_KEY, "item", "token").agg(
+        F.max("literal").alias("literal"), F.max("numbers_agree").alias("numbers_agree")
+    )
     matches = covered.groupBy(*DOCUMENT_KEY, "item").agg(
-        F.count("*").alias("matched_tokens"), (~F.min("literal")).alias("reparameterised")
+        F.count("*").alias("found"),
+        F.count_if("numbers_agree").alias("agreed"),
+        F.count_if("literal").alias("literals"),
     )
+    matched = F.col("matched_tokens")
     return (
-        lookup(matches, items.drop("terms"), ["item"])
-        .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
-        .select(*DOCUMENT_KEY, "item_id", "matched_tokens", "coverage", "reparameterised")
+        lookup(matches, sizes.drop("terms"), ["item"])
+        .withColumn("matched_tokens", F.expr("if(found = own_tokens, found, agreed)"))
+        .withColumn("coverage", matched / F.col("own_tokens"))
+        .where((matched >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
+        .select(
+            *DOCUMENT_KEY,
+            "item_id",
+            "matched_tokens",
+            "coverage",
+            (matched > F.col("literals")).alias("reparameterised"),
+            (matched > F.col("agreed")).alias("numbers_split"),
+            (F.col("item_tokens") < rule.shortest_item).alias("too_short"),
+        )
     )
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, `n_items` leaked, and the columns of its best match (else null or 0).
 
-    The best match has the highest coverage, then the most tokens, then the lowest id. Repeated rows are repeated.
+    The best match has the highest coverage, then the most tokens, then the lowest id. `n_short_items` counts the items
+    that occur but are too short to be leaks. Repeated rows are repeated, an empty table stays empty, and against an
+    empty benchmark every row is clean.
     """
-    rank = F.struct(-F.col("coverage"), -F.col("matched_tokens"), "item_id", "reparameterised")
-    best = F.min_by(F.struct("item_id", "matched_tokens", "coverage", "reparameterised"), rank).alias("best")
-    matches = benchmark_matches(documents, benchmark, rule)
-    findings = matches.groupBy(DOCUMENT_KEY).agg(best, F.count("*").alias("items"))
+    is_leak = ~F.col("too_short")
+    rank = F.when(is_leak, F.struct(-F.col("coverage"), -F.col("matched_tokens"), "item_id", "reparameterised"))
+    best = F.min_by(F.struct("item_id", "matched_tokens", "coverage", "reparameterised", "numbers_split"), rank)
+    counts = F.count_if(is_leak).alias("items"), F.count_if("too_short").alias("short_items")
+    findings = benchmark_matches(documents, benchmark, rule).groupBy(DOCUMENT_KEY).agg(best.alias("best"), *counts)
     return lookup(documents.select(*document_key()), join_side(findings, "leaks"), DOCUMENT_KEY, "left").select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
@@ -135,12 +167,15 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: LeakR
         F.coalesce("best.matched_tokens", F.lit(0)).alias("matched_tokens"),
         F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
         F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+        F.coalesce("best.numbers_split", F.lit(False)).alias("numbers_split"),
+        F.coalesce("short_items", F.lit(0)).alias("n_short_items"),
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows that leak no item, with all their columns unchanged."""
-    leaking = benchmark_matches(documents, benchmark, rule).select(*DOCUMENT_KEY, F.lit(True).alias("leaks")).distinct()
+    """The rows that leak no item, with all their columns unchanged. Against an empty benchmark that is all of them."""
+    leaks = benchmark_matches(documents, benchmark, rule).where("NOT too_short")
+    leaking = leaks.select(*DOCUMENT_KEY, F.lit(True).alias("leaks")).distinct()
     return with_findings(documents, join_side(leaking, "leaks")).where("leaks IS NULL").select("document.*")
 
 
@@ -158,6 +193,30 @@ def _one_of(words: Sequence[str]) -> str:
     return f"(?=[{''.join(endings)}])(?:{branches})(?!{LETTER})" if words else "(?!)"
 
 
+def _item_windows(items: DataFrame, widths: list[int], rule: LeakRule) -> DataFrame:
+    """The windows of both readings of all items, marked if they are `only_slots` or `common` wording."""
+    windows = _windows(_readings(items, ["item"], rule, UNCUT), ["item"], widths)
+    windows = windows.where(F.size("terms") == F.least("length", F.lit(rule.window))).drop("length")
+    windows = windows.withColumn("only_slots", F.forall("shape", lambda term: term.isin(NAME, NUMBER, UNIT)))
+    sharing = windows.groupBy("hash", "literal").agg(F.count_distinct("item").alias("sharing"))
+    rarest = F.min(F.when(~F.col("only_slots"), F.col("sharing"))).over(Window.partitionBy("item", "literal"))
+    common = ~F.col("only_slots") & (F.col("sharing") > F.greatest(rarest, F.lit(rule.most_sharing)))
+    marked = lookup(windows, sharing, ["hash", "literal"]).withColumn("common", common).drop("sharing")
+    return marked.withColumnsRenamed({"place": "item_place", "terms": "item_terms"})
+
+
+def _own_tokens(items: DataFrame, windows: DataFrame) -> DataFrame:
+    """`_tokens_of_terms` without the tokens of common wording. An item with no others keeps those that are searched."""
+    places = F.sequence("item_place", F.col("item_place") + F.size("item_terms") - 1)
+    covering = windows.where("literal").select("item", F.explode(places).alias("place"), "common")
+    standing = covering.groupBy("item", (F.col("place") - 1).alias("token")).agg(
+        (F.max("common").cast("int") + F.min("common").cast("int")).alias("commonness")
+    )
+    least = F.min("commonness").over(Window.partitionBy("item"))
+    own = standing.withColumn("least", least).where("commonness = least")
+    return _tokens_of_terms(items).join(own, ["item", "token"], "left_semi")
+
+
 def _tokens_of_terms(items: DataFrame) -> DataFrame:
     """For each `token` of an item, the place (`covered`) of the term that holds it in either reading."""
     places = F.transform("terms", lambda term, place: F.array_repeat(place + 1, F.size(_all_matches(term, TOKEN))))
@@ -242,8 +301,9 @@ def _hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
 def _consistent_alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     """One row for each item term `covered` by an alignment that has enough fixed terms and consistent slots.
 
-    Slots are consistent if equal values in the item became equal values, and different names stayed different.
-    What one alignment gathers is bounded by the length of its item.
+    Slots are consistent if equal names and units in the item became equal ones, and different names stayed different.
+    `numbers_agree` tells whether equal numbers stayed equal too. What one alignment gathers is bounded by the length
+    of its item.
     """
     places = F.sequence("item_place", F.col("item_place") + F.size("terms") - 1).alias("covered")
     filled = F.inline(F.arrays_zip(places, "shape", "item_terms", "terms")).alias("covered", "shape", "old", "new")
@@ -253,11 +313,15 @@ def _consistent_alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
         return F.size(F.collect_set(F.when(F.col("shape").isin(shapes), F.struct(*columns))))
 
     slots = [NAME, NUMBER, UNIT]
-    single_valued = distinct(slots, "old", "new") == distinct(slots, "old")
+    single_valued = distinct([NAME, UNIT], "old", "new") == distinct([NAME, UNIT], "old")
+    numbers_agree = (distinct([NUMBER], "old", "new") == distinct([NUMBER], "old")).alias("numbers_agree")
     names_apart = distinct([NAME], "old", "new") == distinct([NAME], "new")
     fixed = F.size(F.collect_set(F.when(~F.col("shape").isin(slots), F.col("covered")))).alias("fixed")
     judged = tokens.groupBy(ALIGNMENT).agg(
-        (single_valued & names_apart).alias("consistent"), fixed, F.collect_set("covered").alias("covered")
+        (single_valued & names_apart).alias("consistent"),
+        numbers_agree,
+        fixed,
+        F.collect_set("covered").alias("covered"),
     )
     recognisable = F.col("literal") | (F.col("fixed") >= rule.min_fixed)
     return judged.where(F.col("consistent") & recognisable).withColumn("covered", F.explode("covered"))

@@ -28,6 +28,12 @@ PURSES = "{} has {} dollars. " * 5
 SERIES = "Sort the values " + "{}, " * 20 + "and stop."
 ITEMS += [(10, RACE.format("Tom", 5, 20, "Ana", 8, 30, "Bob", 9, 40)), (11, SERIES.format(*range(100, 120)))]
 ITEMS += [(12, PURSES.format("Tom", 1, "Ana", 2, "Bob", 3, "Ida", 4, "Lev", 5))]
+PETS = "{} has {} cats and {} dogs and {} fish. How many pets are there in all?"
+UNSPACED_ITEM = "小明每天早上走路去学校然后把篮子里的苹果分给同学请问他最后还剩下多少苹果"
+INSTRUCTION = "read the following question with great care and then answer it with a single short sentence"
+TASKS = [prose(random.Random(seed), 6) for seed in range(100, 130)]
+ITEMS += [(13, PETS.format("Tom", 3, 3, 4)), (14, UNSPACED_ITEM)]
+ITEMS += [(number, f"{INSTRUCTION} {task}") for number, task in enumerate(TASKS, 100)]
 
 FILLER = prose(random.Random(1), STRETCH - 10)
 CASES = {
@@ -53,7 +59,12 @@ CASES = {
     "one surname changed": (QUESTION.format("Mary Ann", "Raj", 3, 20, "km", "Mary Lee", 3), None, False),
     "one name split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Kim", 3), None, False),
     "two names merged": (QUESTION.format("Eva", "Eva", 3, 20, "km", "Eva", 3), None, False),
-    "one number split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Eva", 4), None, False),
+    "one number split in two": (QUESTION.format("Eva", "Raj", 3, 20, "km", "Eva", 4), 1, True),
+    "numbers that were equal by chance": (PETS.format("Eva", 2, 6, 9), 13, True),
+    "split numbers in part of a template": (PETS.format("Eva", 2, 6, 9).removesuffix(" in all?"), None, False),
+    "a script without spaces": (f"前言{UNSPACED_ITEM}后记", 14, False),
+    "a shared instruction alone": (f"{INSTRUCTION} {TASKS[3].split()[0]}", None, False),
+    "a shared instruction with its task": (f"{INSTRUCTION} {TASKS[3]}", 103, False),
     "a common phrase": ("she went to the market and then gives up", None, False),
     "only placeholders": ("Rows 21 22 23 24 25 26 27 28 29 30 31 32", None, False),
     "too short an item": ("Yes", None, False),
@@ -77,6 +88,18 @@ def test_verdict(report, case):
     assert row.coverage == row.n_items == row.contaminated
 
 
+def test_split_numbers_and_short_items_are_marked(report):
+    split = [case for case, row in report.items() if row.numbers_split]
+    assert split == ["one number split in two", "numbers that were equal by chance"]
+    assert [case for case, row in report.items() if row.n_short_items] == ["too short an item"]
+
+
+def test_of_two_items_that_match_equally_the_lower_id_is_named(spark):
+    items = table(spark, [(8, TASKS[0]), (7, TASKS[1])], BENCHMARK)
+    row = contamination_report(table(spark, [(1, f"{TASKS[0]} {TASKS[1]}")]), items).first()
+    assert (row.item_id, row.n_items) == (7, 2)
+
+
 def test_null_and_repeated_ids_do_not_spread_a_verdict(spark):
     documents = table(spark, [(None, ITEM), (None, "clean"), (1, ITEM), (1, ITEM), (1, "clean"), (2, None), (2, None)])
     kept = drop_contaminated(documents, table(spark, ITEMS, BENCHMARK))
