@@ -2,39 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from shelfpulse.operators.joins import fits_broadcast, lookup
-from shelfpulse.session import apply_defaults, work_folder
+from shelfpulse.session import apply_defaults, scratch_work, work_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DOCUMENT_KEY = ["doc_id", "version"]
 
+_writers: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
+
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` into a new Parquet table in the shared folder, and read that.
 
     The table outlives any executor, so the shuffle files behind it are released as soon as it is written.
     """
-    spark = rows.sparkSession
-    apply_defaults(spark)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+def staged_job(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage the result of `job`, and then remove every table that the job staged on the way."""
     path = work_folder(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with scratch_work(spark):
+        return _written(job(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    apply_defaults(rows.sparkSession)
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep `SHUFFLE_CLEANUP` on for as long as any thread writes, unless the session has made its own choice."""
+    with _counting:
+        is_ours = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _counting:
+            if is_ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
