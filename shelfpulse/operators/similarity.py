@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ _MOST_UNSHARED_TERMS = 5
 
 _PRODUCTS_PER_BLOCK = 200
 
+# Further pivots are tried while more pairs than this are open, and the last pass left at most this share of them.
+_PAIRS_PER_SIGNED_NAME = 4
+_USEFUL_PASS = 0.75
+
 
 def product_names(products: DataFrame) -> DataFrame:
     """`product_id, terms`: the term set of the name of each product's first item, joined by spaces."""
@@ -82,7 +86,8 @@ def name_groups(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The `connected_components` of `similar_names`, without listing the pairs within a crowd of near-equal names.
 
     Each name is first compared with the shortest name of each of its signatures, which ties a crowd together in
-    linear work. After that a pair is looked at only if one of its names lies outside the signature's largest group.
+    linear work. If that name is unlike the crowd, a name outside the signature's largest group is tried next, and so on
+    while it pays. After that a pair is looked at only if one of its names lies outside that group.
     """
     longer, shorter = _signatures(names, threshold)
 
@@ -98,9 +103,22 @@ def name_groups(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         found = lookup(signed, groups.withColumnRenamed("node", terms), [terms], "left")
         return found.withColumn(f"group_{side}", F.coalesce("lower", terms)).drop("lower")
 
-    shorter = materialize(grouped(shorter, "b"))
-    sizes = shorter.groupBy("signature", "group_b").count()
-    main = sizes.groupBy("signature").agg(F.max(F.struct("count", "group_b"))["group_b"].alias("main"))
+    pairs_before = math.inf
+    for seed in count():
+        shorter = materialize(grouped(shorter, "b"))
+        largest = F.max(F.struct("count", "group_b"))
+        main = shorter.groupBy("signature", "group_b").count().groupBy("signature")
+        main = main.agg(largest["group_b"].alias("main"), largest["count"].alias("inside"), F.sum("count").alias("n"))
+        main = materialize(main)
+        signed, pairs = main.selectExpr("sum(n)", "sum(double(n) * (n - inside))").first()
+        main = main.select("signature", "main")
+        if not pairs or pairs <= _PAIRS_PER_SIGNED_NAME * signed or pairs > _USEFUL_PASS * pairs_before:
+            break
+        strays = lookup(shorter, main, ["signature"]).where("group_b <> main")
+        drawn = F.min_by(F.struct("size_b", "terms_b"), F.xxhash64("terms_b", F.lit(seed))).alias("pivot")
+        pivots = strays.groupBy("signature").agg(drawn).select("signature", "pivot.*")
+        groups, pairs_before = joined_components(groups, edges(lookup(longer, pivots, ["signature"]))), pairs
+
     # Pairs whose shorter name is in the main group need a longer one outside it; all others take any longer name.
     longer = lookup(grouped(longer, "a"), main, ["signature"]).withColumn("with_main", F.explode(F.lit([False, True])))
     longer = longer.where("NOT with_main OR group_a <> main")

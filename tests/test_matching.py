@@ -44,7 +44,8 @@ def test_products_of_one_name_are_paired_once_across_blocks(spark):
     assert pairs.selectExpr("count(*)", "count(DISTINCT product_a, product_b)").first() == (451 * 450 // 2,) * 2
 
 
-def test_a_crowd_of_near_equal_names_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("unlike", [[], ["w0 w1 w2 w3", *(f"w4 w5 w6 w7 w8 x{n} y{n} z{n}" for n in range(3))]])
+def test_a_crowd_of_near_equal_names_takes_a_linear_number_of_comparisons(spark, monkeypatch, unlike):
     compared, verified = [], similarity._verified
 
     def counting(pairs, threshold):
@@ -53,7 +54,8 @@ def test_a_crowd_of_near_equal_names_takes_a_linear_number_of_comparisons(spark,
 
     monkeypatch.setattr(similarity, "_verified", counting)
     common = " ".join(f"w{number}" for number in range(9))
-    groups = listing_groups(frame(spark, PRODUCTS, [product(f"{n:05d}", f"{common} own{n}") for n in range(20_000)]))
+    names = [*(f"{common} own{n}" for n in range(20_000)), *unlike]
+    groups = listing_groups(frame(spark, PRODUCTS, [product(f"{n:05d}", name) for n, name in enumerate(names)]))
     assert rows(groups.groupBy("group_id", "group_size").count()) == [("00000", 20_000, 20_000)]
     assert sum(compared) < 20 * 20_000
 
