@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import combinations, count, pairwise
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,10 @@ MAJORITY_BIT = 30
 
 LOOKAHEAD_WORDS = 128
 
+# Crowds get further pivots for as long as a pass leaves no more than this share of their open comparisons.
+USEFUL_PASS = 0.75
+FORMS_PER_SALT = 256
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -78,7 +82,9 @@ class LineMatching:
 def remove_duplicate_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Every row, with the lines of `duplicate_lines` cut from `text` and their number in `lines_removed`.
 
-    Other columns are unchanged. A null text stays null, and a text that loses all its lines becomes empty.
+    A column of that name is replaced, and all others are unchanged. A null text stays null, a text that loses all its
+    lines becomes empty, and an empty table stays empty. Lines may have any length, but a candidate pair that differs in
+    most of its words takes time in the square of that length.
     """
     counted = F.col("document").withField("lines_removed", F.col("lines_removed"))
     return _edited(documents, matching).select(counted.alias("document")).select("document.*")
@@ -185,8 +191,7 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
     """An edge from each linked form to the lowest of its group.
 
     Only buckets of at most `crowd_size` forms are joined with themselves. In a larger one, each form is first
-    compared with the most frequent; that ties a crowd of variants together in linear work. Whatever is then still
-    outside the bucket's main group is compared with all forms of other groups, so that no link is lost.
+    compared with the most frequent, which ties a crowd of variants together in linear work.
     """
     buckets = staged(_shared_buckets(forms, matching), "line-buckets")
     buckets = buckets.unionByName(staged(_text_buckets(documents, forms, matching), "text-buckets"))
@@ -199,10 +204,28 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
     needed = pairs.selectExpr("explode(array(node, lower)) AS form").union(crowded.select("form"))
     texts = staged(_normalised_texts(documents, forms.join(needed.distinct(), "form")), "line-texts")
     groups = connected_components(_verified(pairs, texts, matching))
-    if crowded.isEmpty():
-        return groups
-    remaining = _verified(_plausible(_across_groups(crowded, groups), matching), texts, matching)
-    return joined_components(groups, remaining)
+    return groups if crowded.isEmpty() else _settled_crowds(crowded, groups, texts, matching)
+
+
+def _settled_crowds(crowded: DataFrame, groups: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """`groups` with every link that crowded buckets still hold between them.
+
+    A *stray* is a form outside its bucket's largest group; a bucket without any is done. Strays meet a few more pivots,
+    and groups are merged, until that stops paying. Each stray that is left then meets all forms of other groups that
+    the triangle inequality does not rule out, so no link is lost.
+    """
+    comparisons_before = None
+    for seed in count():
+        members = staged(_open_members(crowded, groups, matching), "crowd-members")
+        size, comparisons = members.agg(F.count("*"), F.sum(F.when(F.col("stray"), F.col("size")))).first()
+        if not size:
+            return groups
+        if comparisons <= size or (comparisons_before and comparisons > USEFUL_PASS * comparisons_before):
+            remaining = _plausible(_within_reach(members, texts, matching), matching)
+            return joined_components(groups, _verified(remaining, texts, matching))
+        links = _verified(_plausible(_with_pivots(members, seed), matching), texts, matching)
+        groups = joined_components(groups, links)
+        crowded, comparisons_before = members.select(crowded.columns), comparisons
 
 
 def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
@@ -250,14 +273,60 @@ def _plausible(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     return pairs.where(alike & (F.col("form") != F.col("other_form"))).select(*ends).distinct()
 
 
-def _across_groups(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pair the forms outside each bucket's largest group with the bucket's forms of any other group."""
+def _open_members(crowded: DataFrame, groups: DataFrame, matching: LineMatching) -> DataFrame:
+    """The forms of the buckets that hold several groups, each with its `group` and whether it is a `stray`.
+
+    `crowd` is the group if it has more than `crowd_size` forms in the bucket, and otherwise null.
+    """
     members = crowded.join(groups.withColumnRenamed("node", "form"), "form", "left")
-    members = staged(members.withColumn("group", F.coalesce("lower", "form")).drop("lower"), "crowd-members")
+    members = members.withColumn("group", F.coalesce("lower", "form")).drop("lower")
     sizes = members.groupBy("key", "group").count()
-    main = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("main_group"))
-    strays = staged(lookup(members, main, ["key"]).where("group <> main_group"), "crowd-strays")
-    return salted_join(_as_other(members), strays, ["key"], ["other_form"]).where("group <> other_group")
+    largest = F.max(F.struct("count", "group"))["group"].alias("main_group")
+    mixed = sizes.groupBy("key").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    crowd = F.when(F.col("count") > matching.crowd_size, F.col("group")).alias("crowd")
+    standing = lookup(sizes, mixed, ["key"]).select("key", "group", crowd, F.expr("group <> main_group AS stray"))
+    return lookup(members, standing, ["key", "group"])
+
+
+def _with_pivots(members: DataFrame, seed: int) -> DataFrame:
+    """Pair strays with three forms of each crowd in their bucket, and with three of the forms outside any crowd.
+
+    One is drawn by hash. The shortest and the longest are likeliest to reach a line that was cut or continued.
+    """
+    form = F.struct("length", "form", "fingerprint", "group")
+    chosen = F.array(F.min(form), F.max(form), F.min_by(form, F.xxhash64("form", F.lit(seed)))).alias("chosen")
+    pivots = members.groupBy("key", "crowd").agg(chosen).select("key", F.inline(F.array_distinct("chosen")))
+    return lookup(members.where("stray"), _as_other(pivots), ["key"]).where("group <> other_group")
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Pair strays with the forms of their bucket's other groups, but for the parts of a crowd that are too far away.
+
+    A crowd is cut into rings by a bound on the edits from its centre. A stray skips a whole ring if its own distance
+    from the centre exceeds that bound by more than the allowed edits.
+    """
+    in_crowds = members.where("crowd IS NOT NULL").select("crowd", "form", "copies").distinct()
+    centres = in_crowds.groupBy("crowd").agg(F.max(F.struct("copies", "form"))["form"].alias("form"))
+    centres = centres.join(texts, "form").selectExpr("crowd", "line AS centre")
+
+    def measured(forms: DataFrame, distance: Column) -> DataFrame:
+        return lookup(lookup(forms, texts, ["form"]), centres, ["crowd"]).select("form", "crowd", distance)
+
+    radii = measured(in_crowds, _edits_at_most(F.col("line"), F.col("centre")).alias("radius"))
+    ring = F.xxhash64("key", "crowd", F.length(F.bin("radius")))
+    ringed = staged(lookup(members, radii, ["form", "crowd"], "left").withColumn("ring", ring), "crowd-rings")
+    extents = F.max("radius").alias("radius"), F.min("length").alias("shortest"), F.max("length").alias("longest")
+    rings = ringed.groupBy("key", "crowd", "ring").agg(*extents)
+
+    allowed = matching.allowed_edits(F.col("length"), F.col("longest"))
+    visits = lookup(members.where("stray").drop("crowd"), rings, ["key"]).where("NOT crowd <=> group")
+    visits = visits.where(F.col("length").between(F.col("shortest") - allowed, F.col("longest") + allowed))
+    visits = staged(visits, "crowd-visits")
+    gaps = measured(visits.select("form", "crowd").dropna().distinct(), F.levenshtein("line", "centre").alias("gap"))
+    reaches = F.isnull("crowd") | (F.col("gap") <= F.col("radius") + allowed)
+    visits = staged(lookup(visits, gaps, ["form", "crowd"], "left").where(reaches), "crowd-strays")
+    hosts, guests = (rows.withColumn("key", F.col("ring")) for rows in (ringed, visits))
+    return salted_join(_as_other(hosts), guests, ["key"], ["other_form"], FORMS_PER_SALT).where("group <> other_group")
 
 
 def _normalised_texts(documents: DataFrame, forms: DataFrame) -> DataFrame:

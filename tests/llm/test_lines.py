@@ -111,6 +111,38 @@ def test_a_crowd_of_variants_takes_a_linear_number_of_comparisons(spark, monkeyp
     assert sum(compared) < 10 * 3000
 
 
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The number of rows that each join inside crowded buckets makes, after the first pivot."""
+    counts = []
+    for name in ("_with_pivots", "_within_reach"):
+
+        def counting(*arguments, join=getattr(lines, name)):
+            pairs = join(*arguments)
+            counts.append(pairs.count())
+            return pairs
+
+        monkeypatch.setattr(lines, name, counting)
+    return counts
+
+
+def test_loose_variants_are_tied_together_by_further_pivots(spark, joined_rows):
+    rng = random.Random(6)
+    original, changed = prose(rng, 40).split(), (rng.sample(range(40), 5) for _ in range(1200))
+    variants = [" ".join(prose(rng, 1) if n in some else word for n, word in enumerate(original)) for some in changed]
+    assert rows(drop_duplicate_lines(table(spark, list(enumerate(variants)))), "doc_id")[0] == (0,)
+    assert 0 < sum(joined_rows) < 20 * len(variants)
+
+
+def test_unlike_crowds_in_one_bucket_are_not_compared_pair_by_pair(spark, joined_rows):
+    rng = random.Random(7)
+    words = prose(rng, 60).split()
+    orders = [" ".join(rng.sample(words, len(words))) for _ in range(3)]
+    kept = drop_duplicate_lines(table(spark, [(n, f"{orders[n % 3]} {n}") for n in range(1500)]))
+    assert rows(kept, "doc_id") == [(0,), (1,), (2,)]
+    assert 0 < sum(joined_rows) < 500 * 500
+
+
 def test_a_phrase_said_over_and_over_does_not_decide_the_fingerprint(spark):
     rng = random.Random(4)
     chants = table(spark, [(number, prose(rng, 30) + " go team" * 300) for number in range(50)])
