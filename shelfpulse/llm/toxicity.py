@@ -7,14 +7,14 @@ seven letters, which lets unseen inflections share what was learned.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.characters import KINDS, OTHER, SubstringHasher, lowered_pieces, true_runs
+from shelfpulse.llm.characters import KINDS, OTHER, SubstringHasher, lowered_pieces, run_starts, true_runs
 from shelfpulse.llm.convolution import UNKNOWN, ConvolutionalNet, Example, train
 from shelfpulse.llm.frames import batched_function, bounded_sample, staged
 
@@ -40,8 +40,12 @@ class HashTable:
     @classmethod
     def of(cls, texts: Iterable[np.ndarray]) -> HashTable:
         """Hashes of very few texts are left out, because all that they could learn is those texts' labels."""
-        seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, texts)]), return_counts=True)
-        hashes = np.append(seen[counts >= FEWEST_TEXTS_PER_HASH], ~np.uint64(0))
+        ordered = (np.sort(words, axis=None) for words in texts)
+        seen, _ = _end_to_end((hashes[run_starts(hashes)] for hashes in ordered), np.uint64)
+        seen.sort()
+        later = seen[FEWEST_TEXTS_PER_HASH - 1 :]
+        is_last = np.append(later[:-1] != later[1:], True)
+        hashes = np.append(later[(later == seen[: len(later)]) & is_last], ~np.uint64(0))
         bits = (SLOTS_PER_HASH * len(hashes)).bit_length()
         return cls(hashes, hashes.searchsorted(np.arange(1 << bits, dtype=np.uint64) << (64 - bits)).astype(np.int32))
 
@@ -84,14 +88,19 @@ def fit_toxicity(
     return replace(model, thresholds=_calibrate(examples, model))
 
 
-def train_model(sample: Iterable[tuple[str, int]], class_sizes: np.ndarray, steps: int) -> ToxicityModel:
+def train_model(sample: Sequence[tuple[str, int]], class_sizes: np.ndarray, steps: int) -> ToxicityModel:
     """Fit the net to texts and labels. The classes were sampled apart; weights give each its true share back."""
-    hasher = SubstringHasher()
-    hashed = ((np.concatenate(list(word_hashes(text, hasher))), label) for text, label in sample if text)
-    worded = [(words, label) for words, label in hashed if len(words)]
-    known, sampled = HashTable.of(words for words, _ in worded), np.bincount([0, 1, *(label for _, label in worded)])
+    hasher, width = SubstringHasher(), 1 + len(STEM_LENGTHS)
+
+    def hashed() -> Iterator[np.ndarray]:
+        return (np.concatenate([np.empty((0, width), np.uint64), *word_hashes(text, hasher)]) for text, _ in sample)
+
+    known, labels = HashTable.of(hashed()), [label for _, label in sample]
+    rows, ends = _end_to_end(map(known.rows, hashed()), np.int32)
+    sampled = np.bincount([0, 1, *labels])
     weights = class_sizes / max(class_sizes.sum(), 1) * sampled.sum() / sampled
-    examples = [Example(known.rows(words), label, float(weights[label])) for words, label in worded]
+    texts = zip(np.split(rows.reshape(-1, width), ends), labels)
+    examples = [Example(words, label, float(weights[label])) for words, label in texts if len(words)]
     prior = (class_sizes[1] + 1) / (class_sizes.sum() + 10)
     return ToxicityModel(known, train(examples, len(known.hashes) + 1, prior, steps))
 
@@ -137,6 +146,15 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(cuts[np.abs(cuts - DEFAULT_THRESHOLD).argmin()])
 
 
+def _end_to_end(arrays: Iterable[np.ndarray], dtype: type) -> tuple[np.ndarray, list[int]]:
+    """All values in one block, and where each array ends. Unlike many small ones, it is given back once freed."""
+    block, ends = bytearray(), [0]
+    for values in arrays:
+        block += values.astype(dtype, copy=False).tobytes()
+        ends.append(ends[-1] + len(values))
+    return np.frombuffer(block, dtype), ends[1:]
+
+
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:
     """A threshold for every language with enough texts of both classes, from a histogram of their scores."""
     hasher = SubstringHasher()
