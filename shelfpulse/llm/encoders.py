@@ -15,13 +15,17 @@ import tokenizers
 
 WORDS_AT_ONCE = 4096
 
+# Texts are cut before a space that follows a visible character, and before these if they follow an ASCII letter.
+_AFTER_LETTERS = ".,\n"
+_CUT = re.compile(rf"\S |[A-Za-z][{_AFTER_LETTERS}]")
+
 # The last two bytes of each white space character beyond ASCII. None lies above the ideographic space.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_Encode = Callable[[list[str]], list[list[int]]]
+_Encode = Callable[[list[str], bool], list[list[int]]]
 
 
 @dataclass(frozen=True)
@@ -45,20 +49,20 @@ class TokenizerFile:
 class Encoder:
     """Encodes without special tokens, whose strings inside a text are ordinary text.
 
-    It `stops_at_words` if no token has a space after a visible character, as in the usual vocabularies.
+    It `stops_at_words` if no token reaches across a place where texts are cut, as in the usual vocabularies.
     """
 
     def __init__(self, file: TokenizerFile) -> None:
         self._encode, spellings = _LOADERS[file.suffix](file.content)
         self._spellings = pa.array(spellings)
-        self.stops_at_words = not re.search(r"\S ", b"\n".join(spellings).decode(errors="ignore"))
+        self.stops_at_words = not _CUT.search(b"\t".join(spellings).decode(errors="ignore"))
         self.token_bytes = pc.binary_length(self._spellings).to_numpy()
 
-    def encode(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of UTF-8 strings that begin with a space, and whether they spell exactly those bytes."""
+    def encode(self, words: pa.Array, cut: bool) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of spaced texts, or of the pieces `cut` from them, and whether they spell exactly those bytes."""
         id_lists = pa.list_(pa.from_numpy_dtype(id_type(self.token_bytes)))
         slices = (words.slice(at, WORDS_AT_ONCE).cast(pa.string()) for at in range(0, len(words), WORDS_AT_ONCE))
-        ids = pa.chunked_array([pa.array(self._encode(some.to_pylist()), id_lists) for some in slices], id_lists)
+        ids = pa.chunked_array([pa.array(self._encode(some.to_pylist(), cut), id_lists) for some in slices], id_lists)
         ids = ids.combine_chunks()
         spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values)), b"")
         return ids, pc.equal(spelled, words).to_numpy(zero_copy_only=False)
@@ -70,9 +74,10 @@ def packed_ids(texts: pa.Array, encoders: Sequence[Encoder]) -> list[pa.Array]:
     They are empty for a null or empty text, and for one that any encoder does not spell exactly. If all encoders stop
     at words, each distinct word is encoded only once, which gives the same ids several times faster.
     """
-    words, first_words = _spaced_words(texts, all(encoder.stops_at_words for encoder in encoders))
+    cut = all(encoder.stops_at_words for encoder in encoders)
+    words, first_words = _spaced_words(texts, cut)
     words = words.dictionary_encode()
-    vocabularies, exact = zip(*(encoder.encode(words.dictionary) for encoder in encoders))
+    vocabularies, exact = zip(*(encoder.encode(words.dictionary, cut) for encoder in encoders))
     faults = np.append(0, (~np.logical_and.reduce(exact))[words.indices.to_numpy()].cumsum(dtype=np.int32))
 
     def per_text(ids: pa.ListArray) -> pa.Array:
@@ -89,7 +94,7 @@ def id_type(token_bytes: np.ndarray) -> np.dtype:
 
 
 def _spaced_words(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
-    """Put a space before each text, and `cut` it before every space that follows a visible character.
+    """Put a space before each text, and `cut` it at the ends of words.
 
     Returns the pieces of all texts, and where each text's pieces begin.
     """
@@ -100,6 +105,8 @@ def _spaced_words(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
         is_start[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" "))
         wide = np.flatnonzero(is_start[2:-1] & (data[1:-1] >= 0x80))
         is_start[wide + 2] = ~np.isin(data[wide].astype(np.int32) << 8 | data[wide + 1], _WIDE_SPACE_ENDS)
+        marks = np.flatnonzero(np.logical_or.reduce([data[1:] == ord(mark) for mark in _AFTER_LETTERS]))
+        is_start[marks + 1] = np.char.isalpha(data[marks].view("S1"))
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
     return _binary(starts, data), starts.searchsorted(text_starts)
@@ -119,7 +126,7 @@ def _load_byte_level(content: bytes) -> tuple[_Encode, list[bytes]]:
     as_bytes = dict(enumerate(hidden, 256))
     entries = (tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size()))
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str], _: bool) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     return encode, [entry.translate(as_bytes).encode("latin-1", "replace") for entry in entries]
@@ -132,12 +139,14 @@ def _load_pieces(content: bytes) -> tuple[_Encode, list[bytes]]:
         piece = processor.id_to_piece(token)
         return bytes.fromhex(piece[3:5]) if processor.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        # A model that puts a space before a text is given the text without it, and makes nothing of a lone space.
-        encoded = processor.encode([text[1:] if adds_space else text for text in texts], num_threads=1)
-        return [ids or [processor.piece_to_id("▁")] for ids in encoded]
+    def encode(texts: list[str], cut: bool) -> list[list[int]]:
+        """Keep the model from adding a space: a piece goes behind a letter, and a whole text gives up its own."""
+        if cut:
+            return [ids[len(letter) :] for ids in processor.encode([f"a{text}" for text in texts], num_threads=1)]
+        return processor.encode([text[1:] if adds_space else text for text in texts], num_threads=1)
 
-    adds_space = spelling(processor.encode("a")[0]).startswith(b" ")
+    letter = processor.encode("a")
+    adds_space = spelling(letter[0]).startswith(b" ")
     return encode, list(map(spelling, range(processor.get_piece_size())))
 
 

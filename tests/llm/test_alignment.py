@@ -103,18 +103,19 @@ def test_galloping_equals_a_comparison_of_all_ranges(some, others, stride):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from(list("  \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e'stab1.é日🛒▁")), max_size=30))
+@given(st.text(st.sampled_from(list("  \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e'stab1..,é日🛒▁")), max_size=30))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(plain, encoders, text):
     a, b = map(unpacked, packed_ids(pa.array([text, None, text], pa.string()), encoders))
     assert list(zip(a, b)) == [plain.ids(text), ([], []), plain.ids(text)]
 
 
-def test_a_vocabulary_with_tokens_across_words_encodes_whole_texts():
+def test_a_vocabulary_with_tokens_across_words_encodes_whole_texts(plain, encoders):
     model = tokenizers.models.BPE({"Ġ": 0, "a": 1, "aĠ": 2}, [("a", "Ġ")])
     tokenizer = tokenizers.Tokenizer(model)
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     encoder = Encoder(TokenizerFile(".json", tokenizer.to_str().encode()))
-    assert unpacked(*packed_ids(pa.array(["a a", "a b"]), [encoder])) == [[0, 2, 1], []]
+    own, pieces = map(unpacked, packed_ids(pa.array(["a a", "a b"]), [encoder, encoders[1]]))
+    assert (own, pieces) == ([[0, 2, 1], []], [plain.b.encode("a a"), []])
 
 
 def test_odd_rows_are_aligned_like_any_other(spark, plain):
