@@ -126,6 +126,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )
 
 

@@ -34,6 +34,9 @@ REMEMBERED_SEGMENTS = 200_000
 TEXTS_AT_ONCE = 256
 NARROWING = 8
 
+# What one more segment costs a task besides its bytes, so that a bucket of very many short ones counts as large.
+SEGMENT_BYTES = 4096
+
 CUTS = "owner binary, weight long, first int, anchor long, segment binary, data binary"
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -44,8 +47,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
     All occurrences go, in the same document too, and overlapping ones count. Matches never cross documents. Every row
     gains `removed`, the maximal runs as byte offsets with exclusive ends, and `kept`, the remaining bytes; columns of
     those names are replaced. A cut may fall inside a character, so `kept` is binary. Null counts as empty. Ids are not
-    read, so repeated rows are copies like any other. `bucket_bytes` bounds what is sorted at once and changes no
-    result.
+    read, so repeated rows are copies like any other, and an empty table stays empty. `bucket_bytes` bounds what is
+    sorted at once and changes no result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
@@ -53,7 +56,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
     owner = F.substring(F.unhex(F.sha2(data, 256)), 1, DIGEST_BYTES).alias("owner")
     texts = documents.select(owner, data.alias("data"), F.lit(1).cast("long").alias("weight"))
     spans = _repeated_spans(texts, length, length - length // 4, bucket_bytes)
-    found = spans.groupBy("owner").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    found = _merged_by_owner(spans).toDF("owner", "removed")
 
     packed = documents.select(owner, F.struct("*").alias("document"))
     rows = lookup(packed, join_side(found, "repeats"), ["owner"], "left")
@@ -73,7 +76,7 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int
 
     bodies = cuts.groupBy("anchor", "segment").agg(F.max("data").alias("data"), F.sum("weight").alias("weight"))
     segments = staged(bodies.withColumnRenamed("segment", "owner"), "segments")
-    sizes = segments.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
+    sizes = segments.groupBy("anchor").agg(F.sum(F.length("data") + SEGMENT_BYTES).alias("bytes"))
     # At a reach of 1 an anchor stands for one whole window, so there is nothing left to split by.
     crowded = join_side(sizes.where((F.col("bytes") > bucket_bytes) & F.lit(reach > 1)), "crowded-anchors")
     spans = _sorted_out(lookup(segments, crowded, ["anchor"], "left_anti"), length)
@@ -81,7 +84,8 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, bucket_bytes: int
         rest = staged(lookup(segments, crowded, ["anchor"], "left_semi").drop("anchor"), "crowded-segments")
         spans = spans.union(_repeated_spans(rest, length, max(reach // NARROWING, 1), bucket_bytes))
 
-    by_segment = spans.groupBy("owner").agg(F.collect_set(F.struct("start", "end"))).toDF("segment", "spans")
+    # A split bucket reports a segment's repeats in many pieces, which must not be copied to each of its owners.
+    by_segment = _merged_by_owner(spans).toDF("segment", "spans")
     placed = lookup(cuts.select("owner", "first", "segment"), by_segment, ["segment"])
     placed = placed.select("owner", "first", F.inline("spans"))
     return placed.selectExpr("owner", "first + start AS start", "first + end AS end")
@@ -166,7 +170,7 @@ def _shard_spans(segments: list[dict], length: int) -> pa.RecordBatch:
     )
 
 
-def _merged(spans: Column) -> Column:
+def _merged_by_owner(spans: DataFrame) -> DataFrame:
     def merge(spans: list[dict]) -> list[dict]:
         merged = []
         for span in spans:
@@ -176,7 +180,8 @@ def _merged(spans: Column) -> Column:
                 merged.append(span)
         return merged
 
-    return batched_function(merge, SPANS)(F.sort_array(spans))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return spans.groupBy("owner").agg(batched_function(merge, SPANS)(in_order))
 
 
 def _without(data: bytes | None, spans: list[dict]) -> bytes:

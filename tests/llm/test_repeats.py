@@ -77,7 +77,7 @@ def test_the_given_documents_against_a_count_of_every_window(spark, data_dir):
     ids, texts = zip(*sorted(given_rows(data_dir, "documents", "doc_id", "text")))
     sizes = [len((text or "").encode()) for text in texts]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, (spans, kept) in zip(ids, sizes, plain_removal(texts, 400))
     ]
     assert rows(queries.suffix_array_dedup(spark, data_dir)) == expected
