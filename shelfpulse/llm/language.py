@@ -90,7 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     - `identified_lang`: `nearest_lang`, or `und` if rejected.
 
     A text that is null or has no letter is rejected as `und` with score 0, and so is every text if the model has
-    learned no language. Repeated rows get equal results.
+    learned no language. Repeated rows get equal results, and an empty table stays empty.
     """
     verdict = _verdict(model)
     return documents.withColumns(

@@ -139,7 +139,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_bits: float = 2
     as in `RULES`. Those of different rules may overlap. Every other token that a format could accept is scored, and
     becomes a span of kind `inferred`, with its `format` and `score`, if a format saves at least `least_bits`.
     Of such tokens that overlap, the longest counts, without the full stops around it if a format allows that.
-    Null and empty texts have no spans, and repeated rows get equal results.
+    Null and empty texts have no spans, repeated rows get equal results, and an empty table stays empty. Once a format
+    of long punctuated tokens is learned, a long run of that punctuation is slow: every stretch of it is scored.
     """
 
     def scan(text: str | None) -> list[Span]:

@@ -32,6 +32,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Fingerprints that differ in at most `max_distance` bits are linked, through chains of any length. `group` is
     the lowest fingerprint reachable, and `component_id` the lowest id, nulls aside. Null, empty and blank texts have
     the fingerprint 0 and are linked like any other. Repeated rows are returned as often as they came.
+    An empty table stays empty.
     """
     hashed = batched_function(lambda data: fingerprint(data or b"", shingle_words), "long")
     printed = documents.select(*document_key(), hashed(F.col("text").cast("binary")).alias("fingerprint"))
