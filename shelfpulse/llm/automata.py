@@ -34,13 +34,22 @@ class Automaton:
 
     def bits(self, value: str) -> float:
         """Minus the binary logarithm of the chance to produce exactly `value`; infinite if there is none."""
-        state, total = 0, 0.0
-        for character in value:
+        total, state = self.read(value, 0)
+        return total + self.ending(state)
+
+    def read(self, piece: str, state: int) -> tuple[float, int]:
+        """The cost of going on from `state` with `piece`, infinite if that is impossible, and the state after it."""
+        total = 0.0
+        for character in piece:
             if character not in self.steps[state]:
-                return math.inf
+                return math.inf, state
             cost, state = self.steps[state][character]
             total += cost
-        return total + self.steps[state].get(END, (math.inf, 0))[0]
+        return total, state
+
+    def ending(self, state: int) -> float:
+        """The cost of stopping in a state."""
+        return self.steps[state].get(END, (math.inf, 0))[0]
 
 
 @dataclass(eq=False, slots=True)

@@ -6,12 +6,13 @@ by how much likelier the format makes it than ordinary text does, which finds ke
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.automata import Automaton, infer_automaton
 from shelfpulse.llm.characters import PIECE_LENGTH
 from shelfpulse.llm.frames import batched_function, bounded_sample
+from shelfpulse.llm.token_sweep import Run, best_tokens
 
 # The fixed rules: a kind, a pattern whose group is the secret, and the fewest characters of that secret.
 RULES = (
@@ -33,7 +35,7 @@ INFERRED = "inferred"
 
 # No token begins or ends between two key characters. Any other character may be part of a token or stand next to it.
 KEY_CHARACTERS = r"A-Za-z0-9+/_\-"
-SEPARATOR = re.compile(f"[^{KEY_CHARACTERS}]")
+PIECE = re.compile(f"[{KEY_CHARACTERS}]+|.", re.DOTALL)
 
 LENGTH_SLACK = 1.25
 BITS_SLACK = 1.1
@@ -84,28 +86,37 @@ class SecretModel:
             return None, -math.inf
         return kind, float(self.ordinary_bits[_byte_pairs(f" {token} ".encode())].sum()) - bits
 
-    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and end of every token within the lengths and the alphabet of the formats. Tokens may overlap."""
+    def likely_tokens(self, text: str, least_bits: float) -> Iterator[Span]:
+        """Tokens that a format accepts and saves `least_bits` on, by end. The best of every end is among them."""
         for run in self._runs.finditer(text) if self.formats else ():
-            if not SEPARATOR.search(run[0]):
-                yield run.span()
-                continue
-            cuts = (edge for separator in SEPARATOR.finditer(text, *run.span()) for edge in separator.span())
-            edges = sorted({*run.span(), *cuts})
-            for start in edges:
-                first, last = (bisect_left(edges, start + size) for size in (self._lengths.start, self._lengths.stop))
-                yield from ((start, end) for end in edges[first:last])
-
-    @cached_property
-    def _lengths(self) -> range:
-        learned = [form.lengths for form in self.formats.values()]
-        return range(min(lengths.start for lengths in learned), max(lengths.stop for lengths in learned))
+            pieces = PIECE.findall(run[0])
+            if len(pieces) > 1:
+                priced = self._priced(pieces, run.start())
+                sweeps = (self._swept(priced, kind, least_bits) for kind in sorted(self.formats))
+                yield from heapq.merge(*sweeps, key=lambda token: token.end)
+            elif (best := self.best_format(run[0]))[1] >= least_bits:
+                yield Span(INFERRED, *run.span(), *best)
+
+    def _swept(self, run: Run, kind: str, least_bits: float) -> Iterator[Span]:
+        form = self.formats[kind]
+        tokens = best_tokens(run, form.automaton, form.lengths, form.most_bits_per_character, least_bits)
+        return (Span(INFERRED, start, end, kind, score) for start, end, score in tokens)
+
+    def _priced(self, pieces: list[str], start: int) -> Run:
+        data, space = "".join(pieces).encode(), ord(" ")
+        codes, bits = np.frombuffer(data, np.uint8), self.ordinary_bits.reshape(256, 256)
+        spent = np.append(0, self.ordinary_bits[_byte_pairs(data)].cumsum(dtype=np.float64))
+        offsets = np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
+        firsts, lasts = offsets[:-1], offsets[1:] - 1
+        opening, closing = bits[space, codes[firsts]] - spent[firsts], spent[lasts] + bits[codes[lasts], space]
+        return Run(pieces, list(accumulate(map(len, pieces), initial=start)), opening.tolist(), closing.tolist())
 
     @cached_property
     def _runs(self) -> re.Pattern:
         learned = set().union(*(state for form in self.formats.values() for state in form.automaton.steps))
         alphabet = f"[{KEY_CHARACTERS}{re.escape(''.join(sorted(learned)))}]"
-        return re.compile(f"(?<!{alphabet}){alphabet}{{{self._lengths.start},}}")
+        shortest = min(form.lengths.start for form in self.formats.values())
+        return re.compile(f"(?<!{alphabet}){alphabet}{{{shortest},}}")
 
 
 def rule_credentials(documents: DataFrame) -> DataFrame:
@@ -136,11 +147,11 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_bits: float = 2
     """Add `secrets` to every row, replacing a column of that name: the spans found in its whole `text`.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points from 0. Spans are ordered by start, then
-    as in `RULES`. Those of different rules may overlap. Every other token that a format could accept is scored, and
-    becomes a span of kind `inferred`, with its `format` and `score`, if a format saves at least `least_bits`.
-    Of such tokens that overlap, the longest counts, without the full stops around it if a format allows that.
-    Null and empty texts have no spans, repeated rows get equal results, and an empty table stays empty. Once a format
-    of long punctuated tokens is learned, a long run of that punctuation is slow: every stretch of it is scored.
+    as in `RULES`. Those of different rules may overlap. Every other token that a format could accept is scored. Of
+    those that end at one place, each format's best becomes a span of kind `inferred`, with its `format` and `score`, if
+    it saves at least `least_bits`. Overlapping ones make one span with the best's figures, but none is taken merely to
+    add full stops. Null and empty texts have no spans, repeated rows get equal results, and an empty table stays empty.
+    Texts and punctuated runs in them may have any length: each is swept once per format.
     """
 
     def scan(text: str | None) -> list[Span]:
@@ -148,7 +159,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_bits: float = 2
         spans, taken = rule_spans(text), np.zeros(len(text), bool)
         for span in spans:
             taken[span.start : span.end] = True
-        spans += [span for span in _inferred_spans(text, model, least_bits) if not taken[span.start : span.end].all()]
+        inferred = joined_spans(text, model.likely_tokens(text, least_bits))
+        spans += [span for span in inferred if not taken[span.start : span.end].all()]
         return sorted(spans, key=lambda span: span.start)
 
     return documents.withColumn("secrets", batched_function(scan, SPANS)("text"))
@@ -178,16 +190,18 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-def _inferred_spans(text: str, model: SecretModel, least_bits: float) -> Iterator[Span]:
-    likely, taken = [], np.zeros(len(text), bool)
-    for start, end in model.candidates(text):
-        kind, score = model.best_format(text[start:end])
-        if score >= least_bits:
-            likely.append(Span(INFERRED, start, end, kind, score))
-    for span in sorted(likely, key=lambda span: (-len(text[span.start : span.end].strip(".")), span.end - span.start)):
-        if not taken[span.start : span.end].any():
-            taken[span.start : span.end] = True
-            yield span
+def joined_spans(text: str, tokens: Iterable[Span]) -> list[Span]:
+    """Join overlapping tokens, which come in the order of their ends, so that no part of a secret stays visible."""
+    spans = []
+    for token in tokens:
+        if spans and spans[-1].start <= token.start < spans[-1].end and not text[spans[-1].end : token.end].strip("."):
+            continue
+        while spans and token.start < spans[-1].end:
+            earlier = spans.pop()
+            best = earlier if earlier.score >= token.score else token
+            token = Span(INFERRED, min(earlier.start, token.start), token.end, best.format, best.score)
+        spans.append(token)
+    return spans
 
 
 def _byte_pairs(data: bytes) -> np.ndarray:

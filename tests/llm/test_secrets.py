@@ -5,12 +5,23 @@ import math
 import random
 import re
 import string
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from shelfpulse.llm import queries
-from shelfpulse.llm.automata import infer_automaton
-from shelfpulse.llm.secrets import find_secrets, fit_secret_formats, redact_secrets, rule_credentials, rule_spans
+from shelfpulse.llm.automata import Automaton, infer_automaton
+from shelfpulse.llm.secrets import (
+    Format,
+    SecretModel,
+    find_secrets,
+    fit_secret_formats,
+    joined_spans,
+    redact_secrets,
+    rule_credentials,
+    rule_spans,
+)
 from tests.llm.corpus import given_rows, prose, table
 from tests.support import rows
 
@@ -91,6 +102,60 @@ def test_short_and_punctuated_keys_are_found_by_their_format(spark, layout):
         assert [(span.kind, text[span.start : span.end]) for span in spans] == [("inferred", bare)]
 
 
+def dotted(rng: random.Random, parts: int, letters: str = string.digits, marks: str = ".") -> str:
+    pieces = ("".join(rng.choices(letters, k=rng.randint(1, 3))) + rng.choice(marks) for _ in range(parts))
+    return "".join(pieces)[:-1]
+
+
+def plain_best_scores(text: str, model: SecretModel, least_bits: float) -> dict[int, float]:
+    """Score every stretch that neither begins nor ends inside a key, and keep the best of each end."""
+    edges = [at for at in range(len(text) + 1) if not re.fullmatch(r"[\w+/-]{2}", text[max(at - 1, 0) : at + 1], re.A)]
+    scored = sorted((model.best_format(text[start:end])[1], end) for start, end in combinations(edges, 2))
+    return {end: score for score, end in scored if score >= least_bits}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_sweep_against_scoring_every_token(seed):
+    rng = random.Random(seed)
+    makers = {
+        "numbers": lambda: dotted(rng, rng.randint(3, 9), "0000011123"),
+        "mixed": lambda: dotted(rng, rng.randint(2, 12), "aaab1XZ", "..=é"),
+        "prefixed": lambda: f"X.Z={dotted(rng, 4, 'ab01')}",
+    }
+    formats = {kind: Format.infer([make() for _ in range(200)]) for kind, make in makers.items()}
+    model, ends = SecretModel(formats, np.random.default_rng(seed).uniform(1, 12, 256 * 256)), 0
+    fragments = [*makers.values(), lambda: dotted(rng, 3), lambda: dotted(rng, 2, "fe9")]
+    for _ in range(30):
+        text = "".join(rng.choice(fragments)() + rng.choice(["", ".", ".", "..", "=", " ", "😀"]) for _ in range(8))
+        tokens = sorted(model.likely_tokens(text, 20), key=lambda token: token.score)
+        assert {token.end: token.score for token in tokens} == pytest.approx(plain_best_scores(text, model, 20))
+        assert all(formats[token.format].bits(text[token.start : token.end]) < math.inf for token in tokens)
+
+        spans = joined_spans(text, model.likely_tokens(text, 20))
+        hidden, likely = ({at for it in found for at in range(it.start, it.end)} for found in (spans, tokens))
+        assert hidden <= likely and {text[at] for at in likely - hidden} <= {"."}
+        assert len(hidden) == sum(span.end - span.start for span in spans)
+        ends += len(tokens)
+    assert ends > 100
+
+
+@pytest.mark.parametrize("digits", [string.digits, "1"])
+def test_a_long_dotted_run_is_read_a_few_times_after_long_dotted_tokens_were_learned(monkeypatch, digits):
+    rng = random.Random(6)
+    examples = [dotted(rng, 275, digits) for _ in range(10)] + [access_key(rng) for _ in range(100)]
+    model, reads, read = SecretModel({"long": Format.infer(examples)}, np.full(256 * 256, 8.0)), [], Automaton.read
+    monkeypatch.setattr(Automaton, "read", lambda self, piece, state: reads.append(piece) or read(self, piece, state))
+    text = "1." * 50_000 + "1"
+    assert [(span.start, span.end) for span in joined_spans(text, model.likely_tokens(text, 20))] == [(0, len(text))]
+    assert sum(map(len, reads)) <= 4 * len(text)
+
+
+def test_a_column_named_like_the_result_is_replaced(spark):
+    documents = table(spark, [(1, "nothing here", "old")], "doc_id long, text string, secrets string")
+    scanned = find_secrets(documents, fit_secret_formats(rule_credentials(documents), documents))
+    assert scanned.columns == documents.columns and scanned.first().secrets == []
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = table(spark, [])
     assert find_secrets(nothing, fit_secret_formats(rule_credentials(nothing), nothing)).isEmpty()
