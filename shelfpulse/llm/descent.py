@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.frames import staged
 from shelfpulse.llm.vectors import block_count, block_of, by_block, each, flat, matrix, nearest_per_node, usable_vectors
+from shelfpulse.schemas import Table
+from shelfpulse.session import work_folder
+from shelfpulse.sources.buckets import read_buckets, write_buckets
 
 CANDIDATES = "node long, neighbours array<long>, distances array<float>"
 GRAPH = f"{CANDIDATES}, fresh array<boolean>"
@@ -30,7 +33,8 @@ SHORTCUTS = 2
 class NeighbourIndex:
     """Equal vectors are one node, so copies neither fill each other's lists nor crowd a task.
 
-    `graph` has each `node` with its `vector` and its `links`; `members` has the `vec_id`s of each node.
+    `graph` has each `node` with its `vector` and its `links`, in files that are bucketed by node; `members` has the
+    `vec_id`s of each node.
     """
 
     graph: DataFrame
@@ -39,6 +43,10 @@ class NeighbourIndex:
     dimension: int
     degree: int
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the graph whose `node` is wanted. Only the distinct ids travel; the graph stays where it is."""
+        return self.graph.join(wanted.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+
 
 def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -> NeighbourIndex:
     """Index every row of `vec_id` and `embedding`. Passes end once at most the share `settled` of the links is new.
@@ -62,7 +70,7 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
     links = F.array_except(F.concat("members", "shortcuts"), F.array("node")).alias("links")
     linked = descent.neighbourhoods(graph).withColumnRenamed("hub", "node").join(shortcuts, "node")
     return NeighbourIndex(
-        staged(linked.join(vectors, "node").select("node", "vector", links), "index-graph"),
+        _in_buckets(linked.join(vectors, "node").select("node", "vector", links)),
         staged(rows.select("node", "vec_id").distinct(), "index-members"),
         nodes,
         dimension,
@@ -70,6 +78,15 @@ def build_index(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
     )
 
 
+def _in_buckets(graph: DataFrame) -> DataFrame:
+    """Write the graph to the shared folder with one bucket per shuffle partition, and read it from there."""
+    spark = graph.sparkSession
+    table = Table("neighbour_graph", ", ".join(map(" ".join, graph.dtypes)), bucketed_by=("node",))
+    path, buckets = f"{work_folder(spark, 'index-graph')}/nodes", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_buckets(table, graph, path, buckets)
+    return read_buckets(spark, table, [path], buckets).select(table.columns)
+
+
 @dataclass(frozen=True)
 class _Descent:
     vectors: DataFrame

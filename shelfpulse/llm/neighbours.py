@@ -2,7 +2,8 @@
 
 All queries walk together, and each keeps a beam of the nearest nodes it has met. In every step it visits the nodes
 linked to its beam's newest members, and it stops when none of them enters the beam. Queries travel to the blocks
-that hold those nodes, and only nodes that beat a beam travel back. The graph is never broadcast or collected.
+into which those nodes are fetched, and only nodes that beat a beam travel back. The graph is never shuffled as a whole,
+broadcast or collected.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.characters import run_starts
 from shelfpulse.llm.descent import NeighbourIndex
-from shelfpulse.llm.frames import arrow_schema, staged
+from shelfpulse.llm.frames import arrow_schema, join_side, staged
 from shelfpulse.llm.vectors import (
     VALUES_PER_BLOCK,
     block_count,
@@ -119,13 +120,17 @@ def _walk(index: NeighbourIndex, walkers: DataFrame, width: int) -> DataFrame:
     walks = walkers.withColumns({"beam": F.array(), "scores": F.array(), "frontier": F.array(own_node, whole_block)})
     walks = walks.select(F.struct(*walk_schema.names).cast(f"struct<{WALKS}>").alias("walk")).select("walk.*")
 
-    finished, graph = walks.limit(0), by_block(index.graph, "node", node_blocks)
+    entered = join_side(walkers.select(whole_block["block"].alias("block")).distinct(), "entry-blocks")
+    entries = lookup(index.graph.select("node", block_of(F.col("node"), node_blocks)), entered, ["block"], "left_semi")
+    finished, wanted = walks.limit(0), entries.select("node").union(walkers.select("walker"))
     while not walks.isEmpty():
         to_beat = F.coalesce(F.get("scores", width - 1), F.lit(math.inf)).alias("to_beat")
         visitors = by_block(walks.select("walker", "vector", to_beat, F.inline("frontier")), "block", node_blocks)
-        offers = by_block(visitors.cogroup(graph).applyInArrow(visit, OFFERS), "walker", walker_blocks)
+        visited = by_block(index.fetch(wanted), "node", node_blocks)
+        offers = by_block(visitors.cogroup(visited).applyInArrow(visit, OFFERS), "walker", walker_blocks)
         moved = staged(by_block(walks, "walker", walker_blocks).cogroup(offers).applyInArrow(advance, WALKS), "walks")
         finished, walks = finished.union(moved.where("size(frontier) = 0")), moved.where("size(frontier) > 0")
+        wanted = walks.select(F.explode(F.flatten("frontier.nodes")).alias("node"))
     return finished
 
 

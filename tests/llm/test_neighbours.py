@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 
 from shelfpulse.llm import queries
-from shelfpulse.llm.descent import build_index
+from shelfpulse.llm.descent import NeighbourIndex, build_index
 from shelfpulse.llm.neighbours import nearest_neighbours
 from tests.llm.corpus import given_rows, table
-from tests.support import rows
+from tests.support import rows, scans
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 RESULT = ["query_id", "rank", "vec_id", "score"]
@@ -39,6 +39,17 @@ def test_outside_queries_find_their_way_into_separate_clusters(spark):
     assert recall >= 0.95 and found.first().probe_recall == pytest.approx(recall)
 
 
+def test_a_step_moves_only_the_nodes_that_it_visits(spark, monkeypatch):
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(3000, 3)).astype(np.float32).tolist()))
+    index, steps, fetch = build_index(table(spark, vectors, EMBEDDINGS), degree=10), [], NeighbourIndex.fetch
+    monkeypatch.setattr(NeighbourIndex, "fetch", lambda self, wanted: steps.append(fetch(self, wanted)) or steps[-1])
+    found = nearest_neighbours(index, table(spark, vectors[:1], EMBEDDINGS), beam=16, min_recall=0)
+    assert checked_recall(rows(found, *RESULT), dict(vectors), dict(vectors[:1])) >= 0.9
+    assert len(steps) > 1 and all(visited.count() < 3000 / 8 for visited in steps)
+    folder = index.graph.inputFiles()[0].split("/")[-3]
+    assert [scan.shuffled for scan in scans(steps[1], folder)] == [False]
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     copies = [(n, [9.0, 9.0]) for n in range(100, 600)]
