@@ -1,8 +1,8 @@
 """Reading files that hold one JSON array of documents, in parallel even if there is only one huge file.
 
-Spark reads such a file in a single task, because it cannot tell where a document begins. In an indented file it can:
-a string never holds a raw line break, so a line with the first level's indent and a brace always opens a document.
-With that as the line separator the text reader splits the file by byte ranges, and each piece is parsed by itself.
+Spark reads such a file in a single task, because it cannot tell where a document begins. Two marks can, since no string
+holds either: a line break with the first level's indent and a brace, and a brace with the documents' first key. With a
+mark as its line separator the text reader splits the file by byte ranges, and each piece is parsed by itself.
 """
 
 from __future__ import annotations
@@ -11,16 +11,26 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.sources.files import Folder
 
 SPLIT_ABOVE_BYTES = 16 << 20
-PEEKED_BYTES = 4096
+PEEKED_BYTES = 1 << 20
 
-_OPENING = re.compile(rb"(\[[ \r]*)(\n[ \t]+\{)")
+_INDENT = re.compile(rb"(\[[ \r]*)(\n[ \t]+\{)")
+_FIRST_KEY = re.compile(rb'(\s*\[\s*)(\{\s*"\w+"\s*:)')
+
+
+class _Layout(NamedTuple):
+    """The `bracket` before a file's first document, the `mark` that opens one, and whether it may occur nested."""
+
+    bracket: str
+    mark: str
+    may_nest: bool
 
 
 def read_json_arrays(
@@ -28,36 +38,50 @@ def read_json_arrays(
 ) -> DataFrame:
     """The documents of the array files at or under `paths`. A damaged or cut-off file fails the read.
 
-    Indented files of more than `split_above` bytes are split. Any other file, such as a compressed one or one that is
-    all on one line, is streamed by one task.
+    Files of more than `split_above` bytes are split. One without indents first takes a pass, in parallel too, which
+    proves that no cut falls inside a document. If one does, because a nested object begins with the same key, the
+    file is left to a single task, as are compressed files.
     """
-    file = F.col("_metadata.file_path")
     large = spark.read.format("binaryFile").load(list(paths)).where(F.col("length") > split_above)
-    by_opening = defaultdict(list)
-    for address, path, size in large.select(file, "path", "length").collect():
-        if opening := _indented_opening(spark, path, size):
-            by_opening[opening].append(address)
-
-    split = [address for addresses in by_opening.values() for address in addresses]
-    parts = [spark.read.schema(ddl).json(list(paths), multiLine=True, mode="FAILFAST").where(~file.isin(split))]
-    for (bracket, separator), addresses in by_opening.items():
-        pieces = spark.read.text(list(paths), lineSep=separator).where(file.isin(addresses))
-        # A piece ends with a comma or with the array's own bracket. Either way this makes it an array of its own.
-        closed = F.concat(F.lit("[{"), "value", F.lit("null]"))
-        parsed = F.from_json(closed, f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
-        documents = pieces.where(F.col("value") != bracket).select(F.explode_outer(parsed).alias("document"))
+    by_layout = defaultdict(list)
+    for address, path, size in large.select(_file(), "path", "length").collect():
+        if layout := _layout(spark, path, size):
+            by_layout[layout].append(address)
+
+    parts, split = [], []
+    for layout, addresses in by_layout.items():
+        if layout.may_nest:
+            torn = _pieces(spark, paths, layout, addresses).where(F.isnull(F.json_array_length("piece")))
+            addresses = sorted(set(addresses) - {row.file for row in torn.select("file").distinct().collect()})
+        parsed = F.from_json("piece", f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
+        documents = _pieces(spark, paths, layout, addresses).select(F.explode_outer(parsed).alias("document"))
         parts.append(documents.where(F.isnotnull("document")).select("document.*"))
-    return reduce(DataFrame.unionByName, parts)
+        split += addresses
+    whole = spark.read.schema(ddl).json(list(paths), multiLine=True, mode="FAILFAST").where(~_file().isin(split))
+    return reduce(DataFrame.unionByName, parts, whole)
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _pieces(spark: SparkSession, paths: Sequence[str], layout: _Layout, addresses: Sequence[str]) -> DataFrame:
+    """The text from each mark of a `file` to the next, as a `piece` that is an array of its own."""
+    cut = spark.read.text(list(paths), lineSep=layout.mark).where(_file().isin(list(addresses)))
+    # The text ends with a comma or with the array's own bracket, after which a parser stops.
+    piece = F.concat(F.lit(f"[{layout.mark}"), "value", F.lit("null]"))
+    return cut.where(F.col("value") != layout.bracket).select(_file().alias("file"), piece.alias("piece"))
 
 
-def _indented_opening(spark: SparkSession, path: str, size: int) -> tuple[str, str] | None:
-    """What comes before the first document's line, and how that line begins; None unless the file is indented."""
+def _layout(spark: SparkSession, path: str, size: int) -> _Layout | None:
+    """How a file can be cut, judging by its two ends; None if they show no mark."""
     parent, _, name = path.rpartition("/")
     folder = Folder(spark, parent)
-    opening = _OPENING.match(folder.read_bytes(name, 0, PEEKED_BYTES))
-    if not opening:
+    head, tail = (folder.read_bytes(name, start, PEEKED_BYTES) for start in (0, max(size - PEEKED_BYTES, 0)))
+    opening = _INDENT.match(head) or _FIRST_KEY.match(head)
+    if not opening or (opening.re is _FIRST_KEY and opening[2] not in tail):
         return None
     # A file that was cut off right after a document would give nothing but sound pieces.
-    if not folder.read_bytes(name, max(size - PEEKED_BYTES, 0), PEEKED_BYTES).rstrip().endswith(b"]"):
+    if not tail.rstrip().endswith(b"]"):
         raise ValueError(f"{path} ends before its array does")
-    return opening[1].decode(), opening[2].decode()
+    return _Layout(opening[1].decode(), opening[2].decode(), may_nest=opening.re is _FIRST_KEY)

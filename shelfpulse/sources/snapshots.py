@@ -145,7 +145,7 @@ def read_catalog_file(spark: SparkSession, path: str, run_ts: datetime, layout:
     """Read a catalog that another collector saved, as the snapshot of `run_ts`.
 
     Such files carry no run time, may hold nested values where this library stores JSON text, and may spell
-    an item's `reference_id` as the feed does. One large indented array is read by many tasks.
+    an item's `reference_id` as the feed does. One large array, indented or not, is read by many tasks.
     """
 
     def respelled(item: Column) -> Column:

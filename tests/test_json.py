@@ -34,6 +34,35 @@ def test_many_tasks_read_one_indented_array_and_give_the_same_rows(spark, tmp_pa
     assert tasks[0] > 5 and tasks[1] == 1 and whole.count() == len(DOCUMENTS)
 
 
+def read_by_how_many_tasks(spark, path: str, split_bytes: int) -> int:
+    """The number of tasks that return documents, after making sure that they return what a single task does."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        split, whole = (read_json_arrays(spark, [path], DDL, split_above) for split_above in (0, 10**9))
+        assert_same_table(split, whole, json_columns=["nested"])
+        return split.groupBy(F.spark_partition_id()).count().count()
+
+
+@pytest.mark.parametrize(("style", "split_bytes"), [({}, 997), ({"separators": (",", ":")}, 1500), ({"indent": 0}, 4096)])
+def test_many_tasks_read_an_array_without_indents(spark, tmp_path, style, split_bytes):
+    awkward = [{"id": -1, "text": '},{"id": 1, {"id":{'}, {"text": "id", "id": -2}, {"id": -3, "nested": {"ids": 1}}]
+    path = saved(tmp_path, json.dumps(DOCUMENTS + awkward * 9, ensure_ascii=False, **style))
+    assert read_by_how_many_tasks(spark, path, split_bytes) > 5
+
+
+@pytest.mark.parametrize("nested", [{"id": 1}, [{"id": 1}, {"id": 2}, {"id": 3}], [[{"id": 1}]]])
+def test_an_array_is_not_cut_where_a_nested_object_begins_like_a_document(spark, tmp_path, nested):
+    path = saved(tmp_path, json.dumps([*DOCUMENTS, {"id": -1, "nested": nested}, *DOCUMENTS]))
+    assert read_by_how_many_tasks(spark, path, 4096) == 1
+
+
+@pytest.mark.parametrize("ending", ["}]}, ", "}]}", "}]", '"id": 1'])
+def test_an_array_on_one_line_that_was_cut_off_fails_the_read(spark, tmp_path, ending):
+    text = json.dumps(DOCUMENTS[:3])
+    path = saved(tmp_path, text[: text.index(ending) + len(ending)])
+    with pytest.raises(Exception, match="ends before its array|MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_json_arrays(spark, [path], DDL, 0).collect()
+
+
 def test_a_folder_may_mix_files_that_can_be_split_with_others(spark, tmp_path):
     texts = [json.dumps(DOCUMENTS[:2], indent=indent) for indent in (None, 0, 1, 2)]
     texts += ["[]", '[\n  {"id": 0}, {"id": 1}\n]']
