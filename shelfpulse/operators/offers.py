@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.clock import instant
 from shelfpulse.functions.display import AVAILABLE, UNAVAILABLE, money_text, name_and_brand_text
 from shelfpulse.functions.identifiers import is_barcode
+from shelfpulse.functions.moments import moment_terms, statistics, summed_moments
 from shelfpulse.functions.offers import change_percent, in_stock, on_sale, shown_list_price
 from shelfpulse.operators.joins import lookup
-from shelfpulse.operators.observations import latest_observations, usual_prices
+from shelfpulse.operators.observations import MIN_SAMPLE, latest_observations, usual_prices
 from shelfpulse.operators.ranking import top_rows, top_rows_per_group
-from shelfpulse.operators.volatility import WINDOWS, volatility_metrics
+from shelfpulse.operators.volatility import WINDOWS
 from shelfpulse.schemas import ITEM
 
 DETAILS = ["name", "brand", "url", "image"]
@@ -99,20 +100,8 @@ def product_pages(products: DataFrame, prices: DataFrame, item_paths: DataFrame,
 
     Every part is reduced to one row per item first, so all of them join on the same partitioning.
     """
-    history = (
-        trailing(prices, as_of, PAGE_HISTORY_DAYS)
-        .groupBy(*ITEM)
-        .agg(F.count("*").alias("points"), F.min("price").alias("low_price"), F.max("price").alias("high_price"))
-    )
-    volatility = (
-        volatility_metrics(prices, as_of)
-        .groupBy(*ITEM)
-        .agg(*(F.max(F.when(F.col("window_days") == days, F.col("cv"))).alias(f"cv_{days}") for days in WINDOWS))
-    )
     paths = item_paths.groupBy(*ITEM).agg(F.sort_array(F.collect_set("category_path")).alias("paths"))
-    pages = products
-    for part in (latest_observations(prices), history, volatility, paths):
-        pages = pages.join(part, ITEM, "left")
+    pages = products.join(_page_figures(prices, as_of), ITEM, "left").join(paths, ITEM, "left")
     return pages.select(
         *ITEM,
         *DETAILS,
@@ -127,6 +116,41 @@ def product_pages(products: DataFrame, prices: DataFrame, item_paths: DataFrame,
     )
 
 
+def _page_figures(prices: DataFrame, as_of: datetime) -> DataFrame:
+    """Each item's newest offer, recent range and cv per window, from one scan that keeps a row per distinct price."""
+
+    def rows_within(days: int) -> Column:
+        return F.count_if(F.col("observed_at").between(instant(as_of, days), instant(as_of)))
+
+    def cv(days: int) -> Column:
+        counts = (F.col("window_days") == days) & (F.col("sample_size") >= MIN_SAMPLE)
+        return F.max(F.when(counts, F.col("cv"))).alias(f"cv_{days}")
+
+    weights = (F.struct(F.lit(days).alias("window_days"), rows_within(days).alias("weight")) for days in WINDOWS)
+    per_price = prices.groupBy(*ITEM, "price").agg(
+        F.max(F.struct("observed_at", "id", "price", "list_price", "available")).alias("newest"),
+        rows_within(PAGE_HISTORY_DAYS).alias("points"),
+        F.array(*weights).alias("weights"),
+    )
+    recent_price, figures = F.when(F.col("points") > 0, F.col("price")), ["newest", "points", "low_price", "high_price"]
+    return (
+        per_price.select("*", F.inline_outer("weights"))
+        .select("*", *moment_terms("weight"))
+        .groupBy(*ITEM, "window_days")
+        .agg(
+            F.max("newest").alias("newest"),
+            F.sum("points").alias("points"),
+            F.min(recent_price).alias("low_price"),
+            F.max(recent_price).alias("high_price"),
+            *summed_moments(),
+        )
+        .select(*ITEM, "window_days", *figures, *statistics())
+        .groupBy(*ITEM)
+        .agg(*(F.max(name).alias(name) for name in figures), *map(cv, WINDOWS))
+        .select("*", "newest.*")
+    )
+
+
 def page_history_points(products: DataFrame, prices: DataFrame, as_of: datetime) -> DataFrame:
     """The chart points of `product_pages`, item by item and oldest first.
 
