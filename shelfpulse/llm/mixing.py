@@ -55,8 +55,8 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
 
     Adds `copy_no` (from 0) and `shuffle_key`, by which the result is sorted, replacing columns of those names.
     Counts and order depend only on `seed`, `doc_id` and `text`, which may be null, and never on partitioning or
-    retries. Repeated rows therefore draw the same count. A source without a rate is left out.
-    An empty table stays empty.
+    retries. Rows equal in id and text therefore draw alike, and their copies of one number stand side by side. Texts
+    may have any length, a source without a rate is left out, and an empty table stays empty.
     """
     steps = join_side(rates.where("rate > 0").select("source", poisson_masses("rate").alias("masses")), "mixing-rates")
     identity = F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text").alias("identity")

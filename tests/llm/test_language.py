@@ -1,10 +1,13 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfpulse.llm import queries
+from shelfpulse.llm import language, queries
 from shelfpulse.llm.characters import PIECE_LENGTH
 from shelfpulse.llm.frames import bounded_sample
 from shelfpulse.llm.language import fit_languages, gram_counts, identify_languages
@@ -38,6 +41,41 @@ def test_unseen_texts_get_their_language_and_odd_ones_a_defined_result(spark, mo
     assert [row[1:] for row in found[7:]] == [("und", "und", 0.0)] * 3
 
 
+def plain_grams(text: str) -> Counter:
+    def bucket(gram: str) -> int:
+        value = 0
+        for character in gram:
+            value = (value ^ ord(character)) * int(language.GRAM_MULTIPLIER) % 2**32
+        return value >> 32 - language.BUCKET_BITS
+
+    spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return Counter(bucket(spaced[at : at + size]) for size in (1, 2, 3) for at in range(len(spaced) - size + 1))
+
+
+def test_scores_equal_a_plain_tf_idf_and_cosine_and_replace_columns_of_their_names(spark):
+    rng = random.Random(7)
+    examples = [(f"{prose(rng, 20, lang)}, 12!", lang) for lang in SYLLABLES for _ in range(8)]
+    holding = Counter(bucket for text, _ in examples for bucket in plain_grams(text))
+
+    def unit(weights: dict) -> Counter:
+        norm = math.hypot(*weights.values())
+        return Counter({bucket: weight / norm for bucket, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {bucket: 1 + math.log((1 + len(examples)) / (1 + holding[bucket])) for bucket in plain_grams(text)}
+        return unit({bucket: (1 + math.log(count)) * idf[bucket] for bucket, count in plain_grams(text).items()})
+
+    def cosine(text: str, lang: str) -> float:
+        centroid = unit(sum((vector(example) for example, label in examples if label == lang), Counter()))
+        return sum(weight * centroid[bucket] for bucket, weight in vector(text).items())
+
+    texts = [(prose(rng, size, lang).title(), "old") for lang in SYLLABLES for size in (1, 40)]
+    documents = table(spark, texts, "text string, nearest_lang string")
+    found = identify_languages(documents, fit_languages(table(spark, examples, LABELLED), centroids_per_language=1))
+    for text, nearest, score in rows(found, "text", "nearest_lang", "lang_score"):
+        assert (pytest.approx(score, rel=1e-4), nearest) == max((cosine(text, lang), lang) for lang in SYLLABLES)
+
+
 def test_few_texts_of_a_known_language_are_rejected(model):
     rng = random.Random(3)
     assert set(model.languages) == {"en", "mixed"} and len(model.languages) > 2

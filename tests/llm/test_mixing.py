@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfpulse.llm import queries
@@ -12,6 +13,7 @@ from tests.llm.corpus import given_rows, table
 from tests.support import rows
 
 DOCUMENTS = "doc_id long, text string, source string"
+RESULT_NAMES = "copy_no string, shuffle_key string"
 
 
 def test_inversion_equals_summing_the_distribution(spark):
@@ -43,6 +45,25 @@ def test_sources_reach_their_weights_in_one_reproducible_random_order(spark):
     assert replicate(documents, rates, seed=1).take(5) != mixed[:5]
 
 
+def plain_count(doc_id: int, text: str, rate: float) -> int:
+    """Hash the seed, the id and the text as Spark does, and add up Poisson chances until they reach the draw."""
+    identity = 42
+    for part in (bytes(8), doc_id.to_bytes(8, "little"), text.encode()):
+        identity = xxhash.xxh64_intdigest(part, identity)
+    draw = ((xxhash.xxh64_intdigest(identity.to_bytes(8, "little"), 42) >> 12) + 0.5) / 2**52
+    chances = (rate**n * math.exp(-rate) / math.factorial(n) for n in range(100))
+    return next(n for n, total in enumerate(accumulate(chances)) if total >= draw)
+
+
+def test_every_count_equals_a_plain_draw_with_long_texts_repeated_rows_and_clashing_columns(spark):
+    texts = [(n, f"text {n}") for n in range(300)] + [(300, "long " * 400_000), (301, ""), *[(302, "twice")] * 2]
+    documents = table(spark, [(*text, "web", "old", "old") for text in texts], f"{DOCUMENTS}, {RESULT_NAMES}")
+    mixed = replicate(documents, repetition_rates(documents, epochs=3.5))
+    assert mixed.columns == documents.columns
+    copies = [(doc_id, number, len(text)) for doc_id, text in texts for number in range(plain_count(doc_id, text, 3.5))]
+    assert rows(mixed.select("doc_id", "copy_no", F.length("text"))) == sorted(copies)
+
+
 def test_default_weights_follow_a_power_of_the_measured_size(spark):
     odd = [(None, "x" * 100, "small"), (2, None, "empty"), (2, None, "empty")]
     documents = table(spark, [(1, "x" * 900, "large"), *odd], DOCUMENTS)
