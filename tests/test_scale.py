@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shelfpulse.operators import feed, joins, ranking, sitemaps
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.joins import lookup, salted_join
+from shelfpulse.operators.offers import product_pages
 from shelfpulse.queries import changes, collection, history, history_sql, offers, search, search_sql, volatility
 from shelfpulse.queries.maintenance import run_summary
-from shelfpulse.schemas import PRICES, SITEMAP_RESPONSES
+from shelfpulse.schemas import PRICES, PRODUCTS, SITEMAP_RESPONSES
 from shelfpulse.sources.tables import literal_rows, read_table
-from tests.builders import NAMESPACE
+from tests.builders import NAMESPACE, START
 from tests.support import assert_same_table, in_order, rows, run_sql, settings
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -119,6 +120,13 @@ def test_all_volatility_windows_come_from_one_narrow_filtered_scan(spark, data_d
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at", plan)
 
 
+def test_product_pages_scan_the_prices_once(spark, data_dir, capsys):
+    products, prices = (read_table(spark, data_dir, table) for table in (PRODUCTS, PRICES))
+    paths = literal_rows(spark, [], "sku string, ean string, category_path string")
+    plan = plan_of(product_pages(products, prices, paths, START), capsys)
+    assert len(re.findall(r"ReadSchema: .*observed_at", plan)) == 1
+
+
 def test_items_are_reduced_before_the_shuffle(spark, data_dir, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(offers.latest_prices(spark, data_dir), capsys))
     plan = plan_of(change_log(read_table(spark, data_dir, PRICES)), capsys)
