@@ -10,28 +10,42 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.schemas import Table
 from shelfpulse.sources.files import Folder
 
+# A filter skips whole Parquet pages, so looking up one key in a sorted file reads this many rows.
+KEYED_PAGE_ROWS = 1000
+
 _declaring = threading.Lock()
 
 
+def bucket_of(table: Table, buckets: int) -> Column:
+    """The bucket into which Spark deals a row of the table."""
+    return F.pmod(F.hash(*table.bucketed_by), F.lit(buckets))
+
+
 def write_buckets(table: Table, rows: DataFrame, path: str, buckets: int) -> None:
     """Write a new folder. Small buckets share a task, and one that a hot key has swollen is split over many."""
     name, key = f"shelfpulse_write_{uuid.uuid4().hex}", table.bucketed_by
     writer = rows.hint("rebalance", buckets, *key).write.bucketBy(buckets, *key).sortBy(*key, *table.sorted_by)
-    writer.saveAsTable(name, format="parquet", path=path)
+    options = {"parquet.page.row.count.limit": KEYED_PAGE_ROWS} if table.keyed else {}
+    writer.saveAsTable(name, format="parquet", path=path, **options)
     # The table is external, so its files stay.
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
-def read_buckets(spark: SparkSession, table: Table, paths: Sequence[str], buckets: int) -> DataFrame:
-    """The rows of folders that `write_buckets` made side by side, each with the `folder_no` of its place in `paths`."""
+def read_buckets(
+    spark: SparkSession, table: Table, paths: Sequence[str], buckets: int, only: Collection[int] | None = None
+) -> DataFrame:
+    """The rows of folders that `write_buckets` made side by side, each with the `folder_no` of its place in `paths`.
+
+    With `only`, the files of all other buckets are not opened. Spark prunes by itself only where the key is one column.
+    """
     home, folders = paths[0].rpartition("/")[0], [path.rpartition("/")[2] for path in paths]
     for path in paths:
         # The catalog would take a missing folder for an empty one.
@@ -45,6 +59,10 @@ def read_buckets(spark: SparkSession, table: Table, paths: Sequence[str], bucket
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout}")
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
     listed = spark.table(name).where(F.col("folder").isin(folders))
+    if only is not None:
+        # Spark names a file of bucket 7 "..._00007.c000.parquet".
+        in_name = F.regexp_extract("_metadata.file_name", r"_(\d+)\.[^_]*$", 1).cast("int")
+        listed = listed.where(in_name.isin(sorted(only)))
     return listed.select(*table.columns, F.array_position(F.lit(folders), F.col("folder")).alias("folder_no"))
 
 

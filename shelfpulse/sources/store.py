@@ -26,12 +26,14 @@ from pyspark.sql.types import DateType
 from shelfpulse.functions.clock import utc_day
 from shelfpulse.schemas import Table
 from shelfpulse.session import apply_defaults, concurrently
-from shelfpulse.sources.buckets import read_buckets, write_buckets
+from shelfpulse.sources.buckets import bucket_of, read_buckets, write_buckets
 from shelfpulse.sources.files import Folder
 from shelfpulse.sources.tables import literal_rows, table_path
 
 BUCKETS_SETTING = "spark.shelfpulse.buckets"
 
+MOST_PUSHED_KEYS = 512
+
 _DAY_COLUMN = "utc_day"
 _BUCKETS = "buckets"
 
@@ -124,6 +126,13 @@ def _newest_version(commits: Folder) -> int:
     return bisect_left(range(1, bound), True, key=is_unused)
 
 
+def _equals_any(name: str, values: list) -> Column:
+    """As `isin`, but a balanced tree of equalities: for a list, Parquet reads every page between its extremes."""
+    if len(values) < 2:
+        return F.col(name) == values[0] if values else F.lit(False)
+    return _equals_any(name, values[::2]) | _equals_any(name, values[1::2])
+
+
 def day_of(table: Table) -> Column:
     is_date = isinstance(table.schema[table.dated_by].dataType, DateType)
     return F.col(table.dated_by) if is_date else utc_day(table.dated_by)
@@ -188,10 +197,21 @@ class Store:
         """An append-only table, split over tasks by size and not by bucket, for grouping where a key may be hot."""
         return self._scan(table, [Part(part.path) for part in self.parts.get(table.name, [])])
 
-    def read_keys(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What a keyed table holds for the keys of `rows`. Only those keys are shuffled."""
-        keys = self.aligned(table, rows.select(*table.bucketed_by).distinct())
-        return self._scan(table, self.parts.get(table.name, []), keys)
+    def read_keys(self, table: Table, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """What a keyed table holds for the keys of `rows`. Only those keys are shuffled.
+
+        Up to `MOST_PUSHED_KEYS` keys also become filters of the scan, which then opens only their buckets. Of these it
+        reads the pages that hold their text column `by`, by default the key's first. The limit changes no result.
+        """
+        keys, by = rows.select(*table.bucketed_by).dropna().distinct(), by or table.bucketed_by[0]
+        parts = self.parts.get(table.name, [])
+        if not parts:
+            return self._scan(table, parts)
+        few = keys.select(by, bucket_of(table, self.buckets)).head(MOST_PUSHED_KEYS + 1)
+        if len(few) > MOST_PUSHED_KEYS:
+            return self._scan(table, parts, self.aligned(table, keys))
+        found = self._scan(table, parts, self.aligned(table, keys), {bucket for _, bucket in few})
+        return found.where(_equals_any(by, sorted({value for value, _ in few})))
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         return self.read(table, lambda day: day in days)
@@ -313,13 +333,15 @@ class Store:
             raise ConcurrentChange(f"{self.root} is past version {self.version}; open it again") from taken
         return dataclasses.replace(self, version=version)
 
-    def _scan(self, table: Table, parts: list[Part], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, table: Table, parts: list[Part], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
         paths, layouts, key = [part.path for part in parts], {part.buckets for part in parts}, list(table.bucketed_by)
         if not paths:
             return literal_rows(self.spark, [], table.ddl)
         is_bucketed = len(layouts) == 1 and None not in layouts
         if is_bucketed:
-            rows = read_buckets(self.spark, table, paths, *layouts)
+            rows = read_buckets(self.spark, table, paths, *layouts, buckets if layouts == {self.buckets} else None)
         else:
             rows = self.spark.read.schema(table.ddl).parquet(*paths)
         if keys is not None:

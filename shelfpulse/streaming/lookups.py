@@ -1,7 +1,7 @@
 """Tables kept current from product lookups while they land, in any order and sometimes twice.
 
-A fetcher lands thousands of small batches per collection, for years. The rows written therefore grow only with the
-rows that land, a batch reads no other day than its own, and Spark itself holds no state.
+A fetcher lands thousands of small batches per collection, for years. What a batch writes therefore follows the rows that
+land, it skips the rows of other days, and Spark itself holds no state.
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.clock import collection_times
+from shelfpulse.functions.clock import collection_times, is_one_of
 from shelfpulse.functions.offers import price_changed
 from shelfpulse.operators import catalog, feed
-from shelfpulse.operators.joins import broadcast_if_small
 from shelfpulse.plans.history import latest_prices_before
 from shelfpulse.schemas import MONEY, REJECTED_ITEMS, REJECTED_LOOKUPS, Table
 from shelfpulse.session import concurrently, materialize
-from shelfpulse.sources.store import Store, append, days_in, replace, replace_days
+from shelfpulse.sources.store import Store, append, replace, replace_days
 from shelfpulse.streaming.runner import start
 
 LOOKUP_HEALTH = Table("lookup_health", "run_ts timestamp, outcome string, lookups bigint")
 
 COUNTED_LOOKUPS = Table(
-    "counted_lookups", "run_ts timestamp, product_id string, outcome string", dated_by="run_ts"
+    "counted_lookups",
+    "run_ts timestamp, product_id string, outcome string",
+    bucketed_by=("run_ts", "product_id"),
+    keyed=True,
 )
 
 PENDING_OFFERS = Table(
@@ -54,13 +56,12 @@ def start_lookup_health(lookups: DataFrame, store_root: str, every: str | None =
 
 def _stage_health(store: Store, batch: DataFrame) -> Store:
     arrived = materialize(feed.lookup_verdicts(batch).select(COUNTED_LOOKUPS.columns).dropDuplicates(feed.DOCUMENT_KEY))
-    counted = store.read_days(COUNTED_LOOKUPS, days_in(COUNTED_LOOKUPS, arrived))
-    # Narrowing the day's keys to those of a small batch keeps them from being shuffled.
-    repeated = counted.join(broadcast_if_small(arrived), feed.DOCUMENT_KEY, "left_semi")
+    counted = store.read_keys(COUNTED_LOOKUPS, arrived, by="product_id")
+    repeated = counted.where(is_one_of("run_ts", collection_times(arrived)))
     fresh = materialize(arrived.join(repeated, feed.DOCUMENT_KEY, "left_anti"))
     counts = store.read(LOOKUP_HEALTH).unionByName(fresh.selectExpr("run_ts", "outcome", "1L AS lookups"))
     totals = counts.groupBy("run_ts", "outcome").agg(F.sum("lookups").alias("lookups"))
-    return store.stage(append(COUNTED_LOOKUPS, fresh), replace(LOOKUP_HEALTH, totals))
+    return store.stage(store.merging(COUNTED_LOOKUPS, fresh), replace(LOOKUP_HEALTH, totals))
 
 
 def start_lookup_load(lookups: DataFrame, store_root: str, every: str | None = None) -> StreamingQuery:

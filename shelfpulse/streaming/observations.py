@@ -2,7 +2,7 @@
 
 All of them reduce a batch before shuffling it, so an item that is recorded very often costs no more than
 any other, and none of them runs Python on the rows. What is kept per item lies in keyed tables: a batch looks
-up its own items without shuffling the others, and writes only the rows that it changes.
+up its own items without shuffling the others, a small one without reading them, and writes only what it changes.
 """
 
 from __future__ import annotations

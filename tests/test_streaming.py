@@ -120,6 +120,25 @@ def test_a_very_late_lookup_counts_once_and_spark_holds_no_state(spark, deliver,
     assert not list(tmp_path.glob("store/streams/*/state"))
 
 
+def test_counted_lookups_stay_in_few_folders_however_many_batches_land(spark, store, tmp_path):
+    for batch in range(7):
+        make.land(tmp_path / "landed", LOOKUP_RESPONSES, [answer(str(number), status=429) for number in (0, batch)])
+    landed = landed_files(spark, str(tmp_path / "landed"), LOOKUP_RESPONSES, files_per_batch=1)
+    lookups.start_lookup_health(landed, store.root).awaitTermination()
+    store = Store.open(spark, store.root)
+    assert rows(store.read(lookups.LOOKUP_HEALTH), "outcome", "lookups") == [("throttled", 7)]
+    assert len(store.parts[lookups.COUNTED_LOOKUPS.name]) <= 3
+
+
+def test_lookups_that_were_counted_in_day_folders_are_not_counted_again(spark, store, deliver):
+    by_day = Table(lookups.COUNTED_LOOKUPS.name, lookups.COUNTED_LOOKUPS.ddl, dated_by="run_ts")
+    earlier = [{"run_ts": at(day), "product_id": "1", "outcome": "throttled"} for day in (0, 1)]
+    store.stage(append(by_day, make.frame(spark, by_day, earlier))).commit()
+    store = deliver(lookups.start_lookup_health, [answer("1", status=429), answer("2", status=429)], LOOKUP_RESPONSES)
+    assert values(store.read(lookups.LOOKUP_HEALTH), "lookups") == [1]
+    assert values(store.read(lookups.COUNTED_LOOKUPS), "product_id") == ["1", "1", "2"]
+
+
 def test_a_fresh_checkpoint_on_a_used_store_fails_instead_of_skipping_batches(deliver, monkeypatch):
     deliver(observations.start_current_offers, series("1", [5]))
     monkeypatch.setattr(runner, "checkpoint_path", lambda root, name: f"{root}/streams/fresh-{name}")
