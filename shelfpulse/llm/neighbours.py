@@ -2,8 +2,8 @@
 
 All queries walk together, and each keeps a beam of the nearest nodes it has met. In every step it visits the nodes
 linked to its beam's newest members, and it stops when none of them enters the beam. Queries travel to the blocks
-into which those nodes are fetched, and only nodes that beat a beam travel back. The graph is never shuffled as a whole,
-broadcast or collected.
+into which those nodes are fetched, and only nodes that beat a beam travel back. A step moves no node that it does not
+visit, and the graph is never broadcast or collected.
 """
 
 from __future__ import annotations
