@@ -42,7 +42,9 @@ def read_by_how_many_tasks(spark, path: str, split_bytes: int) -> int:
         return split.groupBy(F.spark_partition_id()).count().count()
 
 
-@pytest.mark.parametrize(("style", "split_bytes"), [({}, 997), ({"separators": (",", ":")}, 1500), ({"indent": 0}, 4096)])
+@pytest.mark.parametrize(
+    ("style", "split_bytes"), [({}, 997), ({"separators": (",", ":")}, 1500), ({"indent": 0}, 4096)]
+)
 def test_many_tasks_read_an_array_without_indents(spark, tmp_path, style, split_bytes):
     awkward = [{"id": -1, "text": '},{"id": 1, {"id":{'}, {"text": "id", "id": -2}, {"id": -3, "nested": {"ids": 1}}]
     path = saved(tmp_path, json.dumps(DOCUMENTS + awkward * 9, ensure_ascii=False, **style))
