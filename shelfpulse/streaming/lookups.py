@@ -1,7 +1,7 @@
 """Tables kept current from product lookups while they land, in any order and sometimes twice.
 
-A fetcher lands thousands of small batches per collection, for years. What a batch writes therefore follows the rows that
-land, it skips the rows of other days, and Spark itself holds no state.
+A fetcher lands thousands of small batches per collection, for years. What a batch writes therefore follows the rows
+that land, it skips the rows of other days, and Spark itself holds no state.
 """
 
 from __future__ import annotations
