@@ -1,7 +1,8 @@
 """Join keys that similar lines share even when their edits move many bits of a fingerprint.
 
 Lines are keyed by couples of their rarest terms, which is prefix filtering (Bayardo, Ma and Srikant, WWW 2007). Very
-short ones may share no term at all, and are keyed by what deleting characters leaves of them.
+short ones may share no term at all, and are keyed by what deleting characters leaves of them. Longer ones that have an
+edit in every word share none either, and are keyed by the letters at the ends of their words.
 """
 
 from __future__ import annotations
@@ -48,6 +49,33 @@ def rare_term_keys(lines: DataFrame, certain_words: int, certain_edits: int, cha
     return usable.selectExpr("form", "xxhash64(terms[first], terms[second]) AS key")
 
 
+def outline_keys(lines: DataFrame, outline_words: int) -> DataFrame:
+    """Each `form` with a `key` for its number of `words` and one end each of `outline_words` evenly spaced ones.
+
+    One edit leaves a word of two letters or more its first or its last letter, and `end_choices` says which are tried
+    together. Lines of `FEW_WORDS` have too few ends to be told apart by them, and meet by their grams instead.
+    """
+    count = F.size("words")
+    step = F.greatest(count / outline_words, F.lit(1.0))
+    spaced = [F.get("words", (step * (n + 0.5)).cast("int")) for n in range(outline_words)]
+    outline = F.concat_ws("", *(F.substring(word, end, 1) for word in spaced for end in (1, -1)))
+    outlines = staged(lines.select("form", count.alias("count"), outline.alias("outline")).distinct(), "line-outlines")
+
+    choices = F.explode(F.lit(end_choices(outline_words)))
+    chosen = outlines.where(F.col("count") > FEW_WORDS).withColumn("choice", choices)
+    letters = (F.substr("outline", F.getbit("choice", F.lit(n)) + 2 * n + 1, F.lit(1)) for n in range(outline_words))
+    return chosen.select("form", F.xxhash64("count", "choice", *letters).alias("key"))
+
+
+def end_choices(words: int) -> list[int]:
+    """Ways to take the first (bit 0) or last (bit 1) letter of each word: the first-order Reed-Muller code.
+
+    They include all first letters, all last letters, and every combination for any three words.
+    """
+    width = 1 << (words - 1).bit_length()
+    return sorted({sum((code & (width | n)).bit_count() % 2 << n for n in range(words)) for code in range(2 * width)})
+
+
 def deletion_keys(texts: DataFrame, deletions: Column) -> DataFrame:
     """Each `form` with a `key` for everything that up to `deletions` deleted characters leave of its `line`.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.frames import DOCUMENT_KEY, computed_once, document_key, join_side, staged, with_findings
-from shelfpulse.llm.line_keys import deletion_keys, rare_term_keys
+from shelfpulse.llm.line_keys import deletion_keys, outline_keys, rare_term_keys
 from shelfpulse.operators.identity import connected_components, joined_components
 from shelfpulse.operators.joins import lookup, salted_join
 
@@ -44,7 +44,7 @@ FORMS_PER_SALT = 256
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two lines are linked if they become candidates, in any of three ways, and their edit similarity is high enough.
+    """Two lines are linked if they become candidates, in any of four ways, and their edit similarity is high enough.
 
     Their fingerprints agree in all but `certain_bits` of the `blocks` and differ in at most `most_bits` bits. By the
     pigeonhole principle that includes all lines within `certain_bits`. More `blocks` give more and longer join keys:
@@ -55,6 +55,10 @@ class LineMatching:
     likely, unless the edits touch most words. Lines of few words also meet by two of their rarest character grams;
     given two common ones, that is certain within `certain_edits`.
 
+    Or they have equally many words, six or more, and `outline_words` evenly spaced ones agree in their first or last
+    letter. That is certain if all agree at the same end, or all but three at both, and likely with one edit anywhere in
+    every word. Each such word adds about four bits to a key, which should have as many as the number of lines.
+
     Or neither has more than `short_line` characters; then no similar pair is missed.
 
     Edit similarity is 1 minus the Levenshtein distance over the longer length. `crowd_size` changes no result.
@@ -68,6 +72,7 @@ class LineMatching:
     certain_words: int = 4
     certain_edits: int = 2
     short_line: int = 14
+    outline_words: int = 8
 
     def key_masks(self) -> list[int]:
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
@@ -194,7 +199,9 @@ def _similar_groups(documents: DataFrame, forms: DataFrame, matching: LineMatchi
     compared with the most frequent, which ties a crowd of variants together in linear work.
     """
     buckets = staged(_shared_buckets(forms, matching), "line-buckets")
-    buckets = buckets.unionByName(staged(_text_buckets(documents, forms, matching), "text-buckets"))
+    outlines = outline_keys(_worded_lines(documents), matching.outline_words)
+    for keyed in (_term_keys(documents, forms, matching), outlines):
+        buckets = buckets.unionByName(staged(_text_buckets(keyed, forms), "text-buckets"))
     small, crowded = (buckets.where(f"size {relation} {matching.crowd_size}") for relation in ("<=", ">"))
     frequent = F.max(F.struct("copies", "form", "fingerprint", "length")).alias("pivot")
     pivots = crowded.groupBy("key").agg(frequent).select("key", "pivot.*")
@@ -245,14 +252,17 @@ def _shared_buckets(forms: DataFrame, matching: LineMatching) -> DataFrame:
     return larger.unionByName(couples.join(forms, "fingerprint").select(larger.columns))
 
 
-def _text_buckets(documents: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """As `_shared_buckets`, for the keys of `line_keys`. These rows have no `fingerprint`, which has no say in them."""
+def _term_keys(documents: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
     lines = _worded_lines(documents).withColumn("place", F.xxhash64(*PLACE))
     short = _normalised_texts(documents, forms.where(F.col("length") <= matching.short_line))
     changed_share = 2 * (1 - matching.min_similarity)
-    keyed = rare_term_keys(lines, matching.certain_words, matching.certain_edits, changed_share).union(
+    return rare_term_keys(lines, matching.certain_words, matching.certain_edits, changed_share).union(
         deletion_keys(staged(short, "short-lines"), matching.allowed_edits(F.length("line"), F.length("line")))
     )
+
+
+def _text_buckets(keyed: DataFrame, forms: DataFrame) -> DataFrame:
+    """As `_shared_buckets`, for the keys of `line_keys`. These rows have no `fingerprint`, which has no say in them."""
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = keyed.join(join_side(shared, "shared-text-keys"), "key").join(forms.drop("first"), "form")
     return members.withColumn("fingerprint", F.lit(None).cast("long"))

@@ -1,12 +1,15 @@
 import random
 import re
-from itertools import combinations, pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 import xxhash
 
 from shelfpulse.llm import lines, queries
+from shelfpulse.llm.line_keys import end_choices
 from shelfpulse.llm.lines import LineMatching, drop_duplicate_lines, remove_duplicate_lines
 from tests.llm.corpus import components, given_rows, prose, table, with_word_changed
 from tests.support import rows
@@ -91,6 +94,43 @@ def test_edited_lines_go_as_edit_similarity_alone_decides(spark):
     assert expected.count("") > len(texts) / 2
 
 
+WORD_EDITS = {
+    "suffix": lambda word, at, letter: f"{word}s",
+    "prefix": lambda word, at, letter: letter + word,
+    "insertion": lambda word, at, letter: word[:at] + letter + word[at:],
+    "deletion": lambda word, at, letter: word[:at] + word[at + 1 :],
+    "replacement": lambda word, at, letter: word[:at] + letter + word[at + 1 :],
+}
+
+
+def test_lines_of_any_length_are_found_with_an_edit_in_every_word(spark):
+    # The words and their typing errors are made up for the test.
+    rng, texts, cases = random.Random(8), [], []
+    vocabulary = ["".join(rng.choices(ascii_lowercase, k=rng.randint(5, 9))) for _ in range(5000)]
+    for count, kind, _ in product((1, 2, 3, 5, 6, 7, 12, 30, 100), WORD_EDITS, range(30)):
+        words = rng.sample(vocabulary, count)
+        edited = [WORD_EDITS[kind](word, rng.randrange(len(word)), rng.choice(ascii_lowercase)) for word in words]
+        texts += [" ".join(words), " ".join(edited)]
+        cases.append((count, kind))
+    removed = dict(rows(remove_duplicate_lines(table(spark, list(enumerate(texts)))), "doc_id", "lines_removed"))
+
+    found = defaultdict(list)
+    for number, case in enumerate(cases):
+        for trait in case:
+            found[trait].append(removed[2 * number + 1])
+    recall = {trait: np.mean(hits) for trait, hits in found.items()}
+    assert min(recall.values()) >= 0.9, recall
+    assert not any(removed[2 * number] for number, (count, _) in enumerate(cases) if count > 1)
+
+
+@pytest.mark.parametrize("words", [3, 6, 8, 12])
+def test_any_three_words_are_tried_by_all_their_ends(words):
+    choices = end_choices(words)
+    assert {0, 2**words - 1} <= set(choices) and len(choices) < 4 * words
+    for three in combinations(range(words), 3):
+        assert len({tuple(choice >> n & 1 for n in three) for choice in choices}) == 8
+
+
 def test_fingerprints_equal_a_plain_count_of_votes(spark):
     texts = [prose(random.Random(count), count) for count in range(1, 40)]
     found = rows(lines.fingerprinted_lines(table(spark, list(enumerate(texts)))), "doc_id", "fingerprint")
