@@ -23,6 +23,7 @@ from shelfpulse.plans import (
     history,
     index,
     late,
+    layout,
     load,
     migrate,
     refresh,
@@ -76,6 +77,7 @@ ARGUMENTS = {
     "--now": {"type": _time, "help": "the time to take as now, in ISO format; UTC unless it has an offset"},
     "--first-open-day": {"type": date.fromisoformat, "help": "the first UTC day to leave alone; by default today"},
     "--file-mib": {"type": int, "default": compaction.FILE_BYTES >> 20, "help": "the size of merged files"},
+    "--buckets": {"type": int, "help": "by default as many as keep a bucket within --file-mib"},
     "--since": {"type": int, "help": "the store version that was published last"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--output": {"help": "write all rows to this new Parquet folder instead of printing them"},
@@ -175,6 +177,18 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact_store(_existing_store(spark, args), first_open_day, args.file_mib << 20)
 
 
+def _take_over_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy an adopted history into day folders, so that jobs read only the days they need."""
+    layout.take_over_history(_existing_store(spark, args))
+
+
+def _rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Deal the items, links and search index into a number of buckets that fits their size."""
+    store = _existing_store(spark, args)
+    buckets = layout.fitting_buckets(store, args.file_mib << 20) if args.buckets is None else args.buckets
+    layout.rebucket_store(store, buckets)
+
+
 def _rebuild_changes(spark: SparkSession, args: Namespace) -> None:
     """Replace the change log by the one that the history implies."""
     history.rebuild_change_log(_existing_store(spark, args))
@@ -252,6 +266,8 @@ COMMANDS = {
     "update-index": (_update_index, "--store"),
     "cluster-history": (_cluster_history, "--store"),
     "compact": (_compact, "--store --first-open-day --file-mib"),
+    "take-over-history": (_take_over_history, "--store"),
+    "rebucket": (_rebucket, "--store --buckets --file-mib"),
     "rebuild-changes": (_rebuild_changes, "--store"),
     "unused-folders": (_unused_folders, "--store"),
     "migrate": (_migrate, "--store --data"),

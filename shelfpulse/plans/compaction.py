@@ -40,7 +40,7 @@ CATALOG_TABLES = (PRODUCTS, PRODUCT_CATEGORIES, SEARCH_INDEX, SEARCH_POSTINGS)
 
 
 class RowsChanged(RuntimeError):
-    """The merged files of a day do not hold as many rows as those they were made from. Nothing was committed."""
+    """Rewritten files do not hold the rows of those that they were made from. Nothing was committed."""
 
 
 class DayReport(NamedTuple):
@@ -64,7 +64,7 @@ def compact_store(store: Store, first_open_day: date, file_bytes: int = FILE_BYT
     """Leave each day of observations and changes before `first_open_day` at most one file per started `file_bytes`.
 
     Open days and days within the limit keep their files, so a repeated compaction rewrites nothing, while a day that
-    has received late rows is merged again. An adopted history belongs to no day and stays where it is. The same commit
+    has received late rows is merged again. An adopted history is left to `layout.take_over_history`. The same commit
     merges the newest folders of the items, links and search index, and brings the copy of `series` up to date.
     """
     if file_bytes < 1:

@@ -17,6 +17,16 @@ SELECT {DAY} AS day, run_id, count(*) AS price_rows, count(DISTINCT (sku, ean))
 FROM prices GROUP BY day, run_id
 """
 
+REORGANISE_PRICE_STORE = f"""
+SELECT sku, ean, name, coalesce(price_rows, 0) AS price_rows, price_total, last_day, coalesce(link_rows, 0) AS link_rows
+FROM products
+LEFT JOIN (
+    SELECT sku, ean, count(*) AS price_rows, CAST(sum(price) AS DECIMAL(28, 4)) AS price_total, max({DAY}) AS last_day
+    FROM prices GROUP BY sku, ean
+) USING (sku, ean)
+LEFT JOIN (SELECT sku, ean, count(*) AS link_rows FROM product_categories GROUP BY sku, ean) USING (sku, ean)
+"""
+
 # The number of files is the library's to choose within its limit, so it is left out.
 DAILY_PRICE_TOTALS = f"""
 WITH dated AS (SELECT *, {DAY} AS day, day < max(day) OVER () AS closed FROM prices)

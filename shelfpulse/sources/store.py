@@ -166,14 +166,28 @@ class Store:
 
     @property
     def buckets(self) -> int:
-        """The number of buckets of all bucketed tables. The session that first writes to a store decides it."""
+        """The number of buckets of all bucketed tables. It starts as that of the session that writes first."""
         settings = self.spark.conf
         chosen = self.marks.get(_BUCKETS) or settings.get(BUCKETS_SETTING, None)
         return int(chosen or settings.get("spark.sql.shuffle.partitions"))
 
+    def with_buckets(self, buckets: int) -> Store:
+        """Write this many buckets from now on. The next `merging` of a table takes all of its older folders along."""
+        if buckets < 1:
+            raise ValueError("buckets must be positive")
+        return self.mark(_BUCKETS, buckets)
+
     def has(self, table: Table) -> bool:
         return table.name in self.parts
 
+    def is_in_buckets(self, table: Table) -> bool:
+        """Whether every folder of a table has the store's number of buckets."""
+        return all(part.buckets == self.buckets for part in self.parts.get(table.name, []))
+
+    def size(self, table: Table) -> int:
+        """The bytes of a table's files."""
+        return sum(Folder(self.spark, part.path).size() for part in self.parts.get(table.name, []))
+
     def read(self, table: Table, days: Callable[[date], bool] | None = None) -> DataFrame:
         """The table's rows. Folders of days for which `days` is false are not even listed.
 
@@ -278,7 +292,7 @@ class Store:
         folder is not in the store's buckets, all are due.
         """
         parts = self.parts.get(table.name, [])
-        if any(part.buckets != self.buckets for part in parts):
+        if not self.is_in_buckets(table):
             return parts
         sizes = [Folder(self.spark, part.path).size() for part in parts]
         return next((parts[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), [])
