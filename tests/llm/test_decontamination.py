@@ -94,6 +94,49 @@ def test_split_numbers_and_short_items_are_marked(report):
     assert [case for case, row in report.items() if row.n_short_items] == ["too short an item"]
 
 
+SLOT_VALUES = {"name": ["Tom", "Ana", "Eva", "Raj"], "number": ["3", "7", "twelve"], "unit": ["km", "miles", "grams"]}
+SLOT_OF = {value: slot for slot, listed in SLOT_VALUES.items() for value in listed}
+
+
+def plain_matched_tokens(document: list[str], item: list[str], rule: LeakRule = LeakRule()) -> int:
+    """Lay the item over the document at every offset, and count its tokens in windows that fit. No leak gives 0."""
+    found, agreed = set(), set()
+    for shift in range(-len(item), len(document)):
+        laid = {n: (old, document[n + shift]) for n, old in enumerate(item) if 0 <= n + shift < len(document)}
+        windows = [set(range(n, n + rule.window)) for n in laid]
+        equal = {n for n, (old, new) in laid.items() if old == new}
+        alike = {n for n, (old, new) in laid.items() if SLOT_OF.get(old, old) == SLOT_OF.get(new, new)}
+        literal, template = (set().union(*filter(fitting.issuperset, windows)) for fitting in (equal, alike))
+        fills = {slot: {laid[n] for n in template if SLOT_OF.get(item[n]) == slot} for slot in SLOT_VALUES}
+        single = {slot: len(dict(pairs)) == len(pairs) for slot, pairs in fills.items()}
+        names_apart = len({new for _, new in fills["name"]}) == len(fills["name"])
+        fixed = sum(item[n] not in SLOT_OF for n in template)
+        if not (single["name"] and single["unit"] and names_apart and fixed >= rule.min_fixed):
+            template = set()
+        found |= literal | template
+        agreed |= literal | template if single["number"] else literal
+    matched = len(found) if len(found) == len(item) else len(agreed)
+    return matched if matched >= min(rule.min_tokens, rule.min_coverage * len(item)) else 0
+
+
+def test_random_templates_against_trying_every_offset(spark):
+    rng = random.Random(3)
+    items = [[rng.choice([*SLOT_OF, *prose(rng, 20).split()]) for _ in range(rng.randint(10, 35))] for _ in range(20)]
+    sources, documents = rng.choices(items, k=200), []
+    for item in sources:
+        swaps = {value: rng.choice(SLOT_VALUES[slot]) for value, slot in SLOT_OF.items()}
+        filled = [swaps.get(token, token) if rng.random() < 0.9 else token for token in item]
+        worn = [token if rng.random() < 0.97 else prose(rng, 1) for token in filled]
+        documents.append(prose(rng, rng.randrange(6)).split() + worn[rng.choice([0, 0, 4]) :])
+    expected = list(map(plain_matched_tokens, documents, sources))
+
+    # The commas keep neighbouring names and numbers from being read as one.
+    texts, item_texts = (list(enumerate(map(", ".join, listed))) for listed in (documents, items))
+    verdicts = sorted(contamination_report(table(spark, texts), table(spark, item_texts, BENCHMARK)).collect())
+    assert [row.matched_tokens for row in verdicts] == expected
+    assert 20 < expected.count(0) < 150 and sum(row.reparameterised for row in verdicts) > 20
+
+
 def test_of_two_items_that_match_equally_the_lower_id_is_named(spark):
     items = table(spark, [(8, TASKS[0]), (7, TASKS[1])], BENCHMARK)
     row = contamination_report(table(spark, [(1, f"{TASKS[0]} {TASKS[1]}")]), items).first()

@@ -166,10 +166,20 @@ def joined_rows(monkeypatch) -> list[int]:
     return counts
 
 
-def test_loose_variants_are_tied_together_by_further_pivots(spark, joined_rows):
+def loose_variants() -> list[str]:
     rng = random.Random(6)
     original, changed = prose(rng, 40).split(), (rng.sample(range(40), 5) for _ in range(1200))
-    variants = [" ".join(prose(rng, 1) if n in some else word for n, word in enumerate(original)) for some in changed]
+    return [" ".join(prose(rng, 1) if n in some else word for n, word in enumerate(original)) for some in changed]
+
+
+def test_loose_variants_are_tied_together_by_the_first_pivots(spark, joined_rows):
+    assert rows(drop_duplicate_lines(table(spark, list(enumerate(loose_variants())))), "doc_id") == [(0,)]
+    assert not joined_rows
+
+
+def test_without_outlines_loose_variants_are_tied_together_by_further_pivots(spark, joined_rows, monkeypatch):
+    monkeypatch.setattr(lines, "outline_keys", lambda *given, keys=lines.outline_keys: keys(*given).limit(0))
+    variants = loose_variants()
     assert rows(drop_duplicate_lines(table(spark, list(enumerate(variants)))), "doc_id")[0] == (0,)
     assert 0 < sum(joined_rows) < 20 * len(variants)
 
