@@ -117,7 +117,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once all passages of 400 bytes that occur more than once are removed."""
+    """What is left of every document once all passages of 400 bytes that occur more than once are removed.
+
+    The digest is that of the remaining bytes. In `text`, U+FFFD stands for what a cut has left of a character.
+    """
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cleaned.select(
@@ -127,6 +130,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("removed") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -76,8 +76,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_given_documents_against_a_count_of_every_window(spark, data_dir):
     ids, texts = zip(*sorted(given_rows(data_dir, "documents", "doc_id", "text")))
     sizes = [len((text or "").encode()) for text in texts]
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
-        for doc_id, size, (spans, kept) in zip(ids, sizes, plain_removal(texts, 400))
-    ]
+    expected = []
+    for doc_id, size, (spans, kept) in zip(ids, sizes, plain_removal(texts, 400)):
+        digest, text = hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, bool(spans), text))
     assert rows(queries.suffix_array_dedup(spark, data_dir)) == expected
