@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from shelfpulse import session
 from shelfpulse.llm import lines, queries
 from shelfpulse.llm.line_keys import end_choices
 from shelfpulse.llm.lines import LineMatching, drop_duplicate_lines, remove_duplicate_lines
@@ -214,6 +215,14 @@ def test_a_document_of_very_many_lines(spark):
     assert rows(remove_duplicate_lines(table(spark, [(1, text)]), LineMatching(1.0)), "lines_removed") == [(39_993,)]
 
 
+def test_only_the_list_of_removals_is_left_on_disk(spark, tmp_path, monkeypatch):
+    session.shared_folder(spark)
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    line = prose(random.Random(9), 30)
+    assert rows(drop_duplicate_lines(table(spark, [(1, line), (2, f"{line} too")])), "doc_id") == [(1,)]
+    assert [path.name.rpartition("-")[0] for path in (tmp_path / "shelfpulse").iterdir()] == ["line-removals"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_duplicate_lines(table(spark, [])).isEmpty()
 

@@ -201,3 +201,11 @@ def test_recent_changes_read_the_recent_period_through_a_pushed_filter(spark, da
 def test_a_run_summary_reduces_the_history_in_one_scan(spark, data_dir, capsys):
     steps = steps_above_prices(run_summary(spark, data_dir), capsys)
     assert "HashAggregate" in next(step for step in steps if re.search("Aggregate|Exchange", step))
+
+
+def test_sifting_holds_back_no_row_with_a_partner_and_nearly_all_others(spark):
+    keyed = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = "key IS NULL OR key % 10 = 0"
+    possible, unmatched = joins.sift(keyed, keyed.where(wanted), ["key"])
+    assert possible.where(wanted).count() == 10_000
+    assert 100_000 - unmatched.count() == possible.count() < 10_100
