@@ -7,6 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfpulse import session
 from shelfpulse.llm import lines, queries
@@ -138,6 +139,17 @@ def test_fingerprints_equal_a_plain_count_of_votes(spark):
     assert [fingerprint % 2**64 for _, fingerprint in found] == list(map(simhash, texts))
 
 
+def test_only_the_differing_middles_are_compared_and_they_keep_the_distance(spark):
+    some = [" ".join(words) for count in range(1, 5) for words in product(["a", "ab", "é"], repeat=count)]
+    shared = prose(random.Random(10), 50)
+    given = [*product(some, some), (f"{shared} one {shared}", f"{shared} two more {shared}")]
+    pairs = spark.createDataFrame(given, "line string, other string")
+    cut = pairs.select("*", F.inline(F.array(lines._middles(F.col("line"), F.col("other")))))
+    assert cut.where("levenshtein(line, other) <> levenshtein(own, theirs)").isEmpty()
+    assert cut.where(lines._edits_at_most(F.col("own"), F.col("theirs")) < F.levenshtein("own", "theirs")).isEmpty()
+    assert rows(cut.where("length(line) > 100"), "own", "theirs") == [("one", "two more")]
+
+
 def test_a_crowd_of_variants_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], lines._verified
 
