@@ -36,9 +36,9 @@ def service_key(rng: random.Random) -> str:
     return "svc_test_" + "".join(rng.choices(string.ascii_letters + string.digits, k=24))
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, group: int = 2) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     return spans + [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
 
@@ -161,12 +161,20 @@ def test_an_empty_table_stays_empty(spark):
     assert find_secrets(nothing, fit_secret_formats(rule_credentials(nothing), nothing)).isEmpty()
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    texts = [f'😀 Token = "{"0a" * 16}"', "token=AKIA" + "Z9" * 6, "TOKEN=short", None]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = ["assign:2:43,hex:11:43", "assign:0:22,access:6:22", "", ""]
+    expected = [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listed)]
+    assert rows(queries.secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_the_given_documents_against_plain_patterns(spark, data_dir):
     texts = dict(given_rows(data_dir, "documents", "doc_id", "text"))
     result = queries.secret_scan(spark, data_dir).collect()
     assert len(result) == len(texts) and any(row.spans for row in result)
     for row in result:
-        spans = sorted(plain_spans(texts[row.doc_id] or ""), key=lambda span: span[1])
+        spans = sorted(plain_spans(texts[row.doc_id] or "", group=0), key=lambda span: span[1])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("inferred")] == listed
