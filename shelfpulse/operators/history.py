@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.clock import DAY_MICROS, to_micros, utc_day
 from shelfpulse.functions.display import SHOP_ZONE, day_text
 from shelfpulse.functions.offers import in_stock, is_discounted, percent_of
-from shelfpulse.operators.joins import broadcast_if_small, lookup
+from shelfpulse.operators.joins import lookup, sparse_lookup
 from shelfpulse.operators.observations import (
     counted_observations,
     item_calendar,
@@ -21,6 +21,7 @@ from shelfpulse.operators.observations import (
 from shelfpulse.operators.ranking import first_row_per_group, number_rows
 from shelfpulse.operators.timeline import Running, Timeline, lowest, nearest, neighbour
 from shelfpulse.schemas import ITEM
+from shelfpulse.session import materialize
 
 OUTLIER_FACTOR = 5
 
@@ -185,20 +186,27 @@ def discount_audit(prices: DataFrame, lookback_days: int = 30) -> DataFrame:
     )
 
 
-def _with_outlier_side(prices: DataFrame, factor: int) -> DataFrame:
+def _split_outliers(prices: DataFrame, factor: int) -> tuple[DataFrame, DataFrame]:
+    """The positive prices that are outliers, with their `usual_price` and `side`, and those that are not.
+
+    Each distinct price of an item is judged once, so the history is never shuffled by item.
+    """
     price, usual = F.col("price"), F.col("usual_price")
     side = F.when(price >= usual * factor, "high").when(price * factor <= usual, "low")
-    compared = lookup(prices.where(price > 0), broadcast_if_small(usual_prices(prices)), ITEM, "left")
-    return compared.withColumn("side", side)
+    positive = prices.where(price > 0)
+    counts = materialize(positive.groupBy(*ITEM, "price").count())
+    judged = lookup(counts, usual_prices(counts, weight="count"), ITEM).select(*ITEM, price, usual, side.alias("side"))
+    return sparse_lookup(positive, judged.where(F.isnotnull("side")), [*ITEM, "price"])
 
 
 def price_outliers(prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Positive prices at least `factor` times above or below their item's median: likely feed errors."""
-    flagged = _with_outlier_side(prices, factor).where(F.isnotnull("side"))
+    flagged, _ = _split_outliers(prices, factor)
     ratio = F.col("price").cast("double") / F.col("usual_price").cast("double")
     return flagged.select("id", *ITEM, "observed_at", "price", "usual_price", "side", ratio.alias("ratio"))
 
 
 def plausible_prices(prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """The observations with a positive price that are not among the `price_outliers`."""
-    return _with_outlier_side(prices, factor).where(F.isnull("side")).select(*prices.columns)
+    _, plausible = _split_outliers(prices, factor)
+    return plausible

@@ -70,9 +70,12 @@ def daily_prices(prices: DataFrame) -> DataFrame:
     return first_row_per_group(priced, [*ITEM, "day"], newest_first()).select(*ITEM, "day", "price")
 
 
-def usual_prices(prices: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
-    """`sku, ean, usual_price`: the exact lower median of the positive prices of items that have enough."""
-    middles = middle_values(prices.where("price > 0"), ITEM, "price")
+def usual_prices(prices: DataFrame, min_sample: int = MIN_SAMPLE, weight: str | None = None) -> DataFrame:
+    """`sku, ean, usual_price`: the exact lower median of the positive prices of items that have enough.
+
+    A row counts `weight` times.
+    """
+    middles = middle_values(prices.where("price > 0"), ITEM, "price", weight)
     return middles.where(F.col("n") >= min_sample).select(*ITEM, F.col("lower_middle").alias("usual_price"))
 
 

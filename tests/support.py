@@ -98,6 +98,22 @@ def scans(frame: DataFrame, table: str) -> list[Scan]:
     return list(below(frame._jdf.queryExecution().executedPlan(), False))
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a frame, and count the rows that its shuffles wrote."""
+    frame.collect()
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

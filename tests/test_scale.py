@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import feed, joins, ranking, sitemaps
 from shelfpulse.operators.changes import change_log
+from shelfpulse.operators.history import plausible_prices, price_outliers
 from shelfpulse.operators.joins import lookup, salted_join
 from shelfpulse.operators.offers import product_pages
 from shelfpulse.queries import changes, collection, history, history_sql, offers, search, search_sql, volatility
@@ -16,7 +17,7 @@ from shelfpulse.queries.maintenance import run_summary
 from shelfpulse.schemas import PRICES, PRODUCTS, SITEMAP_RESPONSES
 from shelfpulse.sources.tables import literal_rows, read_table
 from tests.builders import NAMESPACE, START
-from tests.support import assert_same_table, in_order, rows, run_sql, settings
+from tests.support import assert_same_table, in_order, rows, run_sql, settings, shuffled_rows, values
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -209,3 +210,25 @@ def test_sifting_holds_back_no_row_with_a_partner_and_nearly_all_others(spark):
     possible, unmatched = joins.sift(keyed, keyed.where(wanted), ["key"])
     assert possible.where(wanted).count() == 10_000
     assert 100_000 - unmatched.count() == possible.count() < 10_100
+
+
+def observed(spark, count: int, sku: str, hour: str, price: str) -> DataFrame:
+    """Observations whose sku, hour and price are expressions of their `id`."""
+    return spark.range(count, numPartitions=4).selectExpr(
+        "id",
+        f"string({sku}) AS sku",
+        f"concat('e', {sku}) AS ean",
+        f"timestamp_seconds(3600 * ({hour})) AS observed_at",
+        f"cast({price} AS decimal(18,4)) AS price",
+        "id AS run_id",
+    )
+
+
+def test_outliers_are_found_without_shuffling_the_history(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    prices = observed(spark, 10_000, "if(id % 2 = 0, 0, id % 50)", "id", "if(id % 1001 = 0, 900, 10 + id % 3)")
+    with settings(spark, AS_IF_LARGE):
+        outliers, plausible = price_outliers(prices), plausible_prices(prices)
+        assert shuffled_rows(outliers) < 100 and shuffled_rows(plausible) < 100
+        assert values(outliers, "id") == list(range(0, 10_000, 1001))
+        assert values(plausible, "id") == [number for number in range(10_000) if number % 1001]
