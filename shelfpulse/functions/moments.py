@@ -13,7 +13,11 @@ MOMENTS = ["sample_size", "total", "squares", "square_trillions"]
 MOMENTS_DDL = "sample_size bigint, total decimal(38,0), squares decimal(38,0), square_trillions decimal(38,0)"
 STATISTICS = ["stddev_price", "mean_price", "cv", "sample_size"]
 
+# The sums of `MOMENTS` in digits of base one billion, lowest first.
+DIGITS = ["sample_size", "total_0", "total_1", "squares_0", "squares_1", "squares_2", "squares_3"]
+
 _UNITS_PER_REAL = 10_000
+_BILLION = 10**9
 _TRILLION = 10**12
 
 
@@ -40,6 +44,38 @@ def summed_moments() -> list[Column]:
     return [F.sum(name).alias(name) for name in MOMENTS]
 
 
+def digit_terms() -> list[Column]:
+    """The columns `DIGITS` of a single `price` that is not null.
+
+    They are plain integers, which add up much faster than 38-digit decimals. Any three billion prices fit their sums.
+    """
+
+    def split(number: Column) -> tuple[Column, Column]:
+        return number % _BILLION, F.call_function("div", number, F.lit(_BILLION))
+
+    low, high = split((F.col("price") * _UNITS_PER_REAL).cast("bigint"))
+    lows, mixed, highs = split(low * low), split(2 * low * high), split(high * high)
+    terms = [F.lit(1), low, high, lows[0], lows[1] + mixed[0], mixed[1] + highs[0], highs[1]]
+    return [term.alias(name) for name, term in zip(DIGITS, terms)]
+
+
+def summed_digits() -> list[Column]:
+    """Aggregates that merge rows of `DIGITS`."""
+    return [F.sum(name).alias(name) for name in DIGITS]
+
+
+def moments_from_digits() -> list[Column]:
+    """The columns `MOMENTS` from the columns `DIGITS`."""
+
+    def number(low: str, high: str) -> Column:
+        whole = F.col(high).cast("decimal(19,0)") * _BILLION + F.col(low)
+        return F.when(F.col(high) == 0, F.col(low)).otherwise(whole)
+
+    trillions = number("squares_2", "squares_3") * (_BILLION**2 // _TRILLION)
+    sums = [number("total_0", "total_1"), number("squares_0", "squares_1"), trillions]
+    return [F.col("sample_size"), *(value.cast("decimal(38,0)").alias(name) for name, value in zip(MOMENTS[1:], sums))]
+
+
 def statistics() -> list[Column]:
     """The columns `STATISTICS` from the columns `MOMENTS`, rounded half up to six places.
 

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.clock import DAY_SECONDS, utc_day
-from shelfpulse.functions.moments import MOMENTS_DDL, moment_terms, statistics, summed_moments
+from shelfpulse.functions.moments import (
+    DIGITS,
+    MOMENTS_DDL,
+    digit_terms,
+    moments_from_digits,
+    statistics,
+    summed_digits,
+    summed_moments,
+)
 from shelfpulse.functions.offers import in_stock
 from shelfpulse.operators.changes import log_entries, with_previous_price
 from shelfpulse.operators.observations import MIN_SAMPLE, counted_observations
@@ -136,16 +144,25 @@ def start_sliding_volatility(observations: DataFrame, store_root: str, every: st
 
 def _stage_windows(store: Store, batch: DataFrame) -> Store:
     touched = {day - timedelta(days=age) for day in days_in(PRICES, batch) for age in range(SLIDING_DAYS)}
-    day = F.unix_date(utc_day("observed_at"))
-    arrived = (
-        batch.select(*ITEM, "price", F.explode(F.sequence(day - SLIDING_DAYS + 1, day)).alias("day"))
-        .groupBy(*ITEM, "day", "price")
-        .count()
-        .select(*ITEM, F.date_from_unix_date("day").alias("first_day"), *moment_terms("count"))
-    )
-    stored = store.read_days(SLIDING_MOMENTS, touched)
-    merged = stored.unionByName(arrived).groupBy(*ITEM, "first_day").agg(*summed_moments())
-    return store.stage(replace_days(SLIDING_MOMENTS, merged, touched))
+    reopened = touched.intersection(store.days(SLIDING_MOMENTS))
+    windows = window_sums(batch)
+    if reopened:
+        is_reopened = F.col("first_day").isin(sorted(reopened))
+        both = store.read_days(SLIDING_MOMENTS, reopened).unionByName(windows.where(is_reopened))
+        windows = windows.where(~is_reopened).unionByName(both.groupBy(*ITEM, "first_day").agg(*summed_moments()))
+    return store.stage(replace_days(SLIDING_MOMENTS, windows, touched))
+
+
+def window_sums(priced: DataFrame) -> DataFrame:
+    """The moments that observations with a price add to each window of their item.
+
+    They are summed per day first, and a day is copied into its windows only in the task that adds those up.
+    """
+    terms = priced.select(*ITEM, F.unix_date(utc_day("observed_at")).alias("day"), *digit_terms())
+    daily = terms.groupBy(*ITEM, "day").agg(*summed_digits()).repartition(*ITEM)
+    aged = daily.withColumn("age", F.explode(F.lit(list(range(SLIDING_DAYS)))))
+    copies = aged.select(*ITEM, F.date_from_unix_date(F.col("day") - F.col("age")).alias("first_day"), *DIGITS)
+    return copies.groupBy(*ITEM, "first_day").agg(*summed_digits()).select(*ITEM, "first_day", *moments_from_digits())
 
 
 def read_sliding_volatility(store: Store, min_sample: int = MIN_SAMPLE) -> DataFrame:

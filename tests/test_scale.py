@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.moments import MOMENTS
 from shelfpulse.operators import feed, joins, ranking, sitemaps
 from shelfpulse.operators.changes import change_log
 from shelfpulse.operators.history import plausible_prices, price_outliers
@@ -16,6 +17,7 @@ from shelfpulse.queries import changes, collection, history, history_sql, offers
 from shelfpulse.queries.maintenance import run_summary
 from shelfpulse.schemas import PRICES, PRODUCTS, SITEMAP_RESPONSES
 from shelfpulse.sources.tables import literal_rows, read_table
+from shelfpulse.streaming.observations import window_sums
 from tests.builders import NAMESPACE, START
 from tests.support import assert_same_table, in_order, rows, run_sql, settings, shuffled_rows, values
 
@@ -232,3 +234,15 @@ def test_outliers_are_found_without_shuffling_the_history(spark, monkeypatch):
         assert shuffled_rows(outliers) < 100 and shuffled_rows(plausible) < 100
         assert values(outliers, "id") == list(range(0, 10_000, 1001))
         assert values(plausible, "id") == [number for number in range(10_000) if number % 1001]
+
+
+def test_a_day_is_copied_into_its_windows_after_the_shuffle(spark):
+    assert shuffled_rows(window_sums(observed(spark, 4800, "id % 10", "id div 10", "id"))) < 3 * 10 * 20
+
+
+def test_window_sums_are_exact_for_prices_of_any_size(spark):
+    units = [0, 1, 103_900, -(10**9) - 1, 10**9, 123_456_789_987_654_321, 10**18 - 1, 1 - 10**18] * 20
+    price = f"array({', '.join(f'{unit}E-4BD' for unit in units[:8])})[id % 8]"
+    windows = rows(window_sums(observed(spark, len(units), "1", "0", price)), *MOMENTS)
+    sums = [(size, int(total), int(squares) + int(trillions) * 10**12) for size, total, squares, trillions in windows]
+    assert sums == [(len(units), sum(units), sum(unit**2 for unit in units))] * 7
