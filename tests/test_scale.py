@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.moments import MOMENTS
 from shelfpulse.operators import feed, joins, ranking, sitemaps
-from shelfpulse.operators.changes import change_log
+from shelfpulse.operators.changes import change_log, changes_among
 from shelfpulse.operators.history import plausible_prices, price_outliers
 from shelfpulse.operators.joins import lookup, salted_join
+from shelfpulse.operators.observations import counted_observations
 from shelfpulse.operators.offers import product_pages
+from shelfpulse.operators.timeline import Timeline
 from shelfpulse.queries import changes, collection, history, history_sql, offers, search, search_sql, volatility
 from shelfpulse.queries.maintenance import run_summary
 from shelfpulse.schemas import PRICES, PRODUCTS, SITEMAP_RESPONSES
@@ -246,3 +248,10 @@ def test_window_sums_are_exact_for_prices_of_any_size(spark):
     windows = rows(window_sums(observed(spark, len(units), "1", "0", price)), *MOMENTS)
     sums = [(size, int(total), int(squares) + int(trillions) * 10**12) for size, total, squares, trillions in windows]
     assert sums == [(len(units), sum(units), sum(unit**2 for unit in units))] * 7
+
+
+def test_the_change_log_shuffles_ordinary_rows_once_and_a_crowded_item_reduced(spark):
+    prices = observed(spark, 35_000, "if(id < 5000, id % 100, -1)", "nullif(id div 100 % 45, 3)", "nullif(id % 7, 0)")
+    log = change_log(prices)
+    assert shuffled_rows(log) < 5500
+    assert_same_table(log, changes_among(counted_observations(prices), Timeline.of(prices)))
