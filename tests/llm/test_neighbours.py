@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfpulse.llm import queries
+from shelfpulse.llm import neighbours, queries
 from shelfpulse.llm.descent import NeighbourIndex, build_index
 from shelfpulse.llm.neighbours import nearest_neighbours
 from tests.llm.corpus import given_rows, table
@@ -50,6 +50,16 @@ def test_a_step_moves_only_the_nodes_that_it_visits(spark, monkeypatch):
     assert [scan.shuffled for scan in scans(steps[1], folder)] == [False]
 
 
+def test_brute_force_looks_up_as_many_nodes_however_many_tasks_scan(spark, monkeypatch):
+    graph = spark.range(400, numPartitions=8).selectExpr("id AS node", "array(double(id)) AS vector")
+    index = NeighbourIndex(graph, graph.selectExpr("node", "node AS vec_id"), nodes=400, dimension=1, degree=2)
+    walkers = graph.where("node = 0").selectExpr("node AS walker", "node AS query_id", "vector")
+    offered, ranked = [], neighbours._ranked
+    monkeypatch.setattr(neighbours, "_ranked", lambda *given: offered.append(given[2].count()) or ranked(*given))
+    assert rows(neighbours._brute_force(index, walkers, 3, 1), "vec_id") == [(1,), (2,), (3,)]
+    assert offered == [4]
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     copies = [(n, [9.0, 9.0]) for n in range(100, 600)]
