@@ -216,6 +216,15 @@ def test_sifting_holds_back_no_row_with_a_partner_and_nearly_all_others(spark):
     assert 100_000 - unmatched.count() == possible.count() < 10_100
 
 
+def test_the_broadcast_of_a_sifting_takes_a_few_bytes_per_key(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda pages: sent.append(pages.count()) or broadcast(pages))
+    possible, _ = joins.sift(spark.range(600_000), spark.range(200_000), ["id"])
+    assert 0 < sum(sent) * joins.CELLS_PER_PAGE * 8 <= 4 * 200_000
+    assert possible.where("id < 200000").count() == 200_000
+    assert possible.count() < 210_000
+
+
 def observed(spark, count: int, sku: str, hour: str, price: str) -> DataFrame:
     """Observations whose sku, hour and price are expressions of their `id`."""
     return spark.range(count, numPartitions=4).selectExpr(
