@@ -150,6 +150,26 @@ def test_only_the_differing_middles_are_compared_and_they_keep_the_distance(spar
     assert rows(cut.where("length(line) > 100"), "own", "theirs") == [("one", "two more")]
 
 
+def test_long_new_passages_and_an_edit_in_every_word_need_no_quadratic_distance(spark, monkeypatch):
+    # The lines and their typing errors are made up for the test.
+    rng = random.Random(11)
+    line = prose(rng, 3000)
+    texts = [line, " ".join(f"q{word[1:]}" for word in line.split())]
+    for passages in (("", prose(rng, 300)), (prose(rng, 200), prose(rng, 300))):
+        head, tail = prose(rng, 100), prose(rng, 3000)
+        one, other = (" ".join(f"{end} {head} {passage} {tail} {end}".split()) for end, passage in zip("ab", passages))
+        texts += [one, other, other, one]
+    expected = [(number + 1, number) for number in range(0, len(texts), 2)]
+    pairs = spark.createDataFrame(expected, "node long, lower long")
+    forms = spark.createDataFrame(list(enumerate(texts)), "form long, line string")
+
+    def without_distance(name: str, *arguments, call=F.call_function):
+        return F.lit(-1) if name == "levenshtein" else call(name, *arguments)
+
+    monkeypatch.setattr(F, "call_function", without_distance)
+    assert rows(lines._verified(pairs, forms, LineMatching())) == expected
+
+
 def test_a_crowd_of_variants_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], lines._verified
 
