@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from string import ascii_lowercase
 
@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfpulse import session
-from shelfpulse.llm import lines, queries
+from shelfpulse.llm import frames, lines, queries
 from shelfpulse.llm.line_keys import end_choices
 from shelfpulse.llm.lines import LineMatching, drop_duplicate_lines, remove_duplicate_lines
 from tests.llm.corpus import components, given_rows, prose, table, with_word_changed
@@ -170,6 +170,53 @@ def test_long_new_passages_and_an_edit_in_every_word_need_no_quadratic_distance(
     assert rows(lines._verified(pairs, forms, LineMatching())) == expected
 
 
+def test_replaced_words_and_unlike_lines_are_judged_without_a_walk(spark, monkeypatch):
+    rng = random.Random(12)
+    line = prose(rng, 100)
+    replaced = " ".join("é" if n % 10 == 0 else word for n, word in enumerate(line.split()))
+    texts = [line, f"{replaced} and more", prose(rng, 101)]
+    pairs = spark.createDataFrame([(1, 0), (2, 0)], "node long, lower long")
+    forms = spark.createDataFrame(list(enumerate(texts)), "form long, line string")
+    monkeypatch.setattr(lines, "_edits_at_most", lambda own, _: F.raise_error(own).cast("int"))
+    assert rows(lines._verified(pairs, forms, LineMatching())) == [(1, 0)]
+
+
+def test_the_cheap_bounds_hold_for_all_pairs_of_short_lines(spark):
+    some = [" ".join(words) for count in range(1, 5) for words in product(["a", "ab", "é"], repeat=count)]
+    pairs = spark.createDataFrame(list(product(some, some)), "line string, other string")
+    both = F.col("line"), F.col("other")
+    assert pairs.where(lines._edits_by_overwriting(*both) < F.levenshtein(*both)).isEmpty()
+    assert pairs.where(lines._edits_of_own_words(*both) > lines._edits_at_most(*both)).isEmpty()
+
+
+def test_the_corpus_is_cut_into_words_once(spark, monkeypatch):
+    plans, written = [], frames._written
+
+    def recording(frame, path):
+        plans.append(frame._jdf.queryExecution().analyzed().toString())
+        return written(frame, path)
+
+    monkeypatch.setattr(frames, "_written", recording)
+    line = prose(random.Random(13), 30)
+    assert rows(drop_duplicate_lines(table(spark, [(1, line), (2, f"{line} too")])), "doc_id") == [(1,)]
+    assert sum(lines.WORD in plan and "wanted" not in plan for plan in plans) == 1
+
+
+def test_the_rarest_words_equal_a_plain_ranking(spark):
+    rng = random.Random(14)
+    vocabulary = ["x" * length for length in range(1, 60)]
+    given = [[*rng.choices(vocabulary, range(1, 60), k=rng.randint(5, 20)), f"only{n}"] for n in range(40)]
+    times = Counter(word for words in given for word in set(words))
+
+    def rank(word: str) -> tuple[int, int]:
+        hashed = xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(word.encode(), 42))
+        return times[word].bit_length(), hashed ^ 2**63
+
+    expected = [[len(word) for word in sorted(set(words), key=rank) if times[word] > 1][:6] for words in given]
+    _, traits = lines._described_lines(table(spark, list(enumerate(map(" ".join, given)))), LineMatching())
+    assert sorted(row.weights for row in traits.collect()) == sorted(expected)
+
+
 def test_a_crowd_of_variants_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], lines._verified
 
